@@ -1,0 +1,80 @@
+"""SQL formulas on line segments, for whole-stage code generation.
+
+A segment called `a` is the four columns `ax1`, `ay1`, `ax2` and `ay2`.
+"""
+
+
+def each_segment(chain: str, name: str) -> str:
+    """A generator of one row per segment of a chain's `xs` and `ys`, with its number `{name}n`."""
+    count = f"size({chain}.xs) - 1"
+    ends = [f"slice({chain}.{axis}, {first}, {count})" for first in (1, 2) for axis in ("xs", "ys")]
+    numbers = f"sequence({chain}.start, {chain}.start + {count} - 1)"
+    columns = ", ".join(name + part for part in ("x1", "y1", "x2", "y2", "n"))
+    return f"inline(arrays_zip({', '.join(ends)}, {numbers})) AS ({columns})"
+
+
+def side(s: str, x: str, y: str) -> str:
+    """Positive if the point lies left of the segment's line, negative if right, 0 if on it."""
+    return f"(({s}x2 - {s}x1) * ({y} - {s}y1) - ({s}y2 - {s}y1) * ({x} - {s}x1))"
+
+
+def straddles(s: str, t: str) -> str:
+    """-1 if the ends of `t` lie on either side of the line of `s`, 0 if one is on it, else 1."""
+    return f"sign{side(s, f'{t}x1', f'{t}y1')} * sign{side(s, f'{t}x2', f'{t}y2')}"
+
+
+def crosses(s: str, t: str) -> str:
+    """Whether the segments cross at a point inside both."""
+    return f"({straddles(s, t)} < 0 AND {straddles(t, s)} < 0)"
+
+
+def box_of(s: str) -> tuple[str, ...]:
+    return tuple(
+        f"{extreme}({s}{axis}1, {s}{axis}2)" for extreme in ("least", "greatest") for axis in "xy"
+    )
+
+
+def box_columns(table: str) -> tuple[str, ...]:
+    return tuple(f"{table}.{edge}" for edge in ("xmin", "ymin", "xmax", "ymax"))
+
+
+def boxes_meet(one: tuple[str, ...], other: tuple[str, ...]) -> str:
+    """Whether two (xmin, ymin, xmax, ymax) boxes share a point."""
+    return " AND ".join(
+        f"{low[axis]} <= {high[axis + 2]}"
+        for low, high in ((one, other), (other, one))
+        for axis in (0, 1)
+    )
+
+
+def point(x: str, y: str) -> str:
+    """A point that compares by x, then y."""
+    return f"struct({x} AS x, {y} AS y)"
+
+
+def ends(s: str) -> str:
+    return f"{point(f'{s}x1', f'{s}y1')}, {point(f'{s}x2', f'{s}y2')}"
+
+
+def common_stretch(s: str, t: str) -> str:
+    """The (low, high) ends of the stretch that two segments share; null if it has no length."""
+    low = f"greatest(least({ends(s)}), least({ends(t)}))"
+    high = f"least(greatest({ends(s)}), greatest({ends(t)}))"
+    in_line = f"{side(s, f'{t}x1', f'{t}y1')} = 0 AND {side(s, f'{t}x2', f'{t}y2')} = 0"
+    return f"if({in_line} AND {low} < {high}, struct({low} AS low, {high} AS high), NULL)"
+
+
+def fraction_along(s: str, x: str, y: str) -> str:
+    """How far along the segment, from 0 to 1, its nearest point to (x, y) lies."""
+    dx, dy = f"({s}x2 - {s}x1)", f"({s}y2 - {s}y1)"
+    along = f"try_divide(({x} - {s}x1) * {dx} + ({y} - {s}y1) * {dy}, {dx} * {dx} + {dy} * {dy})"
+    return f"least(greatest({along}, 0d), 1d)"
+
+
+def point_along(s: str, fraction: str) -> tuple[str, str]:
+    return tuple(f"({s}{axis}1 + {fraction} * ({s}{axis}2 - {s}{axis}1))" for axis in "xy")
+
+
+def distance(s: str, x: str, y: str) -> str:
+    nearest_x, nearest_y = point_along(s, fraction_along(s, x, y))
+    return f"hypot({x} - {nearest_x}, {y} - {nearest_y})"

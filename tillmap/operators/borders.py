@@ -1,0 +1,132 @@
+"""Polygons as tables of short chains of border segments.
+
+All spatial jobs work on chains rather than whole polygons. A polygon with thousands of positions
+is then many small rows that spread over the cluster, each meeting only what lies near it. Features
+with the same geometry text are one `shape`, so copies of a feature cost no further geometry work.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.functions import segments as seg
+from tillmap.functions.geometry import evaluated_once, with_polygons
+from tillmap.operators.grid import boxes_around
+
+CHAIN = ["shape", "polygon", "ring", "start"]
+
+_SEGMENTS_PER_CHAIN = 16
+
+
+def shape_id() -> Column:
+    return F.unhex(F.md5("geometry_json"))
+
+
+def distinct_shapes(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per `keys` and `shape` that has polygons, with their number of `copies`."""
+    shapes = features.groupBy(*keys, "geometry_json").agg(F.count("*").alias("copies"))
+    parsed = with_polygons(shapes.withColumn("shape", shape_id()))
+    return parsed.where("polygons IS NOT NULL").drop("geometry_json")
+
+
+def rings_of(shapes: DataFrame) -> DataFrame:
+    """One row per ring, numbered by `polygon` and `ring`, where ring 0 is the shell.
+
+    `corners` are its positions, closed and without doubles, and `xs` and `ys` their coordinates.
+    The ring is `sound` if it came closed and has at least three sides.
+    """
+    moved = "i = 0 OR p[0] != positions[i - 1][0] OR p[1] != positions[i - 1][1]"
+    corners = f"filter(concat(positions, slice(positions, 1, 1)), (p, i) -> {moved})"
+    closed = "slice(positions[0], 1, 2) = slice(element_at(positions, -1), 1, 2)"
+    return (
+        shapes.selectExpr("* EXCEPT (polygons)", "posexplode(polygons) AS (polygon, rings)")
+        .selectExpr("* EXCEPT (rings)", "posexplode(rings) AS (ring, positions)")
+        .withColumn("corners", evaluated_once(F.expr(corners)))
+        .selectExpr(
+            "* EXCEPT (positions)",
+            f"size(corners) >= 4 AND {closed} AS sound",
+            # Adding zero turns -0.0 into 0.0, which would otherwise hash apart.
+            "transform(corners, p -> p[0] + 0d) AS xs",
+            "transform(corners, p -> p[1] + 0d) AS ys",
+        )
+    )
+
+
+def cut_into_chains(lines: DataFrame) -> DataFrame:
+    """Cut `xs` and `ys` into chains with boxes; `start` numbers a chain's first segment."""
+    step = _SEGMENTS_PER_CHAIN
+    # A line of a single position becomes a segment of no length, which can still touch others.
+    xs, ys = (
+        f"if(size({axis}) = 1, concat({axis}, {axis}), slice({axis}, start + 1, {step + 1})) AS {axis}"
+        for axis in ("xs", "ys")
+    )
+    starts = f"sequence(0, greatest(size(xs) - 2, 0), {step})"
+    chains = f"inline(transform({starts}, start -> struct(start AS start, {xs}, {ys})))"
+    return lines.selectExpr("* EXCEPT (xs, ys)", chains).selectExpr(
+        "*",
+        "array_min(xs) AS xmin",
+        "array_min(ys) AS ymin",
+        "array_max(xs) AS xmax",
+        "array_max(ys) AS ymax",
+    )
+
+
+def border_chains(shapes: DataFrame) -> DataFrame:
+    """The chains of all rings of `distinct_shapes`.
+
+    Each knows its ring's number of `sides`, its `west` end, and its `turn`: 1 if the land lies to
+    the left of the ring's direction, -1 if to the right.
+    """
+    shoelace = """aggregate(
+        sequence(0, size(xs)), 0d,
+        (sum, i) -> sum + nvl((get(xs, i) + get(xs, i + 1) - 2 * get(xs, 0))
+                              * (get(ys, i + 1) - get(ys, i)), 0d))"""
+    rings = rings_of(shapes).where("size(corners) > 0")
+    described = rings.selectExpr(
+        "* EXCEPT (corners, geometry_type)",
+        "size(xs) - 1 AS sides",
+        "array_min(xs) AS west",
+        f"int(sign({shoelace})) * if(ring = 0, 1, -1) AS turn",
+    )
+    return cut_into_chains(described)
+
+
+def touching_segments(chain_pairs: DataFrame) -> DataFrame:
+    """For pairs of chains `a` and `b`, one row per pair of their segments that share a point."""
+    return (
+        chain_pairs.selectExpr("*", seg.each_segment("a", "a"))
+        .where(seg.boxes_meet(seg.box_of("a"), seg.box_columns("b")))
+        .selectExpr("*", seg.each_segment("b", "b"))
+        .where(seg.boxes_meet(seg.box_of("a"), seg.box_of("b")))
+        .where(f"{seg.straddles('a', 'b')} <= 0 AND {seg.straddles('b', 'a')} <= 0")
+    )
+
+
+def enclosing_rings(points: DataFrame, chains: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each of the distinct `points` with each ring around it: `in_shape`, `in_polygon`, `in_ring`.
+
+    A point is inside a ring if a ray to the east crosses it an odd number of times. A chain can
+    only be crossed from the strip between it and its ring's west end, so that is the box to join.
+    """
+    strips = chains.withColumn("xmin", F.col("west"))
+    ahead = f"(by1 <= a.y) != (by2 <= a.y) AND {seg.side('b', 'a.x', 'a.y')} * sign(by2 - by1) > 0"
+    crossings = (
+        boxes_around(points, strips, within)
+        .selectExpr("*", seg.each_segment("b", "b"))
+        .where(ahead)
+        .selectExpr(
+            *[f"a.{name}" for name in points.columns],
+            *[f"b.{name} AS in_{name}" for name in ("shape", "polygon", "ring")],
+        )
+    )
+    return crossings.groupBy(crossings.columns).count().where("count % 2 = 1").drop("count")
+
+
+def enclosing_polygons(
+    points: DataFrame, chains: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each of the distinct `points` with each polygon that has it in its shell but in no hole."""
+    rings = enclosing_rings(points, chains, within)
+    polygons = rings.groupBy(*points.columns, "in_shape", "in_polygon")
+    return polygons.agg(F.max("in_ring").alias("in_ring")).where("in_ring = 0").drop("in_ring")

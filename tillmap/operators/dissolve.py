@@ -1,0 +1,161 @@
+"""The union of many polygons, found by cancelling the borders between them.
+
+Every segment is directed to have its land on the left. A border between two polygons then occurs
+once in each direction and cancels in an aggregation. What is left is the outline, plus borders
+that do not match position for position; those are cut where they meet and tested for land on their
+right. Only a group's finished outline is gathered in one place, as the row that is returned.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.functions import segments as seg
+from tillmap.functions.geometry import POLYGONS_TYPE
+from tillmap.operators.borders import border_chains, distinct_shapes, enclosing_polygons
+from tillmap.operators.grid import overlapping_pairs
+from tillmap.sources.scratch import materialize
+
+Point = tuple[float, float]
+
+_EDGE = ["x1", "y1", "x2", "y2"]
+# In degrees, far below a millimetre: a corner this near an edge lies on it, and the ground beside
+# an edge is tested a hundred times as far away.
+_ON_EDGE = 1e-12
+_BESIDE_EDGE = 1e-10
+
+
+def dissolve(features: DataFrame, key: str) -> DataFrame:
+    """Per `key`, the union of its valid geometries as `geometry_type` and `polygons`."""
+    chains = materialize(border_chains(distinct_shapes(features, [key])))
+    segments = chains.alias("c").selectExpr(key, "turn", seg.each_segment("c", ""))
+    loose = materialize(_cancel(segments, key))
+    edges = materialize(_cancel(_cut_where_they_meet(loose, key), key))
+    outline = edges.join(_with_land_on_the_right(edges, chains, key), [key, *_EDGE], "left_anti")
+
+    @F.arrow_udf(POLYGONS_TYPE)
+    def polygons(outlines: pa.Array) -> pa.Array:
+        traced = [_polygons(outline.as_py()) for outline in outlines]
+        return pa.array(traced, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
+
+    gathered = outline.groupBy(key).agg(F.sort_array(F.collect_list(F.array(*_EDGE))).alias("edges"))
+    traced = gathered.select(key, polygons("edges").alias("polygons"))
+    kind = F.expr("if(size(polygons) = 1, 'Polygon', 'MultiPolygon')")
+    return traced.withColumn("geometry_type", kind)
+
+
+def _cancel(segments: DataFrame, key: str) -> DataFrame:
+    """Net out equal segments, where `turn` counts the polygons on the left less those on the right."""
+    rising = f"{seg.point('x1', 'y1')} < {seg.point('x2', 'y2')}"
+
+    def directed(forward: str) -> list[str]:
+        turned = zip(_EDGE, _EDGE[2:] + _EDGE[:2])
+        ends = [f"if({forward}, {same}, {opposite}) AS {same}" for same, opposite in turned]
+        return [key, *ends, f"if({forward}, turn, -turn) AS turn"]
+
+    netted = segments.selectExpr(directed(rising)).groupBy(key, *_EDGE).agg(F.sum("turn").alias("turn"))
+    return netted.where("turn != 0").selectExpr(directed("turn > 0"))
+
+
+def _cut_where_they_meet(edges: DataFrame, key: str) -> DataFrame:
+    """Split edges at their crossings and at the ends of other edges that lie on them."""
+    box = [f"{end} {sign} {_ON_EDGE}" for end, sign in zip(seg.box_of(""), "--++")]
+    boxes = edges.withColumns(dict(zip(("xmin", "ymin", "xmax", "ymax"), map(F.expr, box))))
+    pairs = overlapping_pairs(boxes, _EDGE, [key]).selectExpr(
+        f"a.{key}", *[f"{side}.{name} AS {side}{name}" for side in "ab" for name in _EDGE]
+    )
+
+    def cut(s: str, x: str, y: str, applies: str) -> str:
+        edge = ", ".join(f"{s}{name} AS {name}" for name in _EDGE)
+        return f"struct({edge}, {x} AS x, {y} AS y, {applies} AS applies)"
+
+    at_ends = [
+        cut(s, x, y, f"{seg.distance(s, x, y)} <= {_ON_EDGE}")
+        for s, t in ("ab", "ba")
+        for x, y in ((f"{t}x1", f"{t}y1"), (f"{t}x2", f"{t}y2"))
+    ]
+    from_start, from_end = seg.side("b", "ax1", "ay1"), seg.side("b", "ax2", "ay2")
+    crossing = seg.point_along("a", f"try_divide({from_start}, {from_start} - {from_end})")
+    crossed = f"{seg.crosses('a', 'b')} AND NOT array_contains(at_ends.applies, true)"
+    at_crossing = f"array({cut('a', *crossing, 'true')}, {cut('b', *crossing, 'true')})"
+    along = f"struct({seg.fraction_along('', 'x', 'y')} AS fraction, {seg.point('x', 'y')} AS point)"
+    cuts = (
+        pairs.selectExpr("*", f"array({', '.join(at_ends)}) AS at_ends")
+        .selectExpr(key, f"inline(if({crossed}, {at_crossing}, at_ends))")
+        .where(f"applies AND {seg.point('x', 'y')} NOT IN ({seg.ends('')})")
+        .groupBy(key, *_EDGE)
+        .agg(F.expr(f"sort_array(collect_set({along})).point AS cuts"))
+    )
+    starts = f"array_prepend(nvl(cuts, array()), {seg.point('x1', 'y1')})"
+    stops = f"array_append(nvl(cuts, array()), {seg.point('x2', 'y2')})"
+    return (
+        edges.join(cuts, [key, *_EDGE], "left")
+        .selectExpr(key, "turn", f"inline(arrays_zip({starts}, {stops})) AS (start, stop)")
+        .selectExpr(key, "turn", "start.x AS x1", "start.y AS y1", "stop.x AS x2", "stop.y AS y2")
+    )
+
+
+def _with_land_on_the_right(edges: DataFrame, chains: DataFrame, key: str) -> DataFrame:
+    step = f"{_BESIDE_EDGE} / hypot(x2 - x1, y2 - y1)"
+    probes = edges.selectExpr(
+        key,
+        *_EDGE,
+        f"(x1 + x2) / 2 + (y2 - y1) * {step} AS x",
+        f"(y1 + y2) / 2 - (x2 - x1) * {step} AS y",
+    )
+    return enclosing_polygons(probes, chains, [key])
+
+
+def _rings(edges: list[list[float]]) -> Iterator[list[Point]]:
+    """Follow the edges into simple closed rings, bearing left where the outline touches itself."""
+    onward = defaultdict(list)
+    for x1, y1, x2, y2 in edges:
+        onward[x1, y1].append((x2, y2))
+    for start in list(onward):
+        trail, came_from, here = {start: None}, start, start
+        while onward[here]:
+            back = _bearing(here, came_from)
+            step = min(onward[here], key=lambda there: (back - _bearing(here, there)) % math.tau)
+            onward[here].remove(step)
+            if step in trail:
+                ring = [step]
+                while (corner := trail.popitem()[0]) != step:
+                    ring.append(corner)
+                yield [step, *reversed(ring)]
+            trail[step] = None
+            came_from, here = here, step
+
+
+def _bearing(origin: Point, target: Point) -> float:
+    return math.atan2(target[1] - origin[1], target[0] - origin[0])
+
+
+def _signed_area(ring: np.ndarray) -> float:
+    x, y = (ring - ring[0]).T
+    return (x[:-1] * y[1:] - x[1:] * y[:-1]).sum() / 2
+
+
+def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
+    x, y = (ring - point).T
+    crossed = ((y[:-1] <= 0) != (y[1:] <= 0)) & ((x[:-1] * y[1:] > x[1:] * y[:-1]) == (y[1:] > 0))
+    return crossed.sum() % 2 == 1
+
+
+def _polygons(edges: list[list[float]]) -> list:
+    """Anticlockwise rings are shells, and each other ring is a hole of the smallest shell around it."""
+    rings = sorted(map(np.array, _rings(edges)), key=_signed_area)
+    shells = [ring for ring in rings if _signed_area(ring) > 0]
+    lows, highs = ([extreme(shell, axis=0) for shell in shells] for extreme in (np.min, np.max))
+    lows, highs = np.array(lows), np.array(highs)
+    polygons = [[shell.tolist()] for shell in shells]
+    for hole in rings[: len(rings) - len(shells)]:
+        probe = hole[:2].mean(axis=0)
+        *smaller, largest = np.flatnonzero(((lows <= probe) & (probe <= highs)).all(axis=1))
+        owner = next((number for number in smaller if _encloses(shells[number], probe)), largest)
+        polygons[owner].append(hole.tolist())
+    return polygons[::-1]

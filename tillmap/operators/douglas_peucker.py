@@ -1,0 +1,131 @@
+"""Douglas-Peucker line thinning that keeps topology, for a whole Arrow batch at a time.
+
+A shortcut is refused if another point lies on it or between it and the stretch that it would
+replace. Lines that did not cross before then cannot cross afterwards (Saalfeld, 1999), whatever is
+done to the other lines. Points are complex numbers.
+"""
+
+import numpy as np
+
+
+def spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every index in each of the ranges [start, stop), and the number of its range."""
+    sizes = stops - starts
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owner)) + (starts - np.cumsum(sizes) + sizes)[owner], owner
+
+
+def thin(
+    points: np.ndarray, group: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Which points to keep of the lines `points[first[k]] ... points[last[k]]`.
+
+    Every point of a line's `group` is in its way, whether or not it belongs to a line. Where two
+    points of a group touch they stay, and a closed line keeps at least three corners.
+    """
+    nearby = _PointsByGroup(points, group)
+    starts, _ = spans(first, last)
+    touched = _touched(points, nearby, starts)
+    keep = touched.copy()
+    keep[first] = keep[last] = True
+    closed = (points[first] == points[last]) & (last - first > 1)
+    opposite, _ = _farthest(points, first[closed], last[closed], first[closed])
+    third, _ = _farthest(points, first[closed], last[closed], opposite)
+    keep[opposite] = keep[third] = True
+
+    kept = np.flatnonzero(keep)
+    first = starts[keep[starts]]
+    last = kept[np.searchsorted(kept, first, "right")]
+    # Two stretches between the same two touching points must not both become the same segment.
+    must_bend = touched[first] & touched[last]
+    while (bent := last - first > 1).any():
+        first, last = first[bent], last[bent]
+        pivot, deviation = _farthest(points, first, last, last)
+        split = must_bend[bent] | (deviation > tolerance)
+        split[~split] = _obstructed(points, nearby, first[~split], last[~split], deviation[~split])
+        keep[pivot[split]] = True
+        first, last = np.r_[first[split], pivot[split]], np.r_[pivot[split], last[split]]
+        must_bend = np.zeros(len(first), bool)
+    return keep
+
+
+class _PointsByGroup:
+    """The points sorted by group and x, to look up those around a segment."""
+
+    def __init__(self, points: np.ndarray, group: np.ndarray):
+        self.points, self.group = points, group
+        self.order = np.lexsort((points.real, group))
+        self.keys = (group + 1j * points.real)[self.order]
+
+    def around(self, first: np.ndarray, last: np.ndarray, margin: np.ndarray | float):
+        """The points outside first..last that lie in the widened box of those two, and whose box."""
+        a, b, group = self.points[first], self.points[last], self.group[first]
+        west, east = np.minimum(a.real, b.real) - margin, np.maximum(a.real, b.real) + margin
+        south, north = np.minimum(a.imag, b.imag) - margin, np.maximum(a.imag, b.imag) + margin
+        ranks, owner = spans(
+            np.searchsorted(self.keys, group + 1j * west),
+            np.searchsorted(self.keys, group + 1j * east, "right"),
+        )
+        found = self.order[ranks]
+        y = self.points.imag[found]
+        foreign = (found < first[owner]) | (found > last[owner])
+        inside = foreign & (south[owner] <= y) & (y <= north[owner])
+        return found[inside], owner[inside]
+
+
+def _side(a: np.ndarray, b: np.ndarray, point: np.ndarray) -> np.ndarray:
+    along, towards = b - a, point - a
+    return along.real * towards.imag - along.imag * towards.real
+
+
+def _distance(a: np.ndarray, b: np.ndarray, point: np.ndarray) -> np.ndarray:
+    along = b - a
+    fraction = ((point - a) / np.where(along == 0, 1, along)).real.clip(0, 1)
+    return np.abs(point - a - fraction * along)
+
+
+def _farthest(points: np.ndarray, first: np.ndarray, last: np.ndarray, end: np.ndarray):
+    """The point between first and last that is farthest from the segment first-end, and how far."""
+    inner, owner = spans(first + 1, last)
+    away = _distance(points[first][owner], points[end][owner], points[inner])
+    away[inner == end[owner]] = -1
+    deviation = np.full(len(first), -1.0)
+    np.maximum.at(deviation, owner, away)
+    peaks = np.flatnonzero(away == deviation[owner])
+    return inner[peaks[np.searchsorted(owner[peaks], np.arange(len(first)))]], deviation
+
+
+def _touched(points: np.ndarray, nearby: _PointsByGroup, starts: np.ndarray) -> np.ndarray:
+    """The points that lie on another segment, and that segment's ends if they lie between them."""
+    found, owner = nearby.around(starts, starts + 1, 0.0)
+    start = starts[owner]
+    on_it = _side(points[start], points[start + 1], points[found]) == 0
+    found, start = found[on_it], start[on_it]
+    touched = np.zeros(len(points), bool)
+    touched[found] = True
+    touched[start[points[found] != points[start + 1]]] = True
+    touched[start[points[found] != points[start]] + 1] = True
+    return touched
+
+
+def _obstructed(
+    points: np.ndarray,
+    nearby: _PointsByGroup,
+    first: np.ndarray,
+    last: np.ndarray,
+    deviation: np.ndarray,
+) -> np.ndarray:
+    """Whether each shortcut first-last would run over a point or move it to the other side."""
+    rounding = 1e-12
+    found, owner = nearby.around(first, last, deviation + rounding)
+    point, a, b = points[found], points[first][owner], points[last][owner]
+    away = _distance(a, b, point)
+    close = (away <= deviation[owner] + rounding) & (point != a) & (point != b)
+    point, owner, away = point[close], owner[close], away[close]
+
+    corner, pair = spans(first[owner], last[owner] + 1)
+    following = np.where(corner == last[owner][pair], first[owner][pair], corner + 1)
+    a, b, y = points[corner], points[following], point.imag[pair]
+    crossed = ((a.imag <= y) != (b.imag <= y)) & (_side(a, b, point[pair]) * (b - a).imag > 0)
+    enclosed = np.bincount(pair[crossed], minlength=len(point)) % 2 == 1
+    return np.bincount(owner[enclosed | (away <= rounding)], minlength=len(first)) > 0

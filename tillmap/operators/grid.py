@@ -1,0 +1,107 @@
+"""Joins on bounding boxes, as equi-joins on grid cells.
+
+Boxes are the columns `xmin`, `ymin`, `xmax` and `ymax`. They are sorted into levels by size, and
+each level has a grid whose cells fit its boxes, so a town's small shapes and the outback's large
+ones each meet only a few others. A box is *hosted* in the cells of its own level and *visits*
+those of coarser levels. A pair is kept only in the cell that holds the lower left corner of the
+two boxes' overlap, so it comes out once without a `distinct` (Dittrich and Seeger, ICDE 2000).
+
+The results have the visiting side's columns under the alias `a` and the host's under `b`.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.functions.segments import box_columns, boxes_meet
+
+_SIZE = "greatest(xmax - xmin, ymax - ymin, 1e-9)"
+# A level spans a factor of 16 in size, so doubles allow fewer than 300 and maps have about three.
+_LEVEL = f"int(ceil(log2({_SIZE}) / 4))"
+_FLATTEST_CELL = 1024
+_VISITORS_PER_HOST = 64
+
+
+class _Grid(NamedTuple):
+    level: int
+    width: float
+    height: float
+    salts: int
+
+
+def overlapping_pairs(
+    boxes: DataFrame, identity: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Each unordered pair of boxes that share a point and agree in `within`, once.
+
+    The `identity` columns tell boxes apart. Every box is also paired with itself.
+    """
+    grids = _grids(boxes, square=True)
+    visitors = _on_every_grid(boxes, grids).where(f"_level >= {_LEVEL}")
+    visitors = visitors.withColumn("_is_smaller", F.expr(f"_level > {_LEVEL}"))
+    a, b = (", ".join(f"{side}.{name}" for name in identity) for side in "ab")
+    return _meet(visitors, boxes, grids, within).where(f"_is_smaller OR ({a}) <= ({b})")
+
+
+def overlapping_across(boxes: DataFrame, side: str) -> DataFrame:
+    """Each pair of boxes that share a point and differ in the boolean column `side`, once."""
+    grids = _grids(boxes, square=True)
+    visitors = _on_every_grid(boxes, grids).where(f"_level + int({side}) > {_LEVEL}")
+    visitors = visitors.withColumn("_side", ~F.col(side))
+    return _meet(visitors, boxes.withColumn("_side", F.col(side)), grids, ["_side"])
+
+
+def boxes_around(points: DataFrame, boxes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each point (`x`, `y`) with each box that holds it and agrees in `within`."""
+    grids = _grids(boxes, square=False)
+    specks = points.selectExpr("*", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")
+    return _meet(_on_every_grid(specks, grids), boxes, grids, within)
+
+
+def _grids(hosts: DataFrame, square: bool) -> list[_Grid]:
+    """One grid per level in use, with cells twice the size of the level's average box.
+
+    Where a few large boxes stand over many small ones, their cells would be hot keys. Such a level
+    is salted: its boxes are copied to several keys, and each visitor picks one.
+    """
+    levels = hosts.groupBy(F.expr(f"{_LEVEL} AS level")).agg(
+        F.expr("count(*) AS boxes"),
+        F.expr(f"2 * avg({_SIZE}) AS width"),
+        F.expr("2 * avg(ymax - ymin) AS height"),
+    )
+    most_salts = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grids, smaller = [], 0
+    for level, boxes, width, height in sorted(levels.collect()):
+        height = width if square else max(height, width / _FLATTEST_CELL)
+        salts = min(1 + smaller // (boxes * _VISITORS_PER_HOST), most_salts)
+        grids.append(_Grid(level, width, height, salts))
+        smaller += boxes
+    return grids or [_Grid(0, 1.0, 1.0, 1)]
+
+
+def _on_every_grid(boxes: DataFrame, grids: list[_Grid]) -> DataFrame:
+    rows = ", ".join(f"({g.level}, {g.width!r}d, {g.height!r}d, {g.salts})" for g in grids)
+    return boxes.selectExpr("*", f"inline(array({rows})) AS (_level, _width, _height, _salts)")
+
+
+def _in_cells(boxes: DataFrame) -> DataFrame:
+    columns = "explode(sequence(floor(xmin / _width), floor(xmax / _width))) AS _column"
+    rows = "explode(sequence(floor(ymin / _height), floor(ymax / _height))) AS _row"
+    return boxes.selectExpr("*", columns).selectExpr("*", rows)
+
+
+def _meet(
+    visitors: DataFrame, hosts: DataFrame, grids: list[_Grid], within: Sequence[str]
+) -> DataFrame:
+    visitors = _in_cells(visitors).selectExpr("*", "pmod(hash(xmin, ymin), _salts) AS _salt")
+    hosts = _in_cells(_on_every_grid(hosts, grids).where(f"_level = {_LEVEL}"))
+    hosts = hosts.selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
+    conditions = [f"a.{key} = b.{key}" for key in ("_level", "_column", "_row", "_salt", *within)]
+    conditions += [
+        boxes_meet(box_columns("a"), box_columns("b")),
+        "floor(greatest(a.xmin, b.xmin) / b._width) = b._column",
+        "floor(greatest(a.ymin, b.ymin) / b._height) = b._row",
+    ]
+    return visitors.alias("a").join(hosts.alias("b"), F.expr(" AND ".join(conditions)))

@@ -1,0 +1,231 @@
+"""Boundary simplification: each shape by itself, or a whole layer along its shared borders."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.functions import segments as seg
+from tillmap.functions.geometry import (
+    POLYGONS_TYPE,
+    bounds,
+    count_positions,
+    count_rings,
+    evaluated_once,
+    geometry_json,
+)
+from tillmap.operators.borders import cut_into_chains, distinct_shapes, rings_of, shape_id
+from tillmap.operators.douglas_peucker import spans, thin
+from tillmap.operators.grid import boxes_around
+from tillmap.operators.joins import null_safe_join
+from tillmap.sources.scratch import materialize
+
+# In degrees; about a hundred metres.
+TOLERANCE = 0.001
+
+_RING = ["shape", "polygon", "ring"]
+_POSITIONS_AT_ONCE = 50_000
+
+
+def simplify(features: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Replace `geometry_json` by a simpler geometry that is valid if the original was.
+
+    Also adds its `geometry_type`, `n_rings`, `positions_before`, `positions_after` and bounds. Each
+    distinct geometry is simplified once, however many rows carry it.
+    """
+
+    @F.arrow_udf(POLYGONS_TYPE)
+    def thinned(polygons: pa.Array) -> pa.Array:
+        return _thin_shapes(polygons, tolerance)
+
+    shapes = distinct_shapes(features).withColumn("positions_before", count_positions())
+    return _with_new_shapes(features, shapes.withColumn("polygons", thinned("polygons")))
+
+
+def simplify_layer(features: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Like `simplify`, but neighbours keep a common border and no shape runs into another.
+
+    Rings are cut into arcs wherever borders meet or part. Each distinct arc is thinned once, with
+    the nearby positions of other arcs in its way, and the rings are then put together again.
+    """
+    shapes = distinct_shapes(features).withColumn("positions_before", count_positions())
+    shapes = materialize(shapes)
+    uses = materialize(_cut_into_arcs(rings_of(shapes.select("shape", "polygons"))))
+    arcs = uses.groupBy("arc").agg(
+        F.expr("first(xs) AS xs"),
+        F.expr("first(ys) AS ys"),
+        F.expr("bool_or(arcs_in_ring <= 2) AS in_small_ring"),
+    )
+    arcs = materialize(arcs)
+
+    @F.arrow_udf("array<boolean>")
+    def kept(xs: pa.Array, ys: pa.Array, obstacles: pa.Array) -> pa.Array:
+        return _thin_arcs(xs, ys, obstacles, tolerance)
+
+    surrounded = arcs.join(_obstacles(arcs, tolerance), "arc", "left")
+    choices = surrounded.select("arc", kept("xs", "ys", "obstacles").alias("kept"))
+    stays = "(i > 0 OR start = 0) AND element_at(kept, if(reversed, -1, 1) * (i + 1))"
+    rings = (
+        uses.where("sound")
+        .join(choices, "arc")
+        .selectExpr(*_RING, "start", f"filter(corners, (p, i) -> {stays}) AS corners")
+        .repartition("shape")
+        .groupBy(*_RING)
+        .agg(F.expr("flatten(sort_array(collect_list((start, corners))).corners) AS corners"))
+        .groupBy("shape")
+        .agg(F.expr("map_from_entries(collect_list((array(polygon, ring), corners))) AS thinned"))
+    )
+    polygons = """transform(polygons, (rings, polygon) -> transform(rings, (positions, ring) ->
+                      nvl(try_element_at(thinned, array(polygon, ring)), positions)))"""
+    rebuilt = shapes.join(rings, "shape", "left").withColumn("polygons", F.expr(polygons))
+    return _with_new_shapes(features, rebuilt)
+
+
+def _with_new_shapes(features: DataFrame, shapes: DataFrame) -> DataFrame:
+    described = shapes.select(
+        "shape",
+        "geometry_type",
+        count_rings().alias("n_rings"),
+        "positions_before",
+        count_positions().alias("positions_after"),
+        geometry_json().alias("geometry_json"),
+        *bounds(),
+    )
+    keyed = features.withColumn("shape", shape_id()).drop("geometry_json")
+    return null_safe_join(keyed, described, ["shape"], "left").drop("shape")
+
+
+def _cut_into_arcs(rings: DataFrame) -> DataFrame:
+    """One row per ring and arc, with `xs` and `ys` in the direction that all its rings agree on.
+
+    An arc ends where some ring begins, and where the rings through a position differ in the two
+    positions next to it. Rings that are not sound stay as they are, so all their positions do.
+    """
+    before, after = (f"xxhash64(get(xs, i {sign} 1), get(ys, i {sign} 1))" for sign in "-+")
+    visits = rings.selectExpr(*_RING, "sound", "xs", "ys", "posexplode(xs) AS (i, x)").selectExpr(
+        *_RING,
+        "i",
+        "x",
+        "ys[i] AS y",
+        f"xxhash64(least({before}, {after}), greatest({before}, {after})) AS course",
+        "i = 0 OR NOT sound AS fixed",
+    )
+    junctions = (
+        visits.groupBy("x", "y")
+        .agg(F.expr("bool_or(fixed) OR min(course) != max(course) AS is_junction"))
+        .where("is_junction")
+    )
+    cuts = null_safe_join(visits, junctions, ["x", "y"], "left_semi")
+    cuts = cuts.groupBy(*_RING).agg(F.expr("sort_array(collect_list(i)) AS cuts"))
+    pieces = ", ".join(
+        f"slice({name}, cuts[n] + 1, cut - cuts[n] + 1) AS {name}" for name in ("corners", "xs", "ys")
+    )
+    arcs = f"transform(slice(cuts, 2, size(cuts)), (cut, n) -> struct(cuts[n] AS start, {pieces}))"
+    return (
+        rings.join(cuts, _RING)
+        .selectExpr(*_RING, "sound", "size(cuts) - 1 AS arcs_in_ring", f"inline({arcs})")
+        .withColumn("reversed", F.expr("array(reverse(xs), reverse(ys)) < array(xs, ys)"))
+        .withColumns({axis: F.expr(f"if(reversed, reverse({axis}), {axis})") for axis in ("xs", "ys")})
+        .withColumn("arc", F.expr("struct(xxhash64(xs, ys) AS high, xxhash64(ys, 0, xs) AS low)"))
+    )
+
+
+def _obstacles(arcs: DataFrame, tolerance: float) -> DataFrame:
+    """Per arc, the points that its shortcuts must respect; one on the arc itself holds it there.
+
+    They are the positions of other arcs within the tolerance, its own positions that lie on another
+    arc, and its two ends if it must not become straight because another arc joins them too.
+    """
+    reach = f"{tolerance * 1.001!r}d"
+    positions = arcs.selectExpr("arc", "inline(arrays_zip(xs, ys)) AS (x, y)")
+    chains = cut_into_chains(arcs).withColumns(
+        {edge: F.expr(f"{edge} - {reach}") for edge in ("xmin", "ymin")}
+        | {edge: F.expr(f"{edge} + {reach}") for edge in ("xmax", "ymax")}
+    )
+    here = seg.point("a.x", "a.y")
+    surroundings = (f"a.x - {reach}", f"a.y - {reach}", f"a.x + {reach}", f"a.y + {reach}")
+    on_segment = (
+        f"{seg.side('b', 'a.x', 'a.y')} = 0 AND {seg.boxes_meet(seg.box_of('b'), ('a.x', 'a.y') * 2)}"
+    )
+    near = (
+        boxes_around(positions, chains)
+        .where("a.arc != b.arc")
+        .selectExpr("*", seg.each_segment("b", "b"))
+        .where(seg.boxes_meet(seg.box_of("b"), surroundings))
+        .where(f"{here} NOT IN ({seg.ends('b')}) AND {seg.distance('b', 'a.x', 'a.y')} <= {reach}")
+        .selectExpr(
+            f"explode(if({on_segment}, array(a.arc, b.arc), array(b.arc))) AS arc", f"{here} AS point"
+        )
+    )
+    ends = f"array({seg.point('xs[0]', 'ys[0]')}, {seg.point('element_at(xs, -1)', 'element_at(ys, -1)')})"
+    rivals = F.count("*").over(Window.partitionBy("ends"))
+    tied = (
+        arcs.select("arc", "in_small_ring", evaluated_once(F.expr(f"sort_array({ends})")).alias("ends"))
+        .withColumn("rivals", rivals)
+        .where("in_small_ring OR rivals > 1")
+        .selectExpr("arc", "explode(ends) AS point")
+    )
+    return near.union(tied).groupBy("arc").agg(F.collect_set("point").alias("obstacles"))
+
+
+def _offsets(lists: pa.Array) -> np.ndarray:
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return np.r_[0, np.cumsum(lengths)].astype(np.int32)
+
+
+def _in_portions(sizes: np.ndarray, work: Callable[[slice], pa.Array]) -> Iterator[pa.Array]:
+    """Work through a batch in runs of rows, to bound the memory that dense geometry takes."""
+    portion = np.cumsum(sizes) // _POSITIONS_AT_ONCE
+    starts = np.flatnonzero(np.r_[True, portion[1:] != portion[:-1]])
+    return (work(slice(start, stop)) for start, stop in zip(starts, np.r_[starts[1:], len(sizes)]))
+
+
+def _thin_shapes(shapes: pa.Array, tolerance: float) -> pa.Array:
+    polygons = shapes.flatten()
+    sizes = np.diff(_offsets(polygons.flatten())[_offsets(polygons)[_offsets(shapes)]])
+    portions = _in_portions(sizes, lambda rows: _thin_rings(shapes[rows], tolerance))
+    return pa.concat_arrays(portions)
+
+
+def _thin_rings(shapes: pa.Array, tolerance: float) -> pa.Array:
+    """Thin all rings of some shapes; rings that are unclosed or too short stay as they are."""
+    polygons = shapes.flatten()
+    rings = polygons.flatten()
+    positions = rings.flatten()
+    points = pc.list_element(positions, 0).to_numpy() + 1j * pc.list_element(positions, 1).to_numpy()
+    ring_bounds = _offsets(rings)
+    shape_bounds = ring_bounds[_offsets(polygons)[_offsets(shapes)]]
+    _, ring = spans(ring_bounds[:-1], ring_bounds[1:])
+    _, shape = spans(shape_bounds[:-1], shape_bounds[1:])
+
+    corners = np.flatnonzero(np.r_[True, (points[1:] != points[:-1]) | (ring[1:] != ring[:-1])])
+    corner_bounds = np.searchsorted(corners, ring_bounds)
+    first, last = corner_bounds[:-1], corner_bounds[1:] - 1
+    sound = last - first >= 3
+    sound[sound] = points[corners[first[sound]]] == points[corners[last[sound]]]
+    keep = ~sound[ring]
+    keep[corners] |= thin(points[corners], shape[corners], first[sound], last[sound], tolerance)
+
+    kept_bounds = np.r_[0, np.cumsum(keep)][ring_bounds].astype(np.int32)
+    thinned = pa.ListArray.from_arrays(kept_bounds, positions.filter(keep))
+    for level in (polygons, shapes):
+        thinned = pa.ListArray.from_arrays(_offsets(level), thinned)
+    return thinned
+
+
+def _thin_arcs(xs: pa.Array, ys: pa.Array, obstacles: pa.Array, tolerance: float) -> pa.Array:
+    def portion(rows: slice) -> pa.Array:
+        own = xs[rows].flatten().to_numpy() + 1j * ys[rows].flatten().to_numpy()
+        other_x, other_y = (axis.to_numpy() for axis in obstacles[rows].flatten().flatten())
+        own_bounds, other_bounds = _offsets(xs[rows]), _offsets(obstacles[rows])
+        arc = np.r_[
+            spans(own_bounds[:-1], own_bounds[1:])[1], spans(other_bounds[:-1], other_bounds[1:])[1]
+        ]
+        points = np.r_[own, other_x + 1j * other_y]
+        keep = thin(points, arc, own_bounds[:-1], own_bounds[1:] - 1, tolerance)
+        return pa.ListArray.from_arrays(own_bounds, keep[: len(own)])
+
+    return pa.concat_arrays(_in_portions(np.diff(_offsets(xs)), portion))

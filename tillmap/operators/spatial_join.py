@@ -1,0 +1,167 @@
+"""Which polygons meet, how much border they share and how much land.
+
+Two polygons intersect if their borders touch, or else if one holds a corner of the other's shell.
+Both tests are grid equi-joins over border chains and stay in the JVM; neither layer need be small.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.functions import segments as seg
+from tillmap.operators.borders import (
+    CHAIN,
+    border_chains,
+    distinct_shapes,
+    enclosing_polygons,
+    shape_id,
+    touching_segments,
+)
+from tillmap.operators.grid import overlapping_across, overlapping_pairs
+from tillmap.sources.scratch import materialize
+
+SHAPE_PAIR = ["left_shape", "right_shape"]
+
+
+def spatial_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row per left and right feature whose `geometry_json` share at least one point.
+
+    Touching counts, and lying in a hole does not. The left geometry is kept. Other columns that
+    both sides have get the suffixes `_left` and `_right`.
+    """
+    pairs = intersecting_shapes(layer_chains(left, right))
+    clashing = set(left.columns) & set(right.columns) - {"geometry_json"}
+    left = left.withColumnsRenamed({name: f"{name}_left" for name in clashing})
+    right = right.withColumnsRenamed({name: f"{name}_right" for name in clashing})
+    right = right.withColumn("right_shape", shape_id()).drop("geometry_json")
+    matches = pairs.join(right, "right_shape")
+    return left.withColumn("left_shape", shape_id()).join(matches, "left_shape").drop(*SHAPE_PAIR)
+
+
+def layer_chains(left: DataFrame | None, right: DataFrame | None) -> DataFrame:
+    """A working table of the border chains of one or both layers, told apart by `is_right`."""
+    layers = [
+        layer.select("geometry_json", F.lit(is_right).alias("is_right"))
+        for layer, is_right in ((left, False), (right, True))
+        if layer is not None
+    ]
+    features = layers[0].union(layers[1]) if len(layers) == 2 else layers[0]
+    return materialize(border_chains(distinct_shapes(features, ["is_right"])))
+
+
+def intersecting_shapes(chains: DataFrame) -> DataFrame:
+    """The distinct pairs of `left_shape` and `right_shape` in `layer_chains` that share a point."""
+    touching = touching_segments(overlapping_across(chains, "is_right"))
+    touching = touching.selectExpr("a.shape", "b.shape AS in_shape", "b.is_right")
+    corners = _shell_corners(chains, "NOT is_right AS is_right")
+    nested = enclosing_polygons(corners, chains, ["is_right"]).select(touching.columns)
+    pairs = touching.union(nested).selectExpr(
+        "if(is_right, shape, in_shape) AS left_shape", "if(is_right, in_shape, shape) AS right_shape"
+    )
+    return materialize(pairs.distinct())
+
+
+def neighbouring_shapes(chains: DataFrame) -> DataFrame:
+    """The pairs of shapes of one layer that share a point, with `left_shape` < `right_shape`."""
+    return _contacts(chains).select(*SHAPE_PAIR).distinct()
+
+
+def shared_borders(chains: DataFrame) -> DataFrame:
+    """`neighbouring_shapes` with their `shared_length`. A shape with copies also borders itself."""
+    outlines = (
+        chains.where("copies > 1")
+        .alias("a")
+        .selectExpr("shape", seg.each_segment("a", "a"))
+        .selectExpr("shape", "shape", seg.common_stretch("a", "a"))
+    )
+    # A ring that doubles back covers a stretch twice, so stretches on one line are merged. Each is
+    # measured along the axis that it runs closer to.
+    steep = "abs(stretch.high.y - stretch.low.y) > stretch.high.x - stretch.low.x"
+    along, across = "if(steep, stretch.{0}.y, stretch.{0}.x)", "if(steep, stretch.{0}.x, stretch.{0}.y)"
+    stretches = (
+        _contacts(chains)
+        .union(outlines)
+        .selectExpr("*", f"{steep} AS steep")
+        .selectExpr(
+            *SHAPE_PAIR,
+            "steep",
+            f"{along.format('low')} AS u1",
+            f"{along.format('high')} AS u2",
+            f"({across.format('high')} - {across.format('low')}) / (u2 - u1) AS slope",
+            f"rint(({across.format('low')} - slope * u1) * 1e9) AS intercept",
+        )
+    )
+    line = Window.partitionBy(*SHAPE_PAIR, "steep", "slope", "intercept").orderBy(F.least("u1", "u2"))
+    covered = F.max(F.greatest("u1", "u2")).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = "greatest(greatest(u1, u2) - greatest(least(u1, u2), covered), 0d) * hypot(1, slope)"
+    return (
+        stretches.repartition(*SHAPE_PAIR)
+        .withColumn("covered", covered)
+        .groupBy(*SHAPE_PAIR)
+        .agg(F.expr(f"nvl(sum({fresh}), 0d) AS shared_length"))
+    )
+
+
+def common_areas(chains: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The given pairs of shapes in `layer_chains`, with the `common_area` of the two.
+
+    A polygon is a signed sum of the areas west of its segments. The area common to two polygons is
+    therefore a sum over their segments that span the same latitudes, and nothing has to be clipped.
+    """
+    right = chains.where("is_right").withColumnRenamed("shape", "right_shape")
+    bands = right.groupBy("right_shape").agg(
+        F.expr("greatest(avg(ymax - ymin), 1e-9) AS band_height"),
+        F.expr("min(ymin) AS south"),
+        F.expr("max(ymax) AS north"),
+    )
+    left = chains.where("NOT is_right").withColumnRenamed("shape", "left_shape")
+    left = left.join(pairs.join(bands, "right_shape"), "left_shape")
+    band = """explode(sequence(floor(greatest(ymin, south) / band_height),
+                               floor(least(ymax, north) / band_height))) AS band"""
+    left = left.where("ymin <= north AND ymax >= south").selectExpr("*", band).alias("a")
+    right = right.join(bands, "right_shape").selectExpr("*", band).alias("b")
+    abreast = """a.right_shape = b.right_shape AND a.band = b.band
+                 AND a.ymin < b.ymax AND b.ymin < a.ymax
+                 AND floor(greatest(a.ymin, b.ymin) / b.band_height) = b.band"""
+
+    def gap(y: str) -> str:
+        b, a = (f"({s}x1 + ({s}x2 - {s}x1) * ({y} - {s}y1) / ({s}y2 - {s}y1))" for s in "ba")
+        return f"{b} - {a}"
+
+    # The mean distance by which segment b lies east of segment a, counting 0 where it lies west.
+    lead = """CASE WHEN least(gap1, gap2) >= 0 THEN (gap1 + gap2) / 2
+                   WHEN greatest(gap1, gap2) <= 0 THEN 0d
+                   ELSE pow(greatest(gap1, gap2), 2) / abs(gap1 - gap2) / 2 END"""
+    signs = "a.turn * sign(ay2 - ay1) * b.turn * sign(by2 - by1)"
+    areas = (
+        left.join(right, F.expr(abreast))
+        .selectExpr("*", seg.each_segment("a", "a"))
+        .where("least(ay1, ay2) < b.ymax AND greatest(ay1, ay2) > b.ymin")
+        .selectExpr("*", seg.each_segment("b", "b"))
+        .selectExpr(
+            "*",
+            "greatest(least(ay1, ay2), least(by1, by2)) AS y1",
+            "least(greatest(ay1, ay2), greatest(by1, by2)) AS y2",
+        )
+        .where("y1 < y2")
+        .selectExpr("*", f"{gap('y1')} AS gap1", f"{gap('y2')} AS gap2")
+        .groupBy("left_shape", "a.right_shape")
+        .agg(F.expr(f"-sum({signs} * (y2 - y1) * {lead}) AS common_area"))
+    )
+    return pairs.join(areas, SHAPE_PAIR, "left").fillna({"common_area": 0.0})
+
+
+def _shell_corners(chains: DataFrame, *others: str) -> DataFrame:
+    firsts = chains.where("ring = 0 AND start = 0")
+    return firsts.selectExpr("shape", "polygon", "xs[0] AS x", "ys[0] AS y", *others)
+
+
+def _contacts(chains: DataFrame) -> DataFrame:
+    """One or more rows per pair of different shapes that meet, some with a `stretch` they share."""
+    near = overlapping_pairs(chains, CHAIN).where("a.shape != b.shape")
+    touching = touching_segments(near).selectExpr(
+        "a.shape", "b.shape AS in_shape", f"{seg.common_stretch('a', 'b')} AS stretch"
+    )
+    nested = enclosing_polygons(_shell_corners(chains), chains).where("shape != in_shape")
+    return touching.unionByName(nested, allowMissingColumns=True).selectExpr(
+        "least(shape, in_shape) AS left_shape", "greatest(shape, in_shape) AS right_shape", "stretch"
+    )

@@ -1,0 +1,110 @@
+"""Whether a polygon is well formed, judged by joining its border chains with one another."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.functions import segments as seg
+from tillmap.functions.geometry import count_rings
+from tillmap.operators.borders import (
+    CHAIN,
+    border_chains,
+    distinct_shapes,
+    enclosing_rings,
+    shape_id,
+    touching_segments,
+)
+from tillmap.operators.grid import overlapping_pairs
+from tillmap.operators.joins import null_safe_join
+from tillmap.sources.scratch import materialize
+
+# A shape gets the first of these that applies.
+VERDICTS = ["bad_ring", "self_intersection", "bad_hole", "overlapping_polygons", "valid"]
+
+
+def with_verdict(features: DataFrame) -> DataFrame:
+    """Add the `verdict` on `geometry_json`: `missing`, `unreadable` or one of `VERDICTS`.
+
+    Different rings may touch at single points. A ring may not touch itself.
+    """
+    shapes = distinct_shapes(features).withColumns(
+        {
+            "n_rings": count_rings(),
+            "has_empty_ring": F.expr("exists(flatten(polygons), ring -> size(ring) = 0)"),
+        }
+    )
+    chains = materialize(border_chains(shapes))
+    contacts = materialize(_irregular_contacts(chains))
+    of_rings = chains.where("start = 0").selectExpr(
+        "shape", "if(sound AND NOT has_empty_ring, 'valid', 'bad_ring') AS verdict"
+    )
+    findings = of_rings.union(contacts.select("shape", "verdict")).union(
+        _misplaced_rings(chains.where("n_rings > 1"), contacts.where("verdict = 'valid'"))
+    )
+    gravest = F.min_by("verdict", F.array_position(F.lit(VERDICTS), F.col("verdict")))
+    verdicts = findings.groupBy("shape").agg(gravest.alias("verdict"))
+    judged = null_safe_join(features.withColumn("shape", shape_id()), verdicts, ["shape"], "left")
+    verdict = F.expr("nvl(verdict, if(shape IS NULL, 'missing', 'unreadable'))")
+    return judged.select(*features.columns, verdict.alias("verdict"))
+
+
+def _irregular_contacts(chains: DataFrame) -> DataFrame:
+    """Where segments of one shape meet, other than end to end along a ring, and what that means."""
+    one_ring = "a.polygon = b.polygon AND a.ring = b.ring"
+    in_sequence = "abs(an - bn) IN (1, a.sides - 1)"
+    overlap = f"{seg.common_stretch('a', 'b')} IS NOT NULL"
+    verdict = f"""CASE WHEN {one_ring} THEN 'self_intersection'
+                       WHEN NOT ({overlap} OR {seg.crosses('a', 'b')}) THEN 'valid'
+                       WHEN a.polygon = b.polygon THEN 'bad_hole'
+                       ELSE 'overlapping_polygons' END"""
+
+    def touched(s: str, t: str) -> str:
+        cuts = ", ".join(seg.fraction_along(s, f"{t}x{end}", f"{t}y{end}") for end in "12")
+        return f"""struct({s}.polygon, {s}.ring, {s}x1 AS x1, {s}y1 AS y1, {s}x2 AS x2, {s}y2 AS y2,
+                          array({cuts}) AS cuts)"""
+
+    return (
+        touching_segments(overlapping_pairs(chains, CHAIN, within=["shape"]))
+        .where(f"NOT ({one_ring} AND (an = bn OR {in_sequence} AND NOT {overlap}))")
+        .selectExpr(
+            "a.shape",
+            f"{verdict} AS verdict",
+            f"array({touched('a', 'b')}, {touched('b', 'a')}) AS segments",
+        )
+    )
+
+
+def _misplaced_rings(chains: DataFrame, touches: DataFrame) -> DataFrame:
+    """Findings on rings that lie inside or outside the wrong ring without crossing a segment.
+
+    Such a ring can only change sides where it touches another. So it is enough to look at one
+    segment of each ring, and at the pieces into which the touches cut their segments.
+    """
+    segment = ["shape", "polygon", "ring", "x1", "y1", "x2", "y2"]
+    firsts = chains.where("start = 0").selectExpr(
+        "shape", "polygon", "ring", "xs[0]", "ys[0]", "xs[1]", "ys[1]", "array(0d)"
+    )
+    cuts = "sort_array(array_union(flatten(collect_set(cuts)), array(0d, 1d))) AS cuts"
+    middles = "transform(slice(cuts, 2, size(cuts)), (cut, i) -> (cuts[i] + cut) / 2)"
+    x, y = seg.point_along("", "middle")
+    probes = (
+        touches.selectExpr("shape", "inline(segments)")
+        .union(firsts)
+        .groupBy(*segment)
+        .agg(F.expr(cuts))
+        .selectExpr("*", f"explode({middles}) AS middle")
+        .selectExpr("shape", "polygon", "ring", f"{x} AS x", f"{y} AS y")
+        .distinct()
+    )
+    around = enclosing_rings(probes, chains, ["shape"])
+    around = around.where("in_polygon != polygon OR in_ring != ring")
+    # The probes are listed once more without a ring, so that a hole inside nothing is seen too.
+    own_polygon = probes.selectExpr("*", "polygon AS in_polygon")
+    places = (
+        around.unionByName(own_polygon, allowMissingColumns=True)
+        .groupBy(*probes.columns, "in_polygon")
+        .agg(F.expr("max(in_ring) <=> 0 AS on_land"))
+    )
+    verdict = """CASE WHEN in_polygon = polygon AND ring > 0 AND NOT on_land THEN 'bad_hole'
+                      WHEN in_polygon != polygon AND on_land THEN 'overlapping_polygons'
+                      ELSE 'valid' END"""
+    return places.selectExpr("shape", f"{verdict} AS verdict")
