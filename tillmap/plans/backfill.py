@@ -1,0 +1,50 @@
+"""Upsert exports into the ledger, to recover late and corrected payments that the mark cuts off."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.operators.joins import null_safe_join
+from tillmap.sources.ledger import FEED, FEED_DAY, LEDGER_VALUES, Ledger
+from tillmap.sources.scratch import materialize
+
+# A corrected payment differs only in its net. Fees have no gross, so their net tells them apart.
+_PAYMENT = [*FEED_DAY, "entry_type", "description", "customer_name", "gross_amount", "fee_net"]
+
+
+def merge_exports(ledger: Ledger, entries: DataFrame) -> None:
+    """Give each payment the rows of the newest drop that holds it, or else leave it as imported.
+
+    `entries` are cleaned export rows with their `drop_no`. Only the days that they touch are
+    rewritten. Merging drops again, or in another order, gives the same ledger.
+    """
+    incoming = materialize(entries.where("payout_date IS NOT NULL"))
+    days = incoming.select(*FEED_DAY).distinct()
+    stored = ledger.read().join(days, FEED_DAY, "left_semi")
+    # Imported history ranks below every drop, and a drop sent again replaces its stored rows.
+    rivals = (
+        stored.withColumn("recency", F.expr("drop_no * 2L"))
+        .unionByName(
+            incoming.withColumn("recency", F.expr("drop_no * 2L + 1")), allowMissingColumns=True
+        )
+        .withColumn("fee_net", F.expr("if(entry_type = 'Fee', net_amount, NULL)"))
+    )
+    winners = rivals.groupBy(*_PAYMENT).agg(
+        F.expr("max(recency) AS recency"),
+        F.expr("bool_or(drop_no IS NULL OR replaces_history IS TRUE) AS replaces_history"),
+    )
+    kept = null_safe_join(rivals.drop("replaces_history"), winners, [*_PAYMENT, "recency"])
+    kept = materialize(kept)
+    log = kept.groupBy(*FEED).agg(
+        F.expr("'merged' AS status"),
+        F.expr("max(drop_no) AS drop_no"),
+        F.expr("count(*) AS rows_added"),
+        F.expr("max(payout_date) AS mark_after"),
+    )
+    ledger.commit(log, kept, replaced_days=days)
+
+
+def merge_outcomes(entries: DataFrame) -> DataFrame:
+    """Label stored entries as `kept` history, or as export rows that `replaced` it or were `inserted`."""
+    outcome = """CASE WHEN drop_no IS NULL THEN 'kept'
+                      WHEN replaces_history THEN 'replaced' ELSE 'inserted' END AS outcome"""
+    return entries.selectExpr(*FEED, "drop_no", outcome, *LEDGER_VALUES)

@@ -1,0 +1,69 @@
+"""Measurements and checks on the boundary layers."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.functions.geometry import bounds, with_measures, with_polygons
+from tillmap.operators.borders import shape_id
+from tillmap.operators.joins import null_safe_join
+from tillmap.operators.spatial_join import (
+    common_areas,
+    intersecting_shapes,
+    layer_chains,
+    shared_borders,
+)
+from tillmap.operators.validity import with_verdict
+from tillmap.sources.scratch import materialize
+
+
+def validate_layers(layers: dict[str, DataFrame]) -> DataFrame:
+    """The verdict on every feature of the named layers."""
+    features = [
+        layer.select(F.lit(name).alias("layer"), "row_id", "geometry_json")
+        for name, layer in layers.items()
+    ]
+    return with_verdict(reduce(DataFrame.union, features)).drop("geometry_json")
+
+
+def measure(features: DataFrame) -> DataFrame:
+    """Each feature's area, perimeter, centroid and bounds, in planar degrees."""
+    measured = with_measures(with_polygons(features))
+    return measured.select("row_id", "area", "perimeter", "centroid_lon", "centroid_lat", *bounds())
+
+
+def overlap_shares(suburbs: DataFrame, lgas: DataFrame) -> DataFrame:
+    """For each suburb and LGA that intersect, the `share` of the suburb's area in the LGA.
+
+    `is_primary` marks each suburb's largest share. Shares are cut to nine decimals, so that
+    floating-point noise neither breaks a tie nor turns mere touching into overlap.
+    """
+    chains = layer_chains(suburbs, lgas)
+    areas = common_areas(chains, intersecting_shapes(chains))
+    left = with_measures(with_polygons(suburbs)).select(
+        F.col("row_id").alias("suburb_row_id"), shape_id().alias("left_shape"), "area"
+    )
+    right = lgas.select(F.col("row_id").alias("lga_row_id"), shape_id().alias("right_shape"))
+    share = "if(area > 0, round(least(greatest(common_area / area, 0), 1), 9), NULL) AS share"
+    shares = areas.join(left, "left_shape").join(right, "right_shape")
+    shares = materialize(shares.selectExpr("suburb_row_id", "lga_row_id", share))
+    primary = shares.groupBy("suburb_row_id").agg(
+        F.expr("min_by(lga_row_id, (-nvl(share, -1), lga_row_id)) AS primary_row_id")
+    )
+    return null_safe_join(shares, primary, ["suburb_row_id"]).selectExpr(
+        *shares.columns, "lga_row_id = primary_row_id AS is_primary"
+    )
+
+
+def adjacency(features: DataFrame) -> DataFrame:
+    """Each pair of features that share a point, with the length of the border between them."""
+    pairs = shared_borders(layer_chains(features, None))
+    for side in ("left", "right"):
+        rows = features.select(F.col("row_id").alias(f"{side}_id"), shape_id().alias(f"{side}_shape"))
+        pairs = pairs.join(rows, f"{side}_shape")
+    return pairs.where("left_shape != right_shape OR left_id < right_id").selectExpr(
+        "least(left_id, right_id) AS row_id_a",
+        "greatest(left_id, right_id) AS row_id_b",
+        "shared_length",
+    )

@@ -1,0 +1,103 @@
+"""Who buys: the ledger seen by customer. Customers are told apart by name alone."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.functions.dates import month_number, month_start
+from tillmap.functions.labels import customer_key
+from tillmap.functions.money import total
+from tillmap.plans.owners import BRANDS, first_rows, franchise_of
+from tillmap.sources.ledger import FEED
+
+
+def by_customer(entries: DataFrame, *entry_types: str) -> DataFrame:
+    """The entries of the given types that name somebody, with that `customer`."""
+    chosen = entries.where(F.col("entry_type").isin(*entry_types))
+    return chosen.withColumn("customer", customer_key("customer_name")).dropna(subset="customer")
+
+
+def top_customers(entries: DataFrame, places: int = 20) -> DataFrame:
+    """Each branch's best customers by spend after refunds."""
+    trades = by_customer(entries, "Purchase", "Refund")
+    customers = trades.groupBy("branch", "customer").agg(
+        total("gross_amount").alias("spend"),
+        F.expr("count_if(entry_type = 'Purchase') AS n_purchases"),
+        F.expr("count_if(entry_type = 'Refund') AS n_refunds"),
+        F.max("payout_date").alias("last_date"),
+    )
+    # Spark applies the limit before the shuffle too, so a branch's customers never all meet.
+    ranking = Window.partitionBy("branch").orderBy(F.desc("spend"), "customer")
+    ranked = customers.withColumn("place", F.row_number().over(ranking))
+    return ranked.where(F.col("place") <= places).select(
+        "branch", "place", "customer", "spend", "n_purchases", "n_refunds", "last_date"
+    )
+
+
+def cross_channel_customers(entries: DataFrame) -> DataFrame:
+    """Customers who buy through several feeds, and the feed where they began."""
+    purchases = by_customer(entries, "Purchase")
+    channels = purchases.groupBy("customer", *FEED).agg(
+        F.count("*").alias("n_purchases"),
+        total("gross_amount").alias("gross_total"),
+        F.min(F.struct("payout_date", "row_id")).alias("earliest"),
+    )
+    customers = channels.groupBy("customer").agg(
+        F.expr("count(*) AS n_feeds"),
+        F.expr("bigint(size(collect_set(branch))) AS n_branches"),
+        F.expr("array_join(sort_array(collect_set(source)), ',') AS sources"),
+        F.expr("sum(n_purchases) AS n_purchases"),
+        F.expr("sum(gross_total) AS gross_total"),
+        F.expr("min(earliest.payout_date) AS first_date"),
+        F.expr("min_by(branch, earliest) AS first_branch"),
+        F.expr("min_by(source, earliest) AS first_source"),
+    )
+    return customers.where("n_feeds > 1")
+
+
+def cohorts(entries: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each month after it."""
+    purchases = by_customer(entries, "Purchase").withColumn("month", month_start("payout_date"))
+    months = purchases.groupBy("customer", "month").agg(total("gross_amount").alias("gross"))
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer")))
+    since = (month_number("month") - month_number("cohort_month")).alias("months_since")
+    cells = months.groupBy("cohort_month", since).agg(
+        F.count("*").alias("active_customers"), F.sum("gross").alias("gross_total")
+    )
+    # Everybody in a cohort is active in its first month, so no month has more.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).selectExpr(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        "active_customers / cohort_size AS retention",
+        "gross_total",
+    )
+
+
+def spend_by_franchise(
+    entries: DataFrame, report: DataFrame, brands: Sequence[str] = BRANDS
+) -> DataFrame:
+    """What each franchise's owners spend at each branch, linking buyers to owners by name.
+
+    A name that several owners share is `AMBIGUOUS`, and one that none has is `UNMATCHED`.
+    """
+    owners = first_rows(report.dropna(subset="owner_id")).select(
+        customer_key("owner_name").alias("customer"), franchise_of(brands).alias("franchise")
+    )
+    names = owners.groupBy("customer").agg(
+        F.expr("if(count(*) = 1, min(franchise), 'AMBIGUOUS') AS franchise")
+    )
+    buyers = (
+        by_customer(entries, "Purchase")
+        .groupBy("branch", "customer")
+        .agg(F.count("*").alias("n_purchases"), total("gross_amount").alias("gross_total"))
+    )
+    linked = buyers.join(names, "customer", "left").fillna({"franchise": "UNMATCHED"})
+    return linked.groupBy("branch", "franchise").agg(
+        F.count("*").alias("n_customers"),
+        F.sum("n_purchases").alias("n_purchases"),
+        F.sum("gross_total").alias("gross_total"),
+    )

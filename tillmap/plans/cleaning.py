@@ -1,0 +1,126 @@
+"""From raw export rows to ledger entries."""
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.functions.labels import classify_entry, lookup
+from tillmap.functions.money import parse_amount
+from tillmap.operators.joins import join_every_match
+from tillmap.plans.providers import PROVIDERS, Provider, needs_orders, provider_named
+from tillmap.sources.ledger import FEED, LEDGER_VALUES
+from tillmap.sources.scratch import materialize
+from tillmap.sources.tables import require_columns
+
+# In the export tables, a file is what one feed sent for one refresh.
+FILE = [*FEED, "drop_no"]
+
+
+class Cleaned(NamedTuple):
+    """The `entries` of the sound files, and one row with a `reason` per `rejected` file."""
+
+    entries: DataFrame
+    rejected: DataFrame
+
+
+def parse_cells(raw: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
+    """Add the typed ledger values to raw cells, by the rules of each row's `source`.
+
+    No row is dropped. `is_payment` is false for rows that the provider's filter leaves out, and
+    `bad_date`, `bad_gross` and `bad_net` flag a payment's cells that are present but unreadable.
+    """
+    source, raw_date, raw_type = F.col("source"), F.col("raw_date"), F.col("raw_type")
+    filters = {each.name: F.expr(f"({each.not_a_payment}) IS NOT TRUE") for each in providers}
+    dates = {each.name: each.read_date(raw_date) for each in providers}
+    types = {each.name: classify_entry(raw_type, each.purchases, each.refunds) for each in providers}
+    typed = raw.select(
+        "*",
+        lookup(source, filters).alias("is_payment"),
+        lookup(source, dates).alias("payout_date"),
+        lookup(source, types).alias("entry_type"),
+    ).select(
+        "*",
+        parse_amount(F.expr("if(entry_type = 'Fee', '0', raw_gross)")).alias("gross_amount"),
+        parse_amount(F.col("raw_net")).alias("net_amount"),
+    )
+    return typed.selectExpr(
+        "*",
+        "net_amount - gross_amount AS fee_amount",
+        "is_payment AND raw_date IS NOT NULL AND payout_date IS NULL AS bad_date",
+        "is_payment AND raw_gross IS NOT NULL AND gross_amount IS NULL AS bad_gross",
+        "is_payment AND raw_net IS NOT NULL AND net_amount IS NULL AS bad_net",
+    )
+
+
+def parse_export_table(table: DataFrame, source: str) -> DataFrame:
+    """`parse_cells` for one provider's table. An unknown source or a missing column raises."""
+    provider = provider_named(source)
+    place = ["row_id", "branch", "drop_no"]
+    require_columns(table.columns, place + provider.columns.required(), f"the {source} export")
+    cells = [
+        f"CAST({column or 'NULL'} AS string) AS {cell}"
+        for cell, column in provider.columns._asdict().items()
+    ]
+    raw = table.selectExpr(*place, *cells).withColumn("source", F.lit(source))
+    return parse_cells(raw, [provider])
+
+
+def parse_export_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """The parsed rows of several providers' tables, given by source."""
+    parsed = [parse_export_table(table, source) for source, table in tables.items()]
+    return reduce(DataFrame.unionByName, parsed)
+
+
+def order_headers(orders: DataFrame) -> DataFrame:
+    """An orders file has a row per order line; only an order's first line has its total."""
+    return orders.where("total IS NOT NULL")
+
+
+def name_customers(payments: DataFrame, orders: DataFrame, scope: str = "branch") -> DataFrame:
+    """Give payments that carry no name the billing name of their order within the same `scope`.
+
+    An order that is listed twice doubles its payments, and a missing order name matches another.
+    """
+    names = order_headers(orders).selectExpr(
+        scope,
+        "order_name AS description",
+        "billing_name AS customer_name",
+        "row_id AS order_row_id",
+    )
+    nameless = payments.where(needs_orders()).drop("customer_name")
+    named = join_every_match(nameless, names, [scope, "description"])
+    return named.unionByName(payments.where(~needs_orders()), allowMissingColumns=True)
+
+
+def flag_missing_orders(files: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add `problem`, which is `no_orders` for files that need orders where the branch has none."""
+    stocked = orders.select("branch", F.lit(True).alias("has_orders")).distinct()
+    problem = F.when(needs_orders() & F.col("has_orders").isNull(), "no_orders")
+    return files.join(stocked, "branch", "left").select(*files.columns, problem.alias("problem"))
+
+
+def clean_exports(parsed: DataFrame, orders: DataFrame | None = None) -> Cleaned:
+    """Make ledger entries of parsed export tables, as on a first load.
+
+    A file with one unreadable value is rejected whole, because loading the rest would move the
+    feed's mark past the rows that are missing. Shopify files are rejected without `orders`.
+    """
+    files = parsed.groupBy(*FILE).agg(
+        F.expr("bool_or(bad_date) AS bad_date"),
+        F.expr("bool_or(bad_gross OR bad_net) AS bad_amount"),
+    )
+    payments = parsed.where("is_payment")
+    if orders is None:
+        files = files.withColumn("problem", F.when(needs_orders(), "no_orders"))
+        origin = ["row_id"]
+    else:
+        files = flag_missing_orders(files, orders)
+        payments = name_customers(payments, orders)
+        origin = ["row_id", "order_row_id"]
+    reason = "nvl(problem, CASE WHEN bad_date THEN 'bad_date' WHEN bad_amount THEN 'bad_amount' END)"
+    rejected = materialize(files.selectExpr(*FILE, f"{reason} AS reason").dropna(subset="reason"))
+    entries = payments.join(rejected, FILE, "left_anti")
+    return Cleaned(entries.select(*origin, *FILE, *LEDGER_VALUES), rejected)

@@ -1,0 +1,97 @@
+"""Checks on the raw exports: what gets a file rejected, and what the ledger leaves out or lumps."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.functions.labels import BLANK_MARK
+from tillmap.functions.money import total
+from tillmap.operators.joins import null_safe_join
+from tillmap.plans.cleaning import FILE, order_headers
+from tillmap.sources.ledger import FEED_DAY
+
+
+def value_errors(parsed: DataFrame) -> DataFrame:
+    """One row per cell that is present but unreadable, so that its file can be repaired."""
+    cells = parsed.where("bad_date OR bad_gross OR bad_net").selectExpr(
+        "*",
+        """stack(3, 'payout_date', raw_date, bad_date,
+                    'gross_amount', raw_gross, bad_gross,
+                    'net_amount', raw_net, bad_net) AS (field, raw_value, is_bad)""",
+    )
+    return cells.where("is_bad").select(
+        "source", "row_id", "field", "branch", "drop_no", "raw_value"
+    )
+
+
+def order_lookup_audit(transactions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per Shopify file, how many payments find no order, and how many find several.
+
+    Both sides are counted before they meet, so the multiplied rows are never made.
+    """
+    order = ["branch", "order_name"]
+    listings = order_headers(orders).groupBy(*order).agg(F.count("*").alias("matches"))
+    payments = transactions.groupBy(*order, "drop_no").agg(F.count("*").alias("n"))
+    return (
+        null_safe_join(payments, listings, order, "left")
+        .groupBy("branch", "drop_no")
+        .agg(
+            F.expr("sum(n) AS transactions"),
+            F.expr("sum(if(matches IS NULL, n, 0)) AS unmatched"),
+            F.expr("sum(if(matches > 1, n, 0)) AS multiplied"),
+            F.expr("sum(if(order_name IS NULL AND matches > 0, n, 0)) AS matched_on_null"),
+            F.expr("sum(n * nvl(matches, 1)) AS ledger_rows"),
+        )
+    )
+
+
+def restated_payments(entries: DataFrame) -> DataFrame:
+    """Purchases and refunds whose net differs from that in the last drop that held them."""
+    payment = [*FEED_DAY, "entry_type", "description"]
+    trades = entries.where("entry_type IN ('Purchase', 'Refund')")
+    sightings = trades.select(*payment, "drop_no", "net_amount").dropna().distinct()
+    nets = sightings.groupBy(*payment, "drop_no").agg(F.sum("net_amount").alias("net_amount"))
+    by_drop = Window.partitionBy(*payment).orderBy("drop_no")
+    compared = nets.select(
+        *payment,
+        "drop_no",
+        F.lag("drop_no").over(by_drop).alias("previous_drop_no"),
+        F.lag("net_amount").over(by_drop).alias("previous_net"),
+        "net_amount",
+    )
+    changes = compared.withColumn("net_change", F.expr("net_amount - previous_net"))
+    return changes.where("net_change != 0")
+
+
+def pending_payouts(parsed_ebay: DataFrame) -> DataFrame:
+    """eBay orders that were exported without a payout date, and the later drop that paid them."""
+    orders = parsed_ebay.where(f"entry_type = 'Purchase' AND description != '{BLANK_MARK}'")
+    drops = orders.groupBy("branch", F.col("description").alias("order_number"), "drop_no").agg(
+        F.expr(f"bool_or(raw_date = '{BLANK_MARK}') AS pending"),
+        F.expr("min(payout_date) AS payout_date"),
+    )
+    order = ["branch", "order_number"]
+    first_pending = F.min(F.expr("if(pending, drop_no, NULL)")).over(Window.partitionBy(*order))
+    paying = "if(drop_no > pending_drop_no AND payout_date IS NOT NULL, drop_no, NULL)"
+    return (
+        drops.withColumn("pending_drop_no", first_pending)
+        .where("pending_drop_no IS NOT NULL")
+        .groupBy(*order, "pending_drop_no")
+        .agg(
+            F.expr(f"if(count({paying}) > 0, 'paid', 'pending') AS status"),
+            F.expr(f"min({paying}) AS paid_drop_no"),
+            F.expr(f"min_by(payout_date, {paying}) AS payout_date"),
+        )
+    )
+
+
+def fee_breakdown(parsed: DataFrame) -> DataFrame:
+    """The raw transaction types behind the ledger's catch-all `Fee`, and what each cost."""
+    fees = parsed.where("is_payment AND entry_type = 'Fee'")
+    costs = fees.groupBy(*FILE, "raw_type").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("bad_net").alias("bad_amounts"),
+        total("net_amount").alias("net_total"),
+    )
+    return costs.select(
+        "source", "branch", "drop_no", "raw_type", "n_rows", "bad_amounts", "net_total"
+    )

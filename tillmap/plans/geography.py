@@ -1,0 +1,80 @@
+"""Suburbs, their postcodes and the local government areas (LGAs) they touch."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.operators.edit_distance import similar_texts
+from tillmap.operators.joins import join_every_match
+from tillmap.operators.spatial_join import spatial_join
+from tillmap.plans.owners import STATE
+from tillmap.sources.scratch import materialize
+
+CROSSWALK = ["suburb_id", "suburb", "postcode", "lga_id", "lga"]
+
+
+def suburbs_in_lgas(suburbs: DataFrame, lgas: DataFrame) -> DataFrame:
+    """One row per suburb feature and LGA feature that intersect, without geometry."""
+    suburbs = suburbs.withColumnsRenamed(
+        {"row_id": "suburb_row_id", "lc_ply_pid": "suburb_id", "nsw_loca_2": "suburb"}
+    )
+    lgas = lgas.withColumnsRenamed(
+        {"row_id": "lga_row_id", "lg_ply_pid": "lga_id", "nsw_lga__3": "lga"}
+    )
+    return spatial_join(suburbs, lgas).drop("geometry_json")
+
+
+def with_geometry(rows: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """Add each row's suburb geometry. This comes last, so that no other step has to shuffle it."""
+    return rows.join(suburbs.selectExpr("row_id AS suburb_row_id", "geometry_json"), "suburb_row_id")
+
+
+def postal_localities(postcodes: DataFrame, state: str = STATE) -> DataFrame:
+    """The state's rows of the postal list, as `postcode` and `suburb`."""
+    listed = postcodes.where(F.col("state") == state)
+    return listed.selectExpr("row_id AS postcode_row_id", "pcode AS postcode", "locality AS suburb")
+
+
+def suburb_geography(
+    suburbs: DataFrame, lgas: DataFrame, postcodes: DataFrame, state: str = STATE
+) -> DataFrame:
+    """The crosswalk: one row per suburb feature, postcode of its exact name and LGA it touches.
+
+    A suburb whose name has no postcode appears with a null one. Namesakes get all of their name's.
+    """
+    pairs = materialize(suburbs_in_lgas(suburbs, lgas))
+    return join_every_match(pairs, postal_localities(postcodes, state), ["suburb"])
+
+
+def name_suggestions(
+    suburbs: DataFrame, postcodes: DataFrame, state: str = STATE, max_distance: int = 2
+) -> DataFrame:
+    """For each suburb name that is not in the postal list, the nearest spelling that is.
+
+    Case and outer spaces do not count as edits. `n_candidates` is the number of equally near ones.
+    """
+    listed = postal_localities(postcodes, state).dropna(subset="suburb")
+    listed = listed.groupBy("suburb").agg(F.min("postcode").alias("postcode"))
+    names = suburbs.selectExpr("nsw_loca_2 AS suburb").dropna().distinct()
+    unmatched = names.join(listed, "suburb", "left_anti")
+    unmatched = materialize(unmatched.selectExpr("suburb", "upper(trim(suburb)) AS query"))
+    spellings = listed.groupBy(F.expr("upper(trim(suburb)) AS candidate")).agg(
+        F.min(F.struct("suburb", "postcode")).alias("first"), F.count("*").alias("spellings")
+    )
+    spellings = materialize(spellings)
+
+    least = F.min("distance").over(Window.partitionBy("query"))
+    nearest = (
+        similar_texts(unmatched, spellings, max_distance)
+        .join(spellings, "candidate")
+        .withColumn("least", least)
+        .where("distance = least")
+        .groupBy("query", "distance")
+        .agg(F.min("first").alias("first"), F.sum("spellings").alias("n_candidates"))
+    )
+    return unmatched.join(nearest, "query", "left").selectExpr(
+        "suburb",
+        "first.suburb AS suggestion",
+        "distance",
+        "nvl(n_candidates, 0) AS n_candidates",
+        "first.postcode",
+    )

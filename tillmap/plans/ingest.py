@@ -1,0 +1,181 @@
+"""Refresh the stored ledger from folders of CSV exports.
+
+Input files are never moved or deleted. The ledger's log remembers each file by path, size and
+modification time, so a file is consumed once, and a repaired or replaced one counts as new.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillmap.functions.labels import lookup
+from tillmap.operators.joins import null_safe_join
+from tillmap.plans.cleaning import FILE, parse_cells
+from tillmap.plans.providers import (
+    ORDER_HEADERS,
+    PROVIDERS,
+    Layout,
+    export_file_name,
+    needs_orders,
+    orders_file_name,
+)
+from tillmap.plans.refresh import STATUS_COLUMNS, Exports, plan_refresh
+from tillmap.sources.csv_reader import CsvFiles, cell, column_number, lacks, read_csv_files
+from tillmap.sources.files import list_files
+from tillmap.sources.ledger import FEED, Ledger
+from tillmap.sources.scratch import materialize
+
+_FILE_VERSION = ["path", "size", "modified"]
+
+# These rejections are not the export's own fault, so it is tried again even if it has not changed.
+_PASSING_TROUBLES = ("no_orders", "unreadable_ledger")
+
+
+def update_ledgers(
+    spark: SparkSession, feeds: DataFrame, new_data_dir: str, ledger_dir: str
+) -> DataFrame:
+    """Append the new rows of every feed's exports, and return what became of each file.
+
+    Exports in subfolders whose names end in a number (`drop_7`) are taken in that order, each drop
+    against the mark that the one before left. Exports directly in `new_data_dir` come last. A
+    branch's orders file may lie beside the export or directly in `new_data_dir`.
+    """
+    listing = materialize(list_files(spark, new_data_dir, "*.csv"))
+    exports = numbered_drops(find_exports(feeds, listing, listing, shared_orders=True))
+    return refresh_from_files(exports, new_data_dir, Ledger(spark, ledger_dir))
+
+
+def ingest_uploads(
+    spark: SparkSession, feeds: DataFrame, upload_dir: str, ledger_dir: str
+) -> DataFrame:
+    """Run one refresh over folders of uploads, and return what became of each file.
+
+    Uploads have no order, so all of a feed's files are cut at the same mark. A Shopify export is
+    named only from the orders file in its own folder.
+    """
+    listing = materialize(list_files(spark, upload_dir, "*.csv"))
+    exports = find_exports(feeds, listing, listing).withColumn("drop_no", F.lit(None).cast("int"))
+    return refresh_from_files(exports, upload_dir, Ledger(spark, ledger_dir))
+
+
+def check_uploads(spark: SparkSession, feeds: DataFrame, upload_dir: str) -> DataFrame:
+    """Before a refresh, list the exports that are ready, missing, misnamed or unusable.
+
+    A folder is expected to hold all feeds of every branch that one of its file names starts with.
+    """
+    feeds = feeds.select(*FEED).distinct()
+    csv = read_csv_files(spark, upload_dir)
+    status = "CASE problem WHEN 'no_orders' THEN 'bad_orders' ELSE nvl(problem, 'ready') END"
+    present = _inspect(find_exports(feeds, csv.files, csv.files), csv).selectExpr(
+        "folder",
+        *FEED,
+        "path",
+        f"{status} AS status",
+        "if(problem = 'malformed', NULL, n_records) AS n_records",
+    )
+    # A branch's name may itself hold underscores, so every prefix that ends in one is tried.
+    prefixes = """transform(regexp_extract_all(file_name, '_', 0),
+                            (underscore, n) -> substring_index(file_name, underscore, n + 1))"""
+    everything = list_files(spark, upload_dir, "*")
+    branches = everything.selectExpr("folder", f"explode({prefixes}) AS branch").distinct()
+    expected = (
+        branches.join(feeds, "branch")
+        .withColumn("file_name", export_file_name())
+        .join(present, ["folder", *FEED], "left")
+        .fillna({"status": "missing"})
+    )
+    names = F.array(export_file_name(), F.when(needs_orders(), orders_file_name()))
+    strays = csv.files.join(feeds.select(F.explode(names).alias("file_name")), "file_name", "anti")
+    strays = strays.select("folder", "file_name", "path", F.lit("unrecognised").alias("status"))
+    report = expected.unionByName(strays, allowMissingColumns=True)
+    return report.select("folder", "file_name", *FEED, "path", "status", "n_records")
+
+
+def find_exports(
+    feeds: DataFrame, files: DataFrame, orders_files: DataFrame, shared_orders: bool = False
+) -> DataFrame:
+    """The `files` that are named for a feed, with their orders file's key as `order_book`."""
+    named = feeds.select(*FEED).distinct().withColumn("file_name", export_file_name())
+    named = named.withColumn("orders_name", F.when(needs_orders(), orders_file_name()))
+    books = orders_files.selectExpr("folder", "file_name AS orders_name", "file_key AS order_book")
+    exports = files.join(named, "file_name").join(books, ["folder", "orders_name"], "left")
+    if shared_orders:
+        shared = books.where("folder = ''").selectExpr("orders_name", "order_book AS shared_book")
+        exports = exports.join(shared, "orders_name", "left")
+        exports = exports.withColumn("order_book", F.coalesce("order_book", "shared_book"))
+    return exports.drop("orders_name", "shared_book")
+
+
+def numbered_drops(exports: DataFrame) -> DataFrame:
+    """Add `drop_no`: the number that ends the name of the file's folder, if there is one."""
+    number = F.regexp_extract("folder", r"([0-9]+)\z", 1).try_cast("int")
+    return exports.withColumn("drop_no", number)
+
+
+def refresh_from_files(exports: DataFrame, root: str, ledger: Ledger) -> DataFrame:
+    """Commit those of the found `exports` under `root` that the ledger has not dealt with yet.
+
+    Files without a `drop_no` make up one further drop after all others.
+    """
+    log = ledger.log()
+    settled = log.where(F.col("reason").isNull() | ~F.col("reason").isin(*_PASSING_TROUBLES))
+    pending = null_safe_join(exports, settled.select(*_FILE_VERSION), _FILE_VERSION, "left_anti")
+    pending = materialize(pending.select(*FILE, *_FILE_VERSION, "file_key", "order_book"))
+    # Two numbers per new file, which is less than Spark's own listing holds for it.
+    keys = {key for file in pending.select("file_key", "order_book").collect() for key in file}
+    if not keys:
+        return log.select("path", *STATUS_COLUMNS).limit(0)
+
+    last_drop = pending.select("drop_no").union(log.select("drop_no")).agg(F.max("drop_no"))
+    next_drop = F.zeroifnull(last_drop.scalar()) + 1
+    pending = pending.withColumn("drop_no", F.coalesce("drop_no", next_drop))
+    csv = read_csv_files(exports.sparkSession, root, only=keys - {None})
+    refresh = plan_refresh(_parse(materialize(_inspect(pending, csv)), csv), ledger.marks())
+    return refresh.commit_to(ledger).select("path", *STATUS_COLUMNS)
+
+
+def _inspect(exports: DataFrame, csv: CsvFiles) -> DataFrame:
+    """Add each export's header and the `problem`, if any, that shows without reading its values."""
+    found = ["header", "header_position", "n_records", "problem"]
+    usable = csv.files.where(F.col("problem").isNull() & ~lacks(F.lit(list(ORDER_HEADERS))))
+    books = usable.selectExpr("file_key AS order_book", "true AS has_orders")
+    required = lookup(
+        F.col("source"), {each.name: F.lit(each.headers.required()) for each in PROVIDERS}
+    )
+    problem = (
+        F.when(F.col("problem").isNotNull(), "malformed")
+        .when(required.isNull(), "unknown_source")
+        .when(lacks(required), "missing_column")
+        .when(needs_orders() & F.col("has_orders").isNull(), "no_orders")
+    )
+    described = exports.drop(*found).join(csv.files.select("file_key", *found), "file_key")
+    with_orders = described.join(books, "order_book", "left")
+    return with_orders.withColumn("problem", problem).drop("has_orders")
+
+
+def _parse(files: DataFrame, csv: CsvFiles) -> Exports:
+    """Pick the cells of the sound exports and their orders by header name."""
+    numbers = {
+        name: column_number(
+            lookup(F.col("source"), {each.name: getattr(each.headers, name) for each in PROVIDERS})
+        )
+        for name in Layout._fields
+    }
+    sound = files.where("problem IS NULL").withColumns(numbers)
+    raw = csv.data_records(sound).select(
+        *FILE,
+        "file_key",
+        "path",
+        "order_book",
+        F.col("position").alias("row_id"),
+        *[cell(F.col(name)).alias(name) for name in numbers],
+    )
+    books = csv.files.join(sound.selectExpr("order_book AS file_key"), "file_key", "left_semi")
+    books = books.withColumns({name: column_number(each) for each, name in ORDER_HEADERS.items()})
+    orders = csv.data_records(books).select(
+        F.col("file_key").alias("order_book"),
+        F.col("position").alias("row_id"),
+        *[cell(F.col(name)).alias(name) for name in ORDER_HEADERS.values()],
+    )
+    rows = materialize(parse_cells(raw).drop("raw_date", "raw_type", "raw_gross", "raw_net"))
+    listed = files.select(*FILE, "file_key", *_FILE_VERSION, "problem")
+    return Exports(listed, rows, materialize(orders))

@@ -1,0 +1,160 @@
+"""Checks on the ledger itself: is it current, whole and consistent, and does it match the orders?"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.functions.labels import BLANK_MARK
+from tillmap.functions.money import parse_amount, ratio, total
+from tillmap.operators.joins import null_safe_join
+from tillmap.operators.ordering import lower_median, with_running
+from tillmap.plans.cleaning import order_headers
+from tillmap.sources.ledger import FEED, FEED_DAY, LEDGER_VALUES
+
+# What every refresh guarantees of an entry, as the condition under which each rule is broken.
+BREACHES = {
+    "missing_date": "payout_date IS NULL AND unread_date IS NULL",
+    "bad_date": "unread_date IS NOT NULL",
+    "unknown_type": "(entry_type IN ('Purchase', 'Refund', 'Fee')) IS NOT TRUE",
+    "missing_amount": "gross_amount IS NULL OR fee_amount IS NULL OR net_amount IS NULL",
+    "unbalanced": "gross_amount + fee_amount != net_amount",
+    "fee_with_gross": "entry_type = 'Fee' AND gross_amount != 0",
+}
+
+
+def high_water_marks(all_entries: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Where each feed's next export must begin, and how far it lags behind the freshest feed."""
+    loaded = all_entries.groupBy(*FEED).agg(
+        F.expr("max(payout_date) AS mark"),
+        F.expr("count(payout_date) AS dated_rows"),
+        F.expr("count(*) - count(payout_date) AS undated_rows"),
+    )
+    listed = feeds.select(*FEED, F.lit(True).alias("listed")).distinct()
+    return loaded.join(listed, FEED, "full").selectExpr(
+        *FEED,
+        "listed IS TRUE AS listed",
+        "mark",
+        "nvl(dated_rows, 0) AS dated_rows",
+        "nvl(undated_rows, 0) AS undated_rows",
+        "datediff(max(mark) OVER (), mark) AS days_behind",
+    )
+
+
+def integrity_breaches(all_entries: DataFrame) -> DataFrame:
+    """One row per entry, dated or not, and rule in `BREACHES` that it breaks."""
+    problems = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in BREACHES.items())
+    checked = all_entries.selectExpr("row_id", f"explode(array({problems})) AS problem", *FEED)
+    return checked.where("problem IS NOT NULL")
+
+
+def duplicates(entries: DataFrame) -> DataFrame:
+    """Sets of entries that are equal in every value, and the net that the extra copies add."""
+    sets = entries.groupBy(*FEED, *LEDGER_VALUES).agg(
+        F.min("row_id").alias("first_row_id"),
+        F.max("row_id").alias("last_row_id"),
+        F.count("*").alias("copies"),
+    )
+    return sets.where("copies > 1").selectExpr(
+        "first_row_id",
+        "last_row_id",
+        *FEED,
+        *LEDGER_VALUES,
+        "copies",
+        "net_amount * (copies - 1) AS excess_net",
+    )
+
+
+def payout_gaps(entries: DataFrame, min_days: int = 3) -> DataFrame:
+    """Runs of days without any entry inside a feed's ledger, which point to missed exports."""
+    day_before = F.lag("payout_date").over(Window.partitionBy(*FEED).orderBy("payout_date"))
+    days = entries.select(*FEED_DAY).distinct().withColumn("day_before", day_before)
+    gaps = days.selectExpr(
+        *FEED,
+        "day_before + 1 AS gap_start",
+        "payout_date - 1 AS gap_end",
+        "datediff(payout_date, day_before) - 1 AS n_days",
+    )
+    return gaps.where(F.col("n_days") >= min_days)
+
+
+def order_settlement(entries: DataFrame, orders: DataFrame) -> DataFrame:
+    """Compare each Shopify order's total with what the ledger says was charged for it.
+
+    Orders and payments are stacked and grouped once, which stands in for a full outer join.
+    """
+    totals = order_headers(orders).select(
+        "branch",
+        "order_name",
+        F.col("row_id").alias("order_row_id"),
+        parse_amount(F.col("total")).alias("order_total"),
+    )
+    trades = entries.where("source = 'Shopify' AND entry_type IN ('Purchase', 'Refund')")
+    payments = trades.selectExpr(
+        "branch", "description AS order_name", "entry_type = 'Purchase' AS bought", "gross_amount"
+    )
+    both = totals.unionByName(payments, allowMissingColumns=True).dropna(subset="order_name")
+    settled = both.groupBy("branch", "order_name").agg(
+        F.expr("min_by(order_total, order_row_id) AS order_total"),
+        total(F.expr("if(bought, gross_amount, NULL)")).alias("charged"),
+        total(F.expr("if(NOT bought, gross_amount, NULL)")).alias("refunded"),
+        F.expr("count(order_row_id) AS listings"),
+        F.expr("count_if(bought) AS purchases"),
+    )
+    status = """CASE WHEN listings = 0 THEN 'no_order'
+                     WHEN purchases = 0 THEN 'unpaid'
+                     WHEN order_total IS NULL THEN 'bad_total'
+                     WHEN charged < order_total THEN 'underpaid'
+                     WHEN charged > order_total THEN 'overpaid' ELSE 'settled' END"""
+    return settled.withColumn("status", F.expr(status)).drop("listings", "purchases")
+
+
+def match_refunds(entries: DataFrame) -> DataFrame:
+    """Tie each refund to the latest purchase of its order so far, and total the order's refunds.
+
+    This as-of join is one ordered pass over each order's purchases and refunds, so an order number
+    that stands on very many rows costs no more than as many other rows.
+    """
+    order = [*FEED, "description"]
+    is_purchase = "entry_type = 'Purchase'"
+    has_order = f"(description != '{BLANK_MARK}') IS TRUE"
+    columns = [*order, "payout_date", "entry_type", "row_id", "gross_amount"]
+    refunds = entries.where("entry_type = 'Refund'").select(columns)
+    refunded_orders = refunds.where(has_order).select(*order).distinct()
+    purchases = null_safe_join(entries.where(is_purchase), refunded_orders, order, "left_semi")
+    # On one day purchases come before refunds, and the lowest row id last, where it wins the tie.
+    events = purchases.select(columns).union(refunds)
+    events = events.withColumn("tie_break", F.expr(f"if({is_purchase}, ~row_id, row_id)"))
+    purchase = f"if({is_purchase}, struct(row_id, payout_date, gross_amount), NULL)"
+    matched = with_running(
+        events,
+        order,
+        ["payout_date", "entry_type", "tie_break"],
+        totals={"refunded": F.expr(f"if({is_purchase}, NULL, gross_amount)")},
+        previous={"purchase": F.expr(purchase)},
+    )
+    return matched.where("entry_type = 'Refund'").selectExpr(
+        "row_id AS refund_row_id",
+        *order,
+        "payout_date AS refund_date",
+        "purchase.row_id AS purchase_row_id",
+        "purchase.gross_amount AS purchase_gross",
+        "datediff(payout_date, purchase.payout_date) AS days_to_refund",
+        f"if({has_order}, refunded, NULL) AS refunded_so_far",
+    )
+
+
+def fee_outliers(entries: DataFrame, min_gross: int = 50, factor: float = 2.0) -> DataFrame:
+    """Purchases charged at more than `factor` times their feed's median rate.
+
+    Purchases under `min_gross` are left out, since the flat part of a fee would dominate them.
+    """
+    purchases = entries.where("entry_type = 'Purchase' AND fee_amount IS NOT NULL")
+    rated = purchases.where(F.col("gross_amount") >= min_gross).select(
+        "row_id",
+        *FEED_DAY,
+        "gross_amount",
+        "fee_amount",
+        ratio(-F.col("fee_amount"), F.col("gross_amount")).alias("fee_rate"),
+    )
+    medians = lower_median(rated, FEED, "fee_rate", "median_rate").where("median_rate > 0")
+    compared = null_safe_join(rated, medians, FEED)
+    return compared.where(F.col("fee_rate") > factor * F.col("median_rate"))

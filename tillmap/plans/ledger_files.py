@@ -1,0 +1,101 @@
+"""Bring existing ledgers into the stored ledger, and hand them out again as CSV."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillmap.functions.dates import iso_or_month_first_date
+from tillmap.functions.money import to_money
+from tillmap.plans.providers import EXPORT_SUFFIX, export_file_name
+from tillmap.sources.csv_reader import column_number, field_text, read_csv_files
+from tillmap.sources.csv_writer import csv_record, write_csv_files
+from tillmap.sources.files import exists
+from tillmap.sources.ledger import AMOUNTS, FEED, LEDGER_VALUES, Ledger
+from tillmap.sources.scratch import materialize
+from tillmap.sources.tables import SCHEMAS
+from tillmap.sources.versions import VersionedFolder
+
+# The headers of a ledger file, in order, and their column names.
+LEDGER_HEADERS = {
+    "Payout Date": "payout_date",
+    "Type": "entry_type",
+    "Description": "description",
+    "Customer Name": "customer_name",
+    "Gross Amount": "gross_amount",
+    "Fee Amount": "fee_amount",
+    "Net Amount": "net_amount",
+}
+
+
+def typed_history(history: DataFrame) -> DataFrame:
+    """Ledger rows with real dates and exact amounts. A date that is not one stays in `unread_date`."""
+    date = iso_or_month_first_date(F.col("payout_date"))
+    return history.withColumns(
+        {"payout_date": date, "unread_date": F.when(date.isNull(), F.col("payout_date"))}
+        | {name: to_money(name) for name in AMOUNTS}
+    )
+
+
+def dated_entries(history: DataFrame) -> DataFrame:
+    """What a reader of the ledger sees of `history`: its typed rows that have a date."""
+    return typed_history(history).where("payout_date IS NOT NULL").drop("unread_date")
+
+
+def import_history(spark: SparkSession, history: DataFrame, ledger_dir: str) -> Ledger:
+    """Store every row of `history`, undated ones too. A feed is only ever imported once."""
+    ledger = Ledger(spark, ledger_dir)
+    imported = ledger.log().where("status = 'imported'")
+    entries = typed_history(history).join(imported, FEED, "left_anti")
+    log = entries.groupBy(*FEED).agg(
+        F.expr("'imported' AS status"),
+        F.expr("count(*) AS rows_read"),
+        F.expr("count(*) AS rows_added"),
+        F.expr("max(payout_date) AS mark_after"),
+    )
+    log = materialize(log)
+    if not log.isEmpty():
+        ledger.commit(log, entries)
+    return ledger
+
+
+def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of `{branch}_{source}_Transactions.csv` ledgers as history, values as text.
+
+    `row_id` counts each file's records from 1. Only empty fields are null, so a customer who is
+    really called `None` keeps that name. A missing folder is an empty history.
+    """
+    if not exists(spark, folder):
+        return spark.createDataFrame([], f"file_name string, {SCHEMAS['ledger_history']}")
+    csv = read_csv_files(spark, folder, f"*_*{EXPORT_SUFFIX}")
+    csv.require(LEDGER_HEADERS)
+    feed = rf"(?s)\A(.*)_([^_]*){re.escape(EXPORT_SUFFIX)}\z"
+    files = csv.files.withColumns(
+        {name: F.regexp_extract("file_name", feed, group) for group, name in enumerate(FEED, 1)}
+        | {name: column_number(header) for header, name in LEDGER_HEADERS.items()}
+    )
+    return csv.numbered_records(files).select(
+        "file_name",
+        F.col("record_no").alias("row_id"),
+        *FEED,
+        *[F.nullif(field_text(F.col(name)), F.lit("")).alias(name) for name in LEDGER_VALUES],
+    )
+
+
+def export_ledger(entries: DataFrame, output_dir: str) -> str:
+    """Write one date-sorted CSV file per feed in place of any earlier export; return their folder."""
+    # Whole cents are written as such; the third and fourth decimals only where they count.
+    amounts = [F.regexp_replace(F.col(name).cast("string"), "00$", "") for name in AMOUNTS]
+    texts = [F.col(name).cast("string") for name in LEDGER_VALUES if name not in AMOUNTS]
+    origin = [name for name in ("drop_no", "path", "row_id") if name in entries.columns]
+    records = entries.select(
+        export_file_name().alias("path"),
+        F.lit(",".join(LEDGER_HEADERS)).alias("header"),
+        csv_record(*texts, *amounts).alias("record"),
+        "payout_date",
+        F.struct(*origin).alias("origin"),
+    )
+    output = VersionedFolder(entries.sparkSession, output_dir)
+    with output.publish() as draft:
+        write_csv_files(records, ["payout_date", "origin"], draft)
+    return output.latest()

@@ -1,0 +1,67 @@
+"""Takings by day and by month."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.functions.dates import month_start
+from tillmap.functions.money import ratio, total
+from tillmap.sources.ledger import FEED, FEED_DAY
+
+DAY_TOTALS = ["n_entries", "gross_total", "fee_total", "net_total"]
+
+
+def daily_totals(entries: DataFrame) -> DataFrame:
+    """Each feed's count and sums on the days that it has entries."""
+    return entries.groupBy(*FEED_DAY).agg(
+        F.count("*").alias("n_entries"),
+        total("gross_amount").alias("gross_total"),
+        total("fee_amount").alias("fee_total"),
+        total("net_amount").alias("net_total"),
+    )
+
+
+def daily_balance(entries: DataFrame) -> DataFrame:
+    """Daily totals on each feed's full calendar, with a seven-day sum and a running balance."""
+    calendar = Window.partitionBy(*FEED).orderBy("payout_date")
+    busy = daily_totals(entries).withColumn("next_busy", F.lead("payout_date").over(calendar))
+    until_next = "explode(sequence(payout_date, nvl(next_busy - 1, payout_date))) AS day"
+    days = busy.selectExpr("*", until_next).selectExpr(
+        *FEED,
+        "day AS payout_date",
+        *[f"if(day = payout_date, {name}, 0) AS {name}" for name in DAY_TOTALS],
+    )
+    week = calendar.rowsBetween(-6, 0)
+    so_far = calendar.rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumns(
+        {"net_7_days": F.sum("net_total").over(week), "running_net": F.sum("net_total").over(so_far)}
+    )
+
+
+def _gross_of(entry_type: str) -> Column:
+    return total(F.when(F.col("entry_type") == entry_type, F.col("gross_amount")))
+
+
+def monthly_summary(entries: DataFrame) -> DataFrame:
+    """Monthly purchases, refunds, fees and net per feed, branch, source and for the business."""
+    sums = ["n_entries", "purchase_gross", "refund_gross", "fee_total", "net_total"]
+    # The grouping sets copy each row four times, so they get the feeds' totals, not the entries.
+    feeds = entries.groupBy(month_start("payout_date").alias("month_start"), *FEED).agg(
+        F.count("*").alias("n_entries"),
+        _gross_of("Purchase").alias("purchase_gross"),
+        _gross_of("Refund").alias("refund_gross"),
+        total("fee_amount").alias("fee_total"),
+        total("net_amount").alias("net_total"),
+    )
+    levels = [["month_start", *level] for level in (FEED, ["branch"], ["source"], [])]
+    summary = feeds.groupingSets(levels, "month_start", *FEED).agg(
+        F.expr("array('feed', 'branch', 'source', 'all')[grouping_id()] AS level"),
+        *[F.sum(name).alias(name) for name in sums],
+    )
+    return summary.select(
+        "month_start",
+        "level",
+        *FEED,
+        *sums,
+        ratio(-F.col("fee_total"), F.col("purchase_gross")).alias("fee_rate"),
+        ratio(-F.col("refund_gross"), F.col("purchase_gross")).alias("refund_rate"),
+    )

@@ -1,0 +1,155 @@
+"""From input files to the data behind the maps.
+
+Each run publishes a new version of its output folder, which takes the place of the one before.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillmap.functions.geometry import BOUNDS, bounds, count_positions, with_polygons
+from tillmap.functions.labels import lookup
+from tillmap.operators.ordering import number_rows
+from tillmap.operators.simplify import TOLERANCE
+from tillmap.plans.customer_maps import customer_density, dominant_franchise, with_map_geometry
+from tillmap.plans.geography import CROSSWALK, suburb_geography, with_geometry
+from tillmap.plans.owners import BRANDS, STATE
+from tillmap.plans.territories import RULES, TerritoryRules, sales_territories
+from tillmap.sources.csv_reader import read_csv_table
+from tillmap.sources.geojson import feature_json, read_features, write_features
+from tillmap.sources.scratch import materialize
+from tillmap.sources.versions import VersionedFolder
+
+# The headers and properties of the input files, and their column names.
+POSTCODE_HEADERS = {"Pcode": "pcode", "Locality": "locality", "State": "state"}
+REPORT_HEADERS = {
+    "Owner Id": "owner_id",
+    "State": "state",
+    "P/Code": "p_code",
+    "Franchise": "franchise",
+}
+SUBURB_PROPERTIES = {"lc_ply_pid": "lc_ply_pid", "loc_pid": "loc_pid", "nsw_loca_2": "nsw_loca_2"}
+LGA_PROPERTIES = {"LG_PLY_PID": "lg_ply_pid", "NSW_LGA__3": "nsw_lga__3"}
+
+# The colour of each franchise on the map.
+FRANCHISE_COLORS = {"BMW": "#0166B1", "KAWASAKI": "#6BBF23", "KTM": "#FF6600", "NONE": "lightgrey"}
+
+# The zoom levels at which the customer maps and the territory map open.
+ZOOMS = (9, 10)
+
+
+def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv_table(spark, path, POSTCODE_HEADERS).withColumn("pcode", _postcode("pcode"))
+
+
+def read_customer_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report in file order. Owner ids stay text, as they need not be numbers."""
+    return read_csv_table(spark, path, REPORT_HEADERS).withColumn("p_code", _postcode("p_code"))
+
+
+def _postcode(text: str) -> Column:
+    """Spreadsheets write a column of numbers with gaps as `2000.0`."""
+    return F.regexp_replace(text, r"\.0*\z", "").try_cast("bigint")
+
+
+def export_customer_maps(
+    spark: SparkSession,
+    suburbs_path: str,
+    lgas_path: str,
+    postcodes_path: str,
+    report_path: str,
+    output_dir: str,
+    state: str = STATE,
+    brands: Sequence[str] = BRANDS,
+    tolerance: float = TOLERANCE,
+    line_delimited: bool = False,
+) -> str:
+    """Write both customer maps and return the folder that holds them.
+
+    `features` has the bare, numbered geometries. The Parquet tables `counts` and `franchises` say
+    what to show on each `feature_id`, so the two maps share one copy of the geometry.
+    """
+    suburbs = read_features(spark, suburbs_path, line_delimited).layer(
+        SUBURB_PROPERTIES, optional=["loc_pid"]
+    )
+    lgas = read_features(spark, lgas_path, line_delimited).layer(LGA_PROPERTIES)
+    report = read_customer_report(spark, report_path)
+    geography = suburb_geography(suburbs, lgas, read_postcodes(spark, postcodes_path), state)
+    rows = dominant_franchise(customer_density(geography, report, state), report, state, brands)
+    rows = number_rows(rows, ["suburb_row_id", "postcode_row_id", "lga_row_id"], "feature_id")
+
+    feature = feature_json(F.col("feature_id"), {}, bbox=BOUNDS)
+    features = with_map_geometry(rows, suburbs, tolerance).withColumn("feature_json", feature)
+    counts = rows.select("feature_id", *CROSSWALK, "postcode_count")
+    color = lookup(F.col("franchise"), FRANCHISE_COLORS)
+    franchises = rows.select("feature_id", *CROSSWALK, "franchise", color.alias("color"))
+    output = VersionedFolder(spark, output_dir)
+    with output.publish() as draft:
+        write_features(features, f"{draft}/features")
+        counts.write.parquet(f"{draft}/counts")
+        franchises.write.parquet(f"{draft}/franchises")
+    return output.latest()
+
+
+def export_territory_map(
+    spark: SparkSession,
+    localities_path: str,
+    lgas_path: str,
+    lists: DataFrame,
+    output_dir: str,
+    rules: TerritoryRules = RULES,
+    line_delimited: bool = False,
+) -> str:
+    """Write one coloured, unsimplified feature per locality and LGA, and return their folder."""
+    localities = read_features(spark, localities_path, line_delimited).layer(
+        SUBURB_PROPERTIES, optional=["lc_ply_pid"]
+    )
+    lgas = read_features(spark, lgas_path, line_delimited).layer(
+        LGA_PROPERTIES, optional=["LG_PLY_PID"]
+    )
+    assigned = sales_territories(localities, lgas, lists, rules)
+    numbered = number_rows(assigned, ["suburb_row_id", "lga_row_id"], "feature_id")
+    columns = ("suburb_id", "loc_pid", "suburb", "lga_id", "lga", "color_code")
+    properties = dict(zip([*SUBURB_PROPERTIES, *LGA_PROPERTIES, "color"], map(F.col, columns)))
+    feature = feature_json(F.col("feature_id"), properties)
+    features = with_geometry(numbered, localities).withColumn("feature_json", feature)
+    return publish_features(features, output_dir)
+
+
+def export_tiles(suburbs: DataFrame, output_dir: str, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+    """Write each suburb into every web map tile that its bounding box reaches; return tile sizes."""
+    tile = ["zoom", "tile_x", "tile_y"]
+
+    def tile_range(low: str, high: str) -> str:
+        ends = (f"int(greatest(least(floor({end} * side), side - 1), 0))" for end in (low, high))
+        return f"explode(sequence({', '.join(ends)}))"
+
+    columns = (f"({lon} + 180) / 360" for lon in ("min_lon", "max_lon"))
+    rows = (f"(1 - asinh(tan(radians({lat}))) / pi()) / 2" for lat in ("max_lat", "min_lat"))
+    properties = {name: F.col(column) for name, column in SUBURB_PROPERTIES.items()}
+    features = with_polygons(suburbs).where("polygons IS NOT NULL")
+    features = features.select(
+        feature_json(F.col("row_id"), properties).alias("feature_json"),
+        count_positions().alias("positions"),
+        *bounds(),
+    )
+    placed = (
+        materialize(features)
+        .withColumn("zoom", F.explode(F.lit(list(zooms))))
+        .withColumn("side", F.pow(F.lit(2), "zoom"))
+        .selectExpr("*", f"{tile_range(*columns)} AS tile_x")
+        .selectExpr("*", f"{tile_range(*rows)} AS tile_y")
+    )
+    publish_features(placed, output_dir, subfolders=tile)
+    return placed.groupBy(*tile).agg(
+        F.count("*").alias("n_features"), F.sum("positions").alias("n_positions")
+    )
+
+
+def publish_features(features: DataFrame, output_dir: str, subfolders: Sequence[str] = ()) -> str:
+    """Make `feature_json` the content of `output_dir`, and return the folder with the files."""
+    output = VersionedFolder(features.sparkSession, output_dir)
+    with output.publish() as draft:
+        write_features(features, f"{draft}/features", subfolders)
+    return f"{output.latest()}/features"

@@ -1,0 +1,146 @@
+"""Models of which franchise is held where."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.functions.labels import standings
+from tillmap.operators.joins import null_safe_join
+from tillmap.plans import owners
+from tillmap.plans.owners import BRANDS, STATE
+from tillmap.sources.scratch import materialize
+
+# How many rows of a postcode's mix an owner's own rows are weighed against. The first leaves the
+# owner no say beyond ties.
+_POSTCODE_WEIGHTS = (1e12, 8.0, 4.0, 2.0, 1.0, 0.5)
+
+
+def segment_postcodes(
+    report: DataFrame,
+    state: str = STATE,
+    brands: Sequence[str] = BRANDS,
+    min_votes: int = 10,
+    unsettled_share: float = 0.005,
+) -> DataFrame:
+    """Cluster postcodes by their franchise shares, with one segment per franchise at most.
+
+    This is k-means started from the postcodes grouped by winner, so it is repeatable and never
+    fits worse than the winners alone. Each step is one aggregation to a few rows. It stops once
+    at most `unsettled_share` of the postcodes would still change segment.
+    """
+    votes = list(owners.vote_columns(brands).values())
+    shares = [name.removesuffix("votes") + "share" for name in votes]
+    labels = F.lit(sorted(owners.vote_columns(brands)))
+    winner = F.array_position(labels, owners.franchise_standings(brands)[0]["label"]) - 1
+    counted = owners.votes_by_postcode(report, state, brands).withColumns(
+        {"votes": owners.total_votes(brands), "winner": winner.cast("int")}
+    )
+    mixes = counted.where(F.col("votes") >= min_votes).selectExpr(
+        "postcode", "votes", *[f"{n} / votes AS {share}" for n, share in zip(votes, shares)], "winner"
+    )
+    mixes = materialize(mixes)
+
+    # Decimal sums do not depend on the order of the rows, so neither do the centres.
+    means = [F.expr(f"double(avg(CAST({share} AS decimal(18,17))))") for share in shares]
+    segment = F.col("winner")
+    centres = {number: centre for number, *centre in mixes.groupBy(segment).agg(*means).collect()}
+    centres = centres or {0: [0.0] * len(shares)}
+    while True:
+        nearest = _nearest_centre(shares, centres)
+        counts = [F.count("*"), F.count_if(nearest != segment)]
+        groups = mixes.groupBy(nearest).agg(*counts, *means).collect()
+        if sum(group[2] for group in groups) <= unsettled_share * sum(group[1] for group in groups):
+            break
+        segment, centres = nearest, {group[0]: group[3:] for group in groups}
+
+    own = " ".join(f"WHEN {n} THEN {_distance(shares, centre)}" for n, centre in centres.items())
+    segmented = mixes.withColumn("segment", segment).drop("winner")
+    return segmented.withColumn("distance", F.expr(f"CASE segment {own} END"))
+
+
+def _distance(shares: Sequence[str], centre: Sequence[float]) -> str:
+    squares = [f"pow({share} - {value!r}d, 2)" for share, value in zip(shares, centre)]
+    return f"sqrt({' + '.join(squares)})"
+
+
+def _nearest_centre(shares: Sequence[str], centres: dict[int, Sequence[float]]) -> Column:
+    options = [f"({_distance(shares, c)} AS distance, {n} AS segment)" for n, c in centres.items()]
+    return F.expr(f"array_min(array({', '.join(options)})).segment")
+
+
+def predict_franchises(
+    report: DataFrame, held_out: Column, brands: Sequence[str] = BRANDS
+) -> DataFrame:
+    """Predict the franchise of rows without one (`fill`) and of the `held_out` rows (`test`).
+
+    The model is a chain of smoothed counts: all training rows inform each postcode's mix, and that
+    informs the mix of each owner within the postcode. How far an owner's few rows may overrule the
+    postcode is chosen by leave-one-out accuracy on the training rows.
+    """
+    labels = sorted(owners.vote_columns(brands))
+    numbers = range(len(labels))
+    role = F.when(F.col("franchise").isNull(), "fill").when(held_out, "test")
+    actual = F.when(F.col("franchise").isNotNull(), owners.franchise_of(brands))
+    rows = report.select("row_id", "owner_id", "p_code", role.alias("role"), actual.alias("actual"))
+
+    owned = rows.where("role IS NULL").groupBy("owner_id", "p_code")
+    owned = materialize(
+        owned.agg(*[F.count_if(F.col("actual") == labels[n]).alias(f"own{n}") for n in numbers])
+    )
+    overall = [1 + (count or 0) for count in owned.agg(*[F.sum(f"own{n}") for n in numbers]).first()]
+    prior = [count / sum(overall) for count in overall]
+    local = owned.dropna(subset="p_code").groupBy("p_code")
+    local = materialize(local.agg(*[F.sum(f"own{n}").alias(f"local{n}") for n in numbers]))
+    owned = owned.dropna(subset="owner_id")
+
+    counts = [f"{level}{n}" for level in ("own", "local") for n in numbers]
+    weight = _best_postcode_weight(owned.join(local, "p_code", "left").fillna(0, counts), prior)
+    asked = (
+        rows.where("role IS NOT NULL")
+        .join(owned, ["owner_id", "p_code"], "left")
+        .join(local, "p_code", "left")
+        .fillna(0, counts)
+    )
+    best = standings(dict(zip(labels, map(F.expr, _chances(prior, f"{weight}d")))))[0]
+    return asked.select(
+        "row_id", "role", "actual", best["label"].alias("predicted"), best["score"].alias("confidence")
+    )
+
+
+def _chances(prior: Sequence[float], weight: str) -> list[str]:
+    """SQL for each label's probability, from the `own` and `local` counts."""
+    own, local = (" + ".join(f"{level}{n}" for n in range(len(prior))) for level in ("own", "local"))
+    return [
+        f"(own{n} + {weight} * (local{n} + {share!r}d) / ({local} + 1)) / ({own} + {weight})"
+        for n, share in enumerate(prior)
+    ]
+
+
+def _best_postcode_weight(counts: DataFrame, prior: Sequence[float]) -> float:
+    """The weight under which most training rows are predicted rightly from all the others.
+
+    Owners are only given a say if that gains more than chance would.
+    """
+    numbers = range(len(prior))
+    left_out = counts.selectExpr(
+        "*", f"posexplode(array({', '.join(f'own{n}' for n in numbers)})) AS (label, n_rows)"
+    ).where("n_rows > 0")
+    others = left_out.selectExpr(
+        "label",
+        "n_rows",
+        *[f"own{n} - int(label = {n}) AS own{n}" for n in numbers],
+        *[f"greatest(local{n} - int(label = {n}), 0) AS local{n}" for n in numbers],
+    )
+    is_hit = []
+    for weight in _POSTCODE_WEIGHTS:
+        chances = f"array({', '.join(_chances(prior, f'{weight}d'))})"
+        is_hit.append(f"int({chances}[label] = array_max({chances}))")
+    gains = others.selectExpr("n_rows", f"array({', '.join(is_hit)}) AS hits").selectExpr(
+        "n_rows", "hits[0] AS base", "posexplode(hits) AS (choice, hit)"
+    )
+    scores = gains.groupBy("choice").agg(
+        F.expr("sum(n_rows * (hit - base)) - 2 * sqrt(sum(n_rows * abs(hit - base))) AS margin")
+    )
+    best = scores.orderBy(F.desc("margin"), "choice").first()
+    return _POSTCODE_WEIGHTS[best.choice if best else 0]

@@ -1,0 +1,145 @@
+"""The customer report: who counts as a customer of a postcode, and which franchise leads there.
+
+The two are counted differently on purpose. A *customer* is an owner's first row in the report. A
+*vote* is any row, so an owner of several vehicles votes several times.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.functions.labels import recode_category, standings
+from tillmap.operators.ordering import first_per_key, number_rows, with_running
+
+# The state on the map, the franchises that are told apart, and the label for all others.
+STATE = "NSW"
+BRANDS = ("BMW", "KAWASAKI", "KTM")
+NO_BRAND = "NONE"
+
+
+def franchise_of(brands: Sequence[str] = BRANDS) -> Column:
+    return recode_category("franchise", brands, NO_BRAND)
+
+
+def vote_columns(brands: Sequence[str] = BRANDS) -> dict[str, str]:
+    """The name of each franchise's column in `votes_by_postcode`."""
+    return {
+        brand: "".join(c if c.isalnum() else "_" for c in brand.lower()) + "_votes"
+        for brand in (*brands, NO_BRAND)
+    }
+
+
+def postcode_in(state: str) -> Column:
+    """A report row's postcode if the row lies in the state, else null."""
+    return F.when(F.col("state") == state, F.col("p_code"))
+
+
+def rows_in(report: DataFrame, state: str = STATE) -> DataFrame:
+    """The report's rows that have a `postcode` in the state."""
+    placed = report.where((F.col("state") == state) & F.col("p_code").isNotNull())
+    return placed.withColumnRenamed("p_code", "postcode")
+
+
+def first_rows(report: DataFrame) -> DataFrame:
+    """Each owner's first row and `n_rows`. Rows without an owner id count as one owner."""
+    firsts = first_per_key(report, ["owner_id"], "row_id", F.count("*").alias("n_rows"))
+    return firsts.select(*report.columns, "n_rows")
+
+
+def owner_homes(report: DataFrame, state: str = STATE) -> DataFrame:
+    """Each owner's first `row_id` and its `postcode`, null if that row lies outside the state."""
+    # With numbers only, Spark aggregates by hashing and need not sort the report.
+    placed = report.select("owner_id", "row_id", postcode_in(state).alias("postcode"))
+    return first_per_key(placed, ["owner_id"], "row_id")
+
+
+def customers_by_postcode(report: DataFrame, state: str = STATE) -> DataFrame:
+    """`n_customers` per postcode. An owner whose first row is out of state is never counted."""
+    homes = owner_homes(report, state).dropna(subset="postcode")
+    return homes.groupBy("postcode").agg(F.count("*").alias("n_customers"))
+
+
+def votes_by_postcode(
+    report: DataFrame, state: str = STATE, brands: Sequence[str] = BRANDS
+) -> DataFrame:
+    """One row per postcode with votes, and one count per franchise. Works on a stream too."""
+    votes = rows_in(report, state).select("postcode", franchise_of(brands).alias("vote"))
+    columns = vote_columns(brands).items()
+    return votes.groupBy("postcode").agg(
+        *[F.count_if(F.col("vote") == brand).alias(name) for brand, name in columns]
+    )
+
+
+def franchise_standings(brands: Sequence[str] = BRANDS) -> Column:
+    """A row's vote columns as (label, score), the winner first; ties go by the alphabet."""
+    return standings({brand: F.col(name) for brand, name in vote_columns(brands).items()})
+
+
+def total_votes(brands: Sequence[str] = BRANDS) -> Column:
+    return sum(map(F.col, vote_columns(brands).values()))
+
+
+def leading_franchises(votes: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
+    """The winner of each row of `votes_by_postcode`, and its `margin` over the runner-up."""
+    ranked = votes.select(
+        "postcode", franchise_standings(brands).alias("ranks"), total_votes(brands).alias("total")
+    )
+    return ranked.selectExpr(
+        "postcode",
+        "ranks[0].label AS franchise",
+        "ranks[0].score AS votes",
+        "total AS total_votes",
+        "ranks[0].score - nvl(get(ranks, 1).score, 0) AS margin",
+    )
+
+
+def franchise_ranking(
+    report: DataFrame, state: str = STATE, brands: Sequence[str] = BRANDS
+) -> DataFrame:
+    """Every postcode's franchises by votes, with shares and a position in the whole listing."""
+    places = votes_by_postcode(report, state, brands).select(
+        "postcode",
+        total_votes(brands).alias("total"),
+        F.posexplode(franchise_standings(brands)).alias("index", "standing"),
+    )
+    ranking = places.where("standing.score > 0").selectExpr(
+        "postcode",
+        "standing.label AS franchise",
+        "standing.score AS votes",
+        "standing.score / total AS share",
+        "index + 1 AS place",
+    )
+    return number_rows(ranking, ["postcode", "place"], "sort_position", start=1)
+
+
+def owner_moves(report: DataFrame) -> DataFrame:
+    """How often, and for how many owners, the postcode changes from one row to the owner's next."""
+    addresses = report.select("owner_id", "row_id", F.col("p_code").alias("to_postcode")).dropna()
+    steps = with_running(
+        addresses, ["owner_id"], ["row_id"], previous={"from_postcode": F.col("to_postcode")}
+    )
+    moves = steps.where("from_postcode != to_postcode")
+    return moves.groupBy("from_postcode", "to_postcode").agg(
+        F.count("*").alias("n_moves"), F.count_distinct("owner_id").alias("n_owners")
+    )
+
+
+def cross_ownership(
+    report: DataFrame, state: str = STATE, brands: Sequence[str] = BRANDS
+) -> DataFrame:
+    """For each franchise, how many of its owners also hold each other franchise.
+
+    Owners are first counted by the set of franchises they hold, and there are only a few such sets.
+    """
+    rows = report.where((F.col("state") == state) & F.col("owner_id").isNotNull())
+    held = F.sort_array(F.collect_set(franchise_of(brands)))
+    garages = rows.groupBy("owner_id").agg(held.alias("held")).groupBy("held").count()
+    pairs = (
+        garages.withColumn("franchise", F.explode("held"))
+        .withColumn("other_franchise", F.explode("held"))
+        .groupBy("franchise", "other_franchise")
+        .agg(F.sum("count").alias("n_owners"))
+    )
+    holders = F.max("n_owners").over(Window.partitionBy("franchise"))
+    return pairs.withColumn("share", F.col("n_owners") / holders)

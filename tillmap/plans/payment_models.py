@@ -1,0 +1,75 @@
+"""Small models of each feed, fitted for all feeds at once by aggregation."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.sources.ledger import FEED, FEED_DAY
+from tillmap.sources.scratch import materialize
+
+# A week counts half as much for a feed's level as the week this many weeks after it.
+_HALF_LIFE_WEEKS = 6
+# A feed's weekday shares are blended with its provider's, which weigh as much as this many purchases.
+_PROVIDER_WEIGHT = 100
+
+
+def fit_fee_schedules(entries: DataFrame) -> DataFrame:
+    """Each feed's effective tariff, `flat_fee + rate * gross`, by least squares on its purchases."""
+    purchases = entries.where(
+        "entry_type = 'Purchase' AND gross_amount > 0 AND fee_amount IS NOT NULL"
+    ).selectExpr(*FEED, "double(gross_amount) AS gross", "double(-fee_amount) AS charge")
+    fittable = "min(gross) < max(gross)"
+    return purchases.groupBy(*FEED).agg(
+        F.expr("count(*) AS n_purchases"),
+        F.expr(f"if({fittable}, regr_intercept(charge, gross), NULL) AS flat_fee"),
+        F.expr(f"if({fittable}, regr_slope(charge, gross), NULL) AS rate"),
+        F.expr(
+            f"if({fittable} AND min(charge) < max(charge), regr_r2(charge, gross), NULL) AS r_squared"
+        ),
+    )
+
+
+def backtest_purchase_forecast(entries: DataFrame, days: int = 28) -> DataFrame:
+    """Forecast each feed's daily purchases over the ledger's last `days`, from the time before.
+
+    The forecast is a weekly level, smoothed towards recent weeks, times the weekday's share of a
+    week. `baseline` is the plain daily mean of the `days` before, for comparison.
+    """
+    daily = materialize(entries.where("entry_type = 'Purchase'").groupBy(*FEED_DAY).count())
+    last_day = daily.agg(F.max("payout_date")).scalar()
+    # An `age` of 0 is the day before the test period, and the days of the period are negative.
+    daily = daily.withColumn("age", F.datediff(last_day, "payout_date") - days)
+    past = daily.where("age >= 0")
+
+    decay = 0.5 ** (1 / _HALF_LIFE_WEEKS)
+    weeks = past.groupBy(*FEED, F.expr(f"pow({decay}d, age div 7) AS weight")).agg(
+        F.expr("sum(count) AS purchases"), F.expr(f"sum(if(age < {days}, count, 0)) AS lately")
+    )
+    # Weeks without a purchase are left out: they are mostly missed exports, not lost trade.
+    levels = weeks.groupBy(*FEED).agg(
+        F.expr("nvl(try_divide(sum(weight * purchases), sum(weight)), 0d) AS level"),
+        F.expr("sum(purchases) AS feed_purchases"),
+        F.expr(f"sum(lately) / {days} AS baseline"),
+    )
+    weekday = F.weekday("payout_date").alias("weekday")
+    rhythms = past.groupBy(*FEED, weekday).agg(F.sum("count").alias("on_weekday"))
+    providers = rhythms.groupBy("source", "weekday").agg(F.sum("on_weekday").alias("purchases"))
+    usual = F.col("purchases") / F.sum("purchases").over(Window.partitionBy("source"))
+
+    recent = daily.where("age < 0")
+    calendar = (
+        recent.groupBy(*FEED)
+        .agg(F.expr("sequence(max(payout_date) + (min(age) + 1), max(payout_date)) AS dates"))
+        .select(*FEED, F.explode("dates").alias("payout_date"))
+    )
+    share = f"""(nvl(on_weekday, 0) + {_PROVIDER_WEIGHT} * nvl(usual_share, 0))
+                / (feed_purchases + {_PROVIDER_WEIGHT})"""
+    return (
+        calendar.select("*", weekday)
+        .join(levels, FEED)
+        .join(recent, FEED_DAY, "left")
+        .join(rhythms, [*FEED, "weekday"], "left")
+        .join(providers.withColumn("usual_share", usual), ["source", "weekday"], "left")
+        .selectExpr(
+            *FEED_DAY, "nvl(count, 0) AS actual_purchases", "baseline", f"level * {share} AS forecast"
+        )
+    )

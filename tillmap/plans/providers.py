@@ -1,0 +1,122 @@
+"""What differs between the payment providers' exports. A new provider is one more entry here."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillmap.functions.dates import day_first_date, iso_or_month_first_date, short_year_date
+from tillmap.functions.labels import BLANK_MARK
+
+
+class Layout(NamedTuple):
+    """An export's own names for the six cells that make a ledger entry."""
+
+    raw_date: str
+    raw_type: str
+    description: str
+    customer_name: str | None
+    raw_gross: str
+    raw_net: str
+
+    def required(self) -> list[str]:
+        return [name for name in self if name]
+
+
+@dataclass(frozen=True)
+class Provider:
+    """One provider's export format.
+
+    `headers` names the cells in its CSV files, and `columns` in its `table`. Without a customer
+    name of their own, payments take it from the branch's orders. `not_a_payment` is a SQL
+    condition on the raw cells, true for rows that do not belong in a ledger.
+    """
+
+    name: str
+    headers: Layout
+    table: str
+    columns: Layout
+    read_date: Callable[[Column], Column]
+    purchases: tuple[str, ...]
+    refunds: tuple[str, ...]
+    not_a_payment: str = "false"
+
+    @property
+    def needs_orders(self) -> bool:
+        return self.headers.customer_name is None
+
+
+# The headers and type words are the providers' own, as they stand in their exports.
+EBAY = Provider(
+    name="eBay",
+    headers=Layout(
+        raw_date="Payout date",
+        raw_type="Type",
+        description="Order number",
+        customer_name="Buyer name",
+        raw_gross="Gross transaction amount",
+        raw_net="Net amount",
+    ),
+    table="ebay_transactions",
+    columns=Layout(
+        raw_date="payout_date",
+        raw_type="txn_type",
+        description="order_number",
+        customer_name="buyer_name",
+        raw_gross="gross_transaction_amount",
+        raw_net="net_amount",
+    ),
+    read_date=short_year_date,
+    purchases=("Order",),
+    refunds=("Refund",),
+    not_a_payment=f"'{BLANK_MARK}' IN (raw_date, raw_gross)",
+)
+PAYPAL = Provider(
+    name="PayPal",
+    headers=Layout("Date", "Description", "Invoice ID", "Name", "Gross", "Net"),
+    table="paypal_transactions",
+    columns=Layout("txn_date", "description", "invoice_id", "payer_name", "gross", "net"),
+    read_date=day_first_date,
+    purchases=("Sale",),
+    refunds=("Refund",),
+    not_a_payment="contains(raw_type, 'Withdraw money')",
+)
+SHOPIFY = Provider(
+    name="Shopify",
+    headers=Layout("Payout Date", "Type", "Order", None, "Amount", "Net"),
+    table="shopify_transactions",
+    columns=Layout("payout_date", "txn_type", "order_name", None, "amount", "net"),
+    read_date=iso_or_month_first_date,
+    purchases=("charge",),
+    refunds=("refund",),
+)
+PROVIDERS = (EBAY, PAYPAL, SHOPIFY)
+
+# The headers of a Shopify orders file that are needed, and their column names.
+ORDER_HEADERS = {"Name": "order_name", "Total": "total", "Billing Name": "billing_name"}
+
+# How the files of a feed and of a branch's orders are named.
+EXPORT_SUFFIX = "_Transactions.csv"
+ORDERS_SUFFIX = "_shopify_orders.csv"
+
+
+def provider_named(source: str) -> Provider:
+    for provider in PROVIDERS:
+        if provider.name == source:
+            return provider
+    raise ValueError(f"unknown payment source {source!r}")
+
+
+def needs_orders() -> Column:
+    """Whether a row's `source` takes its customer names from the branch's orders."""
+    return F.col("source").isin([provider.name for provider in PROVIDERS if provider.needs_orders])
+
+
+def export_file_name() -> Column:
+    return F.format_string(f"%s_%s{EXPORT_SUFFIX}", "branch", "source")
+
+
+def orders_file_name() -> Column:
+    return F.concat("branch", F.lit(ORDERS_SUFFIX))

@@ -1,0 +1,148 @@
+"""Even out the customer loads of two sales territories by moving localities across their border.
+
+Localities only move from the heavier territory to the lighter one, and only when they touch it, so
+the lighter one gains no detached pocket. The heavier one is held together by a spanning forest that
+is rooted deep inside each of its regions. Only leaves of that forest move, so any number can go in
+one pass without splitting a region. The heaviest go first, which keeps the changes few.
+"""
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.operators.graph import both_ways, connected_components, nearest_sources
+from tillmap.operators.joins import null_safe_join
+from tillmap.operators.ordering import with_running
+from tillmap.plans.customer_maps import suburb_shares
+from tillmap.plans.geography import postal_localities
+from tillmap.plans.owners import STATE
+from tillmap.plans.regions import LocalityGraph
+from tillmap.plans.territories import RULES, TerritoryRules
+from tillmap.sources.scratch import materialize
+
+# Loads are counted in whole millionths of a customer, so that sums do not depend on their order.
+_UNIT = 1_000_000
+
+
+def locality_loads(
+    graph: LocalityGraph, postcodes: DataFrame, report: DataFrame, state: str = STATE
+) -> DataFrame:
+    """Add `customers`: a postcode's are split equally among its names, a name's among its rows."""
+    rows_per_name = graph.localities.groupBy("suburb").count()
+    links = postal_localities(postcodes, state).join(rows_per_name, "suburb", "left_semi")
+    per_row = suburb_shares(links, report, state).join(rows_per_name, "suburb")
+    per_row = per_row.selectExpr("suburb", "round(customers / count, 6) AS customers")
+    return null_safe_join(graph.localities, per_row, ["suburb"], "left").fillna({"customers": 0.0})
+
+
+def rebalance(
+    graph: LocalityGraph, loads: DataFrame, rules: TerritoryRules = RULES, tolerance: float = 0.005
+) -> DataFrame:
+    """The localities of the first two territories, with `territory_before` and `territory_after`.
+
+    Moves stop when the loads differ by at most `tolerance` of their sum, or when no locality that
+    is free to move would narrow the gap.
+    """
+    loads = materialize(loads.where("rank IN (0, 1)"))
+    weights = loads.groupBy("node", "rank").agg(
+        F.sum(F.expr(f"bigint(rint(customers * {_UNIT}))")).alias("load")
+    )
+    first, second = weights.agg(*[F.expr(f"nvl(sum(if(rank = {r}, load, 0)), 0)") for r in (0, 1)]).first()
+    heavy = int(second > first)
+    gap, allowed = abs(first - second), tolerance * (first + second)
+
+    moves = weights.select("node").limit(0)
+    if gap > allowed:
+        links = graph.links.where(f"rank_a = {heavy} AND rank_b = {heavy}")
+        nodes = _rooted(graph, links, heavy).join(weights.select("node", "load"), "node")
+        moves = _peel(nodes, links, gap, allowed)
+    moved = loads.join(moves.withColumn("new_rank", F.lit(1 - heavy)), "node", "left")
+    return moved.select(
+        "suburb_row_id",
+        "suburb",
+        "customers",
+        F.col("territory").alias("territory_before"),
+        F.nvl(rules.name("new_rank"), F.col("territory")).alias("territory_after"),
+        F.col("new_rank").isNotNull().alias("moved"),
+    )
+
+
+def _rooted(graph: LocalityGraph, links: DataFrame, heavy: int) -> DataFrame:
+    """The nodes of the heavy regions that reach the border, with `on_border` and a `depth`.
+
+    A region's root is its node farthest from the border. Every other node has a neighbour of lower
+    depth, through which it stays connected to the root.
+    """
+    frontier = graph.links.where("rank_a + rank_b = 1")
+    border = frontier.selectExpr(f"if(rank_a = {heavy}, a, b) AS node", "0 AS priority").distinct()
+    inland = nearest_sources(links, border, graph.nodes).selectExpr("node", "hops AS inland")
+    roots = (
+        inland.join(connected_components(links), "node", "left")
+        .groupBy(F.nvl("component", "node"))
+        .agg(F.expr("min_by(node, (-inland, node)) AS node"), F.expr("0 AS priority"))
+    )
+    return inland.join(nearest_sources(links, roots, graph.nodes), "node").selectExpr(
+        "node", "inland = 0 AS on_border", "struct(hops, -inland AS outward, node) AS depth"
+    )
+
+
+def _peel(nodes: DataFrame, links: DataFrame, gap: int, allowed: float) -> DataFrame:
+    """The nodes to move. A node's `moved_in` is the pass that moved it, null while it stays."""
+    nodes = materialize(nodes.withColumn("moved_in", F.lit(None).cast("int")))
+    neighbours = both_ways(links)
+    last_useful_pass = 0
+    for pass_no in itertools.count(1):
+        batch = materialize(_next_batch(_free_to_move(nodes, neighbours), gap))
+        load = batch.agg(F.sum("load")).first()[0]
+        if load is None:
+            break
+        exposed = neighbours.join(batch.selectExpr("node AS a"), "a").selectExpr("b AS node").distinct()
+        nodes = materialize(
+            nodes.join(batch.selectExpr("node", f"{pass_no} AS now"), "node", "left")
+            .join(exposed.withColumn("exposed", F.lit(True)), "node", "left")
+            .selectExpr(
+                "node",
+                "load",
+                "depth",
+                "on_border OR exposed IS TRUE AS on_border",
+                "nvl(moved_in, now) AS moved_in",
+            )
+        )
+        gap -= 2 * load
+        if load:
+            last_useful_pass = pass_no
+        if gap <= allowed:
+            break
+    return nodes.where(F.col("moved_in") <= last_useful_pass).select("node")
+
+
+def _free_to_move(nodes: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The border nodes that no other node needs as its way to the root."""
+    staying = nodes.where("moved_in IS NULL")
+    parents = (
+        neighbours.join(staying.selectExpr("node AS a", "depth AS own_depth"), "a")
+        .join(staying.withColumnRenamed("node", "b"), "b")
+        .where("depth < own_depth")
+        .groupBy("a")
+        .agg(F.expr("min_by(b, (on_border, load, b)) AS node"))
+    )
+    return staying.where("on_border").join(parents.select("node").distinct(), "node", "left_anti")
+
+
+def _next_batch(free: DataFrame, gap: int) -> DataFrame:
+    """The heaviest nodes that together close no more than the gap.
+
+    Failing that, the one node that overshoots least; failing that, the nodes without customers,
+    which may open the way to others.
+    """
+    helpful = materialize(free.where(F.col("load") < gap).selectExpr("node", "load", "-load AS order"))
+    fitting = helpful.where(f"load > 0 AND 2 * load <= {gap}")
+    together = fitting.agg(F.sum("load")).first()[0]
+    if together and 2 * together <= gap:
+        return fitting
+    if together:
+        ranked = with_running(fitting, [], ["order", "node"], totals={"so_far": F.col("load")})
+        return ranked.where(f"2 * so_far <= {gap}")
+    overshooting = helpful.where("load > 0").orderBy("load", "node").limit(1)
+    return helpful if overshooting.isEmpty() else overshooting

@@ -1,0 +1,188 @@
+"""Which rows of a run of exports enter the ledger.
+
+A feed's *mark* is its latest payout date. Exports overlap, so a refresh keeps only the rows dated
+strictly after the mark, and then moves the mark on. Each drop thus depends on those before it, but
+only through a few dates per file. The drops are replayed on those summaries, and the rows of all
+feeds and drops are then cut in one pass.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.operators.joins import null_safe_join
+from tillmap.plans.cleaning import FILE, flag_missing_orders, name_customers
+from tillmap.sources.ledger import FEED, FEED_DAY, Ledger
+from tillmap.sources.scratch import materialize
+
+_FILE_KEY = [*FILE, "file_key"]
+
+STATUS_COLUMNS = [
+    *FILE,
+    "status",
+    "reason",
+    "rows_read",
+    "rows_added",
+    "rows_skipped",
+    "mark_before",
+    "mark_after",
+]
+
+
+@dataclass(frozen=True)
+class Exports:
+    """Export files awaiting a refresh.
+
+    `files` has one row per feed, `drop_no` and `file_key`, with any `problem` already known.
+    `rows` are their parsed rows. `orders` name the payments that share their `order_book`.
+    """
+
+    files: DataFrame
+    rows: DataFrame
+    orders: DataFrame
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """The outcome of a refresh, before anything is stored.
+
+    `files` has each file's `reason` for rejection, if any, and its feed's marks around its drop.
+    `payments` are the cleaned rows of the accepted files; `is_new` is false for those cut off.
+    """
+
+    files: DataFrame
+    payments: DataFrame
+
+    def new_entries(self) -> DataFrame:
+        return self.payments.where("is_new")
+
+    def log(self) -> DataFrame:
+        """One row per file, with its `status` and the rows it added and skipped."""
+        counts = self.payments.groupBy(*_FILE_KEY).agg(
+            F.expr("count_if(is_new) AS rows_added"), F.expr("count_if(NOT is_new) AS rows_skipped")
+        )
+        counted = self.files.join(counts, _FILE_KEY, "left")
+        status = """CASE WHEN reason IS NOT NULL THEN 'failed'
+                         WHEN rows_added > 0 THEN 'updated' ELSE 'no_new_rows' END"""
+        filled = counted.fillna(0, ["rows_read", "rows_added", "rows_skipped"])
+        return filled.withColumn("status", F.expr(status))
+
+    def commit_to(self, ledger: Ledger) -> DataFrame:
+        """Store the new entries, if there are any, together with the log, and return the log."""
+        log = materialize(self.log())
+        nothing_new = log.where("rows_added > 0").isEmpty()
+        ledger.commit(log, None if nothing_new else self.new_entries())
+        return log
+
+
+def exports_from_tables(feeds: DataFrame, parsed: DataFrame, orders: DataFrame) -> Exports:
+    """The configured feeds' share of the parsed export tables, where a drop is a single file."""
+    rows = parsed.join(feeds, FEED, "left_semi")
+    rows = rows.withColumns({"file_key": F.lit(0), "order_book": F.col("branch")})
+    files = flag_missing_orders(rows.select(*_FILE_KEY).distinct(), orders)
+    return Exports(files, rows, orders.withColumn("order_book", F.col("branch")))
+
+
+def marks_of(entries: DataFrame) -> DataFrame:
+    """The marks of a ledger that is given as rows, in the form of `Ledger.marks`."""
+    marks = entries.groupBy(*FEED).agg(F.max("payout_date").alias("mark"))
+    return marks.withColumn("readable", F.lit(True))
+
+
+def plan_refresh(exports: Exports, marks: DataFrame) -> Refresh:
+    """Take each feed's drops in ascending order; the files of one drop all meet the same mark."""
+    summaries = exports.rows.groupBy(*_FILE_KEY).agg(
+        F.expr("count(*) AS rows_read"),
+        F.expr("bool_or(bad_date) AS bad_date"),
+        F.expr("bool_or(bad_gross OR bad_net) AS bad_amount"),
+        F.expr("max(payout_date) FILTER (WHERE bad_gross OR bad_net) AS bad_until"),
+        F.expr("max(payout_date) FILTER (WHERE is_payment) AS last_date"),
+    )
+    problem = """CASE WHEN NOT readable THEN 'unreadable_ledger'
+                      WHEN problem IS NOT NULL THEN problem
+                      WHEN bad_date THEN 'bad_date' END"""
+    files = exports.files.join(summaries, _FILE_KEY, "left").join(marks, FEED, "left")
+    files = materialize(files.withColumn("problem", F.expr(problem)))
+
+    reason = f"nvl(problem, if({_keeps_bad_amount('', 'mark_before')}, 'bad_amount', NULL))"
+    judged = files.join(_marks_by_drop(files), FILE).withColumn("reason", F.expr(reason))
+    described = [name for name in exports.files.columns if name != "problem"]
+    judged = materialize(
+        judged.select(*described, "reason", "rows_read", "mark_before", "mark_after")
+    )
+
+    accepted = judged.where("reason IS NULL").select(*_FILE_KEY, "mark_before")
+    named = name_customers(exports.rows.where("is_payment"), exports.orders, "order_book")
+    is_new = F.expr("mark_before IS NULL OR (payout_date > mark_before) IS TRUE")
+    return Refresh(judged, named.join(accepted, _FILE_KEY).withColumn("is_new", is_new))
+
+
+def _keeps_bad_amount(file: str, mark: str) -> str:
+    """An unreadable amount only matters in a row that the mark lets through."""
+    return f"if({mark} IS NULL, {file}bad_amount, {file}bad_until > {mark}) IS TRUE"
+
+
+def _marks_by_drop(files: DataFrame) -> DataFrame:
+    """Each feed's mark before and after each of its drops.
+
+    Of the files that a given mark would treat alike, only the one that reaches furthest counts. So
+    a drop's summary is bounded by the calendar, however many files it has.
+    """
+    reaches = files.groupBy(*FILE, "mark", "bad_amount", "bad_until").agg(
+        F.expr("max(last_date) FILTER (WHERE problem IS NULL) AS last_date")
+    )
+    feeds = reaches.groupBy(*FEED, "mark").agg(
+        F.expr("sort_array(collect_set(drop_no)) AS drops"),
+        F.expr("collect_list(struct(drop_no, bad_amount, bad_until, last_date)) AS reaches"),
+    )
+    mark = "element_at(marks, -1)"
+    accepted = f"file.drop_no = drop_no AND NOT ({_keeps_bad_amount('file.', mark)})"
+    next_mark = f"greatest({mark}, array_max(filter(reaches, file -> {accepted}).last_date))"
+    marks = f"aggregate(drops, array(mark), (marks, drop_no) -> array_append(marks, {next_mark}))"
+    return (
+        feeds.selectExpr(*FEED, "drops", f"{marks} AS marks")
+        .selectExpr(*FEED, "marks", "posexplode(drops) AS (step, drop_no)")
+        .selectExpr(*FILE, "marks[step] AS mark_before", "marks[step + 1] AS mark_after")
+    )
+
+
+def feed_status(feeds: DataFrame, drops: DataFrame, marks: DataFrame, log: DataFrame) -> DataFrame:
+    """The log, completed with a `no_input` row wherever a configured feed sent nothing for a drop.
+
+    `drops` holds the `drop_no` of the refreshes, and `marks` the feeds' marks before the first.
+    """
+    numbers = drops.select("drop_no").distinct().agg(F.collect_list("drop_no")).scalar()
+    expected = feeds.select(*FEED).distinct().withColumn("drop_no", numbers)
+    expected = expected.withColumn("drop_no", F.explode("drop_no"))
+    standing = """greatest(mark, max(mark_after) OVER (
+        PARTITION BY branch, source ORDER BY drop_no ROWS UNBOUNDED PRECEDING))"""
+    completed = (
+        expected.join(marks, FEED, "left")
+        .join(log, FILE, "left")
+        .withColumn("mark_after", F.expr(standing))
+        .withColumn("mark_before", F.expr("if(status IS NULL, mark_after, mark_before)"))
+    )
+    nothing = {"status": "no_input", "rows_read": 0, "rows_added": 0, "rows_skipped": 0}
+    return completed.fillna(nothing).select(*STATUS_COLUMNS)
+
+
+def lost_payouts(refresh: Refresh, history: DataFrame) -> DataFrame:
+    """Payments that arrived on or before the mark and are nowhere in the refreshed ledger."""
+    payment = [*FEED_DAY, "entry_type", "description"]
+    sent = refresh.payments.where("payout_date IS NOT NULL")
+    by_drop = sent.select(*payment, "drop_no", "mark_before", "is_new").distinct()
+    never_kept = (
+        by_drop.groupBy(*payment)
+        .agg(
+            F.expr("min(drop_no) AS first_drop_no"),
+            F.expr("min_by(mark_before, drop_no) AS mark"),
+            F.expr("count(*) AS n_drops"),
+            F.expr("bool_or(is_new) AS kept"),
+        )
+        .where("NOT kept")
+    )
+    known = history.select(*payment).distinct()
+    return null_safe_join(never_kept, known, payment, "left_anti").selectExpr(
+        *payment, "first_drop_no", "mark", "datediff(mark, payout_date) AS days_late", "n_drops"
+    )

@@ -1,0 +1,133 @@
+"""What hangs together on the map: stretches of a territory, and clusters of postcodes."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmap.functions.geometry import geometry_json, with_measures
+from tillmap.functions.money import total
+from tillmap.operators.borders import shape_id
+from tillmap.operators.dissolve import dissolve
+from tillmap.operators.graph import connected_components, nearest_sources
+from tillmap.operators.joins import null_safe_join
+from tillmap.operators.spatial_join import layer_chains, neighbouring_shapes
+from tillmap.operators.validity import with_verdict
+from tillmap.plans.geography import postal_localities, with_geometry
+from tillmap.plans.owners import STATE, customers_by_postcode
+from tillmap.plans.territories import RULES, TerritoryRules
+from tillmap.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class LocalityGraph:
+    """Which localities of `sales_territories` touch which.
+
+    Copies of a feature within one territory are a single `node`, numbered by their lowest row, so
+    they never pair up with one another. `localities` gives each row its node. `nodes` have a
+    territory `rank` and a `place` on a curve through the map. `links` join nodes `a` and `b`.
+    """
+
+    localities: DataFrame
+    nodes: DataFrame
+    links: DataFrame
+
+
+def locality_graph(assigned: DataFrame, suburbs: DataFrame) -> LocalityGraph:
+    rows = assigned.select("suburb_row_id", "suburb", "rank", "territory").distinct()
+    rows = materialize(with_geometry(rows, suburbs).withColumn("shape", shape_id()))
+    chains = layer_chains(rows, None)
+
+    # Reading binary digits as base 4 spreads them apart, which interleaves x and y into Z-order.
+    x, y = (f"bigint(conv(bin(pmod(floor({a}[0] * 1e5), 1 << 26)), 4, 10))" for a in ("xs", "ys"))
+    places = chains.where("start = 0").groupBy("shape").agg(F.expr(f"min({x} + 2 * {y}) AS place"))
+    nodes = rows.groupBy("shape", "rank").agg(F.min("suburb_row_id").alias("node"))
+    nodes = materialize(nodes.join(places, "shape"))
+
+    touching = neighbouring_shapes(chains).union(nodes.select("shape", "shape"))
+    links = (
+        touching.join(nodes.selectExpr("shape AS left_shape", "node AS a", "rank AS rank_a"), "left_shape")
+        .join(nodes.selectExpr("shape AS right_shape", "node AS b", "rank AS rank_b"), "right_shape")
+        .where("a != b")
+    )
+    localities = rows.join(nodes, ["shape", "rank"])
+    return LocalityGraph(
+        localities.select("suburb_row_id", "suburb", "rank", "territory", "node"),
+        nodes.drop("shape"),
+        materialize(links.select("a", "b", "rank_a", "rank_b")),
+    )
+
+
+def territory_regions(graph: LocalityGraph) -> DataFrame:
+    """Each locality's connected stretch of its territory; `is_main` marks a territory's largest."""
+    components = connected_components(graph.links.where("rank_a = rank_b"))
+    placed = graph.localities.join(components, "node", "left").selectExpr(
+        "suburb_row_id", "territory", "nvl(component, node) AS region_id"
+    )
+    placed = materialize(placed)
+    regions = placed.groupBy("territory", "region_id").agg(F.count("*").alias("region_size"))
+    main = regions.groupBy("territory").agg(
+        F.expr("min_by(region_id, (-region_size, region_id)) AS main_id")
+    )
+    regions = null_safe_join(regions, main, ["territory"])
+    return null_safe_join(placed, regions, ["territory", "region_id"]).selectExpr(
+        *placed.columns, "region_size", "region_id = main_id AS is_main"
+    )
+
+
+def nearest_territory(graph: LocalityGraph, rules: TerritoryRules = RULES) -> DataFrame:
+    """For each locality outside the territories, the one that is fewest border crossings away."""
+    assigned = graph.nodes.where(F.col("rank") < rules.fallback_rank)
+    # A shortest path ends at the first assigned locality, so links between two of them are idle.
+    open_links = graph.links.where(F.greatest("rank_a", "rank_b") == rules.fallback_rank)
+    nearest = nearest_sources(open_links, assigned.withColumnRenamed("rank", "priority"), graph.nodes)
+    unassigned = graph.localities.where(F.col("rank") == rules.fallback_rank)
+    return unassigned.join(nearest, "node", "left").select(
+        "suburb_row_id",
+        "hops",
+        rules.name("priority").alias("nearest_territory"),
+        F.col("origin").alias("nearest_row_id"),
+    )
+
+
+def territory_outlines(regions: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """One outline per region of `territory_regions`; none where a locality's shape is invalid."""
+    members = materialize(with_verdict(with_geometry(regions, suburbs)))
+    summaries = members.groupBy("region_id", "territory").agg(
+        F.expr("count(*) AS n_localities"), F.expr("bool_and(verdict = 'valid') AS valid")
+    )
+    sound = null_safe_join(members, summaries.where("NOT valid"), ["region_id"], "left_anti")
+    outlines = with_measures(dissolve(sound, "region_id")).select(
+        "region_id", "area", "perimeter", geometry_json().alias("outline_json")
+    )
+    return summaries.drop("valid").join(outlines, "region_id", "left")
+
+
+def postcode_clusters(postcodes: DataFrame, report: DataFrame, state: str = STATE) -> DataFrame:
+    """The smallest groups of postcodes that share no locality name with one another.
+
+    Counts per cluster can be added up, which counts per suburb name cannot.
+    """
+    listed = postal_localities(postcodes, state).dropna(subset="postcode")
+    listed = materialize(listed.select("postcode", "suburb").distinct())
+    # Linking a name's postcodes to the lowest of them connects them without pairing them all.
+    names = listed.dropna(subset="suburb").groupBy("suburb").agg(F.min("postcode").alias("b"))
+    links = null_safe_join(listed, names, ["suburb"]).withColumnRenamed("postcode", "a")
+    components = connected_components(links).withColumnRenamed("node", "postcode")
+
+    names_led = names.groupBy(F.col("b").alias("postcode")).agg(F.count("*").alias("n_names"))
+    members = (
+        listed.select("postcode")
+        .distinct()
+        .join(components, "postcode", "left")
+        .join(names_led, "postcode", "left")
+        .join(customers_by_postcode(report, state), "postcode", "left")
+        .withColumn("cluster_id", F.nvl("component", "postcode"))
+    )
+    members = materialize(members)
+    clusters = members.groupBy("cluster_id").agg(
+        F.count("*").alias("n_postcodes"),
+        total("n_names").alias("n_localities"),
+        total("n_customers").alias("n_customers"),
+    )
+    return null_safe_join(members.select("postcode", "cluster_id"), clusters, ["cluster_id"])

@@ -1,0 +1,83 @@
+"""Estimates from small, mergeable summaries, where exact answers would shuffle every customer."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillmap.functions.dates import month_number, month_start
+from tillmap.operators.joins import null_safe_join
+from tillmap.plans.buyers import by_customer
+from tillmap.plans.owners import STATE, rows_in
+from tillmap.sources.ledger import FEED
+
+PERCENTS = (5, 25, 50, 75, 95, 99)
+
+# HyperLogLog sketches of 2^14 buckets take at most 16 KB and have a standard error under 1%.
+_SKETCH_BITS = 14
+
+
+def lga_owners(geography: DataFrame, report: DataFrame, state: str = STATE) -> DataFrame:
+    """About how many distinct owners have ever had an address in each LGA."""
+    addresses = rows_in(report, state).dropna(subset="owner_id")
+    sketches = addresses.groupBy("postcode").agg(
+        F.count("*").alias("n_rows"), F.hll_sketch_agg("owner_id", _SKETCH_BITS).alias("owners")
+    )
+    links = geography.select("lga", "postcode").dropna().distinct()
+    return (
+        null_safe_join(links, sketches, ["postcode"])
+        .groupBy("lga")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("owners")).alias("approx_owners"),
+        )
+    )
+
+
+def buyer_sketches(entries: DataFrame) -> DataFrame:
+    """A sketch of the `buyers` of each branch and month; any set of them can be combined later."""
+    months = by_customer(entries, "Purchase").withColumn("month_start", month_start("payout_date"))
+    return months.groupBy("branch", "month_start").agg(
+        F.count("*").alias("n_purchases"), F.hll_sketch_agg("customer", _SKETCH_BITS).alias("buyers")
+    )
+
+
+def monthly_buyers(sketches: DataFrame) -> DataFrame:
+    """Distinct buyers per month and over the twelve months to it, from `buyer_sketches` alone."""
+    year = Window.partitionBy("branch").orderBy(month_number("month_start")).rangeBetween(-11, 0)
+    return sketches.select(
+        "branch",
+        "month_start",
+        "n_purchases",
+        F.hll_sketch_estimate("buyers").alias("approx_buyers"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(year)).alias("approx_buyers_12_months"),
+    )
+
+
+def purchase_quantiles(
+    entries: DataFrame, percents: Sequence[int] = PERCENTS, rank_error: float = 1e-4
+) -> DataFrame:
+    """Each feed's purchase sizes at the given percents, each within `rank_error` of its rank."""
+    purchases = entries.where("entry_type = 'Purchase' AND gross_amount IS NOT NULL")
+    gross = F.col("gross_amount").cast("double")
+    sizes = F.percentile_approx(gross, [pct / 100 for pct in percents], int(1 / rank_error))
+    feeds = purchases.groupBy(*FEED).agg(F.count("*").alias("n_purchases"), sizes.alias("sizes"))
+    each = F.inline(F.arrays_zip(F.lit(list(percents)), "sizes")).alias("pct", "approx_gross")
+    return feeds.select("*", each).select(*FEED, "pct", "n_purchases", "approx_gross")
+
+
+def frequent_buyers(entries: DataFrame, min_share: float = 0.002) -> DataFrame:
+    """Every buyer with `min_share` of a source's purchases, and none with less than half that.
+
+    The frequent-items sketch is sized to be off by under a tenth of `min_share`, and buyers are
+    reported from three quarters of it.
+    """
+    heaviest = f"approx_top_k(customer, {int(2 / min_share)}, {int(40 / min_share)}) AS heaviest"
+    return (
+        by_customer(entries, "Purchase")
+        .groupBy("source")
+        .agg(F.count("*").alias("source_purchases"), F.expr(heaviest))
+        .selectExpr("*", "inline(heaviest) AS (customer, approx_purchases)")
+        .where(F.col("approx_purchases") >= 0.75 * min_share * F.col("source_purchases"))
+        .select("source", "customer", "source_purchases", "approx_purchases")
+    )
