@@ -1,0 +1,54 @@
+"""Comparing query results with expected rows, whatever their order."""
+
+import math
+from collections.abc import Iterable
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+_DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    return in_order(result.select(*columns or ["*"]).collect())
+
+
+def in_order(rows: Iterable) -> list[tuple]:
+    """Sorted by the exact values first, so that noise in floats cannot change the order."""
+
+    def key(row: tuple) -> tuple:
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [repr(round(value, 7) + 0) if isinstance(value, float) else "" for value in row]
+
+    return sorted(map(tuple, rows), key=key)
+
+
+def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
+    actual, expected = in_order(actual), in_order(expected)
+    for got, wanted in zip(actual, expected):
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+
+
+def _same(got, wanted) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+    return got == wanted
+
+
+def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for table in Path(data_dir).glob("*.parquet"):
+        files = f"{table}/*.parquet" if table.is_dir() else str(table)
+        connection.read_parquet(files).create_view(table.stem)
+    return connection
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """The same columns, types and rows as the statement gives on the tables in `data_dir`."""
+    with duckdb_over(data_dir) as connection:
+        expected = connection.sql(statement)
+        types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
+        assert_same_rows(result.collect(), expected.fetchall())
