@@ -7,25 +7,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmap.functions.columns import STRICT_JSON, evaluated_once, whole_json
+
 POLYGONS_TYPE = "array<array<array<array<double>>>>"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
 
 _POSITIONS = "flatten(flatten(polygons))"
 
 
-def evaluated_once(value: Column) -> Column:
-    """`value`, in a form that the optimizer does not copy into the filters and columns using it."""
-    return F.explode(F.array(value))
+def with_geometry_type(features: DataFrame) -> DataFrame:
+    """Add `geometry_type` as written in `geometry_json`; null unless that is a JSON object."""
+    parsed = whole_json(F.col("geometry_json"), "struct<type: string>")
+    kind = F.expr("if(geometry_type.complete, geometry_type.body.type, NULL)")
+    typed = features.withColumn("geometry_type", evaluated_once(parsed))
+    return typed.withColumn("geometry_type", kind)
 
 
 def with_polygons(features: DataFrame) -> DataFrame:
-    """Read `geometry_json` into `geometry_type`, as written, and `polygons`.
+    """Read `geometry_json` into `geometry_type` and `polygons`.
 
     `polygons` is null unless the text is a Polygon or MultiPolygon with positions, all finite.
     """
-    # The brackets make the parser read on to the end, so text after the geometry spoils it.
-    kind = F.expr("get_json_object(concat('[', geometry_json, ']'), '$[0].type')")
     one = F.from_json("geometry_json", "coordinates array<array<array<double>>>", STRICT_JSON)
     many = F.from_json("geometry_json", f"coordinates {POLYGONS_TYPE}", STRICT_JSON)
     parsed = F.when(F.expr("geometry_type = 'Polygon'"), F.array(one["coordinates"])).when(
@@ -34,7 +36,7 @@ def with_polygons(features: DataFrame) -> DataFrame:
     finite = f"forall({_POSITIONS}, p -> abs(get(p, 0)) + abs(get(p, 1)) < double('inf'))"
     usable = F.expr(f"if(size({_POSITIONS}) > 0 AND {finite}, polygons, NULL)")
     return (
-        features.withColumn("geometry_type", evaluated_once(kind))
+        with_geometry_type(features)
         .withColumn("polygons", evaluated_once(parsed))
         .withColumn("polygons", evaluated_once(usable))
     )
@@ -67,45 +69,58 @@ def bounds() -> list[Column]:
     return [extreme.alias(name) for extreme, name in zip(extremes, BOUNDS)]
 
 
-def ring_sums(ring: str) -> str:
-    """SQL for a ring's `length`, signed shoelace `area`, and `moment_x` and `moment_y` of area.
+def with_measures(shapes: DataFrame) -> DataFrame:
+    """Add the `area`, `perimeter` and centroid of `polygons`; holes count against their shells."""
 
-    The moments are about the ring's first position. Working relative to it keeps the digits that
-    the products of whole coordinates would lose on a small ring.
-    """
-    x, y = f"(p[0] - {ring}[0][0])", f"(p[1] - {ring}[0][1])"
-    cross = f"(s.x * {y} - {x} * s.y)"
-    return f"""aggregate(
-        {ring},
-        struct(0d AS x, 0d AS y, 0d AS length, 0d AS area, 0d AS moment_x, 0d AS moment_y),
-        (s, p) -> struct({x} AS x, {y} AS y,
-                         s.length + hypot({x} - s.x, {y} - s.y) AS length,
-                         s.area + {cross} / 2 AS area,
-                         s.moment_x + {cross} * (s.x + {x}) / 6 AS moment_x,
-                         s.moment_y + {cross} * (s.y + {y}) / 6 AS moment_y),
-        s -> struct(s.length + hypot(s.x, s.y) AS length, s.area AS area,
-                    s.moment_x AS moment_x, s.moment_y AS moment_y))"""
+    def over_rings(measure: str) -> Column:
+        return F.expr(f"aggregate(_rings.{measure}, 0d, (sum, value) -> sum + nvl(value, 0d))")
 
+    rings = F.flatten(F.transform("polygons", lambda polygon: F.transform(polygon, _measure_ring)))
+    area = F.col("area")
+    centroid = {
+        "centroid_lon": F.when(area > 0, over_rings("moment_x") / area),
+        "centroid_lat": F.when(area > 0, over_rings("moment_y") / area),
+    }
+    return (
+        shapes.withColumn("_rings", evaluated_once(rings))
+        .withColumns({"area": over_rings("area"), "perimeter": over_rings("length")})
+        .withColumns(centroid)
+        .drop("_rings")
+    )
 
-def with_measures(shapes: DataFrame) -> DataFrame:
-    """Add the `area`, `perimeter` and centroid of `polygons`; holes count against their shells."""
-    signed = f"""flatten(transform(polygons, rings -> transform(rings, (ring, number) ->
-        struct(if(number = 0, 1, -1) AS sign, get(ring, 0) AS origin, {ring_sums('ring')} AS sums))))"""
 
-    def over_rings(term: str) -> str:
-        return f"aggregate(_rings, 0d, (sum, r) -> sum + nvl({term}, 0d))"
+def _measure_ring(ring: Column, number: Column) -> Column:
+    """A ring's `length`, and its shoelace `area` and moments of area, which are negated for holes.
 
-    def centroid(axis: int, moment: str) -> str:
-        term = f"r.sign * (abs(r.sums.area) * r.origin[{axis}] + sign(r.sums.area) * r.sums.{moment})"
-        return f"if(area > 0, {over_rings(term)} / area, NULL)"
+    The sums run relative to the ring's first position. That keeps the digits which the products of
+    whole coordinates would lose on a small ring.
+    """
+    origin = F.get(ring, 0)
+    names = ("x", "y", "length", "cross", "moment_x", "moment_y")
+
+    def sums(*values: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in zip(names, values)])
+
+    def step(last: Column, position: Column) -> Column:
+        x, y = position[0] - origin[0], position[1] - origin[1]
+        cross = last["x"] * y - x * last["y"]
+        return sums(
+            x,
+            y,
+            last["length"] + F.hypot(x - last["x"], y - last["y"]),
+            last["cross"] + cross,
+            last["moment_x"] + cross * (last["x"] + x),
+            last["moment_y"] + cross * (last["y"] + y),
+        )
 
-    return (
-        shapes.withColumn("_rings", evaluated_once(F.expr(signed)))
-        .selectExpr("*", f"{over_rings('r.sign * abs(r.sums.area)')} AS area")
-        .selectExpr(
-            "* EXCEPT (_rings)",
-            f"{over_rings('r.sums.length')} AS perimeter",
-            f"{centroid(0, 'moment_x')} AS centroid_lon",
-            f"{centroid(1, 'moment_y')} AS centroid_lat",
+    def finish(last: Column) -> Column:
+        sign = F.sign(last["cross"]) * F.when(number == 0, 1).otherwise(-1)
+        area = sign * last["cross"] / 2
+        return F.struct(
+            (last["length"] + F.hypot(last["x"], last["y"])).alias("length"),
+            area.alias("area"),
+            (area * origin[0] + sign * last["moment_x"] / 6).alias("moment_x"),
+            (area * origin[1] + sign * last["moment_y"] / 6).alias("moment_y"),
         )
-    )
+
+    return F.aggregate(ring, sums(*[F.lit(0.0)] * len(names)), step, finish)

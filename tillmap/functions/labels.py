@@ -32,15 +32,6 @@ def strip_id_prefix(identifier: Column, prefix: str) -> Column:
     return F.when(identifier.startswith(prefix) & digits.rlike(r"\A[0-9]+\z"), digits)
 
 
-def lookup(key: Column, values: Mapping) -> Column:
-    """The constant or column that a small mapping holds for `key`; null for other keys."""
-    (first_key, first_value), *others = values.items()
-    found = F.when(key == first_key, first_value)
-    for other_key, value in others:
-        found = found.when(key == other_key, value)
-    return found
-
-
 def standings(scores: Mapping[str, Column]) -> Column:
     """An array of (label, score), highest score first and ties in alphabetical order."""
     entries = [

@@ -8,14 +8,16 @@ instead, one of which must survive the edits, shifted by at most k places.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmap.operators.partitioning import spread
+
 _LONGEST_SHORT_TEXT = 48
 
 
 def similar_texts(queries: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
     """Each `query` and `candidate` within `max_distance` edits, once, with their `distance`."""
     k = int(max_distance)
-    asked = queries.selectExpr("query AS text").distinct()
-    offered = candidates.selectExpr("candidate AS text").distinct()
+    asked = spread(queries.selectExpr("query AS text").distinct())
+    offered = spread(candidates.selectExpr("candidate AS text").distinct())
     probes = _deletions(asked.where(F.length("text") <= _LONGEST_SHORT_TEXT + k), k).union(
         _pieces(asked.where(F.length("text") > _LONGEST_SHORT_TEXT - k), k, slack=k)
     )

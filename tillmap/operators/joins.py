@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmap.operators.partitioning import hot_keys, shuffle_partitions
+
+MATCHES_PER_TASK = 2_500
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -16,15 +20,29 @@ def null_safe_join(
     the aggregate's partitioning, and a window would put the whole group in one task.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def join_every_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_every_match(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], matches_per_task: int = MATCHES_PER_TASK
+) -> DataFrame:
     """A null-safe left join for keys that repeat on the right as well.
 
-    Adaptive execution can split only the left side of an outer join, but either side of an inner
-    one. So the matches come from an inner join, and the other rows are added to them.
+    Adaptive execution splits only the left side of an outer join. Keys that are hot on the right
+    are therefore salted: their rows are dealt out to several keys, and left rows go to each.
     """
-    unmatched = null_safe_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return null_safe_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+    hot = hot_keys(right, keys, matches_per_task)
+    if hot is None:
+        return null_safe_join(left, right, keys, "left")
+    salts = F.expr(f"int(least(nvl(_portions, 1), {shuffle_partitions(right)}))")
+    copied = null_safe_join(left, hot, keys, "left").select(
+        "*", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    dealt = null_safe_join(right, hot, keys, "left").select(
+        *right.columns,
+        F.pmod(F.hash(*right.columns), salts).alias("_salt"),
+        F.lit(True).alias("_matched"),
+    )
+    joined = null_safe_join(copied, dealt, [*keys, "_salt"], "left")
+    return joined.where("_matched OR _portions IS NULL").drop("_portions", "_salt", "_matched")

@@ -1,109 +1,126 @@
 """Order-dependent results for groups of any size.
 
-A window sends each group to one task. Here the sorted rows are cut into slices of even size
-instead. Windows run within a slice, and a one-row summary carries a group into its next slice.
+A window sends each group to one task. Here a group that is too large for that is cut into slices.
+Windows run within a slice, and a one-row summary carries the group into its next slice.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmap.operators.joins import null_safe_join
+from tillmap.operators.partitioning import hot_keys
 from tillmap.sources.scratch import materialize
 
-SLICE = "_slice"
+ROWS_PER_WINDOW = 50_000
 
-
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: str, *aggregates: Column
-) -> DataFrame:
-    """Each key's row with the lowest `order`, a unique column. All null keys are one key."""
-    others = [name for name in rows.columns if name not in (*keys, order)]
-    firsts = [F.min_by(name, order).alias(name) for name in others]
-    return rows.groupBy(*keys).agg(F.min(order).alias(order), *firsts, *aggregates)
+_SLICE = "_slice"
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-    slice_by: str | None = None,
-) -> DataFrame:
-    """Add columns that depend on the earlier rows of each group; `order` must break all ties.
+@dataclass(frozen=True)
+class Running:
+    """Columns that depend on the earlier rows of a group; `order` must break all ties.
 
     `totals` are sums up to and including the row. `previous` are the last non-null values before
-    it. `slice_by` names a column that already cuts the order into bounded slices, if there is one.
+    the row.
     """
-    totals, previous = totals or {}, previous or {}
-    if slice_by:
-        sliced = rows.withColumn(SLICE, F.col(slice_by))
-    else:
-        ranged = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
-
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    before = within.rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in totals.items()}
-        | {name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()}
-    )
-    carried = _carried_in(sliced, keys, order, totals, previous)
-    return null_safe_join(local, carried, [*keys, SLICE], "left").select(
-        *rows.columns,
-        *[(F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in totals],
-        *[F.coalesce(name, f"_carried_{name}").alias(name) for name in previous],
-    )
+
+    order: Sequence[str]
+    totals: Mapping[str, Column] = field(default_factory=dict)
+    previous: Mapping[str, Column] = field(default_factory=dict)
+
+    def within(
+        self, rows: DataFrame, keys: Sequence[str], rows_per_window: int = ROWS_PER_WINDOW
+    ) -> DataFrame:
+        """Add the columns for each group of `keys`. Only hot groups pay for being sliced."""
+        hot = hot_keys(rows, keys, rows_per_window)
+        if hot is None:
+            return self._windowed(rows, keys)
+        small, large = (null_safe_join(rows, hot, keys, how) for how in ("anti", "semi"))
+        return self._windowed(small, keys).union(self.across(large, keys))
+
+    def across(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Add the columns for a few large groups, or for all rows as one, by a parallel sort."""
+        ranged = rows.repartitionByRange(*keys, *self.order)
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        slices = [*keys, _SLICE]
+        carried = materialize(self._carried_in(sliced, keys))
+        return null_safe_join(self._windowed(sliced, slices), carried, slices).select(
+            *rows.columns,
+            *[(F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in self.totals],
+            *[F.coalesce(name, f"_carried_{name}").alias(name) for name in self.previous],
+        )
+
+    def _windowed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        group = Window.partitionBy(*keys).orderBy(*self.order)
+        so_far, before = (group.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+        return rows.withColumns(
+            {name: F.sum(F.zeroifnull(value)).over(so_far) for name, value in self.totals.items()}
+            | {name: F.last(value, True).over(before) for name, value in self.previous.items()}
+        )
+
+    def _carried_in(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """What a group brings into each of its slices."""
+        summaries = rows.groupBy(*keys, _SLICE).agg(
+            *[F.sum(value).alias(name) for name, value in self.totals.items()],
+            *[
+                F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))).alias(name)
+                for name, value in self.previous.items()
+            ],
+        )
+        group = Window.partitionBy(*keys).orderBy(_SLICE)
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        return summaries.select(
+            *keys,
+            _SLICE,
+            *[F.sum(name).over(earlier).alias(f"_carried_{name}") for name in self.totals],
+            *[F.last(name, True).over(earlier).alias(f"_carried_{name}") for name in self.previous],
+        )
 
 
-def _carried_in(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Column],
-    previous: Mapping[str, Column],
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: str, *aggregates: Column
 ) -> DataFrame:
-    """What a group brings into each of its slices after the first."""
-    summaries = sliced.groupBy(*keys, SLICE).agg(
-        *[F.sum(value).alias(name) for name, value in totals.items()],
-        *[
-            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
-            for name, value in previous.items()
-        ],
-    )
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *keys,
-        SLICE,
-        F.count("*").over(earlier).alias("_earlier_slices"),
-        *[F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals],
-        *[F.last(name, True).over(earlier).alias(f"_carried_{name}") for name in previous],
-    )
-    return carried.where("_earlier_slices > 0").drop("_earlier_slices")
+    """Each key's row with the lowest `order`, a unique column. All null keys are one key.
+
+    As an aggregation this is done before the shuffle as well, so a hot key sends one row per task.
+    """
+    others = [name for name in rows.columns if name not in (*keys, order)]
+    firsts = [F.min_by(name, order).alias(name) for name in others]
+    return rows.groupBy(*keys).agg(F.min(order).alias(order), *firsts, *aggregates)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Number all rows from `start` without gaps, by one parallel sort."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(
-        ranged.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        ranged.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     # One row per partition, so both the window and the broadcast are bounded.
-    slices = sliced.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(SLICE)) - F.col("size")
-    shifts = slices.select(SLICE, (rows_before + start - F.col("first")).alias("_shift"))
-    numbered = sliced.join(F.broadcast(shifts), SLICE)
+    slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
+    shifts = slices.select(_SLICE, (rows_before + start - F.col("first")).alias("_shift"))
+    numbered = sliced.join(F.broadcast(shifts), _SLICE)
     return numbered.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
+def with_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct non-null values, with the `first_rank` and `last_rank` that each holds.
+
+    Ranks count the group's `n_values` rows from 1 in ascending order.
+    """
+    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    counts = materialize(counts)
+    ranked = Running([value], totals={"last_rank": F.col("_count")}).within(counts, keys)
+    sizes = counts.groupBy(*keys).agg(F.sum("_count").alias("n_values"))
+    return null_safe_join(ranked, sizes, keys).selectExpr(
+        *keys, value, "last_rank - _count + 1 AS first_rank", "last_rank", "n_values"
+    )
+
+
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group, the exact value at position ceil(n / 2) among its n non-null values."""
-    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_count"))
-    ranked = with_running(counts, keys, [value], totals={"_rank": F.col("_count")})
-    middles = ranked.groupBy(*keys).agg(F.expr("(sum(_count) + 1) div 2").alias("_middle"))
-    at_middle = "_rank >= _middle AND _rank - _count < _middle"
-    medians = null_safe_join(ranked, middles, keys).where(at_middle)
-    return medians.select(*keys, F.col(value).alias(name))
+    at_middle = "(n_values + 1) div 2 BETWEEN first_rank AND last_rank"
+    return with_ranks(rows, keys, value).where(at_middle).select(*keys, F.col(value).alias(name))

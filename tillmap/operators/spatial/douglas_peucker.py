@@ -5,17 +5,87 @@ replace. Lines that did not cross before then cannot cross afterwards (Saalfeld,
 done to the other lines. Points are complex numbers.
 """
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_POSITIONS_AT_ONCE = 50_000
+
+
+def thin_shapes(shapes: pa.Array, tolerance: float) -> pa.Array:
+    """Thin all rings of each shape's polygons; unclosed or too short rings stay as they are."""
+    polygons = shapes.flatten()
+    sizes = np.diff(_offsets(polygons.flatten())[_offsets(polygons)[_offsets(shapes)]])
+    return _in_portions(sizes, lambda rows: _thin_rings(shapes[rows], tolerance))
+
+
+def thin_lines(xs: pa.Array, ys: pa.Array, obstacles: pa.Array, tolerance: float) -> pa.Array:
+    """Which positions to keep of each line, given the (x, y) points that are in its way."""
+
+    def portion(rows: slice) -> pa.Array:
+        own = xs[rows].flatten().to_numpy() + 1j * ys[rows].flatten().to_numpy()
+        other_x, other_y = (axis.to_numpy() for axis in obstacles[rows].flatten().flatten())
+        bounds = _offsets(xs[rows])
+        line = np.r_[_owners(bounds), _owners(_offsets(obstacles[rows]))]
+        points = np.r_[own, other_x + 1j * other_y]
+        keep = _thin(points, line, bounds[:-1], bounds[1:] - 1, tolerance)
+        return pa.ListArray.from_arrays(bounds, keep[: len(own)])
+
+    return _in_portions(np.diff(_offsets(xs)), portion)
+
+
+def _in_portions(sizes: np.ndarray, work: Callable[[slice], pa.Array]) -> pa.Array:
+    """Work through a batch in runs of rows, to bound the memory that dense geometry takes."""
+    portion = np.cumsum(sizes) // _POSITIONS_AT_ONCE
+    starts = np.flatnonzero(np.r_[True, portion[1:] != portion[:-1]])
+    stops = np.r_[starts[1:], len(sizes)]
+    return pa.concat_arrays([work(slice(start, stop)) for start, stop in zip(starts, stops)])
+
+
+def _thin_rings(shapes: pa.Array, tolerance: float) -> pa.Array:
+    polygons = shapes.flatten()
+    rings = polygons.flatten()
+    positions = rings.flatten()
+    if not len(positions):
+        return shapes
+    x, y = (pc.list_element(positions, axis).to_numpy() for axis in (0, 1))
+    points, ring_bounds = x + 1j * y, _offsets(rings)
+    ring, shape = _owners(ring_bounds), _owners(ring_bounds[_offsets(polygons)[_offsets(shapes)]])
+
+    corners = np.flatnonzero(np.r_[True, (points[1:] != points[:-1]) | (ring[1:] != ring[:-1])])
+    corner_bounds = np.searchsorted(corners, ring_bounds)
+    first, last = corner_bounds[:-1], corner_bounds[1:] - 1
+    sound = last - first >= 3
+    sound[sound] = points[corners[first[sound]]] == points[corners[last[sound]]]
+    keep = ~sound[ring]
+    keep[corners] |= _thin(points[corners], shape[corners], first[sound], last[sound], tolerance)
+
+    kept_bounds = np.r_[0, np.cumsum(keep)][ring_bounds].astype(np.int32)
+    rings = pa.ListArray.from_arrays(kept_bounds, positions.filter(keep))
+    polygons = pa.ListArray.from_arrays(_offsets(polygons), rings)
+    return pa.ListArray.from_arrays(_offsets(shapes), polygons, mask=shapes.is_null())
+
+
+def _offsets(lists: pa.Array) -> np.ndarray:
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return np.r_[0, np.cumsum(lengths)].astype(np.int32)
+
+
+def _owners(offsets: np.ndarray) -> np.ndarray:
+    """For each element of some lists, the number of its list."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every index in each of the ranges [start, stop), and the number of its range."""
     sizes = stops - starts
     owner = np.repeat(np.arange(len(sizes)), sizes)
     return np.arange(len(owner)) + (starts - np.cumsum(sizes) + sizes)[owner], owner
 
 
-def thin(
+def _thin(
     points: np.ndarray, group: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """Which points to keep of the lines `points[first[k]] ... points[last[k]]`.
@@ -24,7 +94,7 @@ def thin(
     points of a group touch they stay, and a closed line keeps at least three corners.
     """
     nearby = _PointsByGroup(points, group)
-    starts, _ = spans(first, last)
+    starts, _ = _spans(first, last)
     touched = _touched(points, nearby, starts)
     keep = touched.copy()
     keep[first] = keep[last] = True
@@ -58,11 +128,11 @@ class _PointsByGroup:
         self.keys = (group + 1j * points.real)[self.order]
 
     def around(self, first: np.ndarray, last: np.ndarray, margin: np.ndarray | float):
-        """The points outside first..last that lie in the widened box of those two, and whose box."""
+        """The points outside first..last in the widened box of those two, and whose box it is."""
         a, b, group = self.points[first], self.points[last], self.group[first]
         west, east = np.minimum(a.real, b.real) - margin, np.maximum(a.real, b.real) + margin
         south, north = np.minimum(a.imag, b.imag) - margin, np.maximum(a.imag, b.imag) + margin
-        ranks, owner = spans(
+        ranks, owner = _spans(
             np.searchsorted(self.keys, group + 1j * west),
             np.searchsorted(self.keys, group + 1j * east, "right"),
         )
@@ -86,7 +156,7 @@ def _distance(a: np.ndarray, b: np.ndarray, point: np.ndarray) -> np.ndarray:
 
 def _farthest(points: np.ndarray, first: np.ndarray, last: np.ndarray, end: np.ndarray):
     """The point between first and last that is farthest from the segment first-end, and how far."""
-    inner, owner = spans(first + 1, last)
+    inner, owner = _spans(first + 1, last)
     away = _distance(points[first][owner], points[end][owner], points[inner])
     away[inner == end[owner]] = -1
     deviation = np.full(len(first), -1.0)
@@ -123,7 +193,7 @@ def _obstructed(
     close = (away <= deviation[owner] + rounding) & (point != a) & (point != b)
     point, owner, away = point[close], owner[close], away[close]
 
-    corner, pair = spans(first[owner], last[owner] + 1)
+    corner, pair = _spans(first[owner], last[owner] + 1)
     following = np.where(corner == last[owner][pair], first[owner][pair], corner + 1)
     a, b, y = points[corner], points[following], point.imag[pair]
     crossed = ((a.imag <= y) != (b.imag <= y)) & (_side(a, b, point[pair]) * (b - a).imag > 0)

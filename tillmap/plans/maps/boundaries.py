@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmap.functions.geometry import bounds, with_measures, with_polygons
-from tillmap.operators.borders import shape_id
 from tillmap.operators.joins import null_safe_join
-from tillmap.operators.spatial_join import (
-    common_areas,
-    intersecting_shapes,
-    layer_chains,
-    shared_borders,
-)
-from tillmap.operators.validity import with_verdict
+from tillmap.operators.partitioning import spread
+from tillmap.operators.spatial.chains import border_chains, shape_id
+from tillmap.operators.spatial.join import intersecting_shapes
+from tillmap.operators.spatial.overlay import common_areas, shape_areas, shared_borders
+from tillmap.operators.spatial.validity import with_verdict
+from tillmap.session import concurrently
 from tillmap.sources.scratch import materialize
 
 
@@ -29,7 +27,7 @@ def validate_layers(layers: dict[str, DataFrame]) -> DataFrame:
 
 def measure(features: DataFrame) -> DataFrame:
     """Each feature's area, perimeter, centroid and bounds, in planar degrees."""
-    measured = with_measures(with_polygons(features))
+    measured = with_measures(with_polygons(spread(features)))
     return measured.select("row_id", "area", "perimeter", "centroid_lon", "centroid_lat", *bounds())
 
 
@@ -39,14 +37,16 @@ def overlap_shares(suburbs: DataFrame, lgas: DataFrame) -> DataFrame:
     `is_primary` marks each suburb's largest share. Shares are cut to nine decimals, so that
     floating-point noise neither breaks a tie nor turns mere touching into overlap.
     """
-    chains = layer_chains(suburbs, lgas)
-    areas = common_areas(chains, intersecting_shapes(chains))
-    left = with_measures(with_polygons(suburbs)).select(
-        F.col("row_id").alias("suburb_row_id"), shape_id().alias("left_shape"), "area"
+    a, b = concurrently(
+        suburbs.sparkSession, lambda: border_chains(suburbs), lambda: border_chains(lgas)
     )
-    right = lgas.select(F.col("row_id").alias("lga_row_id"), shape_id().alias("right_shape"))
     share = "if(area > 0, round(least(greatest(common_area / area, 0), 1), 9), NULL) AS share"
-    shares = areas.join(left, "left_shape").join(right, "right_shape")
+    shares = (
+        common_areas(a, b, intersecting_shapes(a, b))
+        .join(shape_areas(a).toDF("a_shape", "area"), "a_shape")
+        .join(_rows_by_shape(lgas).toDF("lga_row_id", "b_shape"), "b_shape")
+        .join(_rows_by_shape(suburbs).toDF("suburb_row_id", "a_shape"), "a_shape")
+    )
     shares = materialize(shares.selectExpr("suburb_row_id", "lga_row_id", share))
     primary = shares.groupBy("suburb_row_id").agg(
         F.expr("min_by(lga_row_id, (-nvl(share, -1), lga_row_id)) AS primary_row_id")
@@ -58,12 +58,13 @@ def overlap_shares(suburbs: DataFrame, lgas: DataFrame) -> DataFrame:
 
 def adjacency(features: DataFrame) -> DataFrame:
     """Each pair of features that share a point, with the length of the border between them."""
-    pairs = shared_borders(layer_chains(features, None))
-    for side in ("left", "right"):
-        rows = features.select(F.col("row_id").alias(f"{side}_id"), shape_id().alias(f"{side}_shape"))
-        pairs = pairs.join(rows, f"{side}_shape")
-    return pairs.where("left_shape != right_shape OR left_id < right_id").selectExpr(
-        "least(left_id, right_id) AS row_id_a",
-        "greatest(left_id, right_id) AS row_id_b",
-        "shared_length",
+    pairs = shared_borders(border_chains(features))
+    for side in "ab":
+        pairs = pairs.join(_rows_by_shape(features).toDF(side, f"{side}_shape"), f"{side}_shape")
+    return pairs.where("a_shape != b_shape OR a < b").selectExpr(
+        "least(a, b) AS row_id_a", "greatest(a, b) AS row_id_b", "shared_length"
     )
+
+
+def _rows_by_shape(features: DataFrame) -> DataFrame:
+    return features.select("row_id", shape_id())

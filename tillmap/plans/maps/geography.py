@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmap.functions.geometry import with_polygons
 from tillmap.operators.edit_distance import similar_texts
 from tillmap.operators.joins import join_every_match
-from tillmap.operators.spatial_join import spatial_join
-from tillmap.plans.owners import STATE
-from tillmap.sources.scratch import materialize
+from tillmap.operators.spatial.join import spatial_join
+from tillmap.plans.maps.owners import STATE
+from tillmap.sources.scratch import materialize, materialize_all
 
 CROSSWALK = ["suburb_id", "suburb", "postcode", "lga_id", "lga"]
 
 
-def suburbs_in_lgas(suburbs: DataFrame, lgas: DataFrame) -> DataFrame:
+def suburbs_in_lgas(
+    suburbs: DataFrame, lgas: DataFrame, suburb_chains: DataFrame | None = None
+) -> DataFrame:
     """One row per suburb feature and LGA feature that intersect, without geometry."""
     suburbs = suburbs.withColumnsRenamed(
         {"row_id": "suburb_row_id", "lc_ply_pid": "suburb_id", "nsw_loca_2": "suburb"}
@@ -20,7 +23,7 @@ def suburbs_in_lgas(suburbs: DataFrame, lgas: DataFrame) -> DataFrame:
     lgas = lgas.withColumnsRenamed(
         {"row_id": "lga_row_id", "lg_ply_pid": "lga_id", "nsw_lga__3": "lga"}
     )
-    return spatial_join(suburbs, lgas).drop("geometry_json")
+    return materialize(spatial_join(suburbs, lgas, suburb_chains).drop("geometry_json"))
 
 
 def with_geometry(rows: DataFrame, suburbs: DataFrame) -> DataFrame:
@@ -41,10 +44,20 @@ def suburb_geography(
 
     A suburb whose name has no postcode appears with a null one. Namesakes get all of their name's.
     """
-    pairs = materialize(suburbs_in_lgas(suburbs, lgas))
+    pairs = suburbs_in_lgas(suburbs, lgas)
     return join_every_match(pairs, postal_localities(postcodes, state), ["suburb"])
 
 
+def unmapped_suburbs(geography: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """The suburb features that the maps leave out or can show no customers on, and why."""
+    shown = geography.groupBy(F.col("suburb_row_id").alias("row_id"))
+    shown = shown.agg(F.count("postcode").alias("postcodes"))
+    blank = suburbs.join(shown, "row_id", "left").where("nvl(postcodes, 0) = 0")
+    reason = """CASE WHEN polygons IS NULL THEN 'no_geometry'
+                     WHEN postcodes IS NULL THEN 'outside_lgas' ELSE 'no_postcode' END AS reason"""
+    return with_polygons(blank).selectExpr("row_id AS suburb_row_id", "nsw_loca_2 AS suburb", reason)
+
+
 def name_suggestions(
     suburbs: DataFrame, postcodes: DataFrame, state: str = STATE, max_distance: int = 2
 ) -> DataFrame:
@@ -56,11 +69,11 @@ def name_suggestions(
     listed = listed.groupBy("suburb").agg(F.min("postcode").alias("postcode"))
     names = suburbs.selectExpr("nsw_loca_2 AS suburb").dropna().distinct()
     unmatched = names.join(listed, "suburb", "left_anti")
-    unmatched = materialize(unmatched.selectExpr("suburb", "upper(trim(suburb)) AS query"))
+    unmatched = unmatched.selectExpr("suburb", "upper(trim(suburb)) AS query")
     spellings = listed.groupBy(F.expr("upper(trim(suburb)) AS candidate")).agg(
         F.min(F.struct("suburb", "postcode")).alias("first"), F.count("*").alias("spellings")
     )
-    spellings = materialize(spellings)
+    unmatched, spellings = materialize_all(unmatched, spellings)
 
     least = F.min("distance").over(Window.partitionBy("query"))
     nearest = (

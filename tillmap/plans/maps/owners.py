@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmap.functions.columns import lookup
 from tillmap.functions.labels import recode_category, standings
-from tillmap.operators.ordering import first_per_key, number_rows, with_running
+from tillmap.operators.ordering import Running, first_per_key, number_rows
 
 # The state on the map, the franchises that are told apart, and the label for all others.
 STATE = "NSW"
@@ -116,10 +117,8 @@ def franchise_ranking(
 def owner_moves(report: DataFrame) -> DataFrame:
     """How often, and for how many owners, the postcode changes from one row to the owner's next."""
     addresses = report.select("owner_id", "row_id", F.col("p_code").alias("to_postcode")).dropna()
-    steps = with_running(
-        addresses, ["owner_id"], ["row_id"], previous={"from_postcode": F.col("to_postcode")}
-    )
-    moves = steps.where("from_postcode != to_postcode")
+    last_address = Running(["row_id"], previous={"from_postcode": F.col("to_postcode")})
+    moves = last_address.within(addresses, ["owner_id"]).where("from_postcode != to_postcode")
     return moves.groupBy("from_postcode", "to_postcode").agg(
         F.count("*").alias("n_moves"), F.count_distinct("owner_id").alias("n_owners")
     )
@@ -133,11 +132,16 @@ def cross_ownership(
     Owners are first counted by the set of franchises they hold, and there are only a few such sets.
     """
     rows = report.where((F.col("state") == state) & F.col("owner_id").isNotNull())
-    held = F.sort_array(F.collect_set(franchise_of(brands)))
-    garages = rows.groupBy("owner_id").agg(held.alias("held")).groupBy("held").count()
+    bits = {label: 1 << number for number, label in enumerate(vote_columns(brands))}
+    held = F.bit_or(lookup(F.col("franchise"), bits)).alias("held")
+    owners = rows.withColumn("franchise", franchise_of(brands)).groupBy("owner_id").agg(held)
+    labels = [F.when(F.col("held").bitwiseAND(bit) > 0, label) for label, bit in bits.items()]
+    each_label = F.explode(F.array_compact(F.array(*labels)))
     pairs = (
-        garages.withColumn("franchise", F.explode("held"))
-        .withColumn("other_franchise", F.explode("held"))
+        owners.groupBy("held")
+        .count()
+        .withColumn("franchise", each_label)
+        .withColumn("other_franchise", each_label)
         .groupBy("franchise", "other_franchise")
         .agg(F.sum("count").alias("n_owners"))
     )

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tillmap.operators.graph import both_ways, connected_components, nearest_sources
 from tillmap.operators.joins import null_safe_join
-from tillmap.operators.ordering import with_running
-from tillmap.plans.customer_maps import suburb_shares
-from tillmap.plans.geography import postal_localities
-from tillmap.plans.owners import STATE
-from tillmap.plans.regions import LocalityGraph
-from tillmap.plans.territories import RULES, TerritoryRules
+from tillmap.operators.ordering import Running
+from tillmap.plans.maps.customer_maps import suburb_shares
+from tillmap.plans.maps.geography import postal_localities
+from tillmap.plans.maps.owners import STATE
+from tillmap.plans.maps.regions import LocalityGraph
+from tillmap.plans.maps.territories import RULES, TerritoryRules
 from tillmap.sources.scratch import materialize
 
 # Loads are counted in whole millionths of a customer, so that sums do not depend on their order.
@@ -54,7 +54,7 @@ def rebalance(
 
     moves = weights.select("node").limit(0)
     if gap > allowed:
-        links = graph.links.where(f"rank_a = {heavy} AND rank_b = {heavy}")
+        links = graph.links.where(f"a_rank = {heavy} AND b_rank = {heavy}")
         nodes = _rooted(graph, links, heavy).join(weights.select("node", "load"), "node")
         moves = _peel(nodes, links, gap, allowed)
     moved = loads.join(moves.withColumn("new_rank", F.lit(1 - heavy)), "node", "left")
@@ -74,8 +74,8 @@ def _rooted(graph: LocalityGraph, links: DataFrame, heavy: int) -> DataFrame:
     A region's root is its node farthest from the border. Every other node has a neighbour of lower
     depth, through which it stays connected to the root.
     """
-    frontier = graph.links.where("rank_a + rank_b = 1")
-    border = frontier.selectExpr(f"if(rank_a = {heavy}, a, b) AS node", "0 AS priority").distinct()
+    frontier = graph.links.where("a_rank + b_rank = 1")
+    border = frontier.selectExpr(f"if(a_rank = {heavy}, a, b) AS node", "0 AS priority").distinct()
     inland = nearest_sources(links, border, graph.nodes).selectExpr("node", "hops AS inland")
     roots = (
         inland.join(connected_components(links), "node", "left")
@@ -142,7 +142,7 @@ def _next_batch(free: DataFrame, gap: int) -> DataFrame:
     if together and 2 * together <= gap:
         return fitting
     if together:
-        ranked = with_running(fitting, [], ["order", "node"], totals={"so_far": F.col("load")})
+        ranked = Running(["order", "node"], totals={"so_far": F.col("load")}).across(fitting)
         return ranked.where(f"2 * so_far <= {gap}")
     overshooting = helpful.where("load > 0").orderBy("load", "node").limit(1)
     return helpful if overshooting.isEmpty() else overshooting

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tillmap.functions.geometry import geometry_json, with_measures
 from tillmap.functions.money import total
-from tillmap.operators.borders import shape_id
-from tillmap.operators.dissolve import dissolve
 from tillmap.operators.graph import connected_components, nearest_sources
 from tillmap.operators.joins import null_safe_join
-from tillmap.operators.spatial_join import layer_chains, neighbouring_shapes
-from tillmap.operators.validity import with_verdict
-from tillmap.plans.geography import postal_localities, with_geometry
-from tillmap.plans.owners import STATE, customers_by_postcode
-from tillmap.plans.territories import RULES, TerritoryRules
-from tillmap.sources.scratch import materialize
+from tillmap.operators.spatial.chains import border_chains, shape_id
+from tillmap.operators.spatial.dissolve import dissolve
+from tillmap.operators.spatial.join import neighbouring_shapes
+from tillmap.operators.spatial.validity import judge_shapes
+from tillmap.plans.maps.geography import postal_localities
+from tillmap.plans.maps.owners import STATE, customers_by_postcode
+from tillmap.plans.maps.territories import RULES, TerritoryRules, sales_territories
+from tillmap.session import concurrently
+from tillmap.sources.scratch import materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -24,43 +25,54 @@ class LocalityGraph:
     """Which localities of `sales_territories` touch which.
 
     Copies of a feature within one territory are a single `node`, numbered by their lowest row, so
-    they never pair up with one another. `localities` gives each row its node. `nodes` have a
-    territory `rank` and a `place` on a curve through the map. `links` join nodes `a` and `b`.
+    they never pair up with one another. `localities` gives each row its node and its `shape` in
+    `chains`. `nodes` have a territory `rank` and a `place` on a curve through the map. `links` join
+    nodes `a` and `b`, whose ranks are `a_rank` and `b_rank`.
     """
 
     localities: DataFrame
     nodes: DataFrame
     links: DataFrame
+    chains: DataFrame
 
 
-def locality_graph(assigned: DataFrame, suburbs: DataFrame) -> LocalityGraph:
-    rows = assigned.select("suburb_row_id", "suburb", "rank", "territory").distinct()
-    rows = materialize(with_geometry(rows, suburbs).withColumn("shape", shape_id()))
-    chains = layer_chains(rows, None)
+def locality_graph(
+    localities: DataFrame, lgas: DataFrame, lists: DataFrame, rules: TerritoryRules = RULES
+) -> LocalityGraph:
+    chains = border_chains(localities)
 
-    # Reading binary digits as base 4 spreads them apart, which interleaves x and y into Z-order.
-    x, y = (f"bigint(conv(bin(pmod(floor({a}[0] * 1e5), 1 << 26)), 4, 10))" for a in ("xs", "ys"))
-    places = chains.where("start = 0").groupBy("shape").agg(F.expr(f"min({x} + 2 * {y}) AS place"))
-    nodes = rows.groupBy("shape", "rank").agg(F.min("suburb_row_id").alias("node"))
-    nodes = materialize(nodes.join(places, "shape"))
-
-    touching = neighbouring_shapes(chains).union(nodes.select("shape", "shape"))
-    links = (
-        touching.join(nodes.selectExpr("shape AS left_shape", "node AS a", "rank AS rank_a"), "left_shape")
-        .join(nodes.selectExpr("shape AS right_shape", "node AS b", "rank AS rank_b"), "right_shape")
-        .where("a != b")
+    def assign() -> tuple[DataFrame, DataFrame]:
+        assigned = sales_territories(localities, lgas, lists, rules, locality_chains=chains)
+        shapes = localities.select("row_id", shape_id()).toDF("suburb_row_id", "shape")
+        rows = assigned.select("suburb_row_id", "suburb", "rank", "territory").distinct()
+        rows = materialize(rows.join(shapes, "suburb_row_id"))
+        nodes = rows.groupBy("shape", "rank").agg(F.min("suburb_row_id").alias("node"))
+        return rows, materialize(nodes.join(_places(chains), "shape"))
+
+    (rows, nodes), touching = concurrently(
+        localities.sparkSession, assign, lambda: materialize(neighbouring_shapes(chains))
     )
-    localities = rows.join(nodes, ["shape", "rank"])
-    return LocalityGraph(
-        localities.select("suburb_row_id", "suburb", "rank", "territory", "node"),
-        nodes.drop("shape"),
-        materialize(links.select("a", "b", "rank_a", "rank_b")),
+    links = touching.union(nodes.select("shape", "shape"))
+    for end in "ab":
+        ends = nodes.select("shape", "node", "rank").toDF(f"{end}_shape", end, f"{end}_rank")
+        links = links.join(ends, f"{end}_shape")
+    members, links = materialize_all(
+        rows.join(nodes.drop("place"), ["shape", "rank"]),
+        links.where("a != b").select("a", "b", "a_rank", "b_rank"),
     )
+    return LocalityGraph(members, nodes.drop("shape"), links, chains)
+
+
+def _places(chains: DataFrame) -> DataFrame:
+    """Each shape's `place` in Z-order, on a grid of about a metre."""
+    # Reading binary digits as base 4 spreads them apart, so that x and y can be interleaved.
+    x, y = (f"bigint(conv(bin(pmod(floor({a}[0] * 1e5), 1 << 26)), 4, 10))" for a in ("xs", "ys"))
+    return chains.where("start = 0").groupBy("shape").agg(F.expr(f"min({x} + 2 * {y}) AS place"))
 
 
 def territory_regions(graph: LocalityGraph) -> DataFrame:
     """Each locality's connected stretch of its territory; `is_main` marks a territory's largest."""
-    components = connected_components(graph.links.where("rank_a = rank_b"))
+    components = connected_components(graph.links.where("a_rank = b_rank"))
     placed = graph.localities.join(components, "node", "left").selectExpr(
         "suburb_row_id", "territory", "nvl(component, node) AS region_id"
     )
@@ -79,7 +91,7 @@ def nearest_territory(graph: LocalityGraph, rules: TerritoryRules = RULES) -> Da
     """For each locality outside the territories, the one that is fewest border crossings away."""
     assigned = graph.nodes.where(F.col("rank") < rules.fallback_rank)
     # A shortest path ends at the first assigned locality, so links between two of them are idle.
-    open_links = graph.links.where(F.greatest("rank_a", "rank_b") == rules.fallback_rank)
+    open_links = graph.links.where(F.greatest("a_rank", "b_rank") == rules.fallback_rank)
     nearest = nearest_sources(open_links, assigned.withColumnRenamed("rank", "priority"), graph.nodes)
     unassigned = graph.localities.where(F.col("rank") == rules.fallback_rank)
     return unassigned.join(nearest, "node", "left").select(
@@ -90,14 +102,21 @@ def nearest_territory(graph: LocalityGraph, rules: TerritoryRules = RULES) -> Da
     )
 
 
-def territory_outlines(regions: DataFrame, suburbs: DataFrame) -> DataFrame:
+def territory_outlines(graph: LocalityGraph) -> DataFrame:
     """One outline per region of `territory_regions`; none where a locality's shape is invalid."""
-    members = materialize(with_verdict(with_geometry(regions, suburbs)))
+    regions, verdicts = concurrently(
+        graph.chains.sparkSession,
+        lambda: territory_regions(graph).select("suburb_row_id", "region_id"),
+        lambda: materialize(judge_shapes(graph.chains)),
+    )
+    shapes = regions.join(graph.localities, "suburb_row_id").groupBy("region_id", "territory", "shape")
+    members = materialize(shapes.count().join(verdicts, "shape"))
     summaries = members.groupBy("region_id", "territory").agg(
-        F.expr("count(*) AS n_localities"), F.expr("bool_and(verdict = 'valid') AS valid")
+        F.expr("sum(count) AS n_localities"), F.expr("bool_and(verdict = 'valid') AS valid")
     )
     sound = null_safe_join(members, summaries.where("NOT valid"), ["region_id"], "left_anti")
-    outlines = with_measures(dissolve(sound, "region_id")).select(
+    chains = materialize(graph.chains.join(sound.select("region_id", "shape"), "shape"))
+    outlines = with_measures(dissolve(chains, "region_id")).select(
         "region_id", "area", "perimeter", geometry_json().alias("outline_json")
     )
     return summaries.drop("valid").join(outlines, "region_id", "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmap.operators.joins import null_safe_join
-from tillmap.sources.ledger import FEED, FEED_DAY, LEDGER_VALUES, Ledger
+from tillmap.sources.ledger import FEED, FEED_DAY, LEDGER_VALUES, Ledger, among_dates
 from tillmap.sources.scratch import materialize
 
 # A corrected payment differs only in its net. Fees have no gross, so their net tells them apart.
@@ -18,8 +18,8 @@ def merge_exports(ledger: Ledger, entries: DataFrame) -> None:
     rewritten. Merging drops again, or in another order, gives the same ledger.
     """
     incoming = materialize(entries.where("payout_date IS NOT NULL"))
-    days = incoming.select(*FEED_DAY).distinct()
-    stored = ledger.read().join(days, FEED_DAY, "left_semi")
+    days = materialize(incoming.select(*FEED_DAY).distinct())
+    stored = ledger.read().where(among_dates(days)).join(days, FEED_DAY, "left_semi")
     # Imported history ranks below every drop, and a drop sent again replaces its stored rows.
     rivals = (
         stored.withColumn("recency", F.expr("drop_no * 2L"))
@@ -44,7 +44,7 @@ def merge_exports(ledger: Ledger, entries: DataFrame) -> None:
 
 
 def merge_outcomes(entries: DataFrame) -> DataFrame:
-    """Label stored entries as `kept` history, or as export rows that `replaced` it or were `inserted`."""
+    """Label stored entries as `kept` history, or as rows that `replaced` it or were `inserted`."""
     outcome = """CASE WHEN drop_no IS NULL THEN 'kept'
                       WHEN replaces_history THEN 'replaced' ELSE 'inserted' END AS outcome"""
     return entries.selectExpr(*FEED, "drop_no", outcome, *LEDGER_VALUES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmap.functions.dates import month_number, month_start
 from tillmap.functions.labels import customer_key
 from tillmap.functions.money import total
-from tillmap.plans.owners import BRANDS, first_rows, franchise_of
+from tillmap.plans.maps.owners import BRANDS, first_rows, franchise_of
 from tillmap.sources.ledger import FEED
 
 

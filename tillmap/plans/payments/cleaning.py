@@ -2,30 +2,23 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmap.functions.labels import classify_entry, lookup
+from tillmap.functions.columns import lookup
+from tillmap.functions.labels import classify_entry
 from tillmap.functions.money import parse_amount
 from tillmap.operators.joins import join_every_match
-from tillmap.plans.providers import PROVIDERS, Provider, needs_orders, provider_named
+from tillmap.plans.payments.providers import PROVIDERS, Provider, needs_orders, provider_named
 from tillmap.sources.ledger import FEED, LEDGER_VALUES
-from tillmap.sources.scratch import materialize
 from tillmap.sources.tables import require_columns
+from tillmap.sources.versions import publish_table
 
 # In the export tables, a file is what one feed sent for one refresh.
 FILE = [*FEED, "drop_no"]
 
 
-class Cleaned(NamedTuple):
-    """The `entries` of the sound files, and one row with a `reason` per `rejected` file."""
-
-    entries: DataFrame
-    rejected: DataFrame
-
-
 def parse_cells(raw: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
     """Add the typed ledger values to raw cells, by the rules of each row's `source`.
 
@@ -33,9 +26,11 @@ def parse_cells(raw: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> Da
     `bad_date`, `bad_gross` and `bad_net` flag a payment's cells that are present but unreadable.
     """
     source, raw_date, raw_type = F.col("source"), F.col("raw_date"), F.col("raw_type")
-    filters = {each.name: F.expr(f"({each.not_a_payment}) IS NOT TRUE") for each in providers}
-    dates = {each.name: each.read_date(raw_date) for each in providers}
-    types = {each.name: classify_entry(raw_type, each.purchases, each.refunds) for each in providers}
+    filters, dates, types = {}, {}, {}
+    for provider in providers:
+        filters[provider.name] = F.expr(f"({provider.not_a_payment}) IS NOT TRUE")
+        dates[provider.name] = provider.read_date(raw_date)
+        types[provider.name] = classify_entry(raw_type, provider.purchases, provider.refunds)
     typed = raw.select(
         "*",
         lookup(source, filters).alias("is_payment"),
@@ -95,32 +90,42 @@ def name_customers(payments: DataFrame, orders: DataFrame, scope: str = "branch"
     return named.unionByName(payments.where(~needs_orders()), allowMissingColumns=True)
 
 
-def flag_missing_orders(files: DataFrame, orders: DataFrame) -> DataFrame:
+def flag_missing_orders(files: DataFrame, orders: DataFrame | None) -> DataFrame:
     """Add `problem`, which is `no_orders` for files that need orders where the branch has none."""
+    if orders is None:
+        return files.withColumn("problem", F.when(needs_orders(), "no_orders"))
     stocked = orders.select("branch", F.lit(True).alias("has_orders")).distinct()
     problem = F.when(needs_orders() & F.col("has_orders").isNull(), "no_orders")
     return files.join(stocked, "branch", "left").select(*files.columns, problem.alias("problem"))
 
 
-def clean_exports(parsed: DataFrame, orders: DataFrame | None = None) -> Cleaned:
-    """Make ledger entries of parsed export tables, as on a first load.
+def rejected_files(parsed: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """The files that a first load must refuse, with the first `reason` and the size of the damage.
 
     A file with one unreadable value is rejected whole, because loading the rest would move the
-    feed's mark past the rows that are missing. Shopify files are rejected without `orders`.
+    feed's mark past the rows that are missing.
     """
     files = parsed.groupBy(*FILE).agg(
-        F.expr("bool_or(bad_date) AS bad_date"),
-        F.expr("bool_or(bad_gross OR bad_net) AS bad_amount"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(bad_date) AS bad_dates"),
+        F.expr("count_if(bad_gross) + count_if(bad_net) AS bad_amounts"),
     )
-    payments = parsed.where("is_payment")
+    reason = """CASE WHEN problem IS NOT NULL THEN problem WHEN bad_dates > 0 THEN 'bad_date'
+                     WHEN bad_amounts > 0 THEN 'bad_amount' END AS reason"""
+    judged = flag_missing_orders(files, orders)
+    return judged.selectExpr(*FILE, reason, "n_rows", "bad_dates", "bad_amounts").dropna()
+
+
+def accepted_payments(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
+    return parsed.where("is_payment").join(rejected, FILE, "left_anti")
+
+
+def clean_exports(parsed: DataFrame, orders: DataFrame | None, rejects_dir: str) -> DataFrame:
+    """Make ledger entries of parsed export tables, as on a first load.
+
+    The `rejected_files` are left out and reported in `rejects_dir`. Only Shopify needs `orders`.
+    """
+    entries = accepted_payments(parsed, publish_table(rejected_files(parsed, orders), rejects_dir))
     if orders is None:
-        files = files.withColumn("problem", F.when(needs_orders(), "no_orders"))
-        origin = ["row_id"]
-    else:
-        files = flag_missing_orders(files, orders)
-        payments = name_customers(payments, orders)
-        origin = ["row_id", "order_row_id"]
-    reason = "nvl(problem, CASE WHEN bad_date THEN 'bad_date' WHEN bad_amount THEN 'bad_amount' END)"
-    rejected = materialize(files.selectExpr(*FILE, f"{reason} AS reason").dropna(subset="reason"))
-    entries = payments.join(rejected, FILE, "left_anti")
-    return Cleaned(entries.select(*origin, *FILE, *LEDGER_VALUES), rejected)
+        return entries.select("row_id", *FILE, *LEDGER_VALUES)
+    return name_customers(entries, orders).select("row_id", "order_row_id", *FILE, *LEDGER_VALUES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmap.functions.labels import BLANK_MARK
 from tillmap.functions.money import total
 from tillmap.operators.joins import null_safe_join
-from tillmap.plans.cleaning import FILE, order_headers
+from tillmap.plans.payments.cleaning import FILE, order_headers
 from tillmap.sources.ledger import FEED_DAY
 
 

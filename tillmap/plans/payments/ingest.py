@@ -7,10 +7,10 @@ modification time, so a file is consumed once, and a repaired or replaced one co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmap.functions.labels import lookup
+from tillmap.functions.columns import lookup
 from tillmap.operators.joins import null_safe_join
-from tillmap.plans.cleaning import FILE, parse_cells
-from tillmap.plans.providers import (
+from tillmap.plans.payments.cleaning import FILE, name_customers, parse_cells
+from tillmap.plans.payments.providers import (
     ORDER_HEADERS,
     PROVIDERS,
     Layout,
@@ -18,11 +18,12 @@ from tillmap.plans.providers import (
     needs_orders,
     orders_file_name,
 )
-from tillmap.plans.refresh import STATUS_COLUMNS, Exports, plan_refresh
-from tillmap.sources.csv_reader import CsvFiles, cell, column_number, lacks, read_csv_files
-from tillmap.sources.files import list_files
-from tillmap.sources.ledger import FEED, Ledger
-from tillmap.sources.scratch import materialize
+from tillmap.plans.payments.refresh import STATUS_COLUMNS, plan_refresh
+from tillmap.session import concurrently
+from tillmap.sources.csv_reader import CsvFiles, lacks, read_csv_files
+from tillmap.sources.files import list_files, list_names
+from tillmap.sources.ledger import FEED, LEDGER_VALUES, Ledger
+from tillmap.sources.scratch import materialize, materialize_all
 
 _FILE_VERSION = ["path", "size", "modified"]
 
@@ -63,7 +64,9 @@ def check_uploads(spark: SparkSession, feeds: DataFrame, upload_dir: str) -> Dat
     A folder is expected to hold all feeds of every branch that one of its file names starts with.
     """
     feeds = feeds.select(*FEED).distinct()
-    csv = read_csv_files(spark, upload_dir)
+    csv, everything = concurrently(
+        spark, lambda: read_csv_files(spark, upload_dir), lambda: list_names(spark, upload_dir, "*")
+    )
     status = "CASE problem WHEN 'no_orders' THEN 'bad_orders' ELSE nvl(problem, 'ready') END"
     present = _inspect(find_exports(feeds, csv.files, csv.files), csv).selectExpr(
         "folder",
@@ -75,7 +78,6 @@ def check_uploads(spark: SparkSession, feeds: DataFrame, upload_dir: str) -> Dat
     # A branch's name may itself hold underscores, so every prefix that ends in one is tried.
     prefixes = """transform(regexp_extract_all(file_name, '_', 0),
                             (underscore, n) -> substring_index(file_name, underscore, n + 1))"""
-    everything = list_files(spark, upload_dir, "*")
     branches = everything.selectExpr("folder", f"explode({prefixes}) AS branch").distinct()
     expected = (
         branches.join(feeds, "branch")
@@ -116,7 +118,7 @@ def refresh_from_files(exports: DataFrame, root: str, ledger: Ledger) -> DataFra
 
     Files without a `drop_no` make up one further drop after all others.
     """
-    log = ledger.log()
+    spark, log = exports.sparkSession, ledger.log()
     settled = log.where(F.col("reason").isNull() | ~F.col("reason").isin(*_PASSING_TROUBLES))
     pending = null_safe_join(exports, settled.select(*_FILE_VERSION), _FILE_VERSION, "left_anti")
     pending = materialize(pending.select(*FILE, *_FILE_VERSION, "file_key", "order_book"))
@@ -125,18 +127,26 @@ def refresh_from_files(exports: DataFrame, root: str, ledger: Ledger) -> DataFra
     if not keys:
         return log.select("path", *STATUS_COLUMNS).limit(0)
 
-    last_drop = pending.select("drop_no").union(log.select("drop_no")).agg(F.max("drop_no"))
-    next_drop = F.zeroifnull(last_drop.scalar()) + 1
-    pending = pending.withColumn("drop_no", F.coalesce("drop_no", next_drop))
-    csv = read_csv_files(exports.sparkSession, root, only=keys - {None})
-    refresh = plan_refresh(_parse(materialize(_inspect(pending, csv)), csv), ledger.marks())
-    return refresh.commit_to(ledger).select("path", *STATUS_COLUMNS)
+    drops = pending.select("drop_no").union(log.select("drop_no"))
+    csv, marks, last_drop = concurrently(
+        spark,
+        lambda: read_csv_files(spark, root, only=keys - {None}),
+        lambda: materialize(ledger.marks()),
+        lambda: drops.agg(F.max("drop_no")).first()[0] or 0,
+    )
+    contents = csv.files.select("file_key", "header", "splits", "n_records", "problem")
+    files = pending.fillna({"drop_no": last_drop + 1}).join(contents, "file_key")
+    files = materialize(_inspect(files, csv))
+    rows_read = "if(problem = 'malformed', 0, n_records) AS rows_read"
+    listed = files.selectExpr(*FILE, "file_key", *_FILE_VERSION, rows_read, "problem")
+    refresh = plan_refresh(listed, _payments(files.where("problem IS NULL"), csv), marks)
+    refresh.commit_to(ledger)
+    return refresh.log.select("path", *STATUS_COLUMNS)
 
 
 def _inspect(exports: DataFrame, csv: CsvFiles) -> DataFrame:
-    """Add each export's header and the `problem`, if any, that shows without reading its values."""
-    found = ["header", "header_position", "n_records", "problem"]
-    usable = csv.files.where(F.col("problem").isNull() & ~lacks(F.lit(list(ORDER_HEADERS))))
+    """Set the `problem`, if any, that an export shows before any of its values is read."""
+    usable = csv.files.where(F.col("problem").isNull() & ~lacks(F.lit([*ORDER_HEADERS.values()])))
     books = usable.selectExpr("file_key AS order_book", "true AS has_orders")
     required = lookup(
         F.col("source"), {each.name: F.lit(each.headers.required()) for each in PROVIDERS}
@@ -147,35 +157,22 @@ def _inspect(exports: DataFrame, csv: CsvFiles) -> DataFrame:
         .when(lacks(required), "missing_column")
         .when(needs_orders() & F.col("has_orders").isNull(), "no_orders")
     )
-    described = exports.drop(*found).join(csv.files.select("file_key", *found), "file_key")
-    with_orders = described.join(books, "order_book", "left")
-    return with_orders.withColumn("problem", problem).drop("has_orders")
-
-
-def _parse(files: DataFrame, csv: CsvFiles) -> Exports:
-    """Pick the cells of the sound exports and their orders by header name."""
-    numbers = {
-        name: column_number(
-            lookup(F.col("source"), {each.name: getattr(each.headers, name) for each in PROVIDERS})
-        )
-        for name in Layout._fields
+    return exports.join(books, "order_book", "left").withColumn("problem", problem)
+
+
+def _payments(exports: DataFrame, csv: CsvFiles) -> DataFrame:
+    """The exports' payments, with their cells picked by header name and their customers named."""
+    headers = {
+        cell: lookup(F.col("source"), {each.name: getattr(each.headers, cell) for each in PROVIDERS})
+        for cell in Layout._fields
     }
-    sound = files.where("problem IS NULL").withColumns(numbers)
-    raw = csv.data_records(sound).select(
-        *FILE,
-        "file_key",
-        "path",
-        "order_book",
-        F.col("position").alias("row_id"),
-        *[cell(F.col(name)).alias(name) for name in numbers],
-    )
-    books = csv.files.join(sound.selectExpr("order_book AS file_key"), "file_key", "left_semi")
-    books = books.withColumns({name: column_number(each) for each, name in ORDER_HEADERS.items()})
-    orders = csv.data_records(books).select(
-        F.col("file_key").alias("order_book"),
-        F.col("position").alias("row_id"),
-        *[cell(F.col(name)).alias(name) for name in ORDER_HEADERS.values()],
+    books = csv.files.join(exports.selectExpr("order_book AS file_key"), "file_key", "left_semi")
+    as_row_id = {"record_no": "row_id"}
+    raw = csv.rows(exports, headers).withColumnsRenamed(as_row_id)
+    orders = csv.rows(books, ORDER_HEADERS).withColumnsRenamed(as_row_id | {"file_key": "order_book"})
+    kept = [*FILE, "file_key", "path", "row_id", *LEDGER_VALUES, "bad_date", "bad_gross", "bad_net"]
+    payments, orders = materialize_all(
+        parse_cells(raw).where("is_payment").select(*kept, "order_book"),
+        orders.select("order_book", "row_id", *ORDER_HEADERS),
     )
-    rows = materialize(parse_cells(raw).drop("raw_date", "raw_type", "raw_gross", "raw_net"))
-    listed = files.select(*FILE, "file_key", *_FILE_VERSION, "problem")
-    return Exports(listed, rows, materialize(orders))
+    return name_customers(payments, orders, "order_book")

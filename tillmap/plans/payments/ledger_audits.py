@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillmap.functions.labels import BLANK_MARK
 from tillmap.functions.money import parse_amount, ratio, total
 from tillmap.operators.joins import null_safe_join
-from tillmap.operators.ordering import lower_median, with_running
-from tillmap.plans.cleaning import order_headers
+from tillmap.operators.ordering import Running, lower_median
+from tillmap.plans.payments.cleaning import order_headers
 from tillmap.sources.ledger import FEED, FEED_DAY, LEDGER_VALUES
+from tillmap.sources.scratch import materialize
 
 # What every refresh guarantees of an entry, as the condition under which each rule is broken.
 BREACHES = {
@@ -28,14 +29,17 @@ def high_water_marks(all_entries: DataFrame, feeds: DataFrame) -> DataFrame:
         F.expr("count(payout_date) AS dated_rows"),
         F.expr("count(*) - count(payout_date) AS undated_rows"),
     )
+    loaded = materialize(loaded)
     listed = feeds.select(*FEED, F.lit(True).alias("listed")).distinct()
-    return loaded.join(listed, FEED, "full").selectExpr(
+    latest = loaded.agg(F.max("mark")).scalar()
+    known = loaded.join(listed, FEED, "full").withColumn("days_behind", F.datediff(latest, "mark"))
+    return known.selectExpr(
         *FEED,
         "listed IS TRUE AS listed",
         "mark",
         "nvl(dated_rows, 0) AS dated_rows",
         "nvl(undated_rows, 0) AS undated_rows",
-        "datediff(max(mark) OVER (), mark) AS days_behind",
+        "days_behind",
     )
 
 
@@ -117,20 +121,18 @@ def match_refunds(entries: DataFrame) -> DataFrame:
     is_purchase = "entry_type = 'Purchase'"
     has_order = f"(description != '{BLANK_MARK}') IS TRUE"
     columns = [*order, "payout_date", "entry_type", "row_id", "gross_amount"]
-    refunds = entries.where("entry_type = 'Refund'").select(columns)
+    refunds = materialize(entries.where("entry_type = 'Refund'").select(columns))
     refunded_orders = refunds.where(has_order).select(*order).distinct()
     purchases = null_safe_join(entries.where(is_purchase), refunded_orders, order, "left_semi")
     # On one day purchases come before refunds, and the lowest row id last, where it wins the tie.
-    events = purchases.select(columns).union(refunds)
+    events = materialize(purchases.select(columns)).union(refunds)
     events = events.withColumn("tie_break", F.expr(f"if({is_purchase}, ~row_id, row_id)"))
     purchase = f"if({is_purchase}, struct(row_id, payout_date, gross_amount), NULL)"
-    matched = with_running(
-        events,
-        order,
+    matched = Running(
         ["payout_date", "entry_type", "tie_break"],
         totals={"refunded": F.expr(f"if({is_purchase}, NULL, gross_amount)")},
         previous={"purchase": F.expr(purchase)},
-    )
+    ).within(events, order)
     return matched.where("entry_type = 'Refund'").selectExpr(
         "row_id AS refund_row_id",
         *order,
@@ -156,5 +158,5 @@ def fee_outliers(entries: DataFrame, min_gross: int = 50, factor: float = 2.0) -
         ratio(-F.col("fee_amount"), F.col("gross_amount")).alias("fee_rate"),
     )
     medians = lower_median(rated, FEED, "fee_rate", "median_rate").where("median_rate > 0")
-    compared = null_safe_join(rated, medians, FEED)
+    compared = null_safe_join(rated, materialize(medians), FEED)
     return compared.where(F.col("fee_rate") > factor * F.col("median_rate"))

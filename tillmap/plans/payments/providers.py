@@ -94,8 +94,8 @@ SHOPIFY = Provider(
 )
 PROVIDERS = (EBAY, PAYPAL, SHOPIFY)
 
-# The headers of a Shopify orders file that are needed, and their column names.
-ORDER_HEADERS = {"Name": "order_name", "Total": "total", "Billing Name": "billing_name"}
+# The columns that are needed of a Shopify orders file, and their headers.
+ORDER_HEADERS = {"order_name": "Name", "total": "Total", "billing_name": "Billing Name"}
 
 # How the files of a feed and of a branch's orders are named.
 EXPORT_SUFFIX = "_Transactions.csv"
@@ -115,7 +115,7 @@ def needs_orders() -> Column:
 
 
 def export_file_name() -> Column:
-    return F.format_string(f"%s_%s{EXPORT_SUFFIX}", "branch", "source")
+    return F.concat("branch", F.lit("_"), "source", F.lit(EXPORT_SUFFIX))
 
 
 def orders_file_name() -> Column:

@@ -5,40 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmap.functions.columns import distinct_sketch
 from tillmap.functions.dates import month_number, month_start
-from tillmap.operators.joins import null_safe_join
-from tillmap.plans.buyers import by_customer
-from tillmap.plans.owners import STATE, rows_in
+from tillmap.plans.payments.buyers import by_customer
 from tillmap.sources.ledger import FEED
 
 PERCENTS = (5, 25, 50, 75, 95, 99)
 
-# HyperLogLog sketches of 2^14 buckets take at most 16 KB and have a standard error under 1%.
-_SKETCH_BITS = 14
-
-
-def lga_owners(geography: DataFrame, report: DataFrame, state: str = STATE) -> DataFrame:
-    """About how many distinct owners have ever had an address in each LGA."""
-    addresses = rows_in(report, state).dropna(subset="owner_id")
-    sketches = addresses.groupBy("postcode").agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_agg("owner_id", _SKETCH_BITS).alias("owners")
-    )
-    links = geography.select("lga", "postcode").dropna().distinct()
-    return (
-        null_safe_join(links, sketches, ["postcode"])
-        .groupBy("lga")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("owners")).alias("approx_owners"),
-        )
-    )
-
 
 def buyer_sketches(entries: DataFrame) -> DataFrame:
     """A sketch of the `buyers` of each branch and month; any set of them can be combined later."""
     months = by_customer(entries, "Purchase").withColumn("month_start", month_start("payout_date"))
     return months.groupBy("branch", "month_start").agg(
-        F.count("*").alias("n_purchases"), F.hll_sketch_agg("customer", _SKETCH_BITS).alias("buyers")
+        F.count("*").alias("n_purchases"), distinct_sketch("customer").alias("buyers")
     )
 
 

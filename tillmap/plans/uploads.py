@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmap.functions.geometry import bounds, count_positions, count_rings, with_polygons
 from tillmap.sources.csv_reader import read_csv_files
 from tillmap.sources.geojson import read_features
-from tillmap.sources.versions import VersionedFolder, table_path
+from tillmap.sources.versions import publish_tables
 
 
 class Loaded(NamedTuple):
@@ -21,7 +21,7 @@ class Loaded(NamedTuple):
 def load_csv_cells(spark: SparkSession, folder: str, output_dir: str) -> Loaded:
     """One row per cell of every sound CSV file under `folder`."""
     csv = read_csv_files(spark, folder)
-    return _publish(Loaded(csv.cells(), csv.malformed()), output_dir)
+    return Loaded(*publish_tables(spark, output_dir, cells=csv.cells(), problems=csv.malformed()))
 
 
 def load_features(spark: SparkSession, folder: str, output_dir: str) -> Loaded:
@@ -38,15 +38,4 @@ def load_features(spark: SparkSession, folder: str, output_dir: str) -> Loaded:
         count_positions().alias("n_positions"),
         *bounds(),
     )
-    return _publish(Loaded(features, found.problems()), output_dir)
-
-
-def _publish(tables: Loaded, output_dir: str) -> Loaded:
-    spark = tables.rows.sparkSession
-    output = VersionedFolder(spark, output_dir)
-    output.write_tables(output.next_number(), **tables._asdict())
-    stored = [
-        spark.read.schema(rows.schema).parquet(table_path(output.latest(), name))
-        for name, rows in tables._asdict().items()
-    ]
-    return Loaded(*stored)
+    return Loaded(*publish_tables(spark, output_dir, features=features, problems=found.problems()))

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of the input tables, each a function of (spark, data_dir).
 
-A query reads its tables, runs a job from `tillmap.plans` or `tillmap.streaming` with the default
-settings and returns money as doubles. Whatever the job writes goes to the session's working
-folder; call the job itself to choose where.
+A query reads its tables, runs a job from `tillmap.plans` or `tillmap.streaming` and returns money
+as doubles. A query that writes files takes an `output_dir`; without one, they go to the session's
+working folder.
 """

@@ -2,60 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmap.operators.simplify import simplify, simplify_layer
-from tillmap.plans import boundaries, geography, map_exports
-from tillmap.sources.scratch import scratch_path
-from tillmap.sources.tables import read_table, read_tables
-
-_LAYERS = ("suburb_boundaries", "lga_boundaries")
-_SIMPLIFIED = [
-    "row_id",
-    "geometry_type",
-    "n_rings",
-    "positions_before",
-    "positions_after",
-    "geometry_json",
-]
+from tillmap.operators.spatial.simplify import TOLERANCE, simplify, simplify_layer
+from tillmap.plans.maps import boundaries, geography, map_exports
+from tillmap.queries.inputs import LAYERS, output_folder, read_suburbs
+from tillmap.sources.tables import read_tables
+
+_SIZES = ["geometry_type", "n_rings", "positions_before", "positions_after"]
 
 
 def spatial_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every suburb and LGA whose polygons intersect."""
-    pairs = geography.suburbs_in_lgas(*read_tables(spark, data_dir, *_LAYERS))
+    """Every suburb and LGA whose polygons share a point, be it only a corner."""
+    pairs = geography.suburbs_in_lgas(*read_tables(spark, data_dir, *LAYERS))
     return pairs.select("suburb_row_id", "lga_row_id", "suburb", "lga")
 
 
 def suburb_lga_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each suburb lies in each LGA that it meets."""
-    return boundaries.overlap_shares(*read_tables(spark, data_dir, *_LAYERS))
+    """How much of each suburb lies in each LGA it meets, which tells overlap from touching."""
+    return boundaries.overlap_shares(*read_tables(spark, data_dir, *LAYERS))
 
 
 def suburb_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """All neighbouring suburbs and the length of their common border."""
-    return boundaries.adjacency(read_table(spark, data_dir, "suburb_boundaries"))
+    return boundaries.adjacency(read_suburbs(spark, data_dir))
 
 
 def boundary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on the shape of every suburb and LGA."""
-    suburbs, lgas = read_tables(spark, data_dir, *_LAYERS)
+    """A verdict on the shape of every suburb and LGA, to catch bad ones before they are used."""
+    suburbs, lgas = read_tables(spark, data_dir, *LAYERS)
     return boundaries.validate_layers({"suburb": suburbs, "lga": lgas})
 
 
 def boundary_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each suburb's area, perimeter, centroid and bounding box."""
-    return boundaries.measure(read_table(spark, data_dir, "suburb_boundaries"))
+    """Each suburb's area, perimeter, centroid and bounding box, for labels and map extents."""
+    return boundaries.measure(read_suburbs(spark, data_dir))
 
 
-def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each suburb simplified by itself."""
-    return simplify(read_table(spark, data_dir, "suburb_boundaries")).select(_SIMPLIFIED)
+def simplify_boundaries(
+    spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Each suburb with fewer positions, for lighter maps; a valid shape stays valid."""
+    simpler = simplify(read_suburbs(spark, data_dir), tolerance)
+    return simpler.select("row_id", *_SIZES, "geometry_json")
 
 
-def simplify_shared_borders(spark: SparkSession, data_dir: str) -> DataFrame:
+def simplify_shared_borders(
+    spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE
+) -> DataFrame:
     """The suburb layer simplified as a whole, without slivers or gaps between neighbours."""
-    return simplify_layer(read_table(spark, data_dir, "suburb_boundaries")).select(_SIMPLIFIED)
+    simpler = simplify_layer(read_suburbs(spark, data_dir), tolerance)
+    return simpler.select("row_id", *_SIZES, "geometry_json")
 
 
-def map_tile_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suburb layer written as web map tiles, and the size of each tile."""
-    suburbs = read_table(spark, data_dir, "suburb_boundaries")
-    return map_exports.export_tiles(suburbs, scratch_path(spark, "tiles"))
+def map_tile_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The suburb layer written as web map tiles, so that a viewer loads only what it shows."""
+    return map_exports.export_tiles(read_suburbs(spark, data_dir), output_folder(spark, output_dir))

@@ -1,113 +1,153 @@
 """Queries on the customer report and the customer maps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmap.plans import customer_maps, geography, market_models, owners, regions, sketches
-from tillmap.plans.geography import CROSSWALK
-from tillmap.sources.scratch import scratch_path
-from tillmap.sources.tables import read_table, read_tables
+from tillmap.operators.spatial.simplify import TOLERANCE
+from tillmap.plans.maps import customer_maps, geography, models, owners, regions
+from tillmap.plans.maps.geography import CROSSWALK
+from tillmap.plans.maps.owners import BRANDS, STATE
+from tillmap.queries.inputs import LAYERS, output_folder, read_report
+from tillmap.sources.tables import read_tables
 from tillmap.sources.versions import publish_table
 
-_MAP_TABLES = ("suburb_boundaries", "lga_boundaries", "postcodes")
-
-
-def read_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geography.suburb_geography(*read_tables(spark, data_dir, *_MAP_TABLES))
-
-
-def read_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crosswalk with the simplified geometry that the maps draw."""
-    suburbs, lgas, postcodes = read_tables(spark, data_dir, *_MAP_TABLES)
-    crosswalk = geography.suburb_geography(suburbs, lgas, postcodes)
-    return customer_maps.with_map_geometry(crosswalk, suburbs)
 
-
-def read_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "customer_report")
-
-
-def suburb_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def suburb_geography(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = STATE
+) -> DataFrame:
     """The crosswalk of suburbs, postcodes and LGAs, written as a table with geometry."""
-    suburbs, lgas, postcodes = read_tables(spark, data_dir, *_MAP_TABLES)
-    rows = geography.with_geometry(geography.suburb_geography(suburbs, lgas, postcodes), suburbs)
-    return publish_table(rows, scratch_path(spark, "crosswalk")).select(*CROSSWALK)
-
-
-def customer_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique customers per postcode on every suburb, written as a map layer."""
-    report = read_report(spark, data_dir)
-    layer = customer_maps.customer_density(read_map_layer(spark, data_dir), report)
-    return publish_table(layer, scratch_path(spark, "density")).select(*CROSSWALK, "postcode_count")
-
+    suburbs, lgas, postcodes = read_tables(spark, data_dir, *LAYERS, "postcodes")
+    crosswalk = geography.suburb_geography(suburbs, lgas, postcodes, state)
+    layer = geography.with_geometry(crosswalk, suburbs)
+    return publish_table(layer, output_folder(spark, output_dir)).select(*CROSSWALK)
+
+
+def customer_density(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state: str = STATE,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """Unique customers per postcode on every suburb, written as a simplified map layer."""
+    suburbs, crosswalk, report = _read_map(spark, data_dir, state)
+    places = customer_maps.with_map_geometry(crosswalk, suburbs, tolerance)
+    layer = customer_maps.customer_density(places, report, state)
+    written = publish_table(layer, output_folder(spark, output_dir))
+    return written.select(*CROSSWALK, "postcode_count")
+
+
+def dominant_franchise(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state: str = STATE,
+    brands: Sequence[str] = BRANDS,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """The leading franchise per postcode on every suburb, written as a simplified map layer."""
+    suburbs, crosswalk, report = _read_map(spark, data_dir, state)
+    places = customer_maps.with_map_geometry(crosswalk, suburbs, tolerance)
+    layer = customer_maps.dominant_franchise(places, report, state, brands)
+    return publish_table(layer, output_folder(spark, output_dir)).select(*CROSSWALK, "franchise")
+
+
+def lga_franchise_mix(
+    spark: SparkSession, data_dir: str, state: str = STATE, brands: Sequence[str] = BRANDS
+) -> DataFrame:
+    """Both customer maps rolled up to LGAs, with no postcode counted twice within one."""
+    _, crosswalk, report = _read_map(spark, data_dir, state)
+    return customer_maps.lga_franchise_mix(crosswalk, report, state, brands)
+
+
+def approx_lga_owners(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
+    """The estimated number of owners who have ever had an address in each LGA."""
+    _, crosswalk, report = _read_map(spark, data_dir, state)
+    return customer_maps.lga_owners(crosswalk, report, state)
 
-def dominant_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading franchise per postcode on every suburb, written as a map layer."""
-    report = read_report(spark, data_dir)
-    layer = customer_maps.dominant_franchise(read_map_layer(spark, data_dir), report)
-    return publish_table(layer, scratch_path(spark, "franchises")).select(*CROSSWALK, "franchise")
 
+def suburb_customer_shares(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
+    """Customers per suburb, as a figure that can be summed."""
+    _, crosswalk, report = _read_map(spark, data_dir, state)
+    return customer_maps.suburb_shares(crosswalk, report, state)
 
-def lga_franchise_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both customer maps rolled up to LGAs."""
-    report = read_report(spark, data_dir)
-    return customer_maps.lga_franchise_mix(read_geography(spark, data_dir), report)
 
+def postcode_area_density(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
+    """Customers per square kilometre of each postcode, in five equally filled map shades."""
+    tables = read_tables(spark, data_dir, "suburb_boundaries", "postcodes", "customer_report")
+    return customer_maps.area_density(*tables, state)
 
-def suburb_customer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per suburb, as a figure that can be summed."""
-    return customer_maps.suburb_shares(read_geography(spark, data_dir), read_report(spark, data_dir))
 
-
-def unmapped_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_postcodes(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
     """The postcodes whose customers are missing from the map, and why."""
-    suburbs, lgas, postcodes = read_tables(spark, data_dir, *_MAP_TABLES)
-    crosswalk = geography.suburb_geography(suburbs, lgas, postcodes)
-    report = read_report(spark, data_dir)
-    return customer_maps.unmapped_postcodes(crosswalk, report, suburbs, postcodes)
+    tables = read_tables(spark, data_dir, *LAYERS, "postcodes", "customer_report")
+    suburbs, lgas, postcodes, report = tables
+    crosswalk = geography.suburb_geography(suburbs, lgas, postcodes, state)
+    return customer_maps.unmapped_postcodes(crosswalk, report, suburbs, postcodes, state)
 
 
-def approx_lga_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of owners who have ever had an address in each LGA."""
-    return sketches.lga_owners(read_geography(spark, data_dir), read_report(spark, data_dir))
+def unmapped_suburbs(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
+    """The suburbs that are missing from the map or can never show a customer, and why."""
+    suburbs, lgas, postcodes = read_tables(spark, data_dir, *LAYERS, "postcodes")
+    crosswalk = geography.suburb_geography(suburbs, lgas, postcodes, state)
+    return geography.unmapped_suburbs(crosswalk, suburbs)
 
 
-def suburb_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def suburb_name_suggestions(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
     """The nearest postal spelling of each suburb name that has no postcode."""
-    return geography.name_suggestions(*read_tables(spark, data_dir, "suburb_boundaries", "postcodes"))
+    suburbs, postcodes = read_tables(spark, data_dir, "suburb_boundaries", "postcodes")
+    return geography.name_suggestions(suburbs, postcodes, state)
 
 
-def postcode_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of postcodes that are tied together by shared suburb names."""
-    return regions.postcode_clusters(*read_tables(spark, data_dir, "postcodes", "customer_report"))
+def postcode_clusters(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
+    """Postcodes grouped by shared suburb names into areas whose customer counts add up."""
+    postcodes, report = read_tables(spark, data_dir, "postcodes", "customer_report")
+    return regions.postcode_clusters(postcodes, report, state)
 
 
 def first_row_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each owner's first row in the report."""
+    """Each owner's first row in the report, which decides where the map counts the owner."""
     return owners.first_rows(read_report(spark, data_dir))
 
 
-def franchise_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The franchises of every postcode, ranked by votes."""
-    return owners.franchise_ranking(read_report(spark, data_dir))
+def franchise_ranking(
+    spark: SparkSession, data_dir: str, state: str = STATE, brands: Sequence[str] = BRANDS
+) -> DataFrame:
+    """The franchises of every postcode ranked by votes, to show how clear the winner is."""
+    return owners.franchise_ranking(read_report(spark, data_dir), state, brands)
 
 
 def owner_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Owners' changes of postcode down the report."""
+    """Owners' changes of postcode down the report, which the map does not show."""
     return owners.owner_moves(read_report(spark, data_dir))
 
 
-def franchise_cross_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many owners of each franchise also hold each other."""
-    return owners.cross_ownership(read_report(spark, data_dir))
+def franchise_cross_ownership(
+    spark: SparkSession, data_dir: str, state: str = STATE, brands: Sequence[str] = BRANDS
+) -> DataFrame:
+    """How many owners of each franchise also hold each other franchise."""
+    return owners.cross_ownership(read_report(spark, data_dir), state, brands)
 
 
-def postcode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postcodes clustered by their whole franchise mix."""
-    return market_models.segment_postcodes(read_report(spark, data_dir))
+def postcode_segments(
+    spark: SparkSession, data_dir: str, state: str = STATE, brands: Sequence[str] = BRANDS
+) -> DataFrame:
+    """Postcodes clustered by their whole franchise mix rather than by the winner alone."""
+    return models.segment_postcodes(read_report(spark, data_dir), state, brands)
 
 
-def franchise_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def franchise_prediction(
+    spark: SparkSession, data_dir: str, brands: Sequence[str] = BRANDS
+) -> DataFrame:
     """Predicted franchises for rows without one, tested on a fifth of the labelled rows."""
     held_out = F.col("row_id") % 5 == 0
-    return market_models.predict_franchises(read_report(spark, data_dir), held_out)
+    return models.predict_franchises(read_report(spark, data_dir), held_out, brands)
+
+
+def _read_map(spark: SparkSession, data_dir: str, state: str) -> tuple[DataFrame, ...]:
+    """The suburb layer, its crosswalk and the customer report."""
+    tables = read_tables(spark, data_dir, *LAYERS, "postcodes", "customer_report")
+    suburbs, lgas, postcodes, report = tables
+    return suburbs, geography.suburb_geography(suburbs, lgas, postcodes, state), report

@@ -1,100 +1,114 @@
 """Queries on the raw payment exports."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmap.functions.money import money_as_double
-from tillmap.plans import backfill, cleaning, export_audits, refresh
-from tillmap.plans.ledger_files import import_history
-from tillmap.plans.providers import EBAY, PAYPAL, PROVIDERS, SHOPIFY, Provider
-from tillmap.queries.ledger import read_entries
-from tillmap.sources.scratch import scratch_path
+from tillmap.plans.payments import backfill, cleaning, export_audits, refresh_audits
+from tillmap.plans.payments.ledger_files import dated_entries, import_history
+from tillmap.plans.payments.providers import EBAY, PAYPAL, PROVIDERS, SHOPIFY, Provider
+from tillmap.queries.inputs import output_folder, read_exports
+from tillmap.session import concurrently
+from tillmap.sources.scratch import materialize
 from tillmap.sources.tables import read_table, read_tables
 from tillmap.sources.versions import publish_table
 
-_log = logging.getLogger(__name__)
-
 
-def read_parsed(spark: SparkSession, data_dir: str, *providers: Provider) -> DataFrame:
-    tables = {each.name: read_table(spark, data_dir, each.table) for each in providers}
-    return cleaning.parse_export_tables(tables)
+def clean_ebay_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """eBay exports as ledger entries, without pending rows; rejected files are written out."""
+    return money_as_double(_clean(spark, data_dir, output_folder(spark, output_dir), EBAY))
 
 
-def read_cleaned(spark: SparkSession, data_dir: str, *providers: Provider) -> DataFrame:
-    """The entries of the sound files. Each rejected file, one per feed and drop at most, is logged."""
-    needs_orders = any(each.needs_orders for each in providers)
-    orders = read_table(spark, data_dir, "shopify_orders") if needs_orders else None
-    entries, rejected = cleaning.clean_exports(read_parsed(spark, data_dir, *providers), orders)
-    for file in rejected.collect():
-        _log.warning("rejected %s %s, drop %d: %s", *file)
-    return entries
+def clean_paypal_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """PayPal exports as ledger entries, without withdrawals; rejected files are written out."""
+    return money_as_double(_clean(spark, data_dir, output_folder(spark, output_dir), PAYPAL))
 
 
-def clean_ebay_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """eBay exports as ledger entries, without pending rows and without files that hold a bad value."""
-    return money_as_double(read_cleaned(spark, data_dir, EBAY))
+def clean_shopify_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Shopify exports as ledger entries named from the orders; rejected files are written out."""
+    return money_as_double(_clean(spark, data_dir, output_folder(spark, output_dir), SHOPIFY))
 
 
-def clean_paypal_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PayPal exports as ledger entries, without withdrawals and files that hold a bad value."""
-    return money_as_double(read_cleaned(spark, data_dir, PAYPAL))
+def rejected_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export files of all providers that cleaning refuses, as a work list for repairs."""
+    orders = read_table(spark, data_dir, "shopify_orders")
+    return cleaning.rejected_files(read_exports(spark, data_dir, *PROVIDERS), orders)
 
 
-def clean_shopify_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shopify exports as ledger entries named from the orders, without files that hold a bad value."""
-    return money_as_double(read_cleaned(spark, data_dir, SHOPIFY))
-
-
-def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The outcome of every refresh for every configured feed, written as a run log."""
-    feeds, orders = read_tables(spark, data_dir, "feeds", "shopify_orders")
-    parsed = read_parsed(spark, data_dir, *PROVIDERS)
-    marks = refresh.marks_of(read_entries(spark, data_dir))
-    outcome = refresh.plan_refresh(refresh.exports_from_tables(feeds, parsed, orders), marks)
-    status = refresh.feed_status(feeds, parsed, marks, outcome.log())
-    return publish_table(status, scratch_path(spark, "run-log"))
+    status = refresh_audits.feed_status(*_refresh_inputs(spark, data_dir))
+    return publish_table(status, output_folder(spark, output_dir))
 
 
 def lost_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that came too late for their feed's mark and so never reached the ledger."""
-    feeds, orders = read_tables(spark, data_dir, "feeds", "shopify_orders")
-    history = read_entries(spark, data_dir)
-    exports = refresh.exports_from_tables(feeds, read_parsed(spark, data_dir, *PROVIDERS), orders)
-    return refresh.lost_payouts(refresh.plan_refresh(exports, refresh.marks_of(history)), history)
+    return refresh_audits.lost_payouts(*_refresh_inputs(spark, data_dir))
+
 
+def overtaken_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected files that a later drop has moved the mark past, so that they need a backfill."""
+    return refresh_audits.overtaken_exports(*_refresh_inputs(spark, data_dir))
 
-def ledger_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def ledger_backfill_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored ledger after upserting all exports, late and corrected payments included."""
+    folder = output_folder(spark, output_dir)
     history = read_table(spark, data_dir, "ledger_history")
-    ledger = import_history(spark, history, scratch_path(spark, "ledger"))
-    backfill.merge_exports(ledger, read_cleaned(spark, data_dir, *PROVIDERS))
+    ledger, entries = concurrently(
+        spark,
+        lambda: import_history(spark, history, f"{folder}/ledger"),
+        lambda: _clean(spark, data_dir, f"{folder}/rejected", *PROVIDERS),
+    )
+    backfill.merge_exports(ledger, entries)
     return money_as_double(backfill.merge_outcomes(ledger.read()))
 
 
-def export_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_value_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every unreadable date and amount in the exports, written to a quarantine table."""
-    errors = export_audits.value_errors(read_parsed(spark, data_dir, *PROVIDERS))
-    return publish_table(errors, scratch_path(spark, "quarantine"))
+    errors = export_audits.value_errors(read_exports(spark, data_dir, *PROVIDERS))
+    return publish_table(errors, output_folder(spark, output_dir))
 
 
 def order_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per Shopify file, the payments that find no order or several."""
+    """Per Shopify file, the payments that find no order or are multiplied by several."""
     tables = read_tables(spark, data_dir, "shopify_transactions", "shopify_orders")
     return export_audits.order_lookup_audit(*tables)
 
 
 def restated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and refunds whose net changed between overlapping exports."""
-    entries = read_cleaned(spark, data_dir, *PROVIDERS)
+    parsed = read_exports(spark, data_dir, *PROVIDERS)
+    rejected = cleaning.rejected_files(parsed, read_table(spark, data_dir, "shopify_orders"))
+    entries = cleaning.accepted_payments(parsed, materialize(rejected))
     return money_as_double(export_audits.restated_payments(entries))
 
 
 def pending_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """eBay orders that were skipped as pending, and whether a later export paid them."""
-    return export_audits.pending_payouts(read_parsed(spark, data_dir, EBAY))
+    return export_audits.pending_payouts(read_exports(spark, data_dir, EBAY))
 
 
 def fee_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transaction types that end up as fees, and what they cost."""
-    return money_as_double(export_audits.fee_breakdown(read_parsed(spark, data_dir, *PROVIDERS)))
+    return money_as_double(export_audits.fee_breakdown(read_exports(spark, data_dir, *PROVIDERS)))
+
+
+def _clean(spark: SparkSession, data_dir: str, rejects_dir: str, *providers: Provider) -> DataFrame:
+    needs_orders = any(each.needs_orders for each in providers)
+    orders = read_table(spark, data_dir, "shopify_orders") if needs_orders else None
+    return cleaning.clean_exports(read_exports(spark, data_dir, *providers), orders, rejects_dir)
+
+
+def _refresh_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    feeds, history, orders = read_tables(spark, data_dir, "feeds", "ledger_history", "shopify_orders")
+    return feeds, dated_entries(history), read_exports(spark, data_dir, *PROVIDERS), orders

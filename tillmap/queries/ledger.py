@@ -3,27 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmap.functions.money import money_as_double
-from tillmap.plans import buyers, ledger_audits, ledger_files, ledger_reports, payment_models, sketches
+from tillmap.plans.payments import (
+    buyers,
+    ledger_audits,
+    ledger_files,
+    ledger_reports,
+    models,
+    sketches,
+)
+from tillmap.queries.inputs import output_folder, read_entries, read_report
 from tillmap.sources.ledger import FEED, LEDGER_VALUES
-from tillmap.sources.scratch import scratch_path
 from tillmap.sources.tables import read_table
 from tillmap.sources.versions import publish_table
 
 
-def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger_files.dated_entries(read_table(spark, data_dir, "ledger_history"))
-
-
-def ledger_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing ledgers, loaded into a stored ledger and read back."""
+def ledger_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The existing ledgers, loaded into one typed, stored ledger and read back."""
     history = read_table(spark, data_dir, "ledger_history")
-    ledger = ledger_files.import_history(spark, history, scratch_path(spark, "ledger"))
+    ledger = ledger_files.import_history(spark, history, output_folder(spark, output_dir))
     return money_as_double(ledger.read().select("row_id", *FEED, *LEDGER_VALUES))
 
 
-def ledger_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each feed's ledger, exported as one date-sorted CSV file and read back."""
-    folder = ledger_files.export_ledger(read_entries(spark, data_dir), scratch_path(spark, "csv"))
+    entries = read_entries(spark, data_dir)
+    folder = ledger_files.export_ledger(entries, output_folder(spark, output_dir))
     records = ledger_files.typed_history(ledger_files.read_ledger_files(spark, folder))
     return money_as_double(records.selectExpr("file_name", "row_id AS record_no", *LEDGER_VALUES))
 
@@ -93,14 +99,16 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_spend_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each franchise's owners spend at each branch."""
-    report = read_table(spark, data_dir, "customer_report")
+    report = read_report(spark, data_dir)
     return money_as_double(buyers.spend_by_franchise(read_entries(spark, data_dir), report))
 
 
-def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_buyers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct buyers per branch, by month and trailing year, from stored sketches."""
     summaries = sketches.buyer_sketches(read_entries(spark, data_dir))
-    return sketches.monthly_buyers(publish_table(summaries, scratch_path(spark, "buyer-sketches")))
+    return sketches.monthly_buyers(publish_table(summaries, output_folder(spark, output_dir)))
 
 
 def approx_purchase_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +123,9 @@ def approx_frequent_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fee_schedule_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's effective flat charge and rate."""
-    return payment_models.fit_fee_schedules(read_entries(spark, data_dir))
+    return models.fit_fee_schedules(read_entries(spark, data_dir))
 
 
 def payout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of daily purchases, tested on the ledger's last four weeks."""
-    return payment_models.backtest_purchase_forecast(read_entries(spark, data_dir))
+    return models.backtest_purchase_forecast(read_entries(spark, data_dir))

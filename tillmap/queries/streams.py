@@ -1,52 +1,65 @@
-"""The streaming jobs, run over the tables' files until none is left."""
+"""The streaming jobs, run over the tables' files until none is left.
+
+Run again with the same `output_dir`, a job goes on from its checkpoint and reads only new files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmap.functions.money import money_as_double
-from tillmap.plans.cleaning import parse_export_tables
-from tillmap.plans.providers import PROVIDERS
-from tillmap.sources.scratch import scratch_path
+from tillmap.plans.payments.cleaning import parse_export_tables
+from tillmap.plans.payments.providers import PROVIDERS
+from tillmap.queries.inputs import output_folder
 from tillmap.sources.tables import read_tables, stream_table
 from tillmap.streaming import customers, payments
 from tillmap.streaming.tables import StreamTables
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Daily totals per feed from streamed exports, with re-sent rows counted once."""
-    job_dir = scratch_path(spark, "daily-totals")
+    job_dir = output_folder(spark, output_dir)
     streams = {each.name: stream_table(spark, data_dir, each.table) for each in PROVIDERS}
     payments.keep_daily_totals(parse_export_tables(streams), job_dir).awaitTermination()
     return money_as_double(StreamTables(spark, job_dir).read(payments.DAILY_TOTALS))
 
 
-def stream_order_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_matching(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Streamed Shopify payments named from streamed orders."""
-    job_dir = scratch_path(spark, "order-matching")
+    job_dir = output_folder(spark, output_dir)
     transactions = stream_table(spark, data_dir, "shopify_transactions")
     orders = stream_table(spark, data_dir, "shopify_orders")
     payments.match_orders(transactions, orders, job_dir).awaitTermination()
     return payments.named_payments(spark, job_dir)
 
 
-def stream_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Unique customers per postcode from the streamed report."""
-    job_dir = scratch_path(spark, "customer-counts")
+    job_dir = output_folder(spark, output_dir)
     report = stream_table(spark, data_dir, "customer_report")
     customers.keep_customer_counts(report, job_dir).awaitTermination()
     return customers.customer_counts(spark, job_dir)
 
 
-def stream_dominant_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dominant_franchise(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each postcode's leading franchise and its lead from the streamed report."""
-    job_dir = scratch_path(spark, "franchise-leaders")
+    job_dir = output_folder(spark, output_dir)
     report = stream_table(spark, data_dir, "customer_report")
     customers.keep_franchise_leaders(report, job_dir).awaitTermination()
     return StreamTables(spark, job_dir).read(customers.FRANCHISE_LEADERS)
 
 
-def stream_territory_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_territory_assignment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each locality name's territory from streamed boundaries."""
-    job_dir = scratch_path(spark, "territories")
+    job_dir = output_folder(spark, output_dir)
     localities = stream_table(spark, data_dir, "suburb_boundaries")
     lgas, lists = read_tables(spark, data_dir, "lga_boundaries", "territory_lists")
     customers.keep_territories(localities, lgas, lists, job_dir).awaitTermination()

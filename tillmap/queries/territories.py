@@ -1,84 +1,108 @@
 """Queries on the sales territories."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmap.functions.money import money_as_double
-from tillmap.plans import rebalancing, regions, territories
-from tillmap.plans.geography import with_geometry
-from tillmap.plans.map_exports import publish_features
-from tillmap.queries.ledger import read_entries
-from tillmap.sources.geojson import feature_json
-from tillmap.sources.scratch import materialize, scratch_path
-from tillmap.sources.tables import read_table, read_tables
+from tillmap.plans.maps import map_exports, rebalancing, regions, territories
+from tillmap.plans.maps.geography import with_geometry
+from tillmap.plans.maps.owners import STATE
+from tillmap.plans.maps.territories import RULES, TerritoryRules
+from tillmap.plans.payments.ledger_files import dated_entries
+from tillmap.queries.inputs import LAYERS, output_folder
+from tillmap.sources.tables import read_tables
 from tillmap.sources.versions import publish_table
 
-_TERRITORY_TABLES = ("suburb_boundaries", "lga_boundaries", "territory_lists")
+_MAP = (*LAYERS, "territory_lists")
 
 
-def read_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return territories.sales_territories(*read_tables(spark, data_dir, *_TERRITORY_TABLES))
-
-
-def read_graph(spark: SparkSession, data_dir: str) -> regions.LocalityGraph:
-    suburbs, lgas, lists = read_tables(spark, data_dir, *_TERRITORY_TABLES)
-    return regions.locality_graph(territories.sales_territories(suburbs, lgas, lists), suburbs)
-
-
-def sales_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_territories(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: TerritoryRules = RULES,
+    state: str = STATE,
+) -> DataFrame:
     """Each locality's territory and colour, written as a table with geometry."""
-    suburbs, lgas, lists = read_tables(spark, data_dir, *_TERRITORY_TABLES)
-    layer = with_geometry(territories.sales_territories(suburbs, lgas, lists), suburbs)
-    return publish_table(layer, scratch_path(spark, "territories")).select(
+    suburbs, lgas, lists = read_tables(spark, data_dir, *_MAP)
+    assigned = territories.sales_territories(suburbs, lgas, lists, rules, state)
+    return publish_table(with_geometry(assigned, suburbs), output_folder(spark, output_dir)).select(
         "suburb_row_id", "lga_row_id", "loc_pid", "suburb", "lga", "territory", "color_code"
     )
 
 
-def territory_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The locality names that each territory claims, and those that both claim."""
-    return territories.territory_members(*read_tables(spark, data_dir, *_TERRITORY_TABLES))
+def territory_members(
+    spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
+) -> DataFrame:
+    """The locality names that each territory claims, and those that several claim."""
+    return territories.territory_members(*read_tables(spark, data_dir, *_MAP), rules)
 
 
-def namesake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def territory_list_audit(
+    spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
+) -> DataFrame:
+    """The entries of the territory lists that have no effect, such as misspelt names."""
+    return territories.audit_lists(*read_tables(spark, data_dir, *_MAP), rules)
+
+
+def namesake_conflicts(
+    spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
+) -> DataFrame:
     """Localities that owe their territory to another of the same name."""
-    return territories.namesake_conflicts(read_assignment(spark, data_dir))
+    assigned = territories.sales_territories(*read_tables(spark, data_dir, *_MAP), rules)
+    return territories.namesake_conflicts(assigned, rules)
 
 
-def territory_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per territory and franchise."""
-    postcodes, report = read_tables(spark, data_dir, "postcodes", "customer_report")
-    return territories.territory_customers(read_assignment(spark, data_dir), postcodes, report)
+def territory_customer_counts(
+    spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES, state: str = STATE
+) -> DataFrame:
+    """Customers per territory and franchise, each customer exactly once."""
+    postcodes, report, *tables = read_tables(spark, data_dir, "postcodes", "customer_report", *_MAP)
+    assigned = territories.sales_territories(*tables, rules)
+    return territories.territory_customers(assigned, postcodes, report, state)
 
 
-def territory_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's monthly Shopify takings per territory."""
-    postcodes, orders = read_tables(spark, data_dir, "postcodes", "shopify_orders")
-    assigned, entries = read_assignment(spark, data_dir), read_entries(spark, data_dir)
-    return money_as_double(territories.territory_revenue(assigned, postcodes, entries, orders))
+def territory_revenue(
+    spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES, state: str = STATE
+) -> DataFrame:
+    """Each branch's monthly Shopify takings by the territory of the billing address."""
+    postcodes, history, orders, *tables = read_tables(
+        spark, data_dir, "postcodes", "ledger_history", "shopify_orders", *_MAP
+    )
+    assigned, entries = territories.sales_territories(*tables, rules), dated_entries(history)
+    revenue = territories.territory_revenue(assigned, postcodes, entries, orders, state)
+    return money_as_double(revenue)
 
 
-def territory_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected stretches of land in each territory."""
-    return regions.territory_regions(read_graph(spark, data_dir))
+def territory_regions(
+    spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
+) -> DataFrame:
+    """The connected stretches of land in each territory, which shows up detached pockets."""
+    graph = regions.locality_graph(*read_tables(spark, data_dir, *_MAP), rules)
+    return regions.territory_regions(graph)
 
 
-def nearest_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_territory(
+    spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
+) -> DataFrame:
     """For each unassigned locality, the territory fewest border crossings away."""
-    return regions.nearest_territory(read_graph(spark, data_dir))
+    graph = regions.locality_graph(*read_tables(spark, data_dir, *_MAP), rules)
+    return regions.nearest_territory(graph, rules)
 
 
-def territory_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def territory_outlines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: TerritoryRules = RULES
+) -> DataFrame:
     """The outline of each connected stretch of a territory, written as GeoJSON."""
-    suburbs = read_table(spark, data_dir, "suburb_boundaries")
-    outlines = materialize(regions.territory_outlines(territory_regions(spark, data_dir), suburbs))
-    properties = {name: F.col(name) for name in ("territory", "n_localities", "area", "perimeter")}
-    feature = feature_json(F.col("region_id"), properties, geometry="outline_json")
-    publish_features(outlines.withColumn("feature_json", feature), scratch_path(spark, "outlines"))
-    return outlines
+    graph = regions.locality_graph(*read_tables(spark, data_dir, *_MAP), rules)
+    outlines = regions.territory_outlines(graph)
+    return map_exports.export_outlines(outlines, output_folder(spark, output_dir))
 
 
-def territory_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+def territory_rebalancing(
+    spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES, state: str = STATE
+) -> DataFrame:
     """The border localities to move so that the two territories have as many customers."""
-    graph = read_graph(spark, data_dir)
-    postcodes, report = read_tables(spark, data_dir, "postcodes", "customer_report")
-    return rebalancing.rebalance(graph, rebalancing.locality_loads(graph, postcodes, report))
+    postcodes, report, *tables = read_tables(spark, data_dir, "postcodes", "customer_report", *_MAP)
+    graph = regions.locality_graph(*tables, rules)
+    loads = rebalancing.locality_loads(graph, postcodes, report, state)
+    return rebalancing.rebalance(graph, loads, rules)

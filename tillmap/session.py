@@ -1,5 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and jobs run side by side in it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -17,3 +22,14 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     """The running session, or a new one; without `master`, the one given to spark-submit."""
     builder = SparkSession.builder.appName("tillmap").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and return their results in order.
+
+    One step's tasks then fill the cluster while another is being planned or waits for a straggler.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        in_job_group = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_job_group(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,21 +1,18 @@
 """Headed CSV files of any layout, read in file order, with a verdict on each file.
 
 Spark's CSV source binds all files to one column order, says nothing about a file that is cut off
-inside a quote, and cannot split a file whose fields may hold line breaks. So the files are scanned
-as text, in splits and without a shuffle, and lines that continue a quoted field are joined up.
+inside a quote, and cannot split a file whose fields may hold line breaks. Uploads need all three,
+so they are scanned as text, and each record is joined to its own file's header.
 """
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmap.operators.ordering import with_running
+from tillmap.functions.columns import each_evaluated_once, evaluated_once
+from tillmap.sources.csv_records import SPLIT, fields_of, join_across_splits, join_lines
 from tillmap.sources.files import MalformedFileError, file_key, scanned_files
 from tillmap.sources.scratch import materialize
 from tillmap.sources.tables import require_columns
@@ -23,14 +20,8 @@ from tillmap.sources.tables import require_columns
 # Cell texts that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan")
 
-# A quote opens a field only as its first character; anywhere else it is text.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_END_OF_RECORD = rf'\A{_QUOTED_TEXT}"[^,]*+(?:,{_FIELD})*+\z'
-
-# A row's id is its file's number followed by this many bits for its position in the file.
-_POSITION_BITS = 42
+# A row's id is its file's number followed by this many bits for its number in the file.
+_RECORD_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -38,12 +29,11 @@ class CsvFiles:
     """A set of CSV files.
 
     `files` has one row per file: its names, `header`, `n_records` and `problem`, which is null or
-    one of `no_header`, `unclosed_quote` and `overlong_record`. `records` has the still quoted
-    `fields` of every record, by `file_key` and ascending `position`.
+    one of `no_header`, `unclosed_quote` and `overlong_record`.
     """
 
     files: DataFrame
-    records: DataFrame
+    _records: DataFrame
 
     def malformed(self) -> DataFrame:
         return self.files.where("problem IS NOT NULL").select("path", "problem")
@@ -57,26 +47,40 @@ class CsvFiles:
         if file:
             require_columns(file.header, headers, file.uri)
 
-    def data_records(self, files: DataFrame) -> DataFrame:
-        """The records below the header of the given files, with the columns of `files`."""
-        return self.records.join(files, "file_key").where("position > header_position")
-
-    def numbered_records(self, files: DataFrame) -> DataFrame:
-        """`data_records`, with `record_no` counting from 1 in each file."""
-        counted = with_running(
-            self.records, ["file_key"], ["position"], {"record_no": F.lit(1)}, slice_by="split"
-        )
-        below_header = counted.withColumn("record_no", F.col("record_no") - 1)
-        return below_header.where("record_no > 0").join(files, "file_key")
+    def rows(
+        self,
+        files: DataFrame,
+        headers: Mapping[str, Column | str],
+        null_tokens: Sequence[str] = NULL_TOKENS,
+    ) -> DataFrame:
+        """The data records of some of `files`, each with its file's columns and its `record_no`.
+
+        `headers` adds the cells: it maps column names to a header, which may differ by file.
+        """
+        numbers = {
+            name: F.nullifzero(F.array_position("header", header)).cast("int")
+            for name, header in headers.items()
+        }
+        records = self._data_records(files.withColumns({f"_{n}": numbers[n] for n in numbers}))
+        cells = {name: _cell(F.col(f"_{name}"), null_tokens) for name in headers}
+        described = [name for name in files.columns if name != "splits"]
+        return records.select(*described, "record_no", each_evaluated_once(cells))
 
     def cells(self) -> DataFrame:
         """One row per data record and header column of each sound file, both counted from 1."""
-        records = self.numbered_records(self.files.where("problem IS NULL"))
+        records = self._data_records(self.files.where("problem IS NULL"))
         columns = records.select("*", F.posexplode("header").alias("index", "column_name"))
         number = F.col("index") + 1
-        return columns.select(
-            "path", "record_no", number.alias("column_no"), "column_name", cell(number).alias("cell")
+        cell = _cell(number, NULL_TOKENS).alias("cell")
+        return columns.select("path", "record_no", number.alias("column_no"), "column_name", cell)
+
+    def _data_records(self, files: DataFrame) -> DataFrame:
+        splits = files.selectExpr("* EXCEPT (splits)", "inline(splits)")
+        numbered = self._records.join(splits, SPLIT).withColumn(
+            "record_no", F.expr("records_before + rank - 1")
         )
+        fields = evaluated_once(fields_of(F.col("text")))
+        return numbered.where("record_no > 0").withColumn("fields", fields)
 
 
 def lacks(headers: Column) -> Column:
@@ -84,196 +88,70 @@ def lacks(headers: Column) -> Column:
     return F.size(F.array_except(headers, "header")) > 0
 
 
-def column_number(header_name: Column | str) -> Column:
-    """Where a file's `header` has that name, counting from 1; null if it has not."""
-    return F.nullifzero(F.array_position("header", header_name)).cast("int")
-
-
-def field_text(number: Column) -> Column:
-    """The unquoted, untrimmed text in a record's numbered column; null past the record's end."""
-    return _unquoted(F.try_element_at("fields", number))
-
-
-def cell(number: Column) -> Column:
-    """`field_text`, with the null tokens read as null."""
-    text = field_text(number)
-    return F.when(~text.isin(*NULL_TOKENS), text)
-
-
 def read_csv_files(
     spark: SparkSession, root: str, pattern: str = "*.csv", only: Collection[int] | None = None
 ) -> CsvFiles:
     """Read the matching files at any depth under `root`, or `only` those with the given keys."""
     scan = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     listing = scanned_files(scan, root)
-    text = F.col("value")
-    has_quote = text.contains('"')
-    lines = scan.select(
-        file_key().alias("file_key"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_size").alias("file_size"),
-        text.alias("text"),
-        (has_quote & ~text.rlike(_WHOLE_RECORD)).alias("opens"),
-        (~has_quote | ~text.rlike(_END_OF_RECORD)).alias("stays_open"),
-    )
+    lines = scan.select(file_key(), "_metadata.file_block_start", "value").toDF(*SPLIT, "text")
     if only is not None:
-        wanted = f"file_key IN ({', '.join(f'{key:d}' for key in only) or 'NULL'})"
+        # Spark applies this filter to its list of files, so the others are never opened.
+        wanted = f"file_key IN ({', '.join(f'{key:d}L' for key in only) or 'NULL'})"
         lines, listing = lines.where(wanted), listing.where(wanted)
-    records = _records(lines)
-    return CsvFiles(materialize(_judge_files(listing, records)), records)
+    pieces = join_lines(lines)
+    files = _judge_files(listing, pieces)
+    if not files.where("split_in_a_quote").isEmpty():
+        pieces = join_across_splits(pieces, files.where("split_in_a_quote"))
+        files = _judge_files(listing, pieces)
+    records = pieces.where("rank > 0").select(*SPLIT, "rank", "text")
+    return CsvFiles(files.drop("split_in_a_quote"), records)
 
 
-def read_csv_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
     """Read a file, or a folder of them, as one table of text whose `row_id` follows file order.
 
-    `columns` maps headers to column names. A malformed file or a missing header raises an error.
+    `headers` maps column names to headers. A malformed file or a missing header raises an error.
     """
     csv = read_csv_files(spark, path)
-    csv.require(columns)
-    files = csv.files.withColumns({name: column_number(header) for header, name in columns.items()})
-    return csv.data_records(files).select(
-        (F.col("file_no") * (1 << _POSITION_BITS) + F.col("position")).alias("row_id"),
-        *[cell(F.col(name)).alias(name) for name in columns.values()],
-    )
-
-
-def _unquoted(field: Column) -> Column:
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inner, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
+    csv.require(headers.values())
+    row_id = f"shiftleft(file_no, {_RECORD_BITS}) + record_no AS row_id"
+    return csv.rows(csv.files, headers).selectExpr(row_id, *headers)
 
-def _fields(record: Column) -> Column:
-    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(text, ","))
 
+def _cell(number: Column, null_tokens: Sequence[str]) -> Column:
+    text = F.try_element_at("fields", number)
+    return F.when(~text.isin(*null_tokens), text)
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Turn lines into records, with `closed` false for one that the file's end cuts off.
 
-    A line `opens` if it ends inside a quote when begun outside one, and `stays_open` if it ends
-    inside a quote when begun inside one.
-    """
-    resumed = _splits_begun_inside_a_quote(lines)
-    pieces = lines.drop("file_size").mapInArrow(
-        partial(_join_continued_lines, resumed=resumed),
-        "file_key long, split long, position long, text string, begins boolean, closed boolean",
-    )
-    whole = F.expr("begins AND closed")
-    pieces = materialize(
-        pieces.where(~whole | ~F.col("text").isin("", "\r")).withColumns(
-            {"fields": F.when(whole, _fields(F.col("text"))), "text": F.when(~whole, F.col("text"))}
+def _judge_files(listing: DataFrame, pieces: DataFrame) -> DataFrame:
+    width = F.when(F.expr("rank > 0 AND closed"), F.size(fields_of(F.col("text"))))
+    splits = (
+        pieces.withColumns({"width": width, "text": F.expr("if(rank = 1 AND closed, text, NULL)")})
+        .groupBy(*SPLIT)
+        .agg(
+            F.expr("max(rank) AS records"),
+            F.expr("max(width) AS widest"),
+            F.expr("bool_and(closed) AS closed"),
+            F.expr("get(collect_list(text), 0) AS first_record"),
         )
     )
-    columns = ["file_key", "split", "position", "closed", "fields"]
-    if not resumed:
-        return pieces.select(columns)
-    mended = _join_across_splits(pieces.where(~whole))
-    return pieces.where(whole).select(columns).union(mended.select(columns))
-
-
-def _splits_begun_inside_a_quote(lines: DataFrame) -> frozenset[tuple[int, int]]:
-    """The (file key, split) pairs whose first line continues a quoted field.
-
-    A line leaves the quote state as it is, flips it, or settles it whatever it was. So a split's
-    effect is its last settled state and the flips since. At most one pair per split is collected.
-    """
-    spark = lines.sparkSession
-    limits = ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")
-    never_split = min(_in_bytes(spark.conf.get(limit)) for limit in limits)
-    numbered = lines.where(f"file_size > {never_split}").selectExpr(
-        "file_key", "split", "opens", "stays_open", "monotonically_increasing_id() AS line"
-    )
-    effects = (
-        numbered.groupBy("file_key", "split")
+    records_before = F.sum("records").over(Window.partitionBy("file_key").orderBy("split"))
+    summaries = (
+        splits.withColumn("records_before", records_before - F.col("records"))
+        .groupBy("file_key")
         .agg(
-            F.expr("max(struct(line, opens)) FILTER (WHERE opens = stays_open) AS settled"),
-            F.expr("collect_list(line) FILTER (WHERE opens AND NOT stays_open) AS flips"),
+            F.expr("max(first_record) FILTER (WHERE records_before = 0) AS header"),
+            F.expr("sum(records) - 1 AS n_records"),
+            F.expr("max(widest) AS widest"),
+            F.expr("bool_and(closed) AS closed"),
+            F.expr("min(split) FILTER (WHERE NOT closed) < max(split) AS split_in_a_quote"),
+            F.expr("collect_list(struct(split, records_before)) AS splits"),
         )
-        .withColumn("flips", F.expr("size(filter(flips, line -> line > nvl(settled.line, -1)))"))
-    )
-    in_file = Window.partitionBy("file_key").orderBy("split")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    counted = effects.withColumn("flips_before", F.zeroifnull(F.sum("flips").over(earlier)))
-    settled = F.last(F.expr("int(settled.opens) - flips_before"), True).over(earlier)
-    states = counted.withColumn("state", F.zeroifnull(settled) + F.col("flips_before"))
-    inside = states.where("state % 2 = 1").select("file_key", "split")
-    return frozenset(map(tuple, inside.collect()))
-
-
-def _in_bytes(setting: str) -> int:
-    number = setting.strip().lower().removesuffix("b")
-    power = "kmgtp".find(number[-1]) + 1
-    return int(number[:-1] if power else number) * 1024**power
-
-
-def _join_continued_lines(
-    batches: Iterator[pa.RecordBatch], resumed: frozenset[tuple[int, int]]
-) -> Iterator[pa.RecordBatch]:
-    """Join up the lines of each record within the splits of one scan partition."""
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
-        return
-    lines = pa.concat_batches(batches)
-    key, split, opens, stays_open = (
-        np.array(lines[name]) for name in ("file_key", "split", "opens", "stays_open")
-    )
-    firsts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (split[1:] != split[:-1])])
-    carried = np.array([(key[line], split[line]) in resumed for line in firsts])
-    opens[firsts] = stays_open[firsts] = np.where(carried, stays_open[firsts], opens[firsts])
-
-    flips = np.cumsum(opens & ~stays_open)
-    settled = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(key)), 0))
-    open_after = opens[settled] ^ ((flips - flips[settled]) % 2 == 1)
-    open_before = np.roll(open_after, 1)
-    open_before[firsts] = carried
-
-    starts = np.union1d(np.flatnonzero(~open_before), firsts)
-    bounds = np.r_[starts, len(key)].astype(np.int32)
-    line_in_split = starts - firsts[np.searchsorted(firsts, starts, "right") - 1]
-    yield pa.record_batch(
-        {
-            "file_key": key[starts],
-            "split": split[starts],
-            # No line is shorter than a byte, so this never reaches the next split's positions.
-            "position": split[starts] + (split[starts] > 0) + line_in_split,
-            "text": pc.binary_join(pa.ListArray.from_arrays(bounds, lines["text"]), "\n"),
-            "begins": ~open_before[starts],
-            "closed": ~open_after[bounds[1:] - 1],
-        }
-    )
-
-
-def _join_across_splits(fragments: DataFrame) -> DataFrame:
-    """Mend the records that cross the end of a split; each split has at most two fragments."""
-    in_file = Window.partitionBy("file_key").orderBy("position")
-    start = F.max(F.when(F.col("begins"), F.col("position"))).over(in_file)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
-    mended = (
-        fragments.withColumn("start", start)
-        .groupBy("file_key", "start")
-        .agg(F.min("split").alias("split"), F.bool_or("closed").alias("closed"), text.alias("text"))
-    )
-    return mended.withColumns({"position": F.col("start"), "fields": _fields(F.col("text"))})
-
-
-def _judge_files(listing: DataFrame, records: DataFrame) -> DataFrame:
-    summaries = records.groupBy("file_key").agg(
-        F.expr("min(position) AS header_position"),
-        F.expr("min_by(fields, position) AS header"),
-        F.expr("count(*) - 1 AS n_records"),
-        F.expr("max(size(fields)) AS widest"),
-        F.expr("bool_and(closed) AS closed"),
-    )
-    problem = F.expr(
-        """CASE WHEN header_position IS NULL THEN 'no_header'
-                WHEN NOT closed THEN 'unclosed_quote'
-                WHEN widest > size(header) THEN 'overlong_record' END"""
-    )
-    return (
-        listing.join(summaries, "file_key", "left")
-        .withColumns({"problem": problem, "header": F.transform("header", _unquoted)})
-        .drop("widest", "closed")
+        .withColumn("header", fields_of(F.col("header")))
     )
+    problem = """CASE WHEN NOT closed THEN 'unclosed_quote'
+                      WHEN header IS NULL THEN 'no_header'
+                      WHEN widest > size(header) THEN 'overlong_record' END"""
+    judged = listing.join(summaries, "file_key", "left").withColumn("problem", F.expr(problem))
+    return materialize(judged.drop("widest", "closed"))

@@ -1,8 +1,10 @@
 """Sorted, headed CSV files under names of the caller's choosing."""
 
+import csv
+import io
 import re
 import shutil
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -10,63 +12,64 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmap.session import concurrently
 from tillmap.sources.files import arrow_location, new_file, qualified
-from tillmap.sources.scratch import scratch_path
-
-_COPY_BUFFER_BYTES = 8 << 20
+from tillmap.sources.scratch import materialize, scratch_path, scratch_scope
 
+# Doubled quotes and untrimmed text, so that every value reads back as it was.
+LOSSLESS_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def csv_record(*values: Column | str) -> Column:
-    """The values as one CSV record: nulls empty, and text quoted where it has to be."""
-    fields = []
-    for value in values:
-        text = F.concat_ws("", value)
-        quoted = F.format_string('"%s"', F.replace(text, F.lit('"'), F.lit('""')))
-        fields.append(F.when(text.rlike(r'[",\r\n]|\A\s|\s\z'), quoted).otherwise(text))
-    return F.concat_ws(",", *fields)
+_COPY_BUFFER_BYTES = 8 << 20
 
 
-def write_csv_files(records: DataFrame, order: Sequence[str], folder: str) -> None:
-    """Write each `record` to the file `path` under `folder`, below that file's `header` line.
+def write_csv_files(
+    rows: DataFrame, columns: Mapping[str, Column | str], order: Sequence[str], folder: str
+) -> None:
+    """Write each row to the file `path` under `folder`. `columns` maps headers to their values.
 
     Sorting and writing are spread evenly over the cluster, however large one file is. All that is
     left to a single task per file is to string its finished parts together, byte for byte.
     """
-    spark = records.sparkSession
-    parts_dir = scratch_path(spark, "csv-parts")
-    named = records.withColumn("file", F.md5("path"))
-    (
-        named.repartitionByRange("file", *order)
-        .sortWithinPartitions("file", *order)
-        .select("file", "record")
-        .write.option("compression", "none")
-        .partitionBy("file")
-        .text(parts_dir)
-    )
-    files = named.select("file", "path", "header").distinct()
-    join_parts = partial(_join_parts, parts_dir=parts_dir, folder=qualified(spark, folder))
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "file")
-    spread.mapInArrow(join_parts, "path string").write.format("noop").mode("append").save()
+    spark = rows.sparkSession
+    named = rows.withColumn("_file", F.xxhash64("path"))
+    ordered = named.repartitionByRange("_file", *order).sortWithinPartitions("_file", *order)
+    parts = ordered.select("_file", *columns.values()).write.partitionBy("_file")
+    with scratch_scope(spark):
+        parts_dir = scratch_path(spark, "csv-parts")
+        _, files = concurrently(
+            spark,
+            lambda: parts.csv(parts_dir, compression="none", lineSep="\n", **LOSSLESS_CSV),
+            lambda: materialize(named.select("_file", "path").distinct()),
+        )
+        join = partial(_join_parts, _header_line(columns), parts_dir, qualified(spark, folder))
+        joined = files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(join, "n long")
+        joined.write.format("noop").mode("append").save()
+
+
+def _header_line(headers: Mapping) -> bytes:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(headers)
+    return line.getvalue().encode()
 
 
 def _join_parts(
-    batches: Iterator[pa.RecordBatch], parts_dir: str, folder: str
+    header: bytes, parts_dir: str, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     source, parts_root = arrow_location(parts_dir)
     target, root = arrow_location(folder)
     for batch in batches:
-        for file in batch.to_pylist():
-            found = source.get_file_info(pyarrow.fs.FileSelector(f"{parts_root}/file={file['file']}"))
-            parts = sorted((part for part in found if part.base_name.startswith("part-")), key=_rank)
-            with new_file(target, root, file["path"]) as output:
-                output.write(f"{file['header']}\n".encode())
-                for part in parts:
+        for key, path in zip(batch["_file"].to_pylist(), batch["path"].to_pylist()):
+            found = source.get_file_info(pyarrow.fs.FileSelector(f"{parts_root}/_file={key}"))
+            parts = [part for part in found if part.base_name.startswith("part-")]
+            with new_file(target, root, path) as output:
+                output.write(header)
+                for part in sorted(parts, key=_place):
                     with source.open_input_stream(part.path) as content:
                         shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
-        yield batch.select(["path"])
+        yield pa.record_batch({"n": [batch.num_rows]})
 
 
-def _rank(part: pyarrow.fs.FileInfo) -> tuple[int, int]:
+def _place(part: pyarrow.fs.FileInfo) -> tuple[int, int]:
     """Parts are named by their partition, then by a counter within it."""
-    partition, counter = re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", part.base_name).groups()
+    partition, counter = re.fullmatch(r"part-(\d+)-.*c(\d+)\.csv", part.base_name).groups()
     return int(partition), int(counter)

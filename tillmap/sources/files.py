@@ -43,21 +43,38 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
-
-
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a uniquely named folder in `parent` that is removed when the application ends."""
+def _make_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
+    return folder
+
+
+def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a uniquely named folder in `parent`, which is removed when the application ends."""
+    folder = _make_folder(spark, parent, prefix)
+    system, location = _resolve(spark, folder)
     system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a uniquely named folder in `parent`, which is removed when the block ends."""
+    folder = _make_folder(spark, parent, prefix)
+    system, location = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _resolve(spark, source)
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and plain path behind a `qualified` path, for use inside tasks."""
     origin = re.match(_SCHEME_AND_HOST, path).group()
@@ -85,7 +102,7 @@ def file_key(uri: Column | str = "_metadata.file_path") -> Column:
 
 
 def with_names(files: DataFrame, root: str) -> DataFrame:
-    """Add `file_key` and, relative to `root`, the `path`, `folder` and `file_name` of each `uri`."""
+    """Add each `uri`'s `file_key` and `file_name`, and its `path` and `folder` below `root`."""
     base = re.sub(_SCHEME_AND_HOST, "", qualified(files.sparkSession, root)).rstrip("/")
     encoded = F.regexp_replace("uri", _SCHEME_AND_HOST, "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -100,27 +117,41 @@ def with_names(files: DataFrame, root: str) -> DataFrame:
     )
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """`len(rows.inputFiles())`, without fetching the names from the JVM one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def scanned_files(scan: DataFrame, root: str) -> DataFrame:
     """One row per file behind `scan`, with `file_no` counting them in path order.
 
     This is Spark's own listing. Unlike the scan's rows it includes files of zero bytes.
     """
-    uris = sorted((uri.replace(":///", ":/", 1) for uri in scan.inputFiles()), key=unquote)
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
+    lines = names.mkString("\n")
+    uris = sorted((uri.replace(":///", ":/", 1) for uri in lines.split("\n") if uri), key=unquote)
     listing = pa.table([uris, range(len(uris))], schema=_LISTING)
-    return with_names(scan.sparkSession.createDataFrame(listing), root)
+    return with_names(spark.createDataFrame(listing), root)
 
 
 def file_versions(scan: DataFrame) -> DataFrame:
     """The `uri`, `size` and `modified` time of each file of a binaryFile scan, left unread."""
-    return scan.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified"),
+    return scan.selectExpr(
+        "_metadata.file_path AS uri", "length AS size", "modificationTime AS modified"
     )
 
 
+def list_names(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The files at any depth under `root` whose name matches the glob."""
+    return scanned_files(_scan_files(spark, root, pattern), root)
+
+
 def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The files at any depth under `root` whose name matches the glob, with size and time."""
-    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    listing = scanned_files(scan, root).drop("file_no")
-    return listing.join(file_versions(scan), "uri", "left").fillna({"size": 0})
+    """`list_names`, with each file's `size` and, unless it is empty, its `modified` time."""
+    scan = _scan_files(spark, root, pattern)
+    return scanned_files(scan, root).join(file_versions(scan), "uri", "left").fillna({"size": 0})
+
+
+def _scan_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    return spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)

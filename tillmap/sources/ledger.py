@@ -9,11 +9,14 @@ Every change is one new version of the ledger folder, holding only what it adds:
 Entries and log appear together or not at all, so the log is a true record of the consumed files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmap.functions.money import MONEY
+from tillmap.session import concurrently
 from tillmap.sources.versions import VersionedFolder, table_path
 
 FEED = ["branch", "source"]
@@ -89,15 +92,17 @@ class Ledger:
         self, log: DataFrame, entries: DataFrame | None, replaced_days: DataFrame | None = None
     ) -> None:
         """Store all of the given rows or none. The log's `rows_added` must count the entries."""
+        writers = {"log": _conform(log, _LOG).write}
+        if entries is not None:
+            # Rebalancing splits a large feed among tasks. In date order, readers can skip by date.
+            by_feed = _conform(entries, _ENTRIES).hint("rebalance", *FEED)
+            writers["entries"] = by_feed.sortWithinPartitions(*FEED_DAY).write.partitionBy(*FEED)
+        if replaced_days is not None:
+            writers["replaced_days"] = _conform(replaced_days, _REPLACED_DAYS).write
         number = max(self._versions, default=-1) + 1
         with self._folder.publish(number) as draft:
-            _conform(log, _LOG).hint("rebalance").write.parquet(table_path(draft, "log"))
-            if entries is not None:
-                by_feed = _conform(entries, _ENTRIES).hint("rebalance", *FEED)
-                by_feed.write.partitionBy(*FEED).parquet(table_path(draft, "entries"))
-            if replaced_days is not None:
-                days = _conform(replaced_days, _REPLACED_DAYS)
-                days.write.parquet(table_path(draft, "replaced_days"))
+            writes = [partial(writers[name].parquet, table_path(draft, name)) for name in writers]
+            concurrently(self._folder.spark, *writes)
         self._versions.append(number)
 
     def _holding(self, table: str) -> list[int]:
@@ -111,6 +116,16 @@ class Ledger:
         return self._table("entries", _ENTRIES, **options).fillna("", FEED)
 
 
+def among_dates(entries: DataFrame) -> Column:
+    """A filter for the payout dates of some entries, by which a scan skips all other times.
+
+    The dates are collected; the calendar bounds their number.
+    """
+    dates = [row.payout_date for row in entries.select("payout_date").dropna().distinct().collect()]
+    literals = ", ".join(f"DATE '{date}'" for date in dates)
+    return F.expr(f"payout_date IN ({literals or 'NULL'})")
+
+
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the schema's columns, null where `rows` has none of that name."""
     present = set(rows.columns)

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmap.sources.files import qualified, temporary_folder
+from tillmap.session import concurrently
+from tillmap.sources.files import application_folder, qualified, temporary_folder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,12 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage. What is written there lasts as long as the application."""
-    parent = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, parent)
-    if key not in _application_folders:
-        _application_folders[key] = temporary_folder(spark, qualified(spark, parent), "tillmap")
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in shared storage, kept until the application or `scratch_scope` ends."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables of a block when it ends, so that a stream does not pile them up."""
+    with temporary_folder(spark, _current_folder(spark), "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
@@ -35,6 +47,20 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
 
     This cuts the lineage, and it gives the planner the table's true size to choose joins by.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    path = scratch_path(read_with or rows.sparkSession, "table")
     rows.write.parquet(path)
     return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent tables at the same time."""
+    return concurrently(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _session_folder(spark, shared_folder(spark))
+
+
+@cache
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    return application_folder(spark, qualified(spark, parent), "tillmap")

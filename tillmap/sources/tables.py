@@ -1,9 +1,12 @@
 """The input tables, one Parquet file or folder each, and their declared schemas."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmap.session import concurrently
+
 _EXPORT_ROW = "row_id bigint, branch string, drop_no int"
 
 SCHEMAS = {
@@ -38,7 +41,7 @@ SCHEMAS = {
         "row_id bigint, lc_ply_pid string, loc_pid string, nsw_loca_2 string, geometry_json string"
     ),
     "lga_boundaries": "row_id bigint, lg_ply_pid string, nsw_lga__3 string, geometry_json string",
-    "territory_lists": "list_name string, place string",
+    "territory_lists": "row_id bigint, list_name string, place string",
 }
 
 # Columns that read as null when a table lacks them.
@@ -69,7 +72,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
 def stream_table(

@@ -6,11 +6,13 @@ that stops halfway changes nothing. Published versions are never altered or remo
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmap.session import concurrently
 from tillmap.sources import files
 
 _PREFIX = "version="
@@ -26,14 +28,12 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
+        self._contents: dict[int, list[str]] = {}
 
     def numbers(self) -> list[int]:
         names = files.child_names(self.spark, self.root)
         return sorted(int(name[len(_PREFIX) :]) for name in names if name.startswith(_PREFIX))
 
-    def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
-
     def path(self, number: int) -> str:
         return f"{self.root}/{_PREFIX}{number}"
 
@@ -47,33 +47,34 @@ class VersionedFolder:
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Yield a draft folder, and publish it as the given or next version if all goes well."""
-        target = self.path(self.next_number() if number is None else number)
-        holder = files.temporary_folder(self.spark, self.root, "_drafts")
-        draft = files.temporary_folder(self.spark, holder, "draft")
-        yield draft
-        if files.exists(self.spark, target):
-            raise ConcurrentWriteError(f"{target} was published by another run")
-        files.rename(self.spark, draft, target)
-        # A rename onto a folder that appeared just now moves the draft inside it.
-        if files.exists(self.spark, target + draft[len(holder) :]):
-            raise ConcurrentWriteError(f"{target} was published by another run")
-
-    def write_tables(self, number: int, **tables: DataFrame) -> None:
+        target = self.path(max(self.numbers(), default=-1) + 1 if number is None else number)
+        taken = ConcurrentWriteError(f"{target} was published by another run")
+        with files.temporary_folder(self.spark, self.root, "_draft") as draft:
+            yield draft
+            if files.exists(self.spark, target):
+                raise taken
+            files.rename(self.spark, draft, target)
+        # A rename onto a folder that appeared just now leaves the draft hidden inside it.
+        if files.exists(self.spark, target + draft.removeprefix(self.root)):
+            raise taken
+
+    def write_tables(self, tables: dict[str, DataFrame], number: int | None = None) -> None:
         """Publish the given tables together as one version."""
         with self.publish(number) as draft:
-            for name, rows in tables.items():
-                rows.write.parquet(table_path(draft, name))
+            writes = [
+                partial(rows.write.parquet, table_path(draft, name)) for name, rows in tables.items()
+            ]
+            concurrently(self.spark, *writes)
 
     def holding(self, table: str) -> list[int]:
         """The versions that have a table of this name."""
-        paths = {number: table_path(self.path(number), table) for number in self.numbers()}
-        return [number for number, path in paths.items() if files.exists(self.spark, path)]
-
-    def read_table(
-        self, table: str, schema: str, numbers: list[int] | None = None, **options
-    ) -> DataFrame:
-        """The table's rows in the given or all versions, each with its `version`."""
-        numbers = self.holding(table) if numbers is None else numbers
+        numbers = self.numbers()
+        for number in set(numbers) - set(self._contents):
+            self._contents[number] = files.child_names(self.spark, self.path(number))
+        return [number for number in numbers if f"table={table}" in self._contents[number]]
+
+    def read_table(self, table: str, schema: str, numbers: list[int], **options) -> DataFrame:
+        """The table's rows in the given versions, each with its `version`."""
         declared = StructType.fromDDL(f"{schema}, version bigint")
         if not numbers:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in declared]
@@ -95,6 +96,17 @@ def publish_table(rows: DataFrame, output_dir: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(output.latest())
 
 
+def publish_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) -> list[DataFrame]:
+    """`publish_table` for several tables that must appear together."""
+    output = VersionedFolder(spark, output_dir)
+    output.write_tables(tables)
+    folder = output.latest()
+    return [
+        spark.read.schema(rows.schema).parquet(table_path(folder, name))
+        for name, rows in tables.items()
+    ]
+
+
 def latest_output(spark: SparkSession, output_dir: str) -> str:
     """The folder that holds the current result of a job that wrote to `output_dir`."""
     return VersionedFolder(spark, output_dir).latest()

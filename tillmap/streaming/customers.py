@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmap.operators.borders import shape_id
 from tillmap.operators.joins import null_safe_join
-from tillmap.operators.spatial_join import intersecting_shapes, layer_chains
-from tillmap.plans import owners
-from tillmap.plans.owners import BRANDS, STATE
-from tillmap.plans.territories import RULES, TerritoryRules, listed_places, ranked_lgas
+from tillmap.operators.spatial.chains import border_chains, shape_id
+from tillmap.operators.spatial.join import intersecting_shapes
+from tillmap.plans.maps import owners
+from tillmap.plans.maps.owners import BRANDS, STATE
+from tillmap.plans.maps.territories import RULES, TerritoryRules, listed_places, ranked_lgas
 from tillmap.sources.scratch import materialize
 from tillmap.streaming.tables import StreamTables, Table, maintain_tables
 
@@ -82,17 +82,17 @@ def keep_territories(
     A name moves to another territory when a namesake arrives that touches a better one.
     """
     ranked = ranked_lgas(lgas, lists, rules)
-    lga_chains = layer_chains(None, ranked)
-    ranks = ranked.groupBy(shape_id().alias("right_shape")).agg(F.min("lga_rank").alias("rank"))
+    lga_chains = border_chains(ranked)
+    ranks = ranked.groupBy(shape_id().alias("b_shape")).agg(F.min("lga_rank").alias("rank"))
     ranks = materialize(ranks)
     excluded = listed_places(lists, rules.excluded_localities, "suburb")
 
     def changes(rows: DataFrame, tables: StreamTables) -> dict[Table, DataFrame]:
         shown = rows.join(excluded, "suburb", "left_anti")
-        touched = intersecting_shapes(layer_chains(shown, None).union(lga_chains))
+        touched = intersecting_shapes(border_chains(shown), lga_chains)
         best_rank = F.min("rank").alias("rank")
-        best = touched.join(ranks, "right_shape").groupBy("left_shape").agg(best_rank)
-        features = null_safe_join(shown.withColumn("left_shape", shape_id()), best, ["left_shape"])
+        best = touched.join(ranks, "b_shape").groupBy("a_shape").agg(best_rank)
+        features = null_safe_join(shown.withColumn("a_shape", shape_id()), best, ["a_shape"])
         arrived = features.groupBy("suburb").agg(F.count("*").alias("n_features"), best_rank)
         names = tables.read(_NAMES, only=arrived).union(arrived).groupBy("suburb")
         return {_NAMES: names.agg(F.sum("n_features").alias("n_features"), best_rank)}

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmap.functions.money import MONEY
 from tillmap.operators.joins import null_safe_join
-from tillmap.plans.cleaning import order_headers
-from tillmap.plans.export_audits import value_errors
-from tillmap.plans.ingest import find_exports, numbered_drops, refresh_from_files
-from tillmap.plans.ledger_reports import DAY_TOTALS, daily_totals
-from tillmap.plans.providers import EXPORT_SUFFIX, ORDERS_SUFFIX
-from tillmap.sources.files import file_versions, list_files, with_names
-from tillmap.sources.ledger import AMOUNTS, FEED_DAY, Ledger
+from tillmap.plans.payments.cleaning import order_headers
+from tillmap.plans.payments.export_audits import value_errors
+from tillmap.plans.payments.ingest import find_exports, numbered_drops, refresh_from_files
+from tillmap.plans.payments.ledger_reports import DAY_TOTALS, daily_totals
+from tillmap.plans.payments.providers import EXPORT_SUFFIX, ORDERS_SUFFIX
+from tillmap.sources.files import file_versions, list_names, with_names
+from tillmap.sources.ledger import AMOUNTS, FEED_DAY, Ledger, among_dates
 from tillmap.sources.scratch import materialize
 from tillmap.streaming.tables import StreamTables, Table, maintain_tables, start_batches
 
@@ -66,8 +66,8 @@ def ingest_drops(
     )
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        arrived = with_names(materialize(batch, read_with=spark), drop_dir)
-        orders = list_files(spark, drop_dir, f"*{ORDERS_SUFFIX}")
+        arrived = with_names(batch, drop_dir)
+        orders = list_names(spark, drop_dir, f"*{ORDERS_SUFFIX}")
         exports = numbered_drops(find_exports(feeds, arrived, orders, shared_orders=True))
         refresh_from_files(exports, drop_dir, Ledger(spark, ledger_dir))
 
@@ -86,9 +86,7 @@ def keep_daily_totals(
 
     def changes(rows: DataFrame, tables: StreamTables) -> dict[Table, DataFrame]:
         sound = rows.where("is_payment AND payout_date IS NOT NULL AND NOT (bad_gross OR bad_net)")
-        # With the batch's dates as a filter, the scan skips the files of all other times.
-        span = sound.agg(F.min("payout_date"), F.max("payout_date")).first()
-        seen = tables.read(_ENTRIES).where(F.col("payout_date").between(*map(F.lit, span)))
+        seen = tables.read(_ENTRIES).where(among_dates(sound))
         new = materialize(null_safe_join(sound.select(entry).distinct(), seen, entry, "left_anti"))
         added = daily_totals(new)
         sums = [F.sum("n_entries"), *[F.sum(name).cast(_SUM) for name in DAY_TOTALS[1:]]]

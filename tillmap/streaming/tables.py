@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmap.operators.joins import null_safe_join
-from tillmap.sources.scratch import materialize
+from tillmap.sources.scratch import materialize, scratch_scope
 from tillmap.sources.versions import VersionedFolder
 
 # After this many batches a keyed table is written out in full, so that reads stay short.
@@ -61,7 +61,7 @@ class StreamTables:
                 tables[table.snapshot] = _latest(rows, table)
             else:
                 tables[table.name] = rows
-        self._folder.write_tables(batch_id, **tables)
+        self._folder.write_tables(tables, batch_id)
 
     def _history(self, table: Table) -> DataFrame:
         snapshot = self._folder.holding(table.snapshot)[-1:]
@@ -88,9 +88,17 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run `handle` on each micro-batch: every `interval`, or until nothing is left without one."""
+    spark = stream.sparkSession
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read exactly once, which also commits any state store. It is handed on in
+        # the caller's session, because a stream's own may have adaptive execution switched off.
+        with scratch_scope(spark):
+            handle(materialize(batch, read_with=spark), batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(run).trigger(**trigger).start()
 
 
 def maintain_tables(
@@ -101,13 +109,9 @@ def maintain_tables(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that stores the `changes` that each micro-batch makes to the job's tables."""
-    spark = stream.sparkSession
-    tables = StreamTables(spark, job_dir)
+    tables = StreamTables(stream.sparkSession, job_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch is read, so that any state store commits. It is handed on in the
-        # caller's session, because a stream's own may have adaptive execution switched off.
-        rows = materialize(batch, read_with=spark)
+    def handle(rows: DataFrame, batch_id: int) -> None:
         if not tables.has_batch(batch_id):
             tables.apply(batch_id, changes(rows, tables))
 
