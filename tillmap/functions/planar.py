@@ -73,6 +73,10 @@ class Segment:
         values = (self.start.x, self.start.y, self.end.x, self.end.y)
         return {prefix + name: value for name, value in zip(SEGMENT, values)}
 
+    @property
+    def ends(self) -> tuple[Point, Point]:
+        return self.start, self.end
+
     @cached_property
     def dx(self) -> Column:
         return self.end.x - self.start.x
@@ -98,6 +102,9 @@ class Segment:
         in_line = F.abs(self.side_of(point)) <= (F.abs(self.dx) + F.abs(self.dy)) * margin
         return self.box.meets(point.box.widened(margin)) & in_line
 
+    def ends_at(self, point: Point) -> Column:
+        return point.struct.isin(self.start.struct, self.end.struct)
+
     def separates(self, other: "Segment") -> Column:
         """1 if the ends of `other` lie on either side of this line, 0 if one is on it, else -1."""
         return -F.sign(self.side_of(other.start)) * F.sign(self.side_of(other.end))

@@ -59,7 +59,7 @@ def _cut_where_they_meet(edges: DataFrame, key: str) -> DataFrame:
     along = F.struct(edge.fraction_to(point), point.struct.alias("point"))
     cuts = (
         _meeting_points(edges, key)
-        .where(~point.struct.isin(edge.start.struct, edge.end.struct))
+        .where(~edge.ends_at(point))
         .groupBy(key, *SEGMENT)
         .agg(F.sort_array(F.collect_set(along))["point"].alias("cuts"))
     )

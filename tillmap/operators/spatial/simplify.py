@@ -145,8 +145,7 @@ def _obstacles(arcs: DataFrame, tolerance: float) -> DataFrame:
     held = F.when(segment.holds(point), F.array("a_arc", "b_arc")).otherwise(F.array("b_arc"))
     near = (
         with_segments(around, "b_", lambda each: each.box.meets(point.box.widened(reach)))
-        .where(~point.struct.isin(segment.start.struct, segment.end.struct))
-        .where(segment.distance_to(point) <= reach)
+        .where(~segment.ends_at(point) & (segment.distance_to(point) <= reach))
         .select(F.explode(held).alias("arc"), point.struct.alias("point"))
     )
     ends = [Point(F.element_at("xs", end), F.element_at("ys", end)).struct for end in (1, -1)]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmap.functions.columns import lookup
@@ -99,21 +99,27 @@ def flag_missing_orders(files: DataFrame, orders: DataFrame | None) -> DataFrame
     return files.join(stocked, "branch", "left").select(*files.columns, problem.alias("problem"))
 
 
+def count_faults() -> list[Column]:
+    """Aggregates for a file's numbers of `bad_dates` and `bad_amounts`."""
+    amounts = F.count_if("bad_gross") + F.count_if("bad_net")
+    return [F.count_if("bad_date").alias("bad_dates"), amounts.alias("bad_amounts")]
+
+
+def rejection_reason() -> Column:
+    """A file's `problem`, or else the first of its `count_faults` that it has; null if sound."""
+    fault = "CASE WHEN bad_dates > 0 THEN 'bad_date' WHEN bad_amounts > 0 THEN 'bad_amount' END"
+    return F.coalesce("problem", F.expr(fault))
+
+
 def rejected_files(parsed: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """The files that a first load must refuse, with the first `reason` and the size of the damage.
 
     A file with one unreadable value is rejected whole, because loading the rest would move the
     feed's mark past the rows that are missing.
     """
-    files = parsed.groupBy(*FILE).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(bad_date) AS bad_dates"),
-        F.expr("count_if(bad_gross) + count_if(bad_net) AS bad_amounts"),
-    )
-    reason = """CASE WHEN problem IS NOT NULL THEN problem WHEN bad_dates > 0 THEN 'bad_date'
-                     WHEN bad_amounts > 0 THEN 'bad_amount' END AS reason"""
-    judged = flag_missing_orders(files, orders)
-    return judged.selectExpr(*FILE, reason, "n_rows", "bad_dates", "bad_amounts").dropna()
+    files = parsed.groupBy(*FILE).agg(F.count("*").alias("n_rows"), *count_faults())
+    judged = flag_missing_orders(files, orders).withColumn("reason", rejection_reason())
+    return judged.select(*FILE, "reason", "n_rows", "bad_dates", "bad_amounts").dropna()
 
 
 def accepted_payments(parsed: DataFrame, rejected: DataFrame) -> DataFrame:

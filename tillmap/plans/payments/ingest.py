@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tillmap.functions.columns import lookup
 from tillmap.operators.joins import null_safe_join
-from tillmap.plans.payments.cleaning import FILE, name_customers, parse_cells
+from tillmap.plans.payments.backfill import merge_exports
+from tillmap.plans.payments.cleaning import (
+    FILE,
+    count_faults,
+    name_customers,
+    parse_cells,
+    rejection_reason,
+)
 from tillmap.plans.payments.providers import (
     ORDER_HEADERS,
     PROVIDERS,
@@ -58,6 +65,24 @@ def ingest_uploads(
     return refresh_from_files(exports, upload_dir, Ledger(spark, ledger_dir))
 
 
+def backfill_drops(
+    spark: SparkSession, feeds: DataFrame, new_data_dir: str, ledger_dir: str
+) -> DataFrame:
+    """Upsert all numbered drops, consumed or not, and return what became of each file.
+
+    No mark applies, so an unreadable value anywhere in a file rejects it.
+    """
+    listing = list_names(spark, new_data_dir, "*.csv")
+    exports = numbered_drops(find_exports(feeds, listing, listing, shared_orders=True))
+    files, payments = _read_exports(materialize(exports.dropna(subset="drop_no")), new_data_dir)
+    faults = payments.groupBy("file_key").agg(*count_faults())
+    log = files.join(faults, "file_key", "left").withColumn("reason", rejection_reason())
+    log = materialize(log.withColumn("status", F.expr("if(reason IS NULL, 'merged', 'failed')")))
+    accepted = payments.join(log.where("reason IS NULL"), "file_key", "left_semi")
+    merge_exports(Ledger(spark, ledger_dir), accepted)
+    return log.select("path", *FILE, "status", "reason")
+
+
 def check_uploads(spark: SparkSession, feeds: DataFrame, upload_dir: str) -> DataFrame:
     """Before a refresh, list the exports that are ready, missing, misnamed or unusable.
 
@@ -122,28 +147,31 @@ def refresh_from_files(exports: DataFrame, root: str, ledger: Ledger) -> DataFra
     settled = log.where(F.col("reason").isNull() | ~F.col("reason").isin(*_PASSING_TROUBLES))
     pending = null_safe_join(exports, settled.select(*_FILE_VERSION), _FILE_VERSION, "left_anti")
     pending = materialize(pending.select(*FILE, *_FILE_VERSION, "file_key", "order_book"))
-    # Two numbers per new file, which is less than Spark's own listing holds for it.
-    keys = {key for file in pending.select("file_key", "order_book").collect() for key in file}
-    if not keys:
+    if pending.isEmpty():
         return log.select("path", *STATUS_COLUMNS).limit(0)
 
     drops = pending.select("drop_no").union(log.select("drop_no"))
-    csv, marks, last_drop = concurrently(
-        spark,
-        lambda: read_csv_files(spark, root, only=keys - {None}),
-        lambda: materialize(ledger.marks()),
-        lambda: drops.agg(F.max("drop_no")).first()[0] or 0,
+    pending = pending.fillna({"drop_no": 1 + (drops.agg(F.max("drop_no")).first()[0] or 0)})
+    (files, payments), marks = concurrently(
+        spark, lambda: _read_exports(pending, root), lambda: materialize(ledger.marks())
     )
-    contents = csv.files.select("file_key", "header", "splits", "n_records", "problem")
-    files = pending.fillna({"drop_no": last_drop + 1}).join(contents, "file_key")
-    files = materialize(_inspect(files, csv))
     rows_read = "if(problem = 'malformed', 0, n_records) AS rows_read"
     listed = files.selectExpr(*FILE, "file_key", *_FILE_VERSION, rows_read, "problem")
-    refresh = plan_refresh(listed, _payments(files.where("problem IS NULL"), csv), marks)
+    refresh = plan_refresh(listed, payments, marks)
     refresh.commit_to(ledger)
     return refresh.log.select("path", *STATUS_COLUMNS)
 
 
+def _read_exports(exports: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """The found exports with their `problem`, if any, and the payments of those that have none."""
+    # Two numbers per file, which is less than Spark's own listing holds for it.
+    keys = {key for file in exports.select("file_key", "order_book").collect() for key in file}
+    csv = read_csv_files(exports.sparkSession, root, only=keys - {None})
+    contents = csv.files.select("file_key", "header", "splits", "n_records", "problem")
+    files = materialize(_inspect(exports.join(contents, "file_key"), csv))
+    return files, _payments(files.where("problem IS NULL"), csv)
+
+
 def _inspect(exports: DataFrame, csv: CsvFiles) -> DataFrame:
     """Set the `problem`, if any, that an export shows before any of its values is read."""
     usable = csv.files.where(F.col("problem").isNull() & ~lacks(F.lit([*ORDER_HEADERS.values()])))
