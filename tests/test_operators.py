@@ -11,7 +11,7 @@ from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.graphs import components, hops_from
 from tests.support.tables import frame
 from tillmap.operators.edit_distance import similar_texts
-from tillmap.operators.graph import LINKS_PER_TASK, connected_components, nearest_sources
+from tillmap.operators.graph import LINKS_PER_TASK, both_ways, connected_components, nearest_sources
 from tillmap.operators.joins import MATCHES_PER_TASK, join_every_match
 from tillmap.operators.ordering import (
     ROWS_PER_WINDOW,
@@ -123,7 +123,7 @@ def test_nearest_sources_match_a_search_from_each(spark, links_per_task):
         for node, hops in hops_from(source, links).items():
             offers[node].append((hops, priority, source))
     found = nearest_sources(
-        frame(spark, "a bigint, b bigint", links),
+        both_ways(frame(spark, "a bigint, b bigint", links)),
         frame(spark, "node bigint, priority int", sources.items()),
         frame(spark, "place int, node bigint", enumerate(nodes)),
         links_per_task,

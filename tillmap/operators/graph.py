@@ -1,4 +1,4 @@
-"""Connected components and hop distances on undirected links (`a`, `b`) between whole numbers.
+"""Connected components and hop distances on links (`a`, `b`) between whole numbers.
 
 Maps give graphs with very long paths, on which one shuffle per step along a path would never end.
 Both jobs therefore let a task work through a bounded number of links in memory.
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmap.sources.scratch import materialize
+from tillmap.sources.scratch import materialize, materialize_all
 
 LINKS_PER_TASK = 250_000
 
@@ -55,34 +55,35 @@ def nearest_sources(
 ) -> DataFrame:
     """Each `node` that a source can reach, with the `hops` to the nearest, called its `origin`.
 
-    `sources` has `node` and `priority`; ties go to the lower priority, then the lower node.
+    A link leads from `a` to `b` only. `sources` has `node` and `priority`; ties go to the lower
+    priority, then the lower node.
+
     `places` gives each node a `place`, such that neighbours mostly sort close together. Links are
     cut into blocks in that order. Each pass searches a block to its end, and only blocks that
     have heard of a better path are searched again, so passes count blocks crossed and not hops.
     """
-    links = _simple(links)
-    n_blocks = 1 + 2 * links.count() // links_per_task
-    placed = both_ways(links).join(places.withColumnRenamed("node", "b"), "b")
+    n_blocks = 1 + links.count() // links_per_task
+    placed = links.select("a", "b").join(places.selectExpr("node AS b", "place"), "b")
     blocks = placed.repartitionByRange(n_blocks, "place", "b", "a")
-    blocks = materialize(blocks.select("a", "b", F.spark_partition_id().alias("block")))
-
+    blocks = blocks.select("a", "b", F.spark_partition_id().alias("block"))
     label = ["hops", "priority", "origin", "pass_no", "found_in"]
     labels = sources.selectExpr("node", "0", "int(priority)", "node", "0", "-1").toDF("node", *label)
-    labels = materialize(labels)
+    blocks, labels = materialize_all(blocks, labels)
+    stirred = blocks
     for pass_no in itertools.count(1):
-        news = labels.where(F.col("pass_no") == pass_no - 1)
-        stirred = blocks.join(news, F.expr("a = node AND block != found_in"), "left_semi")
-        if stirred.isEmpty():
-            return labels.drop("pass_no", "found_in")
         offers = (
-            blocks.join(stirred.select("block").distinct(), "block", "left_semi")
-            .join(labels.selectExpr("node AS a", "hops", "priority", "origin"), "a", "left")
+            stirred.join(labels.selectExpr("node AS a", "hops", "priority", "origin"), "a", "left")
             .groupBy("block")
             .applyInArrow(_search, "node long, hops int, priority int, origin long, found_in int")
             .withColumn("pass_no", F.lit(pass_no))
         )
         best = labels.unionByName(offers).groupBy("node").agg(F.min(F.struct(*label)).alias("best"))
         labels = materialize(best.select("node", "best.*"))
+        news = labels.where(F.col("pass_no") == pass_no)
+        told = blocks.join(news, F.expr("a = node AND block != found_in"), "left_semi")
+        if told.isEmpty():
+            return labels.drop("pass_no", "found_in")
+        stirred = blocks.join(materialize(told.select("block").distinct()), "block", "left_semi")
 
 
 def _simple(links: DataFrame) -> DataFrame:

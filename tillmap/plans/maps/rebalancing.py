@@ -1,9 +1,10 @@
 """Even out the customer loads of two sales territories by moving localities across their border.
 
-Localities only move from the heavier territory to the lighter one, and only when they touch it, so
-the lighter one gains no detached pocket. The heavier one is held together by a spanning forest that
-is rooted deep inside each of its regions. Only leaves of that forest move, so any number can go in
-one pass without splitting a region. The heaviest go first, which keeps the changes few.
+Land only moves from the heavier territory to the lighter one. The heavier one is held together by a
+spanning forest that is rooted deep inside each of its regions. Every locality on a path from the
+border up to a root heads a *lot*, together with whatever hangs from it off those paths. Moved from
+the bottom of the forest up, each lot touches the lighter territory when its turn comes and leaves
+nothing hanging. So any number can go in one pass without making a pocket or splitting a region.
 """
 
 import itertools
@@ -19,6 +20,7 @@ from tillmap.plans.maps.geography import postal_localities
 from tillmap.plans.maps.owners import STATE
 from tillmap.plans.maps.regions import LocalityGraph
 from tillmap.plans.maps.territories import RULES, TerritoryRules
+from tillmap.session import concurrently
 from tillmap.sources.scratch import materialize
 
 # Loads are counted in whole millionths of a customer, so that sums do not depend on their order.
@@ -41,22 +43,20 @@ def rebalance(
 ) -> DataFrame:
     """The localities of the first two territories, with `territory_before` and `territory_after`.
 
-    Moves stop when the loads differ by at most `tolerance` of their sum, or when no locality that
-    is free to move would narrow the gap.
+    Moves stop when the loads differ by at most `tolerance` of their sum, or when nothing that is
+    free to move would narrow the gap.
     """
     loads = materialize(loads.where("rank IN (0, 1)"))
-    weights = loads.groupBy("node", "rank").agg(
-        F.sum(F.expr(f"bigint(rint(customers * {_UNIT}))")).alias("load")
-    )
-    first, second = weights.agg(*[F.expr(f"nvl(sum(if(rank = {r}, load, 0)), 0)") for r in (0, 1)]).first()
-    heavy = int(second > first)
-    gap, allowed = abs(first - second), tolerance * (first + second)
+    weights = loads.groupBy("node", "rank").agg(F.expr(f"sum(bigint(customers * {_UNIT})) AS load"))
+    totals = dict(weights.groupBy("rank").sum("load").collect())
+    first, second = totals.get(0, 0), totals.get(1, 0)
+    heavy, gap, allowed = int(second > first), abs(first - second), int(tolerance * (first + second))
 
     moves = weights.select("node").limit(0)
     if gap > allowed:
         links = graph.links.where(f"a_rank = {heavy} AND b_rank = {heavy}")
         nodes = _rooted(graph, links, heavy).join(weights.select("node", "load"), "node")
-        moves = _peel(nodes, links, gap, allowed)
+        moves = _give_way(nodes.join(graph.nodes, "node"), both_ways(links), gap, allowed)
     moved = loads.join(moves.withColumn("new_rank", F.lit(1 - heavy)), "node", "left")
     return moved.select(
         "suburb_row_id",
@@ -69,80 +69,99 @@ def rebalance(
 
 
 def _rooted(graph: LocalityGraph, links: DataFrame, heavy: int) -> DataFrame:
-    """The nodes of the heavy regions that reach the border, with `on_border` and a `depth`.
+    """The nodes of the heavy regions that reach the border, with `on_border` and a `height`.
 
-    A region's root is its node farthest from the border. Every other node has a neighbour of lower
-    depth, through which it stays connected to the root.
+    A region's root is its node farthest from the border. Every other node has a higher neighbour,
+    through which it stays connected to the root.
     """
+    steps = both_ways(links)
     frontier = graph.links.where("a_rank + b_rank = 1")
     border = frontier.selectExpr(f"if(a_rank = {heavy}, a, b) AS node", "0 AS priority").distinct()
-    inland = nearest_sources(links, border, graph.nodes).selectExpr("node", "hops AS inland")
+    inland, regions = concurrently(
+        links.sparkSession,
+        lambda: nearest_sources(steps, border, graph.nodes).selectExpr("node", "hops AS inland"),
+        lambda: connected_components(links),
+    )
     roots = (
-        inland.join(connected_components(links), "node", "left")
+        inland.join(regions, "node", "left")
         .groupBy(F.nvl("component", "node"))
-        .agg(F.expr("min_by(node, (-inland, node)) AS node"), F.expr("0 AS priority"))
+        .agg(F.expr("max_by(node, (inland, node)) AS node"), F.expr("0 AS priority"))
     )
-    return inland.join(nearest_sources(links, roots, graph.nodes), "node").selectExpr(
-        "node", "inland = 0 AS on_border", "struct(hops, -inland AS outward, node) AS depth"
+    return inland.join(nearest_sources(steps, roots, graph.nodes), "node").selectExpr(
+        "node", "inland = 0 AS on_border", "struct(-hops AS level, inland, node) AS height"
     )
 
 
-def _peel(nodes: DataFrame, links: DataFrame, gap: int, allowed: float) -> DataFrame:
+def _give_way(nodes: DataFrame, neighbours: DataFrame, gap: int, allowed: int) -> DataFrame:
     """The nodes to move. A node's `moved_in` is the pass that moved it, null while it stays."""
-    nodes = materialize(nodes.withColumn("moved_in", F.lit(None).cast("int")))
-    neighbours = both_ways(links)
+    nodes = nodes.withColumn("moved_in", F.lit(None).cast("int"))
     last_useful_pass = 0
     for pass_no in itertools.count(1):
-        batch = materialize(_next_batch(_free_to_move(nodes, neighbours), gap))
-        load = batch.agg(F.sum("load")).first()[0]
+        nodes = materialize(nodes)
+        members = _in_lots(nodes.where("moved_in IS NULL"), neighbours)
+        lots, load = _choose_lots(members, gap, allowed)
         if load is None:
             break
-        exposed = neighbours.join(batch.selectExpr("node AS a"), "a").selectExpr("b AS node").distinct()
-        nodes = materialize(
-            nodes.join(batch.selectExpr("node", f"{pass_no} AS now"), "node", "left")
-            .join(exposed.withColumn("exposed", F.lit(True)), "node", "left")
-            .selectExpr(
-                "node",
-                "load",
-                "depth",
-                "on_border OR exposed IS TRUE AS on_border",
-                "nvl(moved_in, now) AS moved_in",
-            )
+        leaving = members.join(lots, "lot", "left_semi").selectExpr("node", f"{pass_no} AS now")
+        exposed = neighbours.join(leaving, F.expr("a = node"), "left_semi")
+        nodes = (
+            nodes.join(leaving, "node", "left")
+            .join(exposed.selectExpr("b AS node", "true AS exposed").distinct(), "node", "left")
+            .withColumn("on_border", F.expr("on_border OR exposed IS TRUE"))
+            .withColumn("moved_in", F.nvl("moved_in", "now"))
+            .select(nodes.columns)
         )
         gap -= 2 * load
-        if load:
-            last_useful_pass = pass_no
+        last_useful_pass = pass_no if load else last_useful_pass
         if gap <= allowed:
             break
     return nodes.where(F.col("moved_in") <= last_useful_pass).select("node")
 
 
-def _free_to_move(nodes: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The border nodes that no other node needs as its way to the root."""
-    staying = nodes.where("moved_in IS NULL")
-    parents = (
-        neighbours.join(staying.selectExpr("node AS a", "depth AS own_depth"), "a")
-        .join(staying.withColumnRenamed("node", "b"), "b")
-        .where("depth < own_depth")
+def _in_lots(nodes: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Add each node's `lot`, and whether the node `carries` another lot.
+
+    Nodes hang from inland and light neighbours where they can, which leaves the others free to go.
+    """
+    forest = materialize(
+        neighbours.join(nodes.selectExpr("node AS a", "height AS a_height"), "a")
+        .join(nodes.withColumnRenamed("node", "b"), "b")
+        .where("height > a_height")
         .groupBy("a")
-        .agg(F.expr("min_by(b, (on_border, load, b)) AS node"))
+        .agg(F.expr("min_by(b, (on_border, load, b)) AS b"))
     )
-    return staying.where("on_border").join(parents.select("node").distinct(), "node", "left_anti")
+    border = nodes.where("on_border").selectExpr("node", "0 AS priority")
+    heads = nearest_sources(forest, border, nodes).selectExpr("node AS a")
+    carriers = forest.join(heads, "a").selectExpr("b AS node", "true AS carries").distinct()
+    placed = nodes.join(connected_components(forest.join(heads, "a", "left_anti")), "node", "left")
+    return placed.join(carriers, "node", "left").withColumn("lot", F.nvl("component", "node"))
 
 
-def _next_batch(free: DataFrame, gap: int) -> DataFrame:
-    """The heaviest nodes that together close no more than the gap.
+def _choose_lots(members: DataFrame, gap: int, allowed: int) -> tuple[DataFrame, int | None]:
+    """The lots to move in one pass and their load, which is None if there are none.
 
-    Failing that, the one node that overshoots least; failing that, the nodes without customers,
-    which may open the way to others.
+    Free lots go first, those with most customers per locality ahead, to keep the changes few. The
+    rest follow from the bottom of the forest up, for as long as they fit into the gap. If none
+    does, the free lot that overshoots least goes, or else the empty ones, to open a way to others.
     """
-    helpful = materialize(free.where(F.col("load") < gap).selectExpr("node", "load", "-load AS order"))
-    fitting = helpful.where(f"load > 0 AND 2 * load <= {gap}")
-    together = fitting.agg(F.sum("load")).first()[0]
-    if together and 2 * together <= gap:
-        return fitting
-    if together:
-        ranked = Running(["order", "node"], totals={"so_far": F.col("load")}).across(fitting)
-        return ranked.where(f"2 * so_far <= {gap}")
-    overshooting = helpful.where("load > 0").orderBy("load", "node").limit(1)
-    return helpful if overshooting.isEmpty() else overshooting
+    lots = members.groupBy("lot").agg(
+        F.expr("sum(load) AS load"),
+        F.expr("sum(load) / count(*) AS density"),
+        F.expr("max(height) AS height"),
+        F.expr("count(carries) = 0 AS free"),
+    )
+    urgency = F.expr(f"if(free AND 2 * load <= {gap + allowed}, -density, 0)")
+    lots = materialize(lots.withColumn("urgency", urgency))
+    queue = Running(["urgency", "height"], totals={"so_far": F.col("load")}).across(lots)
+    needed = f"2 * (so_far - load) < {gap - allowed}"
+    fitting = materialize(queue.where(f"{needed} AND 2 * so_far <= {gap + allowed}"))
+    if load := _load_of(fitting):
+        return fitting.where(f"so_far - load < {load}"), load
+
+    overshooting = lots.where(f"free AND load > 0 AND load < {gap}").orderBy("load", "lot").limit(1)
+    chosen = lots.where("free AND load = 0") if overshooting.isEmpty() else overshooting
+    return chosen, _load_of(chosen)
+
+
+def _load_of(lots: DataFrame) -> int | None:
+    return lots.agg(F.sum("load")).first()[0]

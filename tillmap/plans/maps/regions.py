@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmap.functions.geometry import geometry_json, with_measures
 from tillmap.functions.money import total
-from tillmap.operators.graph import connected_components, nearest_sources
+from tillmap.operators.graph import both_ways, connected_components, nearest_sources
 from tillmap.operators.joins import null_safe_join
 from tillmap.operators.spatial.chains import border_chains, shape_id
 from tillmap.operators.spatial.dissolve import dissolve
@@ -91,8 +91,8 @@ def nearest_territory(graph: LocalityGraph, rules: TerritoryRules = RULES) -> Da
     """For each locality outside the territories, the one that is fewest border crossings away."""
     assigned = graph.nodes.where(F.col("rank") < rules.fallback_rank)
     # A shortest path ends at the first assigned locality, so links between two of them are idle.
-    open_links = graph.links.where(F.greatest("a_rank", "b_rank") == rules.fallback_rank)
-    nearest = nearest_sources(open_links, assigned.withColumnRenamed("rank", "priority"), graph.nodes)
+    steps = both_ways(graph.links.where(F.greatest("a_rank", "b_rank") == rules.fallback_rank))
+    nearest = nearest_sources(steps, assigned.withColumnRenamed("rank", "priority"), graph.nodes)
     unassigned = graph.localities.where(F.col("rank") == rules.fallback_rank)
     return unassigned.join(nearest, "node", "left").select(
         "suburb_row_id",
