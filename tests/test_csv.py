@@ -86,7 +86,6 @@ def test_splits_may_fall_inside_quoted_fields(spark, tmp_path, configure, split_
     texts["late header.csv"] = "\n" * 150 + quoted("long\n" * 30) + "\n1\n"
     folder = write_files(tmp_path, texts)
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
-    configure("spark.sql.files.openCostInBytes", 0)
     configure("spark.sql.files.maxPartitionNum", 8)
     found = read_csv_files(spark, folder)
     assert found.files.where("size(splits) > 1").count() >= 2

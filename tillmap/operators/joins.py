@@ -18,6 +18,8 @@ def null_safe_join(
     This is also the way to attach a group's aggregate to its rows. Both sides get a shuffle of
     their own, which adaptive execution needs in order to split a hot key; a plain join would reuse
     the aggregate's partitioning, and a window would put the whole group in one task.
+
+    The join sorts fastest if the most telling key comes first.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))

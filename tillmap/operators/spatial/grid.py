@@ -9,7 +9,9 @@ that holds the lower left corner of the two boxes' overlap, so it comes out once
 The results have the columns of one side prefixed with `a_` and those of the other with `b_`.
 """
 
+from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,17 +29,24 @@ _SIZE = "greatest(xmax - xmin, ymax - ymin, 1e-9)"
 _LEVEL = f"int(ceil(log2({_SIZE}) / 4))"
 _BOXES_ACROSS_A_CELL = 4
 _FLATTEST_CELL = 1024
+_MOST_CELLS_PER_BOX = 64
 _VISITORS_PER_HOST = 64
 
 
 class _Level(NamedTuple):
-    """How many boxes of one level a side has, and their mean size and height."""
+    """How many boxes of one level a side has, and the cells that suit them."""
 
-    side: str
     level: int
     boxes: int
-    size: float
-    height: float
+    side: str
+    cell_width: float
+    cell_height: float
+
+    def cells_per_box(self, finer: "_Level") -> int:
+        """About how many cells one of these boxes would cover on the grid of a finer level."""
+        across = 1 + self.cell_width / finer.cell_width / _BOXES_ACROSS_A_CELL
+        down = 1 + self.cell_height / finer.cell_height / _BOXES_ACROSS_A_CELL
+        return int(across * down) if self.level > finer.level else 1
 
 
 class _Grid(NamedTuple):
@@ -45,7 +54,6 @@ class _Grid(NamedTuple):
 
     host: _Level
     visitors: list[_Level]
-    height: float
 
     @property
     def salts(self) -> int:
@@ -59,12 +67,12 @@ class _Grid(NamedTuple):
 
 def overlapping_boxes(a: DataFrame, b: DataFrame) -> DataFrame:
     """Each box of `a` with each box of `b` that shares a point with it."""
-    levels = _levels(a=a, b=b)
+    levels = _without_rare_giants(_levels({"a": a, "b": b}, height=_SIZE))
     grids = [
-        _Grid(host, [smaller for smaller in levels[:place] if smaller.side != host.side], host.size)
+        _Grid(host, [smaller for smaller in levels[:place] if smaller.side != host.side])
         for place, host in enumerate(levels)
     ]
-    return _join(a, b, grids)
+    return _join(_with_level(a, levels), _with_level(b, levels), grids)
 
 
 def overlapping_pairs(
@@ -74,12 +82,12 @@ def overlapping_pairs(
 
     The `identity` columns tell boxes apart. Every box is also paired with itself.
     """
-    hosts = _levels(b=boxes)
+    hosts = _without_rare_giants(_levels({"b": boxes}, height=_SIZE))
     visitors = [level._replace(side="a") for level in hosts]
-    grids = [_Grid(host, visitors[: place + 1], host.size) for place, host in enumerate(hosts)]
-    ranked = boxes.withColumn("level", F.expr(_LEVEL))
+    grids = [_Grid(host, visitors[: place + 1]) for place, host in enumerate(hosts)]
+    boxes = _with_level(boxes, hosts)
     a, b = (", ".join(f"{side}_{name}" for name in ("level", *identity)) for side in "ab")
-    return _join(ranked, ranked, grids, within).where(f"({a}) <= ({b})")
+    return _join(boxes, boxes, grids, within).where(f"({a}) <= ({b})")
 
 
 def boxes_around(points: DataFrame, boxes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -88,25 +96,39 @@ def boxes_around(points: DataFrame, boxes: DataFrame, within: Sequence[str] = ()
     A point is in one cell of a grid whatever the cell's shape, so flat boxes get flat cells.
     """
     specks = points.withColumns(Point.named().box.columns())
-    levels = _levels(a=specks, b=boxes)
+    height = f"greatest(ymax - ymin, {_SIZE} / {_FLATTEST_CELL})"
+    levels = _without_rare_giants(_levels({"a": specks, "b": boxes}, height))
     visitors = [level for level in levels if level.side == "a"]
-    grids = [
-        _Grid(host, visitors, max(host.height, host.size / _FLATTEST_CELL))
-        for host in levels
-        if host.side == "b"
-    ]
-    return _join(specks, boxes, grids, within)
+    grids = [_Grid(host, visitors) for host in levels if host.side == "b"]
+    return _join(_with_level(specks, levels), _with_level(boxes, levels), grids, within)
+
+
+def _levels(sides: dict[str, DataFrame], height: str) -> list[_Level]:
+    """The levels in use, smallest first. Within a level the side with more boxes comes last."""
+    sizes = [rows.selectExpr(_LEVEL, f"'{side}'", _SIZE, height) for side, rows in sides.items()]
+    levels = reduce(DataFrame.union, sizes).toDF("level", "side", "width", "height")
+    cell = [F.avg(extent) * _BOXES_ACROSS_A_CELL for extent in ("width", "height")]
+    found = levels.groupBy("level", "side").agg(F.count("*"), *cell).collect()
+    return sorted(_Level(level, boxes, side, *cell) for level, side, boxes, *cell in found)
+
+
+def _without_rare_giants(levels: list[_Level]) -> list[_Level]:
+    """Put the top levels on a finer grid if that takes fewer rows than a visit by all the rest."""
+    for top in sorted({each.level for each in levels}):
+        model = max(each for each in levels if each.level == top)
+        spans = {each: each.cells_per_box(model) for each in levels if each.level >= top}
+        rows = Counter()
+        for each, cells in spans.items():
+            rows[each.side] += each.boxes * cells
+        if max(spans.values()) <= _MOST_CELLS_PER_BOX and rows.total() <= 3 * model.boxes:
+            merged = sorted(model._replace(side=side, boxes=n) for side, n in rows.items())
+            return [each for each in levels if each.level < top] + merged
+    return levels
 
 
-def _levels(**sides: DataFrame) -> list[_Level]:
-    """The levels in use on each side, smallest first."""
-    measured = None
-    for side, boxes in sides.items():
-        sizes = boxes.selectExpr(f"'{side}'", _LEVEL, _SIZE, "ymax - ymin")
-        measured = sizes if measured is None else measured.union(sizes)
-    levels = measured.toDF("side", "level", "size", "height").groupBy("side", "level")
-    found = levels.agg(F.count("*"), F.avg("size"), F.avg("height")).collect()
-    return sorted((_Level(*row) for row in found), key=lambda each: (each.level, each.side))
+def _with_level(boxes: DataFrame, levels: list[_Level]) -> DataFrame:
+    top = max((each.level for each in levels), default=0)
+    return boxes.selectExpr("*", f"least({_LEVEL}, {top}) AS level")
 
 
 def _join(a: DataFrame, b: DataFrame, grids: list[_Grid], within: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +154,7 @@ def _in_cells(boxes: DataFrame, side: str, grids: list[_Grid], most_salts: int)
     places = [
         f"({number}, {grid.host.side == side}, {min(grid.salts, most_salts)},"
         f" {grid.levels_of(side)[0].level}, {grid.levels_of(side)[-1].level},"
-        f" {grid.host.size * _BOXES_ACROSS_A_CELL!r}d, {grid.height * _BOXES_ACROSS_A_CELL!r}d)"
+        f" {grid.host.cell_width!r}d, {grid.host.cell_height!r}d)"
         for number, grid in enumerate(grids)
     ]
     nowhere = "(0, false, 1, 1, 0, 1d, 1d)"
@@ -144,7 +166,7 @@ def _in_cells(boxes: DataFrame, side: str, grids: list[_Grid], most_salts: int)
 
     placed = (
         boxes.selectExpr("*", f"inline(array({', '.join(places) or nowhere})) AS ({names})")
-        .where(f"{_LEVEL} BETWEEN lowest AND highest")
+        .where("level BETWEEN lowest AND highest")
         .selectExpr("*", f"{cells('x', 'cell_width')} AS cell_x")
         .selectExpr("*", f"{cells('y', 'cell_height')} AS cell_y")
         .selectExpr("*", f"{salt if most_salts > 1 else 0} AS salt")

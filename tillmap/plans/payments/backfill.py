@@ -8,7 +8,7 @@ from tillmap.sources.ledger import FEED, FEED_DAY, LEDGER_VALUES, Ledger, among_
 from tillmap.sources.scratch import materialize
 
 # A corrected payment differs only in its net. Fees have no gross, so their net tells them apart.
-_PAYMENT = [*FEED_DAY, "entry_type", "description", "customer_name", "gross_amount", "fee_net"]
+_PAYMENT = ["customer_name", "description", "gross_amount", "fee_net", "entry_type", *FEED_DAY]
 
 
 def merge_exports(ledger: Ledger, entries: DataFrame) -> None:

@@ -86,7 +86,7 @@ def name_customers(payments: DataFrame, orders: DataFrame, scope: str = "branch"
         "row_id AS order_row_id",
     )
     nameless = payments.where(needs_orders()).drop("customer_name")
-    named = join_every_match(nameless, names, [scope, "description"])
+    named = join_every_match(nameless, names, ["description", scope])
     return named.unionByName(payments.where(~needs_orders()), allowMissingColumns=True)
 
 

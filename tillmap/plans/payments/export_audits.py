@@ -28,7 +28,7 @@ def order_lookup_audit(transactions: DataFrame, orders: DataFrame) -> DataFrame:
 
     Both sides are counted before they meet, so the multiplied rows are never made.
     """
-    order = ["branch", "order_name"]
+    order = ["order_name", "branch"]
     listings = order_headers(orders).groupBy(*order).agg(F.count("*").alias("matches"))
     payments = transactions.groupBy(*order, "drop_no").agg(F.count("*").alias("n"))
     return (
@@ -50,7 +50,7 @@ def restated_payments(entries: DataFrame) -> DataFrame:
     trades = entries.where("entry_type IN ('Purchase', 'Refund')")
     sightings = trades.select(*payment, "drop_no", "net_amount").dropna().distinct()
     nets = sightings.groupBy(*payment, "drop_no").agg(F.sum("net_amount").alias("net_amount"))
-    by_drop = Window.partitionBy(*payment).orderBy("drop_no")
+    by_drop = Window.partitionBy(*reversed(payment)).orderBy("drop_no")
     compared = nets.select(
         *payment,
         "drop_no",

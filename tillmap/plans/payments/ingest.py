@@ -164,9 +164,8 @@ def refresh_from_files(exports: DataFrame, root: str, ledger: Ledger) -> DataFra
 
 def _read_exports(exports: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """The found exports with their `problem`, if any, and the payments of those that have none."""
-    # Two numbers per file, which is less than Spark's own listing holds for it.
-    keys = {key for file in exports.select("file_key", "order_book").collect() for key in file}
-    csv = read_csv_files(exports.sparkSession, root, only=keys - {None})
+    needed = exports.selectExpr("explode(array(file_key, order_book)) AS file_key")
+    csv = read_csv_files(exports.sparkSession, root, only=needed)
     contents = csv.files.select("file_key", "header", "splits", "n_records", "problem")
     files = materialize(_inspect(exports.join(contents, "file_key"), csv))
     return files, _payments(files.where("problem IS NULL"), csv)

@@ -117,7 +117,7 @@ def match_refunds(entries: DataFrame) -> DataFrame:
     This as-of join is one ordered pass over each order's purchases and refunds, so an order number
     that stands on very many rows costs no more than as many other rows.
     """
-    order = [*FEED, "description"]
+    order = ["description", *FEED]
     is_purchase = "entry_type = 'Purchase'"
     has_order = f"(description != '{BLANK_MARK}') IS TRUE"
     columns = [*order, "payout_date", "entry_type", "row_id", "gross_amount"]
@@ -135,7 +135,8 @@ def match_refunds(entries: DataFrame) -> DataFrame:
     ).within(events, order)
     return matched.where("entry_type = 'Refund'").selectExpr(
         "row_id AS refund_row_id",
-        *order,
+        *FEED,
+        "description",
         "payout_date AS refund_date",
         "purchase.row_id AS purchase_row_id",
         "purchase.gross_amount AS purchase_gross",

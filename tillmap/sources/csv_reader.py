@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmap.functions.columns import each_evaluated_once, evaluated_once
 from tillmap.sources.csv_records import SPLIT, fields_of, join_across_splits, join_lines
-from tillmap.sources.files import MalformedFileError, file_key, scanned_files
+from tillmap.sources.files import MalformedFileError, file_key, scan_folder
 from tillmap.sources.scratch import materialize
 from tillmap.sources.tables import require_columns
 
@@ -89,17 +89,18 @@ def lacks(headers: Column) -> Column:
 
 
 def read_csv_files(
-    spark: SparkSession, root: str, pattern: str = "*.csv", only: Collection[int] | None = None
+    spark: SparkSession, root: str, pattern: str = "*.csv", only: DataFrame | None = None
 ) -> CsvFiles:
-    """Read the matching files at any depth under `root`, or `only` those with the given keys."""
-    scan = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    listing = scanned_files(scan, root)
+    """Read the matching files at any depth under `root`, or those whose `file_key` is in `only`."""
+    scan, listing = scan_folder(spark, root, pattern, "text", lineSep="\n")
     lines = scan.select(file_key(), "_metadata.file_block_start", "value").toDF(*SPLIT, "text")
     if only is not None:
-        # Spark applies this filter to its list of files, so the others are never opened.
-        wanted = f"file_key IN ({', '.join(f'{key:d}L' for key in only) or 'NULL'})"
-        lines, listing = lines.where(wanted), listing.where(wanted)
-    pieces = join_lines(lines)
+        listing = listing.join(only, "file_key", "left_semi")
+        # Spark applies a filter of constants to its own list of files, so the others are never
+        # opened. That list holds far more per file than the one number collected here.
+        keys = ", ".join(f"{key}L" for (key,) in only.select("file_key").dropna().collect())
+        lines = lines.where(f"file_key IN ({keys or 'NULL'})")
+    pieces = materialize(join_lines(lines), read_with=spark)
     files = _judge_files(listing, pieces)
     if not files.where("split_in_a_quote").isEmpty():
         pieces = join_across_splits(pieces, files.where("split_in_a_quote"))

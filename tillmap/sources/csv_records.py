@@ -36,7 +36,7 @@ def fields_of(record: Column) -> Column:
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """A working table of the *pieces* in a text scan's `file_key`, `split` and `text`.
+    """The *pieces* in a text scan's `file_key`, `split` and `text`.
 
     A piece is a blank line, or as much of a record as lies in one split. It `begins` and is
     `closed` if it holds the record's start and end. `rank` counts the records that begin in the
@@ -47,7 +47,7 @@ def join_lines(lines: DataFrame) -> DataFrame:
         if batches := [batch for batch in batches if batch.num_rows]:
             yield from _join_lines(pa.Table.from_batches(batches), resumed=False).to_batches()
 
-    return materialize(_with_quote_effect(lines).mapInArrow(in_partition, _PIECES))
+    return _with_quote_effect(lines).mapInArrow(in_partition, _PIECES)
 
 
 def join_across_splits(pieces: DataFrame, files: DataFrame) -> DataFrame:

@@ -122,19 +122,6 @@ def count_input_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def scanned_files(scan: DataFrame, root: str) -> DataFrame:
-    """One row per file behind `scan`, with `file_no` counting them in path order.
-
-    This is Spark's own listing. Unlike the scan's rows it includes files of zero bytes.
-    """
-    spark = scan.sparkSession
-    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
-    lines = names.mkString("\n")
-    uris = sorted((uri.replace(":///", ":/", 1) for uri in lines.split("\n") if uri), key=unquote)
-    listing = pa.table([uris, range(len(uris))], schema=_LISTING)
-    return with_names(spark.createDataFrame(listing), root)
-
-
 def file_versions(scan: DataFrame) -> DataFrame:
     """The `uri`, `size` and `modified` time of each file of a binaryFile scan, left unread."""
     return scan.selectExpr(
@@ -142,16 +129,36 @@ def file_versions(scan: DataFrame) -> DataFrame:
     )
 
 
+def scan_folder(
+    spark: SparkSession, root: str, pattern: str, source: str, **options
+) -> tuple[DataFrame, DataFrame]:
+    """Scan the files at any depth under `root` whose name matches the glob.
+
+    Returns the scan and its listing, which has `file_no` counting the files in path order and,
+    unlike the scan's rows, includes files of zero bytes.
+    """
+    # By default Spark lists every folder in a task of its own, and counts every file as 4 MB when
+    # it fills tasks. Neither suits many small uploads, so the scan gets a session of its own.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    session.conf.set("spark.sql.files.openCostInBytes", "256k")
+    scan = session.read.load(
+        root, source, recursiveFileLookup=True, pathGlobFilter=pattern, **options
+    )
+
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
+    uris = sorted((uri.replace(":///", ":/", 1) for uri in names.mkString(" ").split()), key=unquote)
+    listing = spark.createDataFrame(pa.table([uris, range(len(uris))], schema=_LISTING))
+    return scan, with_names(listing, root)
+
+
 def list_names(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The files at any depth under `root` whose name matches the glob."""
-    return scanned_files(_scan_files(spark, root, pattern), root)
+    """The listing of `scan_folder` alone."""
+    return scan_folder(spark, root, pattern, "binaryFile")[1]
 
 
 def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """`list_names`, with each file's `size` and, unless it is empty, its `modified` time."""
-    scan = _scan_files(spark, root, pattern)
-    return scanned_files(scan, root).join(file_versions(scan), "uri", "left").fillna({"size": 0})
-
-
-def _scan_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    return spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    scan, listing = scan_folder(spark, root, pattern, "binaryFile")
+    return listing.join(file_versions(scan), "uri", "left").fillna({"size": 0})

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmap.session import concurrently
 from tillmap.sources.files import application_folder, qualified, temporary_folder
 
+# Small row groups let the next step split a large file evenly.
+_ROW_GROUP_BYTES = 8 << 20
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -48,7 +51,7 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     This cuts the lineage, and it gives the planner the table's true size to choose joins by.
     """
     path = scratch_path(read_with or rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

@@ -104,14 +104,14 @@ def match_orders(
     transactions: DataFrame, orders: DataFrame, job_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append to `MATCHES` each Shopify payment and order as soon as the later of the two arrives."""
-    order = ["branch", "order_name"]
+    order = ["order_name", "branch"]
     payments = transactions.select("row_id", "branch", "drop_no", "order_name")
     headers = order_headers(orders).selectExpr("row_id AS order_row_id", *order, "billing_name")
 
     def changes(rows: DataFrame, tables: StreamTables) -> dict[Table, DataFrame]:
         new_payments = rows.where("row_id IS NOT NULL").select(payments.columns)
         new_orders = rows.where("row_id IS NULL").select(headers.columns)
-        matches = null_safe_join(new_payments, tables.read(_ORDERS).union(new_orders), order).union(
+        matches = null_safe_join(new_payments, tables.read(_ORDERS).unionByName(new_orders), order).union(
             null_safe_join(tables.read(_PAYMENTS), new_orders, order)
         )
         return {_PAYMENTS: new_payments, _ORDERS: new_orders, MATCHES: matches}
