@@ -19,7 +19,8 @@ def in_order(rows: Iterable) -> list[tuple]:
 
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [repr(round(value, 7) + 0) if isinstance(value, float) else "" for value in row]
+        rough = [repr(round(value, 7) + 0) if isinstance(value, float) else "" for value in row]
+        return exact, rough
 
     return sorted(map(tuple, rows), key=key)
 

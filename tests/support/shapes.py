@@ -47,7 +47,7 @@ def collection(*features: dict) -> str:
 
 
 def moved(shape: list, dx: float, dy: float, scale: float = 1.0) -> list:
-    return [[[(dx + x * scale, dy + y * scale) for x, y in each] for each in part] for part in shape]
+    return [[[(dx + x * scale, dy + y * scale) for x, y in r] for r in part] for part in shape]
 
 
 def layer(spark: SparkSession, texts: list[str | None]) -> DataFrame:
@@ -79,7 +79,8 @@ def lattice_shape(random: Random, size: int = 6) -> list:
     for _ in range(random.choice([1, 1, 2])):
         holes = [lattice_ring(random, size) for _ in range(random.choice([0, 0, 1, 1, 2]))]
         roomy = holes and random.random() < 0.8
-        shape.append([box(-1, 0, size + 1, size + 1) if roomy else lattice_ring(random, size), *holes])
+        shell = box(-1, 0, size + 1, size + 1) if roomy else lattice_ring(random, size)
+        shape.append([shell, *holes])
     return shape
 
 

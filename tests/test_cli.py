@@ -28,7 +28,7 @@ MAP_FILES = {
     "lists.csv": "list_name,place\nCoast,AT THE DENT\n",
 }
 LAYERS = "--suburbs {0}/suburbs.json --lgas {0}/lgas.json --output {0}/out"
-CUSTOMER_MAPS = f"customer-maps {LAYERS} --postcodes {{0}}/postcodes.csv --customers {{0}}/report.csv"
+CUSTOMER_MAPS = "customer-maps --postcodes {0}/postcodes.csv --customers {0}/report.csv " + LAYERS
 
 
 @pytest.fixture
@@ -59,8 +59,9 @@ def test_a_ledger_from_import_to_export(spark, run, tmp_path):
     assert run("check-uploads --feeds {0}/feeds.csv --input {0}/new") == 0
     assert run(f"update-ledgers {refresh}") == 0
     assert run(f"ingest-uploads {refresh}", {f"new/x/{NORTH}": paypal("junk")}) == FILES_SET_ASIDE
-    assert run(f"watch-drops {refresh} --checkpoint {{0}}/state", {f"new/3/{NORTH}": paypal(7)}) == 0
+    assert run("watch-drops --checkpoint {0}/state " + refresh, {f"new/3/{NORTH}": paypal(7)}) == 0
     assert stored_days(spark, ledger_dir) == [5, 6, 7]
+    assert run("ledger-status --ledger {0}/ledger") == FILES_SET_ASIDE
     assert run(f"backfill {refresh}") == 0
 
     run("export-ledger --ledger {0}/ledger --output {0}/csv")
@@ -102,8 +103,9 @@ def test_the_territory_map_keeps_geometry_and_null_properties(run, tmp_path):
 
 
 def test_loading_files_reports_the_unusable_ones(run):
-    assert run("load-csv --input {0}/in --output {0}/cells", {"in/a.csv": "a\n1"}) == 0
-    assert run("load-geojson --input {0}/in --output {0}/out", {"in/a.json": "{"}) == FILES_SET_ASIDE
+    files = {"in/a.csv": "a\n1", "in/a.json": "{"}
+    assert run("load-csv --input {0}/in --output {0}/cells", files) == 0
+    assert run("load-geojson --input {0}/in --output {0}/features") == FILES_SET_ASIDE
 
 
 def test_a_query_takes_the_settings_that_it_has(spark, run, small_dir, tmp_path):

@@ -16,7 +16,7 @@ from tillmap.sources.csv_writer import write_csv_files
 from tillmap.sources.files import MalformedFileError
 from tillmap.sources.tables import MissingColumnError
 
-AWKWARD = ["", "NA", " x ", 'say "hi"', '"', "a,b", "one\ntwo", "\n\n", "one\r\ntwo", '",\n"', "é#\\"]
+AWKWARD = ["", "NA", " x ", 'say "hi"', '"', "a,b", "1\n2", "\n\n", "1\r\n2", '",\n"', "é#\\"]
 
 
 def quoted(text: str) -> str:
@@ -111,7 +111,8 @@ def test_a_file_written_by_many_tasks_is_whole_and_sorted(spark, tmp_path, confi
     rows = [(n, AWKWARD[n % len(AWKWARD)]) for n in range(500)]
     table = frame(spark, "n int, text string", Random(1).sample(rows, len(rows)))
     path = F.when(F.col("n") < 490, "big one.csv").otherwise("deep/small.csv")
-    write_csv_files(table.withColumn("path", path), {"No": "n", "A, b": "text"}, ["n"], str(tmp_path))
+    columns = {"No": "n", "A, b": "text"}
+    write_csv_files(table.withColumn("path", path), columns, ["n"], str(tmp_path))
     for name, expected in (("big one.csv", rows[:490]), ("deep/small.csv", rows[490:])):
         with open(tmp_path / name, newline="", encoding="utf-8") as file:
             assert list(csv.reader(file)) == [["No", "A, b"], *[[str(n), t] for n, t in expected]]

@@ -70,7 +70,8 @@ def test_stored_amounts_lose_their_float_noise(check):
 
 
 def test_whatever_is_no_purchase_or_refund_is_a_fee(check):
-    expected = {"Order": "Purchase", "Refund": "Refund", "order": "Fee", "Order ": "Fee", None: "Fee"}
+    fees = dict.fromkeys(["order", "Order ", None], "Fee")
+    expected = {"Order": "Purchase", "Refund": "Refund"} | fees
     check(lambda value: labels.classify_entry(value, ["Order"], ["Refund"]), expected)
 
 

@@ -11,12 +11,14 @@ from tillmap.functions.money import money_as_double
 from tillmap.plans.payments.backfill import merge_exports, merge_outcomes
 from tillmap.plans.payments.cleaning import parse_export_table
 from tillmap.plans.payments.ledger_files import export_ledger, import_history, read_ledger_files
+from tillmap.queries.ledger import ledger_import
 from tillmap.sources.ledger import FEED, LEDGER_VALUES, Ledger
 from tillmap.sources.scratch import materialize, scratch_scope, shared_folder
 from tillmap.sources.versions import ConcurrentWriteError
 
+AWKWARD_NAME = ' Zoë, "Z"\r\nQ '
 HISTORY = [
-    (1, "North_End", "PayPal", "10/6/2024", "Purchase", "INV-1", ' Zoë, "Z"\r\nQ ', 0.1 + 0.2, 0, 0.3),
+    (1, "North_End", "PayPal", "10/6/2024", "Purchase", "INV-1", AWKWARD_NAME, 0.1 + 0.2, 0, 0.3),
     (2, "North_End", "PayPal", "2024-10-05", "Refund", "--", "None", -1.2345, None, 1e14),
     (3, "North_End", "PayPal", "someday", "Fee"),
     (4, "007 = 50%", "eBay", "2024-01-01T10:00", None, "#\r"),
@@ -32,6 +34,7 @@ def test_a_missing_ledger_is_an_empty_one(spark, tmp_path):
     nowhere = str(tmp_path / "nowhere")
     assert import_history(spark, read_ledger_files(spark, nowhere), nowhere).read().isEmpty()
     assert Ledger(spark, nowhere).marks().isEmpty()
+    assert ledger_import(spark, str(tmp_path)).isEmpty()
 
 
 def test_undated_rows_are_stored_but_hidden(ledger):
@@ -53,7 +56,7 @@ def test_a_writer_with_stale_marks_cannot_commit(spark, ledger, tmp_path):
     import_history(spark, other, str(tmp_path / "ledger"))
     with pytest.raises(ConcurrentWriteError):
         ledger.commit(ledger.log(), ledger.read())
-    assert sorted(each.name for each in (tmp_path / "ledger").iterdir()) == ["version=0", "version=1"]
+    assert {each.name for each in (tmp_path / "ledger").iterdir()} == {"version=0", "version=1"}
 
 
 def test_an_export_replaces_the_last_and_imports_without_loss(spark, ledger, tmp_path):

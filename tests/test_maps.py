@@ -32,14 +32,18 @@ def test_owners_count_once_but_vote_with_every_row(spark, tmp_path):
         tmp_path,
         customer_report=[(n, row[0], None, *row[1:]) for n, row in enumerate(owners)][::-1],
         postcodes=[(code, code, "ALPHA", state) for code, state in listed],
-        suburb_boundaries=[(1, "1", None, "ALPHA", strip(0, 1)), (2, "2", None, "alpha", strip(1, 2))],
+        suburb_boundaries=[
+            (1, "1", None, "ALPHA", strip(0, 1)),
+            (2, "2", None, "alpha", strip(1, 2)),
+        ],
         lga_boundaries=[(1, "A", "ALL", strip(0, 2))],
     )
     density = customers.customer_density(spark, data_dir, str(tmp_path / "layer"))
     counts = dict(rows_of(density, "postcode", "postcode_count"))
     assert counts == {2000: 2, 2010: 1, 2020: 2, 2030: 0, None: 0}
     written = spark.read.parquet(latest_output(spark, str(tmp_path / "layer")))
-    assert json.loads(written.where("suburb_id = 2").first().geometry_json) == json.loads(strip(1, 2))
+    geometry = written.where("suburb_id = 2").first().geometry_json
+    assert json.loads(geometry) == json.loads(strip(1, 2))
 
     leaders = dict(rows_of(customers.dominant_franchise(spark, data_dir), "postcode", "franchise"))
     assert leaders == {2000: "KTM", 2010: "KAWASAKI", 2020: "NONE", 2030: "NONE", None: "NONE"}
@@ -57,7 +61,12 @@ LOCALITIES = [
     (6, None, None, "FAR", strip(32, 33)),
     (7, None, None, "PARK", strip(3, 4)),
 ]
-LISTS = [("St Peters", "A"), ("Hornsby", "B"), ("excluded_lgas", "C"), ("excluded_localities", "PARK")]
+LISTS = [
+    ("St Peters", "A"),
+    ("Hornsby", "B"),
+    ("excluded_lgas", "C"),
+    ("excluded_localities", "PARK"),
+]
 
 
 def test_territories_go_by_name_and_priority(spark, tmp_path):
@@ -97,7 +106,8 @@ def test_list_entries_without_effect_are_found(spark):
 
 
 def test_each_tile_folder_holds_its_features(spark, small_dir, tmp_path):
-    for zoom, x, y, n_features, _ in boundaries.map_tile_export(spark, small_dir, str(tmp_path)).collect():
+    tiles = boundaries.map_tile_export(spark, small_dir, str(tmp_path))
+    for zoom, x, y, n_features, _ in tiles.collect():
         folder = tmp_path / f"version=0/features/zoom={zoom}/tile_x={x}/tile_y={y}"
         lines = [line for file in folder.glob("part-*") for line in file.read_text().splitlines()]
         assert len({json.loads(line)["id"] for line in lines}) == len(lines) == n_features

@@ -18,6 +18,10 @@ from tillmap.queries import customers, ledger, sql
 SHARES = ["bmw_share", "kawasaki_share", "ktm_share", "none_share"]
 
 
+def about(counts):
+    return pytest.approx(counts, rel=0.03, abs=2)
+
+
 def exactly(statement_name: str, data_dir: str) -> pd.DataFrame:
     with duckdb_over(data_dir) as connection:
         return connection.sql(sql.statements()[statement_name]).df()
@@ -29,8 +33,9 @@ def purchases(statement_name: str, data_dir: str) -> pd.DataFrame:
 
 def made_up_purchases(spark, rows: list[tuple]):
     """Ledger entries from (branch, day, gross, fee)."""
+    start = date(2024, 1, 1)
     history = [
-        (n, branch, "eBay", str(date(2024, 1, 1) + timedelta(day)), "Purchase", None, None, *amounts)
+        (n, branch, "eBay", str(start + timedelta(day)), "Purchase", None, None, *amounts)
         for n, (branch, day, *amounts) in enumerate(rows)
     ]
     return dated_entries(frame(spark, "ledger_history", history))
@@ -40,7 +45,7 @@ def test_owners_per_lga(spark, spoilt_dir):
     links = exactly("suburb_geography", spoilt_dir)[["lga", "postcode"]].dropna().drop_duplicates()
     report = exactly("branded_report", spoilt_dir).query("state == 'NSW'").dropna(subset="owner_id")
     owners = links.merge(report, left_on="postcode", right_on="p_code").groupby("lga").owner_id
-    expected = [(lga, len(ids), pytest.approx(ids.nunique(), rel=0.03, abs=2)) for lga, ids in owners]
+    expected = [(lga, len(ids), about(ids.nunique())) for lga, ids in owners]
     assert sorted(map(tuple, customers.approx_lga_owners(spark, spoilt_dir).collect())) == expected
 
 
@@ -54,7 +59,7 @@ def test_buyers_per_month_and_trailing_year(spark, large_dir):
         age = start.year * 12 + start.month - by_branch[branch].month
         assert n_purchases == (age == 0).sum()
         counts = [by_branch[branch].customer[age.between(0, last)].nunique() for last in (0, 11)]
-        assert estimates == pytest.approx(counts, rel=0.03, abs=2)
+        assert estimates == about(counts)
 
 
 def test_purchase_quantiles_are_close_in_rank(spark, large_dir):
@@ -82,7 +87,8 @@ def test_all_heavy_buyers_and_no_light_ones_are_found(spark, large_dir):
 
 def test_a_tariff_is_recovered_where_there_is_one(spark):
     rows = [("tariff", 0, gross, -0.3 - 0.02 * gross) for gross in (10, 20, 50, 0, -5)]
-    rows += [("flat", 0, gross, -1) for gross in (10, 20)] + [("one price", 0, 10, fee) for fee in (1, 2)]
+    rows += [("flat", 0, gross, -1) for gross in (10, 20)]
+    rows += [("one price", 0, 10, fee) for fee in (1, 2)]
     fits = fit_fee_schedules(made_up_purchases(spark, rows)).drop("source")
     assert rows_of(fits) == [
         ("flat", 2, 1, 0, None),
@@ -109,7 +115,8 @@ def test_the_forecast_never_sees_the_test_period(spark):
     )
     columns = ["branch", "payout_date", "baseline", "forecast"]
     assert rows_of(quiet, *columns) == rows_of(busy, *columns)
-    assert rows_of(quiet.groupBy("branch", "baseline").count()) == [("ended", 0, 3), ("steady", 24 / 7, 28)]
+    days = quiet.groupBy("branch", "baseline").count()
+    assert rows_of(days) == [("ended", 0, 3), ("steady", 24 / 7, 28)]
     steady = [row.forecast for row in sorted(quiet.where("branch = 'steady'").collect())]
     assert steady == pytest.approx([0, 4, 4, 4, 4, 4, 4] * 4, abs=0.1)
 
@@ -127,12 +134,14 @@ def test_segments_are_settled_repeatable_and_tighter_than_the_winners(spark, lar
     assert (own <= distances.min(axis=1)).mean() >= 0.99
     by_winner = shares - shares.groupby(votes.franchise).transform("mean")
     assert (own**2).sum() <= by_winner.pow(2).sum().sum() + 1e-9
-    assert customers.postcode_segments(spark, large_dir).orderBy("postcode").toPandas().equals(result)
+    again = customers.postcode_segments(spark, large_dir).orderBy("postcode").toPandas()
+    assert again.equals(result)
 
 
 def test_postcodes_with_few_votes_get_no_segment(spark):
-    report = frame(spark, "customer_report", [(n, n, None, "NSW", 2000 + n // 10) for n in range(19)])
-    assert rows_of(segment_postcodes(report), "postcode", "none_share", "distance") == [(2000, 1, 0)]
+    rows = [(n, n, None, "NSW", 2000 + n // 10) for n in range(19)]
+    segments = segment_postcodes(frame(spark, "customer_report", rows))
+    assert rows_of(segments, "postcode", "none_share", "distance") == [(2000, 1, 0)]
 
 
 def test_predictions_are_as_good_as_each_postcodes_favourite(spark, spoilt_dir):

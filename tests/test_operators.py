@@ -29,7 +29,7 @@ def skewed_rows(seed: int, count: int) -> list[tuple]:
     """Rows in no order, a third under one key and a third under the null key."""
     random = Random(seed)
     return [
-        (n, random.choice(["hot", None, f"k{random.randrange(60)}"]), random.choice([None, 1, 2, n]))
+        (n, random.choice(["hot", None, f"k{n % 60}"]), random.choice([None, 1, 2, n]))
         for n in random.sample(range(-count, 5 * count), count)
     ]
 
@@ -136,7 +136,8 @@ def edits_between(one: str, other: str) -> int:
     for letter in one:
         above, row = row, [row[0] + 1]
         for place, other_letter in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other_letter)))
+            replaced = above[place] + (letter != other_letter)
+            row.append(min(row[-1] + 1, above[place + 1] + 1, replaced))
     return row[-1]
 
 
@@ -146,13 +147,14 @@ def test_no_similar_text_is_missed_at_any_length(spark):
     def garbled(text: str) -> str:
         for _ in range(random.randint(0, 3)):
             place = random.randint(0, len(text))
-            text = text[:place] + random.choice(["", "a", "😀"]) + text[place + random.randint(0, 1) :]
+            rest = text[place + random.randint(0, 1) :]
+            text = text[:place] + random.choice(["", "a", "😀"]) + rest
         return text
 
-    candidates = {"".join(random.choices("abé", k=size)) for size in [0, 1, 2, 3, 6, 47, 48, 49, 80] * 3}
+    sizes = [0, 1, 2, 3, 6, 47, 48, 49, 80] * 3
+    candidates = {"".join(random.choices("abé", k=size)) for size in sizes}
     queries = {garbled(text) for text in sorted(candidates) for _ in range(4)}
     distances = [(one, other, edits_between(one, other)) for one in queries for other in candidates]
-    found = similar_texts(
-        frame(spark, "query string", zip(queries)), frame(spark, "candidate string", zip(candidates)), 2
-    )
+    asked = frame(spark, "query string", zip(queries))
+    found = similar_texts(asked, frame(spark, "candidate string", zip(candidates)), 2)
     assert_same_rows(found.collect(), [pair for pair in distances if pair[2] <= 2])

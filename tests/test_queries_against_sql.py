@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.comparing import assert_matches_sql
+from tests.support.plans import assert_scalable, only_scalable_writes
 from tillmap.queries import sql
 from tillmap.queries.catalog import all_queries
 
@@ -12,4 +13,7 @@ QUERIES = {name: query for name, query in all_queries().items() if name in STATE
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(spark, spoilt_dir, name):
-    assert_matches_sql(QUERIES[name](spark, spoilt_dir), STATEMENTS[name], spoilt_dir)
+    with only_scalable_writes():
+        result = QUERIES[name](spark, spoilt_dir)
+    assert_scalable(result)
+    assert_matches_sql(result, STATEMENTS[name], spoilt_dir)

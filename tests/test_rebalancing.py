@@ -41,7 +41,7 @@ def rebalanced(spark, data_dir: str) -> list:
         return components(members, [link for link in links if members.issuperset(link)])
 
     for territory in TERRITORIES:
-        before, after = regions("territory_before", territory), regions("territory_after", territory)
+        before, after = (regions(f"territory_{when}", territory) for when in ("before", "after"))
         assert all(sum(bool(old & new) for new in after) <= 1 for old in before)
         assert all(any(old & new for old in before) for new in after)
     assert all(row.moved == (row.territory_before != row.territory_after) for row in rows)

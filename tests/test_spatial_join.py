@@ -61,15 +61,17 @@ def as_layer(spark, shapes: dict[int, list]):
 
 
 def intersecting(left: dict, right: dict) -> list[tuple]:
-    return [(i, j) for i, j in plain.nearby_pairs(left, right) if plain.intersects(left[i], right[j])]
+    pairs = plain.nearby_pairs(left, right)
+    return [(i, j) for i, j in pairs if plain.intersects(left[i], right[j])]
 
 
 def test_each_kind_of_contact_in_both_orders(spark):
+    cases = list(enumerate(CASES.values()))
     sides = [
-        layer(spark, [to_text(moved(case[side], -20 * n, -30)) for n, case in enumerate(CASES.values())])
+        layer(spark, [to_text(moved(case[side], -20 * n, -30)) for n, case in cases])
         for side in (0, 1)
     ]
-    expected = [(n, n) for n, (_, _, meet) in enumerate(CASES.values()) if meet]
+    expected = [(n, n) for n, (_, _, meet) in cases if meet]
     for left, right in (sides, sides[::-1]):
         assert rows_of(spatial_join(left, right), "row_id_left", "row_id_right") == expected
 
@@ -87,7 +89,8 @@ def test_a_layer_without_geometry_matches_nothing(spark):
 def test_a_large_box_over_many_small_ones_is_salted(spark, monkeypatch):
     monkeypatch.setattr(grid, "BROADCAST_BOXES", 0)
     schema = "id int, xmin double, ymin double, xmax double, ymax double"
-    small = frame(spark, schema, [(n, n % 30, n // 30, n % 30 + 1, n // 30 + 1) for n in range(900)])
+    cells = [(30 * y + x, x, y, x + 1, y + 1) for x in range(30) for y in range(30)]
+    small = frame(spark, schema, cells)
     large = frame(spark, schema, [(0, 0, 0, 100, 100)])
     ids, salts = zip(*grid.overlapping_boxes(small, large).select("a_id", "a_salt").collect())
     assert sorted(ids) == list(range(900))
@@ -121,8 +124,8 @@ def check_shares(rows: list, suburbs: dict, lgas: dict) -> None:
     sound = {n for n, shape in suburbs.items() if plain.verdict_on(to_text(shape)) == "valid"}
     for suburb, lga, share, _ in rows:
         if suburb in sound:
-            expected = plain.common_area(suburbs[suburb], lgas[lga]) / plain.area_of(suburbs[suburb])
-            assert share == pytest.approx(expected, abs=1e-7)
+            common = plain.common_area(suburbs[suburb], lgas[lga])
+            assert share == pytest.approx(common / plain.area_of(suburbs[suburb]), abs=1e-7)
     worst_first = sorted(rows, key=lambda r: (-1 if r.share is None else r.share, -r.lga_row_id))
     primaries = {row.suburb_row_id: row.lga_row_id for row in worst_first}
     assert_same_rows([row[:2] for row in rows if row.is_primary], primaries.items())

@@ -6,6 +6,7 @@ import pytest
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.exports import FEEDS, NORTH, ORDERS, SHOP, orders, paypal, shopify, stored_days
 from tests.support.tables import add_file, frame, load_table, write_files, write_tables
+from tillmap.plans.payments.providers import PROVIDERS
 from tillmap.queries import sql, streams
 from tillmap.sources.ledger import Ledger
 from tillmap.streaming import tables
@@ -13,7 +14,7 @@ from tillmap.streaming.payments import QUARANTINE, ingest_drops
 
 STATIC = ["lga_boundaries", "territory_lists"]
 STREAMED = {
-    streams.stream_daily_totals: ["ebay_transactions", "paypal_transactions", "shopify_transactions"],
+    streams.stream_daily_totals: [provider.table for provider in PROVIDERS],
     streams.stream_order_matching: ["shopify_transactions", "shopify_orders"],
     streams.stream_customer_counts: ["customer_report"],
     streams.stream_dominant_franchise: ["customer_report"],
@@ -69,7 +70,8 @@ def test_a_late_first_row_moves_its_owner_and_can_empty_a_postcode(spark, tmp_pa
 
 def test_an_unreadable_row_is_quarantined_alone(spark, tmp_path):
     # The second payment's net is garbled on purpose.
-    rows = [(n, "North", 1, "5/10/2024", "Sale", "A", None, "10", net) for n, net in enumerate("9?")]
+    sale = ("North", 1, "5/10/2024", "Sale", "INV-1", None, "10")
+    rows = [(0, *sale, "9"), (1, *sale, "?")]
     data_dir = write_tables(
         tmp_path, paypal_transactions=rows, ebay_transactions=[], shopify_transactions=[]
     )
@@ -91,8 +93,8 @@ def test_dropped_files_are_consumed_once_across_restarts(spark, tmp_path, monkey
         crash_after(patch, Ledger, "commit")
         drop(first)
     drop({})
-    later = {f"2/{NORTH}": paypal(9, "junk"), f"3/{NORTH}": paypal(2, 4), f"4/{NORTH}": paypal(3, 5)}
-    drop(later | {f"2/{SHOP}": shopify(2), ORDERS: orders("Cy", 1, 2)})
+    second = {f"2/{NORTH}": paypal(9, "junk"), f"2/{SHOP}": shopify(2), ORDERS: orders("Cy", 1, 2)}
+    drop(second | {f"3/{NORTH}": paypal(2, 4), f"4/{NORTH}": paypal(3, 5)})
 
     ledger = Ledger(spark, ledger_dir)
     assert stored_days(spark, ledger_dir) == [1, 2, 4, 5]

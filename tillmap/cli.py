@@ -31,6 +31,8 @@ from tillmap.streaming.payments import ingest_drops
 # The exit status of a run that did its work but had to leave some files aside.
 FILES_SET_ASIDE = 3
 
+_ROWS_SHOWN = 100
+
 LEDGER_REPORTS = {
     "daily-balance": ledger_reports.daily_balance,
     "monthly-summary": ledger_reports.monthly_summary,
@@ -51,7 +53,7 @@ LEDGER_REPORTS = {
 def import_ledger(spark: SparkSession, args: Namespace) -> None:
     """Load existing CSV ledgers, one per feed, into the stored ledger."""
     history = ledger_files.read_ledger_files(spark, args.input)
-    ledger_files.import_history(spark, history, args.ledger).marks().show(truncate=False)
+    ledger_files.import_history(spark, history, args.ledger).marks().show(_ROWS_SHOWN)
 
 
 def update_ledgers(spark: SparkSession, args: Namespace) -> int:
@@ -85,6 +87,13 @@ def watch_drops(spark: SparkSession, args: Namespace) -> None:
     stream.awaitTermination()
 
 
+def ledger_status(spark: SparkSession, args: Namespace) -> int:
+    """Show each feed's latest payout date, and the files that are still waiting for a repair."""
+    ledger = Ledger(spark, args.ledger)
+    ledger.marks().show(_ROWS_SHOWN, truncate=False)
+    return _list_troubles(ledger.rejected_files())
+
+
 def export_ledger(spark: SparkSession, args: Namespace) -> None:
     """Write the stored ledger as one date-sorted CSV file per feed."""
     print(ledger_files.export_ledger(Ledger(spark, args.ledger).read(), args.output))
@@ -128,13 +137,22 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _publish(run(spark, args.input, **taken), f"{args.output}/result")
 
 
+class _ListQueries(argparse.Action):
+    """say what each ready-made query does, and exit"""
+
+    def __call__(self, parser: argparse.ArgumentParser, *_) -> None:
+        for name, run in all_queries().items():
+            print(f"{name:28} {run.__doc__}")
+        parser.exit()
+
+
 def _territory(text: str) -> Territory:
     name, color = text.split("=", 1)
     return Territory(name, color)
 
 
 _OPTIONS = {
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see --list-queries"},
     "report": {"choices": list(LEDGER_REPORTS)},
     "--input": {"required": True, "help": "folder to read"},
     "--output": {"required": True, "help": "folder that gets a new version on each run"},
@@ -168,6 +186,7 @@ _COMMANDS = {
     check_uploads: "--feeds --input",
     backfill: _REFRESH,
     watch_drops: f"{_REFRESH} --checkpoint --interval",
+    ledger_status: "--ledger",
     export_ledger: "--ledger --output",
     ledger_report: "report --ledger --output",
     customer_maps: f"{_MAP} --postcodes --customers --brands --tolerance",
@@ -179,7 +198,8 @@ _COMMANDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="tillmap", description="Payment ledgers and customer maps")
+    parser = argparse.ArgumentParser("tillmap", description="Payment ledgers and customer maps")
+    parser.add_argument("--list-queries", action=_ListQueries, nargs=0, help=_ListQueries.__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, options in _COMMANDS.items():
@@ -213,5 +233,5 @@ def _summarise(files: DataFrame, trouble: str) -> int:
 def _list_troubles(files: DataFrame) -> int:
     if files.isEmpty():
         return 0
-    files.show(100, truncate=False)
+    files.show(_ROWS_SHOWN, truncate=False)
     return FILES_SET_ASIDE

@@ -46,8 +46,9 @@ def _deletions(texts: DataFrame, k: int) -> DataFrame:
 def _pieces(texts: DataFrame, k: int, slack: int) -> DataFrame:
     """The pieces that a text of each nearby `size` would have, taken at each nearby `shift`."""
     start, stop = f"piece * size div {k + 1}", f"(piece + 1) * size div {k + 1}"
+    sizes = f"sequence(length(text) - {slack}, length(text) + {slack})"
     return (
-        texts.selectExpr("*", f"explode(sequence(len(text) - {slack}, len(text) + {slack})) AS size")
+        texts.selectExpr("*", f"explode({sizes}) AS size")
         .selectExpr("*", f"explode(sequence(0, {k})) AS piece")
         .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift")
         .selectExpr(

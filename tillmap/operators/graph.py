@@ -67,7 +67,9 @@ def nearest_sources(
     blocks = placed.repartitionByRange(n_blocks, "place", "b", "a")
     blocks = blocks.select("a", "b", F.spark_partition_id().alias("block"))
     label = ["hops", "priority", "origin", "pass_no", "found_in"]
-    labels = sources.selectExpr("node", "0", "int(priority)", "node", "0", "-1").toDF("node", *label)
+    labels = sources.selectExpr(
+        "node", "0 AS hops", "int(priority)", "node AS origin", "0 AS pass_no", "-1 AS found_in"
+    )
     blocks, labels = materialize_all(blocks, labels)
     stirred = blocks
     for pass_no in itertools.count(1):

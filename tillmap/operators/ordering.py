@@ -4,9 +4,11 @@ A window sends each group to one task. Here a group that is too large for that i
 Windows run within a slice, and a one-row summary carries the group into its next slice.
 """
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tillmap.sources.scratch import materialize
 ROWS_PER_WINDOW = 50_000
 
 _SLICE = "_slice"
+_SHIFTS = pa.schema({_SLICE: pa.int32(), "_shift": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -98,29 +101,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     sliced = materialize(
         ranged.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    # One row per partition, so both the window and the broadcast are bounded.
-    slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
-    shifts = slices.select(_SLICE, (rows_before + start - F.col("first")).alias("_shift"))
-    numbered = sliced.join(F.broadcast(shifts), _SLICE)
+    # One row per partition, so what is collected and broadcast is bounded.
+    slices = sorted(sliced.groupBy(_SLICE).agg(F.count("*"), F.min(name)).collect())
+    starts = itertools.accumulate((size for _, size, _ in slices), initial=start)
+    shifts = {number: wanted - first for (number, _, first), wanted in zip(slices, starts)}
+    table = pa.table([list(shifts), list(shifts.values())], schema=_SHIFTS)
+    numbered = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(table)), _SLICE)
     return numbered.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
-def with_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values, with the `first_rank` and `last_rank` that each holds.
-
-    Ranks count the group's `n_values` rows from 1 in ascending order.
-    """
-    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_count"))
-    counts = materialize(counts)
-    ranked = Running([value], totals={"last_rank": F.col("_count")}).within(counts, keys)
-    sizes = counts.groupBy(*keys).agg(F.sum("_count").alias("n_values"))
-    return null_safe_join(ranked, sizes, keys).selectExpr(
-        *keys, value, "last_rank - _count + 1 AS first_rank", "last_rank", "n_values"
-    )
-
-
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group, the exact value at position ceil(n / 2) among its n non-null values."""
-    at_middle = "(n_values + 1) div 2 BETWEEN first_rank AND last_rank"
-    return with_ranks(rows, keys, value).where(at_middle).select(*keys, F.col(value).alias(name))
+    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    counts = materialize(counts)
+    ranked = Running([value], totals={"_rank": F.col("_count")}).within(counts, keys)
+    middles = materialize(counts.groupBy(*keys).agg(F.expr("(sum(_count) + 1) div 2 AS _middle")))
+    at_middle = "_rank >= _middle AND _rank - _count < _middle"
+    medians = null_safe_join(ranked, middles, keys).where(at_middle)
+    return medians.select(*keys, F.col(value).alias(name))

@@ -45,7 +45,8 @@ def _cancel(segments: DataFrame, key: str) -> DataFrame:
     edge, turn = Segment.named(), F.col("turn")
 
     def directed(forward: Column) -> dict[str, Column]:
-        same, opposite = edge.columns() | {"turn": turn}, edge.reversed().columns() | {"turn": -turn}
+        same = edge.columns() | {"turn": turn}
+        opposite = edge.reversed().columns() | {"turn": -turn}
         return {name: F.when(forward, same[name]).otherwise(opposite[name]) for name in same}
 
     rising = segments.withColumns(directed(edge.start.struct < edge.end.struct))

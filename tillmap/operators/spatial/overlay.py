@@ -46,7 +46,8 @@ def _stretch(segment: Segment, part: Box, applies: Column) -> list[Column]:
     def along(x: Column, y: Column) -> Column:
         return F.when(steep, y).otherwise(x)
 
-    middle_x, middle_y = (segment.start.x + segment.end.x) / 2, (segment.start.y + segment.end.y) / 2
+    start, end = segment.ends
+    middle_x, middle_y = (start.x + end.x) / 2, (start.y + end.y) / 2
     slope = F.try_divide(along(segment.dy, segment.dx), along(segment.dx, segment.dy))
     values = {
         "steep": steep,
@@ -60,8 +61,8 @@ def _stretch(segment: Segment, part: Box, applies: Column) -> list[Column]:
 
 def shape_areas(chains: DataFrame) -> DataFrame:
     """Each valid `shape` with its `area`."""
-    west_of_segment = "((x1 - west) + (x2 - west)) / 2 * (y2 - y1)"
-    return with_segments(chains).groupBy("shape").agg(F.expr(f"sum(turn * {west_of_segment}) AS area"))
+    area = F.expr("sum(turn * ((x1 - west) + (x2 - west)) / 2 * (y2 - y1)) AS area")
+    return with_segments(chains).groupBy("shape").agg(area)
 
 
 def common_areas(a: DataFrame, b: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def suburbs_in_lgas(
 
 def with_geometry(rows: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Add each row's suburb geometry. This comes last, so that no other step has to shuffle it."""
-    return rows.join(suburbs.selectExpr("row_id AS suburb_row_id", "geometry_json"), "suburb_row_id")
+    geometries = suburbs.selectExpr("row_id AS suburb_row_id", "geometry_json")
+    return rows.join(geometries, "suburb_row_id")
 
 
 def postal_localities(postcodes: DataFrame, state: str = STATE) -> DataFrame:
@@ -52,10 +53,10 @@ def unmapped_suburbs(geography: DataFrame, suburbs: DataFrame) -> DataFrame:
     """The suburb features that the maps leave out or can show no customers on, and why."""
     shown = geography.groupBy(F.col("suburb_row_id").alias("row_id"))
     shown = shown.agg(F.count("postcode").alias("postcodes"))
-    blank = suburbs.join(shown, "row_id", "left").where("nvl(postcodes, 0) = 0")
+    blank = with_polygons(suburbs.join(shown, "row_id", "left").where("nvl(postcodes, 0) = 0"))
     reason = """CASE WHEN polygons IS NULL THEN 'no_geometry'
                      WHEN postcodes IS NULL THEN 'outside_lgas' ELSE 'no_postcode' END AS reason"""
-    return with_polygons(blank).selectExpr("row_id AS suburb_row_id", "nsw_loca_2 AS suburb", reason)
+    return blank.selectExpr("row_id AS suburb_row_id", "nsw_loca_2 AS suburb", reason)
 
 
 def name_suggestions(

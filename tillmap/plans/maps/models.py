@@ -30,7 +30,7 @@ def segment_postcodes(
     """
     columns = owners.vote_columns(brands)
     votes = F.col("votes")
-    shares = {name.removesuffix("votes") + "share": F.col(name) / votes for name in columns.values()}
+    shares = {name.replace("_votes", "_share"): F.col(name) / votes for name in columns.values()}
     numbers = {label: number for number, label in enumerate(columns)}
     winner = owners.franchise_standings(brands)[0]["label"]
     mixes = materialize(
@@ -49,9 +49,9 @@ def segment_postcodes(
     while True:
         distances = {number: _distance(shares, point) for number, point in centres.items()}
         nearest = _lowest(distances)
-        unsettled = (F.count_if(nearest != segment) - unsettled_share * F.count("*")).alias("excess")
-        groups = mixes.groupBy(nearest.alias("segment")).agg(unsettled, centre).collect()
-        if sum(group.excess for group in groups) <= 0:
+        sizes = F.count("*").alias("size"), F.count_if(nearest != segment).alias("newcomers")
+        groups = mixes.groupBy(nearest.alias("segment")).agg(*sizes, centre).collect()
+        if sum(group.newcomers - unsettled_share * group.size for group in groups) <= 0:
             break
         segment, centres = nearest, {group.segment: group.centre for group in groups}
 
@@ -87,10 +87,9 @@ def predict_franchises(
     weight = _best_owner_weight(with_local_counts(by_owner.groupBy("p_code", *own).count()), prior)
     asked = rows.where("role IS NOT NULL").join(by_owner, ["owner_id", "p_code"], "left")
     best = standings(dict(zip(labels, _chances(len(labels), F.lit(weight)))))[0]
-    return (
-        _with_postcode_mix(with_local_counts(asked), prior)
-        .withColumn("best", best)
-        .selectExpr("row_id", "role", "actual", "best.label AS predicted", "best.score AS confidence")
+    scored = _with_postcode_mix(with_local_counts(asked), prior).withColumn("best", best)
+    return scored.selectExpr(
+        "row_id", "role", "actual", "best.label AS predicted", "best.score AS confidence"
     )
 
 

@@ -31,8 +31,8 @@ def locality_loads(
     graph: LocalityGraph, postcodes: DataFrame, report: DataFrame, state: str = STATE
 ) -> DataFrame:
     """Add `customers`: a postcode's are split equally among its names, a name's among its rows."""
-    rows_per_name = graph.localities.groupBy("suburb").count()
-    links = postal_localities(postcodes, state).join(rows_per_name, "suburb", "left_semi")
+    rows_per_name = graph.localities.dropna(subset="suburb").groupBy("suburb").count()
+    links = null_safe_join(postal_localities(postcodes, state), rows_per_name, ["suburb"])
     per_row = suburb_shares(links, report, state).join(rows_per_name, "suburb")
     per_row = per_row.selectExpr("suburb", "round(customers / count, 6) AS customers")
     return null_safe_join(graph.localities, per_row, ["suburb"], "left").fillna({"customers": 0.0})
@@ -50,7 +50,8 @@ def rebalance(
     weights = loads.groupBy("node", "rank").agg(F.expr(f"sum(bigint(customers * {_UNIT})) AS load"))
     totals = dict(weights.groupBy("rank").sum("load").collect())
     first, second = totals.get(0, 0), totals.get(1, 0)
-    heavy, gap, allowed = int(second > first), abs(first - second), int(tolerance * (first + second))
+    heavy = int(second > first)
+    gap, allowed = abs(first - second), int(tolerance * (first + second))
 
     moves = weights.select("node").limit(0)
     if gap > allowed:

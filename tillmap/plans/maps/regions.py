@@ -109,8 +109,9 @@ def territory_outlines(graph: LocalityGraph) -> DataFrame:
         lambda: territory_regions(graph).select("suburb_row_id", "region_id"),
         lambda: materialize(judge_shapes(graph.chains)),
     )
-    shapes = regions.join(graph.localities, "suburb_row_id").groupBy("region_id", "territory", "shape")
-    members = materialize(shapes.count().join(verdicts, "shape"))
+    localities = regions.join(graph.localities, "suburb_row_id")
+    shapes = localities.groupBy("region_id", "territory", "shape").count()
+    members = materialize(shapes.join(verdicts, "shape"))
     summaries = members.groupBy("region_id", "territory").agg(
         F.expr("sum(count) AS n_localities"), F.expr("bool_and(verdict = 'valid') AS valid")
     )

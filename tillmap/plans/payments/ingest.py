@@ -189,17 +189,17 @@ def _inspect(exports: DataFrame, csv: CsvFiles) -> DataFrame:
 
 def _payments(exports: DataFrame, csv: CsvFiles) -> DataFrame:
     """The exports' payments, with their cells picked by header name and their customers named."""
+    source = F.col("source")
     headers = {
-        cell: lookup(F.col("source"), {each.name: getattr(each.headers, cell) for each in PROVIDERS})
+        cell: lookup(source, {each.name: getattr(each.headers, cell) for each in PROVIDERS})
         for cell in Layout._fields
     }
     books = csv.files.join(exports.selectExpr("order_book AS file_key"), "file_key", "left_semi")
-    as_row_id = {"record_no": "row_id"}
-    raw = csv.rows(exports, headers).withColumnsRenamed(as_row_id)
-    orders = csv.rows(books, ORDER_HEADERS).withColumnsRenamed(as_row_id | {"file_key": "order_book"})
+    raw = csv.rows(exports, headers).withColumnRenamed("record_no", "row_id")
+    orders = csv.rows(books, ORDER_HEADERS)
     kept = [*FILE, "file_key", "path", "row_id", *LEDGER_VALUES, "bad_date", "bad_gross", "bad_net"]
     payments, orders = materialize_all(
         parse_cells(raw).where("is_payment").select(*kept, "order_book"),
-        orders.select("order_book", "row_id", *ORDER_HEADERS),
+        orders.selectExpr("file_key AS order_book", "record_no AS row_id", *ORDER_HEADERS),
     )
     return name_customers(payments, orders, "order_book")

@@ -1,4 +1,4 @@
-"""Checks on the ledger itself: is it current, whole and consistent, and does it match the orders?"""
+"""Checks on the ledger: is it current, whole and consistent, and does it match the orders?"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

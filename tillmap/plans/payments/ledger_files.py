@@ -84,7 +84,7 @@ def export_ledger(entries: DataFrame, output_dir: str) -> str:
     texts = {name: F.regexp_replace(F.col(name).cast("string"), "00$", "") for name in AMOUNTS}
     columns = {header: texts.get(name, name) for name, header in LEDGER_HEADERS.items()}
     origin = F.struct(*[name for name in ("drop_no", "path", "row_id") if name in entries.columns])
-    records = entries.select(export_file_name().alias("path"), origin.alias("origin"), *LEDGER_VALUES)
+    records = entries.withColumn("origin", origin).withColumn("path", export_file_name())
     output = VersionedFolder(entries.sparkSession, output_dir)
     with output.publish() as draft:
         write_csv_files(records, columns, ["payout_date", "origin"], draft)

@@ -32,9 +32,8 @@ def daily_balance(entries: DataFrame) -> DataFrame:
     )
     week = calendar.rowsBetween(-6, 0)
     so_far = calendar.rowsBetween(Window.unboundedPreceding, 0)
-    return days.withColumns(
-        {"net_7_days": F.sum("net_total").over(week), "running_net": F.sum("net_total").over(so_far)}
-    )
+    net = F.sum("net_total")
+    return days.withColumns({"net_7_days": net.over(week), "running_net": net.over(so_far)})
 
 
 def _gross_of(entry_type: str) -> Column:

@@ -8,23 +8,21 @@ from tillmap.sources.scratch import materialize
 
 # A week counts half as much for a feed's level as the week this many weeks after it.
 _HALF_LIFE_WEEKS = 6
-# A feed's weekday shares are blended with its provider's, which weigh as much as this many purchases.
+# A feed's weekday shares are blended with its provider's, which count as this many purchases.
 _PROVIDER_WEIGHT = 100
 
 
 def fit_fee_schedules(entries: DataFrame) -> DataFrame:
-    """Each feed's effective tariff, `flat_fee + rate * gross`, by least squares on its purchases."""
+    """Each feed's effective tariff, `flat_fee + rate * gross`, by least squares."""
     purchases = entries.where(
         "entry_type = 'Purchase' AND gross_amount > 0 AND fee_amount IS NOT NULL"
     ).selectExpr(*FEED, "double(gross_amount) AS gross", "double(-fee_amount) AS charge")
-    fittable = "min(gross) < max(gross)"
+    fittable, varied = "min(gross) < max(gross)", "min(charge) < max(charge)"
     return purchases.groupBy(*FEED).agg(
         F.expr("count(*) AS n_purchases"),
         F.expr(f"if({fittable}, regr_intercept(charge, gross), NULL) AS flat_fee"),
         F.expr(f"if({fittable}, regr_slope(charge, gross), NULL) AS rate"),
-        F.expr(
-            f"if({fittable} AND min(charge) < max(charge), regr_r2(charge, gross), NULL) AS r_squared"
-        ),
+        F.expr(f"if({fittable} AND {varied}, regr_r2(charge, gross), NULL) AS r_squared"),
     )
 
 
@@ -69,7 +67,6 @@ def backtest_purchase_forecast(entries: DataFrame, days: int = 28) -> DataFrame:
         .join(recent, FEED_DAY, "left")
         .join(rhythms, [*FEED, "weekday"], "left")
         .join(providers.withColumn("usual_share", usual), ["source", "weekday"], "left")
-        .selectExpr(
-            *FEED_DAY, "nvl(count, 0) AS actual_purchases", "baseline", f"level * {share} AS forecast"
-        )
+        .withColumn("forecast", F.expr(f"level * {share}"))
+        .selectExpr(*FEED_DAY, "nvl(count, 0) AS actual_purchases", "baseline", "forecast")
     )

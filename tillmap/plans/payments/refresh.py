@@ -113,7 +113,8 @@ def _marks_by_drop(files: DataFrame) -> DataFrame:
 
     def take_drop(marks: Column, drop_no: Column) -> Column:
         mark = F.element_at(marks, -1)
-        accepted = F.filter("files", lambda f: (f["drop_no"] == drop_no) & ~_keeps_bad_amount(f, mark))
+        sent = F.filter("files", lambda file: file["drop_no"] == drop_no)
+        accepted = F.filter(sent, lambda file: ~_keeps_bad_amount(file, mark))
         return F.array_append(marks, F.greatest(mark, F.array_max(accepted["last_date"])))
 
     return (

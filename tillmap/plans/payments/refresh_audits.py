@@ -63,7 +63,7 @@ def lost_payouts(
 def overtaken_exports(
     feeds: DataFrame, history: DataFrame, parsed: DataFrame, orders: DataFrame
 ) -> DataFrame:
-    """Rejected files with payments that were new when they came, but that the mark has passed since.
+    """Rejected files with payments that were new on arrival, but that the mark has since passed.
 
     Repairing and retrying such a file would skip those payments; only a backfill can add them.
     """

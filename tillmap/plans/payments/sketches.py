@@ -12,6 +12,8 @@ from tillmap.sources.ledger import FEED
 
 PERCENTS = (5, 25, 50, 75, 95, 99)
 
+_MERGERS_PER_SOURCE = 256
+
 
 def buyer_sketches(entries: DataFrame) -> DataFrame:
     """A sketch of the `buyers` of each branch and month; any set of them can be combined later."""
@@ -24,17 +26,18 @@ def buyer_sketches(entries: DataFrame) -> DataFrame:
 def monthly_buyers(sketches: DataFrame) -> DataFrame:
     """Distinct buyers per month and over the twelve months to it, from `buyer_sketches` alone."""
     year = Window.partitionBy("branch").orderBy(month_number("month_start")).rangeBetween(-11, 0)
+    in_year = F.hll_union_agg("buyers").over(year)
     return sketches.select(
         "branch",
         "month_start",
         "n_purchases",
         F.hll_sketch_estimate("buyers").alias("approx_buyers"),
-        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(year)).alias("approx_buyers_12_months"),
+        F.hll_sketch_estimate(in_year).alias("approx_buyers_12_months"),
     )
 
 
 def purchase_quantiles(
-    entries: DataFrame, percents: Sequence[int] = PERCENTS, rank_error: float = 1e-4
+    entries: DataFrame, percents: Sequence[int] = PERCENTS, rank_error: float = 2.5e-4
 ) -> DataFrame:
     """Each feed's purchase sizes at the given percents, each within `rank_error` of its rank."""
     purchases = entries.where("entry_type = 'Purchase' AND gross_amount IS NOT NULL")
@@ -48,14 +51,21 @@ def purchase_quantiles(
 def frequent_buyers(entries: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every buyer with `min_share` of a source's purchases, and none with less than half that.
 
-    The frequent-items sketch is sized to be off by under a tenth of `min_share`, and buyers are
-    reported from three quarters of it.
+    The frequent-items sketch is sized to be off by under a fifth of `min_share`, and buyers are
+    reported from three quarters of it. There are few sources, so the tasks' sketches are merged in
+    two steps rather than all in one task per source.
     """
-    heaviest = f"approx_top_k(customer, {int(2 / min_share)}, {int(40 / min_share)}) AS heaviest"
+    size = int(20 / min_share)
+    sketched = F.expr(f"approx_top_k_accumulate(customer, {size}) AS buyers")
+    merged = F.expr(f"approx_top_k_combine(buyers, {size}) AS buyers")
     return (
         by_customer(entries, "Purchase")
+        .withColumn("merger", F.spark_partition_id() % _MERGERS_PER_SOURCE)
+        .groupBy("source", "merger")
+        .agg(F.expr("count(*) AS n"), sketched)
         .groupBy("source")
-        .agg(F.count("*").alias("source_purchases"), F.expr(heaviest))
+        .agg(F.expr("sum(n) AS source_purchases"), merged)
+        .withColumn("heaviest", F.expr(f"approx_top_k_estimate(buyers, {int(2 / min_share)})"))
         .selectExpr("*", "inline(heaviest) AS (customer, approx_purchases)")
         .where(F.col("approx_purchases") >= 0.75 * min_share * F.col("source_purchases"))
         .select("source", "customer", "source_purchases", "approx_purchases")

@@ -110,5 +110,6 @@ def _clean(spark: SparkSession, data_dir: str, rejects_dir: str, *providers: Pro
 
 
 def _refresh_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    feeds, history, orders = read_tables(spark, data_dir, "feeds", "ledger_history", "shopify_orders")
+    names = ("feeds", "ledger_history", "shopify_orders")
+    feeds, history, orders = read_tables(spark, data_dir, *names)
     return feeds, dated_entries(history), read_exports(spark, data_dir, *PROVIDERS), orders

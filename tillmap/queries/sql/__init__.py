@@ -19,7 +19,8 @@ def statements(*more_folders: Path) -> dict[str, str]:
         return [step for each in used for step in (*needed(each), each)]
 
     def complete(name: str) -> str:
-        steps = [f"{step} AS MATERIALIZED (\n{texts[step]})" for step in dict.fromkeys(needed(name))]
+        in_order = dict.fromkeys(needed(name))
+        steps = [f"{step} AS MATERIALIZED (\n{texts[step]})" for step in in_order]
         return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{texts[name]})" if steps else texts[name]
 
     return {name: complete(name) for name in texts}

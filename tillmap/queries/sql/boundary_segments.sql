@@ -3,7 +3,8 @@ WITH features AS (
   SELECT layer, row_id,
          CASE geometry ->> 'type'
            WHEN 'Polygon' THEN [TRY_CAST(geometry -> 'coordinates' AS DOUBLE[][][])]
-           WHEN 'MultiPolygon' THEN TRY_CAST(geometry -> 'coordinates' AS DOUBLE[][][][]) END AS polygons
+           WHEN 'MultiPolygon' THEN TRY_CAST(geometry -> 'coordinates' AS DOUBLE[][][][])
+         END AS polygons
   FROM (SELECT 'suburb' AS layer, row_id, TRY_CAST(geometry_json AS JSON) AS geometry
         FROM suburb_boundaries
         UNION ALL SELECT 'lga', row_id, TRY_CAST(geometry_json AS JSON) FROM lga_boundaries)

@@ -11,14 +11,15 @@ WITH raw AS (
            AS entry_type
   FROM ebay_transactions
   UNION ALL
-  SELECT 'PayPal', row_id, branch, drop_no, txn_date, description, invoice_id, payer_name, gross, net,
-         coalesce(description, '') NOT LIKE '%Withdraw money%',
+  SELECT 'PayPal', row_id, branch, drop_no, txn_date, description, invoice_id, payer_name,
+         gross, net, coalesce(description, '') NOT LIKE '%Withdraw money%',
          CASE WHEN regexp_full_match(txn_date, '\d\d?/\d\d?/\d{4}')
               THEN try_strptime(txn_date, '%d/%m/%Y') END::DATE,
          CASE description WHEN 'Sale' THEN 'Purchase' WHEN 'Refund' THEN 'Refund' ELSE 'Fee' END
   FROM paypal_transactions
   UNION ALL
-  SELECT 'Shopify', row_id, branch, drop_no, payout_date, txn_type, order_name, NULL, amount, net, true,
+  SELECT 'Shopify', row_id, branch, drop_no, payout_date, txn_type, order_name, NULL,
+         amount, net, true,
          CASE WHEN regexp_matches(payout_date, '^\d{4}-\d\d-\d\d([ T]|$)')
               THEN try_strptime(payout_date[:10], '%Y-%m-%d')
               WHEN regexp_full_match(payout_date, '\d\d?/\d\d?/\d{4}')

@@ -15,8 +15,10 @@ WITH candidates AS MATERIALIZED (
   FROM near s JOIN near t
     ON s.a_layer = t.b_layer AND s.a_id = t.b_id AND s.b_layer = t.a_layer AND s.b_id = t.a_id
   WHERE s.a_layer = 'suburb'
-    AND greatest(least(s.x1, s.x2), least(t.x1, t.x2)) <= least(greatest(s.x1, s.x2), greatest(t.x1, t.x2))
-    AND greatest(least(s.y1, s.y2), least(t.y1, t.y2)) <= least(greatest(s.y1, s.y2), greatest(t.y1, t.y2))
+    AND greatest(least(s.x1, s.x2), least(t.x1, t.x2)) <=
+        least(greatest(s.x1, s.x2), greatest(t.x1, t.x2))
+    AND greatest(least(s.y1, s.y2), least(t.y1, t.y2)) <=
+        least(greatest(s.y1, s.y2), greatest(t.y1, t.y2))
     AND sign((s.x2 - s.x1) * (t.y1 - s.y1) - (s.y2 - s.y1) * (t.x1 - s.x1))
       * sign((s.x2 - s.x1) * (t.y2 - s.y1) - (s.y2 - s.y1) * (t.x2 - s.x1)) <= 0
     AND sign((t.x2 - t.x1) * (s.y1 - t.y1) - (t.y2 - t.y1) * (s.x1 - t.x1))

@@ -1,6 +1,7 @@
 -- uses: named_entries, branded_report
 WITH names AS (
-  SELECT lower(regexp_replace(trim(owner_name, ' '), ' +', ' ', 'g')) AS customer, list(brand) AS brands
+  SELECT lower(regexp_replace(trim(owner_name, ' '), ' +', ' ', 'g')) AS customer,
+         list(brand) AS brands
   FROM branded_report WHERE is_first AND owner_id IS NOT NULL GROUP BY ALL
 )
 SELECT branch,

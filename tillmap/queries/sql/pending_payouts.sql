@@ -10,4 +10,5 @@ SELECT p.branch, p.description AS order_number, pending_drop_no,
 FROM pending p
 LEFT JOIN orders o ON o.branch = p.branch AND o.description = p.description
                   AND o.drop_no > pending_drop_no AND o.payout_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY p.branch, p.description ORDER BY o.drop_no, o.payout_date) = 1
+QUALIFY row_number() OVER (PARTITION BY p.branch, p.description
+                           ORDER BY o.drop_no, o.payout_date) = 1

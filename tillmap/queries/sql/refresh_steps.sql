@@ -9,7 +9,8 @@ WITH RECURSIVE drops AS (
   FROM feeds LEFT JOIN dated_entries USING (branch, source)
   GROUP BY branch, source
   UNION ALL
-  SELECT branch, source, step, drop_no, reason, mark, if(reason IS NULL, greatest(mark, latest), mark)
+  SELECT branch, source, step, drop_no, reason, mark,
+         if(reason IS NULL, greatest(mark, latest), mark)
   FROM (
     SELECT s.branch, s.source, d.step, d.drop_no, s.mark_after AS mark, max(payout_date) AS latest,
            CASE WHEN bool_or(no_orders) THEN 'no_orders'

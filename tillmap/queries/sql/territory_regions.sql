@@ -9,6 +9,6 @@ reached AS (
   SELECT *, count(*) OVER (PARTITION BY region_id) AS region_size
   FROM (SELECT id AS suburb_row_id, territory, min(start) AS region_id FROM reached GROUP BY ALL)
 )
-SELECT *, region_id = first(region_id) OVER (PARTITION BY territory ORDER BY region_size DESC, region_id)
-            AS is_main
+SELECT *, region_id = first(region_id) OVER (PARTITION BY territory
+                                             ORDER BY region_size DESC, region_id) AS is_main
 FROM sized

@@ -32,7 +32,8 @@ def fields_of(record: Column) -> Column:
     """The unquoted, untrimmed fields of a record's text."""
     text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(text, ","))
+    plain = F.split(text, ",")
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def join_across_splits(pieces: DataFrame, files: DataFrame) -> DataFrame:
         .transform(_with_quote_effect)
     )
     resumed = materialize(_splits_begun_inside_a_quote(lines))
-    redone = lines.join(resumed, SPLIT, "left_semi").groupBy(*SPLIT).applyInArrow(read_again, _PIECES)
+    misread = lines.join(resumed, SPLIT, "left_semi")
+    redone = misread.groupBy(*SPLIT).applyInArrow(read_again, _PIECES)
     pieces = pieces.join(resumed, SPLIT, "left_anti").union(materialize(redone))
     whole = F.expr("begins AND closed")
     return pieces.where(whole).unionByName(materialize(_glue(pieces.where(~whole))))

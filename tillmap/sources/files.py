@@ -147,8 +147,9 @@ def scan_folder(
         root, source, recursiveFileLookup=True, pathGlobFilter=pattern, **options
     )
 
+    # `inputFiles()` would fetch the names from the JVM one call at a time.
     names = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
-    uris = sorted((uri.replace(":///", ":/", 1) for uri in names.mkString(" ").split()), key=unquote)
+    uris = sorted(names.mkString("\n").replace(":///", ":/").splitlines(), key=unquote)
     listing = spark.createDataFrame(pa.table([uris, range(len(uris))], schema=_LISTING))
     return scan, with_names(listing, root)
 

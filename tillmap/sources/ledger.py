@@ -9,15 +9,12 @@ Every change is one new version of the ledger folder, holding only what it adds:
 Entries and log appear together or not at all, so the log is a true record of the consumed files.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmap.functions.money import MONEY
-from tillmap.session import concurrently
-from tillmap.sources.versions import VersionedFolder, table_path
+from tillmap.sources.versions import VersionedFolder
 
 FEED = ["branch", "source"]
 FEED_DAY = [*FEED, "payout_date"]
@@ -100,9 +97,7 @@ class Ledger:
         if replaced_days is not None:
             writers["replaced_days"] = _conform(replaced_days, _REPLACED_DAYS).write
         number = max(self._versions, default=-1) + 1
-        with self._folder.publish(number) as draft:
-            writes = [partial(writers[name].parquet, table_path(draft, name)) for name in writers]
-            concurrently(self._folder.spark, *writes)
+        self._folder.write_tables(writers, number)
         self._versions.append(number)
 
     def _holding(self, table: str) -> list[int]:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmap.session import concurrently
+from tillmap.sources.files import exists
 
 _EXPORT_ROW = "row_id bigint, branch string, drop_no int"
 
@@ -44,7 +45,8 @@ SCHEMAS = {
     "territory_lists": "row_id bigint, list_name string, place string",
 }
 
-# Columns that read as null when a table lacks them.
+# Tables that read as empty when a folder lacks them, and columns that read as null.
+OPTIONAL_TABLES = {"ledger_history"}
 OPTIONAL_COLUMNS = {"billing_zip", "owner_name"}
 
 
@@ -58,17 +60,15 @@ def require_columns(found: Iterable[str], required: Iterable[str], what: str) ->
         raise MissingColumnError(f"{what} lacks {', '.join(missing)}")
 
 
-def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    # A declared schema alone would turn an absent column into nulls without a word.
-    path = f"{data_dir}/{name}.parquet"
-    declared = {field.split()[0] for field in SCHEMAS[name].split(",")}
-    require_columns(spark.read.parquet(path).columns, declared - OPTIONAL_COLUMNS, path)
-    return path
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `{data_dir}/{name}.parquet` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_checked_path(spark, data_dir, name))
+    path = f"{data_dir}/{name}.parquet"
+    if name in OPTIONAL_TABLES and not exists(spark, path) and exists(spark, data_dir):
+        return spark.createDataFrame([], SCHEMAS[name])
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    # A declared schema alone would turn an absent column into nulls without a word.
+    require_columns(spark.read.parquet(path).columns, set(table.columns) - OPTIONAL_COLUMNS, path)
+    return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -79,7 +79,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The same table as a stream of its files, present and future."""
-    _checked_path(spark, data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # Only as a glob may the path of a stream name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    glob = f"{data_dir}/{{{name}}}.parquet"
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)

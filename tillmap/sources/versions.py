@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,12 +58,10 @@ class VersionedFolder:
         if files.exists(self.spark, target + draft.removeprefix(self.root)):
             raise taken
 
-    def write_tables(self, tables: dict[str, DataFrame], number: int | None = None) -> None:
-        """Publish the given tables together as one version."""
+    def write_tables(self, writers: dict[str, DataFrameWriter], number: int | None = None) -> None:
+        """Publish several Parquet tables, given by name, together as one version."""
         with self.publish(number) as draft:
-            writes = [
-                partial(rows.write.parquet, table_path(draft, name)) for name, rows in tables.items()
-            ]
+            writes = [partial(writers[name].parquet, _table_path(draft, name)) for name in writers]
             concurrently(self.spark, *writes)
 
     def holding(self, table: str) -> list[int]:
@@ -78,16 +76,12 @@ class VersionedFolder:
         declared = StructType.fromDDL(f"{schema}, version bigint")
         if not numbers:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in declared]
-            return self.spark.range(0).select(blanks).limit(0)
+            return self.spark.range(1).select(blanks).where("false")
         reader = self.spark.read.schema(declared).options(basePath=self.root, **options)
-        paths = [table_path(self.path(number), table) for number in numbers]
+        paths = [_table_path(self.path(number), table) for number in numbers]
         return reader.parquet(*paths).select(declared.names)
 
 
-def table_path(version_folder: str, table: str) -> str:
-    return f"{version_folder}/table={table}"
-
-
 def publish_table(rows: DataFrame, output_dir: str) -> DataFrame:
     """Write `rows` as the version of `output_dir` that replaces the last, and read them back."""
     output = VersionedFolder(rows.sparkSession, output_dir)
@@ -99,10 +93,10 @@ def publish_table(rows: DataFrame, output_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) -> list[DataFrame]:
     """`publish_table` for several tables that must appear together."""
     output = VersionedFolder(spark, output_dir)
-    output.write_tables(tables)
+    output.write_tables({name: rows.write for name, rows in tables.items()})
     folder = output.latest()
     return [
-        spark.read.schema(rows.schema).parquet(table_path(folder, name))
+        spark.read.schema(rows.schema).parquet(_table_path(folder, name))
         for name, rows in tables.items()
     ]
 
@@ -110,3 +104,7 @@ def publish_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) ->
 def latest_output(spark: SparkSession, output_dir: str) -> str:
     """The folder that holds the current result of a job that wrote to `output_dir`."""
     return VersionedFolder(spark, output_dir).latest()
+
+
+def _table_path(version_folder: str, table: str) -> str:
+    return f"{version_folder}/table={table}"

@@ -11,7 +11,7 @@ from tillmap.operators.spatial.chains import border_chains, shape_id
 from tillmap.operators.spatial.join import intersecting_shapes
 from tillmap.plans.maps import owners
 from tillmap.plans.maps.owners import BRANDS, STATE
-from tillmap.plans.maps.territories import RULES, TerritoryRules, listed_places, ranked_lgas
+from tillmap.plans.maps.territories import RULES, TerritoryRules, ranked_lgas, shown_localities
 from tillmap.sources.scratch import materialize
 from tillmap.streaming.tables import StreamTables, Table, maintain_tables
 
@@ -85,10 +85,9 @@ def keep_territories(
     lga_chains = border_chains(ranked)
     ranks = ranked.groupBy(shape_id().alias("b_shape")).agg(F.min("lga_rank").alias("rank"))
     ranks = materialize(ranks)
-    excluded = listed_places(lists, rules.excluded_localities, "suburb")
 
     def changes(rows: DataFrame, tables: StreamTables) -> dict[Table, DataFrame]:
-        shown = rows.join(excluded, "suburb", "left_anti")
+        shown = shown_localities(rows, lists, rules).withColumnRenamed("nsw_loca_2", "suburb")
         touched = intersecting_shapes(border_chains(shown), lga_chains)
         best_rank = F.min("rank").alias("rank")
         best = touched.join(ranks, "b_shape").groupBy("a_shape").agg(best_rank)
@@ -97,11 +96,13 @@ def keep_territories(
         names = tables.read(_NAMES, only=arrived).union(arrived).groupBy("suburb")
         return {_NAMES: names.agg(F.sum("n_features").alias("n_features"), best_rank)}
 
-    named = localities.selectExpr("nsw_loca_2 AS suburb", "geometry_json")
-    return maintain_tables(named, job_dir, changes, interval)
+    needed = localities.select("nsw_loca_2", "geometry_json")
+    return maintain_tables(needed, job_dir, changes, interval)
 
 
-def locality_territories(spark: SparkSession, job_dir: str, rules: TerritoryRules = RULES) -> DataFrame:
+def locality_territories(
+    spark: SparkSession, job_dir: str, rules: TerritoryRules = RULES
+) -> DataFrame:
     """Each locality name's territory and colour, as of the boundaries that have arrived."""
     names = StreamTables(spark, job_dir).read(_NAMES)
     return names.select(

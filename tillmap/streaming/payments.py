@@ -103,7 +103,7 @@ def keep_daily_totals(
 def match_orders(
     transactions: DataFrame, orders: DataFrame, job_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to `MATCHES` each Shopify payment and order as soon as the later of the two arrives."""
+    """Append to `MATCHES` each Shopify payment and order once the later of the two arrives."""
     order = ["order_name", "branch"]
     payments = transactions.select("row_id", "branch", "drop_no", "order_name")
     headers = order_headers(orders).selectExpr("row_id AS order_row_id", *order, "billing_name")
@@ -111,7 +111,8 @@ def match_orders(
     def changes(rows: DataFrame, tables: StreamTables) -> dict[Table, DataFrame]:
         new_payments = rows.where("row_id IS NOT NULL").select(payments.columns)
         new_orders = rows.where("row_id IS NULL").select(headers.columns)
-        matches = null_safe_join(new_payments, tables.read(_ORDERS).unionByName(new_orders), order).union(
+        all_orders = tables.read(_ORDERS).unionByName(new_orders)
+        matches = null_safe_join(new_payments, all_orders, order).unionByName(
             null_safe_join(tables.read(_PAYMENTS), new_orders, order)
         )
         return {_PAYMENTS: new_payments, _ORDERS: new_orders, MATCHES: matches}
@@ -124,7 +125,8 @@ def named_payments(spark: SparkSession, job_dir: str) -> DataFrame:
     """The matches of `match_orders` so far, and once each the payments that are still waiting."""
     tables = StreamTables(spark, job_dir)
     matches = tables.read(MATCHES)
-    waiting = tables.read(_PAYMENTS).join(matches.select("row_id").distinct(), "row_id", "left_anti")
+    matched = matches.select("row_id").distinct()
+    waiting = tables.read(_PAYMENTS).join(matched, "row_id", "left_anti")
     return matches.unionByName(waiting, allowMissingColumns=True).select(
         "row_id", "order_row_id", "branch", "drop_no", "order_name", "billing_name"
     )

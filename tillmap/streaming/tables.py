@@ -54,14 +54,14 @@ class StreamTables:
 
     def apply(self, batch_id: int, changes: dict[Table, DataFrame]) -> None:
         """Publish a batch's new rows for all of its tables at once."""
-        tables = {}
+        writers = {}
         for table, rows in changes.items():
             if table.keys and (batch_id + 1) % SNAPSHOT_EVERY == 0:
                 rows = self._history(table).unionByName(rows.withColumn("version", F.lit(batch_id)))
-                tables[table.snapshot] = _latest(rows, table)
+                writers[table.snapshot] = _latest(rows, table).write
             else:
-                tables[table.name] = rows
-        self._folder.write_tables(tables, batch_id)
+                writers[table.name] = rows.write
+        self._folder.write_tables(writers, batch_id)
 
     def _history(self, table: Table) -> DataFrame:
         snapshot = self._folder.holding(table.snapshot)[-1:]
@@ -75,8 +75,8 @@ class StreamTables:
 def _latest(rows: DataFrame, table: Table) -> DataFrame:
     columns = rows.drop("version").columns
     if table.keys:
-        values = [F.max_by(name, "version").alias(name) for name in columns if name not in table.keys]
-        rows = rows.groupBy(*table.keys).agg(*values)
+        values = [name for name in columns if name not in table.keys]
+        rows = rows.groupBy(*table.keys).agg(*[F.max_by(v, "version").alias(v) for v in values])
     return rows.select(columns)
 
 
