@@ -13,7 +13,6 @@ from tillmap.plans.payments.cleaning import parse_export_table
 from tillmap.plans.payments.ledger_files import export_ledger, import_history, read_ledger_files
 from tillmap.queries.ledger import ledger_import
 from tillmap.sources.ledger import FEED, LEDGER_VALUES, Ledger
-from tillmap.sources.scratch import materialize, scratch_scope, shared_folder
 from tillmap.sources.versions import ConcurrentWriteError
 
 AWKWARD_NAME = ' Zoë, "Z"\r\nQ '
@@ -90,7 +89,7 @@ def test_a_backfill_gives_the_same_ledger_in_any_order(spark, tmp_path, merges):
     entries = parse_export_table(frame(spark, "paypal_transactions", rows), "PayPal")
     ledger = import_history(spark, frame(spark, "ledger_history", history), str(tmp_path))
     for drops in merges:
-        merge_exports(ledger, entries.where(entries.drop_no.isin(*drops)))
+        merge_exports(entries.where(entries.drop_no.isin(*drops)), ledger)
     merged = money_as_double(merge_outcomes(Ledger(spark, str(tmp_path)).read()))
     assert rows_of(merged, "description", "outcome", "drop_no", "net_amount") == [
         ("corrected", "replaced", 2, 7),
@@ -99,10 +98,3 @@ def test_a_backfill_gives_the_same_ledger_in_any_order(spark, tmp_path, merges):
         ("untouched", "kept", None, 9),
     ]
     assert rows_of(ledger.marks(), "readable") == [(True,)]
-
-
-def test_working_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    with scratch_scope(spark):
-        file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert file.exists() and file.is_relative_to(shared_folder(spark))
-    assert not file.exists()

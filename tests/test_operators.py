@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.graphs import components, hops_from
+from tests.support.plans import plan_of
 from tests.support.tables import frame
 from tillmap.operators.edit_distance import similar_texts
 from tillmap.operators.graph import LINKS_PER_TASK, both_ways, connected_components, nearest_sources
-from tillmap.operators.joins import MATCHES_PER_TASK, join_every_match
+from tillmap.operators.joins import MATCHES_PER_TASK, MOST_LOOKUPS, join_every_match, look_up
 from tillmap.operators.ordering import (
     ROWS_PER_WINDOW,
     Running,
@@ -21,6 +22,7 @@ from tillmap.operators.ordering import (
     number_rows,
 )
 from tillmap.operators.partitioning import hot_keys
+from tillmap.sources.scratch import materialize
 
 SKEWED = "id int, key string, value int"
 
@@ -59,6 +61,16 @@ def test_every_match_is_joined_once(spark, matches_per_task):
     assert_same_rows(rows_of(joined, "id", "other"), expected)
 
 
+@pytest.mark.parametrize("n_others", [0, MOST_LOOKUPS])
+def test_a_few_keys_are_looked_up_in_the_scan(spark, n_others):
+    rows = skewed_rows(3, 300)
+    keys = [(None, 1), ("hot", None), ("k7", 2), *[(f"other {n}", 1) for n in range(n_others)]]
+    stored = materialize(frame(spark, SKEWED, rows))
+    found = look_up(stored, frame(spark, "key string, value int", keys))
+    assert ("In(key," in plan_of(found)) == (n_others == 0)
+    assert_same_rows(found.collect(), [row for row in rows if row[1:] in keys])
+
+
 @pytest.mark.parametrize("rows_per_window", [ROWS_PER_WINDOW, 20])
 def test_running_values_carry_over_from_slice_to_slice(spark, rows_per_window):
     rows = [(n, key, None if 300 < n < 1500 else value) for n, key, value in skewed_rows(4, 600)]

@@ -141,8 +141,7 @@ class _ListQueries(argparse.Action):
     """say what each ready-made query does, and exit"""
 
     def __call__(self, parser: argparse.ArgumentParser, *_) -> None:
-        for name, run in all_queries().items():
-            print(f"{name:28} {run.__doc__}")
+        print("\n".join(f"{name:28} {run.__doc__}" for name, run in all_queries().items()))
         parser.exit()
 
 

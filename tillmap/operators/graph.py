@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmap.sources.scratch import materialize, materialize_all
+from tillmap.sources.scratch import materialize, materialize_all, self_contained
 
 LINKS_PER_TASK = 250_000
 
@@ -21,6 +21,7 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("inline(array((a, b), (b AS a, a AS b)))")
 
 
+@self_contained
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked `node` with its `component`, which is the lowest node that it can reach.
 
@@ -47,9 +48,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     if merges:
         lowest = materialize(labels.groupBy("component").agg(F.min("node").alias("lowest")))
         labels = labels.join(lowest, "component").selectExpr("node", "lowest AS component")
-    return materialize(labels)
+    return labels
 
 
+@self_contained
 def nearest_sources(
     links: DataFrame, sources: DataFrame, places: DataFrame, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmap.operators.partitioning import hot_keys, shuffle_partitions
 
 MATCHES_PER_TASK = 2_500
+MOST_LOOKUPS = 1_000
 
 
 def null_safe_join(
@@ -48,3 +49,17 @@ def join_every_match(
     )
     joined = null_safe_join(copied, dealt, [*keys, "_salt"], "left")
     return joined.where("_matched OR _portions IS NULL").drop("_portions", "_salt", "_matched")
+
+
+def look_up(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with a row of `keys` in all of its columns.
+
+    If the first key has only a few values, they are also given to the scan as a filter. A table
+    that is stored in the order of that key is then mostly skipped, however long it has grown.
+    """
+    first = F.col(keys.columns[0])
+    values = [value for (value,) in keys.select(first).distinct().take(MOST_LOOKUPS + 1)]
+    if len(values) <= MOST_LOOKUPS:
+        listed = first.isin([value for value in values if value is not None])
+        stored = stored.where(listed | first.isNull() if None in values else listed)
+    return null_safe_join(stored, keys, keys.columns, "left_semi")

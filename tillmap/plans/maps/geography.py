@@ -8,11 +8,12 @@ from tillmap.operators.edit_distance import similar_texts
 from tillmap.operators.joins import join_every_match
 from tillmap.operators.spatial.join import spatial_join
 from tillmap.plans.maps.owners import STATE
-from tillmap.sources.scratch import materialize, materialize_all
+from tillmap.sources.scratch import materialize_all, self_contained
 
 CROSSWALK = ["suburb_id", "suburb", "postcode", "lga_id", "lga"]
 
 
+@self_contained
 def suburbs_in_lgas(
     suburbs: DataFrame, lgas: DataFrame, suburb_chains: DataFrame | None = None
 ) -> DataFrame:
@@ -23,7 +24,7 @@ def suburbs_in_lgas(
     lgas = lgas.withColumnsRenamed(
         {"row_id": "lga_row_id", "lg_ply_pid": "lga_id", "nsw_lga__3": "lga"}
     )
-    return materialize(spatial_join(suburbs, lgas, suburb_chains).drop("geometry_json"))
+    return spatial_join(suburbs, lgas, suburb_chains).drop("geometry_json")
 
 
 def with_geometry(rows: DataFrame, suburbs: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def territory_outlines(graph: LocalityGraph) -> DataFrame:
     regions, verdicts = concurrently(
         graph.chains.sparkSession,
         lambda: territory_regions(graph).select("suburb_row_id", "region_id"),
-        lambda: materialize(judge_shapes(graph.chains)),
+        lambda: judge_shapes(graph.chains),
     )
     localities = regions.join(graph.localities, "suburb_row_id")
     shapes = localities.groupBy("region_id", "territory", "shape").count()

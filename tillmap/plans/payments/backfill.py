@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmap.operators.joins import null_safe_join
-from tillmap.sources.ledger import FEED, FEED_DAY, LEDGER_VALUES, Ledger, among_dates
-from tillmap.sources.scratch import materialize
+from tillmap.operators.joins import look_up, null_safe_join
+from tillmap.sources.ledger import DAY_FEED, FEED, LEDGER_VALUES, Ledger
+from tillmap.sources.scratch import materialize, self_contained
 
 # A corrected payment differs only in its net. Fees have no gross, so their net tells them apart.
-_PAYMENT = ["customer_name", "description", "gross_amount", "fee_net", "entry_type", *FEED_DAY]
+_PAYMENT = ["customer_name", "description", "gross_amount", "fee_net", "entry_type", *DAY_FEED]
 
 
-def merge_exports(ledger: Ledger, entries: DataFrame) -> None:
+@self_contained
+def merge_exports(entries: DataFrame, ledger: Ledger) -> None:
     """Give each payment the rows of the newest drop that holds it, or else leave it as imported.
 
     `entries` are cleaned export rows with their `drop_no`. Only the days that they touch are
     rewritten. Merging drops again, or in another order, gives the same ledger.
     """
     incoming = materialize(entries.where("payout_date IS NOT NULL"))
-    days = materialize(incoming.select(*FEED_DAY).distinct())
-    stored = ledger.read().where(among_dates(days)).join(days, FEED_DAY, "left_semi")
+    days = materialize(incoming.select(*DAY_FEED).distinct())
+    stored = look_up(ledger.read(), days)
     # Imported history ranks below every drop, and a drop sent again replaces its stored rows.
     rivals = (
         stored.withColumn("recency", F.expr("drop_no * 2L"))

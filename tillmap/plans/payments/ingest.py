@@ -30,7 +30,7 @@ from tillmap.session import concurrently
 from tillmap.sources.csv_reader import CsvFiles, lacks, read_csv_files
 from tillmap.sources.files import list_files, list_names
 from tillmap.sources.ledger import FEED, LEDGER_VALUES, Ledger
-from tillmap.sources.scratch import materialize, materialize_all
+from tillmap.sources.scratch import materialize, materialize_all, self_contained
 
 _FILE_VERSION = ["path", "size", "modified"]
 
@@ -65,6 +65,7 @@ def ingest_uploads(
     return refresh_from_files(exports, upload_dir, Ledger(spark, ledger_dir))
 
 
+@self_contained
 def backfill_drops(
     spark: SparkSession, feeds: DataFrame, new_data_dir: str, ledger_dir: str
 ) -> DataFrame:
@@ -79,10 +80,11 @@ def backfill_drops(
     log = files.join(faults, "file_key", "left").withColumn("reason", rejection_reason())
     log = materialize(log.withColumn("status", F.expr("if(reason IS NULL, 'merged', 'failed')")))
     accepted = payments.join(log.where("reason IS NULL"), "file_key", "left_semi")
-    merge_exports(Ledger(spark, ledger_dir), accepted)
+    merge_exports(accepted, Ledger(spark, ledger_dir))
     return log.select("path", *FILE, "status", "reason")
 
 
+@self_contained
 def check_uploads(spark: SparkSession, feeds: DataFrame, upload_dir: str) -> DataFrame:
     """Before a refresh, list the exports that are ready, missing, misnamed or unusable.
 
@@ -138,6 +140,7 @@ def numbered_drops(exports: DataFrame) -> DataFrame:
     return exports.withColumn("drop_no", number)
 
 
+@self_contained
 def refresh_from_files(exports: DataFrame, root: str, ledger: Ledger) -> DataFrame:
     """Commit those of the found `exports` under `root` that the ledger has not dealt with yet.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmap.functions.geometry import bounds, count_positions, count_rings, with_polygons
 from tillmap.sources.csv_reader import read_csv_files
 from tillmap.sources.geojson import read_features
+from tillmap.sources.scratch import self_contained
 from tillmap.sources.versions import publish_tables
 
 
@@ -18,12 +19,14 @@ class Loaded(NamedTuple):
     problems: DataFrame
 
 
+@self_contained
 def load_csv_cells(spark: SparkSession, folder: str, output_dir: str) -> Loaded:
     """One row per cell of every sound CSV file under `folder`."""
     csv = read_csv_files(spark, folder)
     return Loaded(*publish_tables(spark, output_dir, cells=csv.cells(), problems=csv.malformed()))
 
 
+@self_contained
 def load_features(spark: SparkSession, folder: str, output_dir: str) -> Loaded:
     """One row per feature of every FeatureCollection under `folder`, with its size and extent."""
     found = read_features(spark, folder)

@@ -10,6 +10,7 @@ from tillmap.plans.maps import customer_maps, geography, models, owners, regions
 from tillmap.plans.maps.geography import CROSSWALK
 from tillmap.plans.maps.owners import BRANDS, STATE
 from tillmap.queries.inputs import LAYERS, output_folder, read_report
+from tillmap.sources.scratch import materialize
 from tillmap.sources.tables import read_tables
 from tillmap.sources.versions import publish_table
 
@@ -33,8 +34,8 @@ def customer_density(
 ) -> DataFrame:
     """Unique customers per postcode on every suburb, written as a simplified map layer."""
     suburbs, crosswalk, report = _read_map(spark, data_dir, state)
-    places = customer_maps.with_map_geometry(crosswalk, suburbs, tolerance)
-    layer = customer_maps.customer_density(places, report, state)
+    counted = customer_maps.customer_density(crosswalk, report, state)
+    layer = customer_maps.with_map_geometry(materialize(counted), suburbs, tolerance)
     written = publish_table(layer, output_folder(spark, output_dir))
     return written.select(*CROSSWALK, "postcode_count")
 
@@ -49,8 +50,8 @@ def dominant_franchise(
 ) -> DataFrame:
     """The leading franchise per postcode on every suburb, written as a simplified map layer."""
     suburbs, crosswalk, report = _read_map(spark, data_dir, state)
-    places = customer_maps.with_map_geometry(crosswalk, suburbs, tolerance)
-    layer = customer_maps.dominant_franchise(places, report, state, brands)
+    labelled = customer_maps.dominant_franchise(crosswalk, report, state, brands)
+    layer = customer_maps.with_map_geometry(materialize(labelled), suburbs, tolerance)
     return publish_table(layer, output_folder(spark, output_dir)).select(*CROSSWALK, "franchise")
 
 

@@ -67,7 +67,7 @@ def ledger_backfill_merge(
         lambda: import_history(spark, history, f"{folder}/ledger"),
         lambda: _clean(spark, data_dir, f"{folder}/rejected", *PROVIDERS),
     )
-    backfill.merge_exports(ledger, entries)
+    backfill.merge_exports(entries, ledger)
     return money_as_double(backfill.merge_outcomes(ledger.read()))
 
 

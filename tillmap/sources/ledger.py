@@ -9,7 +9,7 @@ Every change is one new version of the ledger folder, holding only what it adds:
 Entries and log appear together or not at all, so the log is a true record of the consumed files.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from tillmap.sources.versions import VersionedFolder
 
 FEED = ["branch", "source"]
 FEED_DAY = [*FEED, "payout_date"]
+DAY_FEED = ["payout_date", *FEED]
 AMOUNTS = ["gross_amount", "fee_amount", "net_amount"]
 LEDGER_VALUES = ["payout_date", "entry_type", "description", "customer_name", *AMOUNTS]
 
@@ -111,16 +112,6 @@ class Ledger:
         return self._table("entries", _ENTRIES, **options).fillna("", FEED)
 
 
-def among_dates(entries: DataFrame) -> Column:
-    """A filter for the payout dates of some entries, by which a scan skips all other times.
-
-    The dates are collected; the calendar bounds their number.
-    """
-    dates = [row.payout_date for row in entries.select("payout_date").dropna().distinct().collect()]
-    literals = ", ".join(f"DATE '{date}'" for date in dates)
-    return F.expr(f"payout_date IN ({literals or 'NULL'})")
-
-
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the schema's columns, null where `rows` has none of that name."""
     present = set(rows.columns)

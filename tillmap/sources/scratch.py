@@ -1,11 +1,12 @@
 """Working tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import inspect
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache, partial
+from functools import cache, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,14 +46,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def self_contained(job: Callable) -> Callable:
+    """Decorate a job so that its working tables are removed as soon as it returns.
+
+    A DataFrame that it returns is computed first, into a working table that stays. The job's first
+    argument must be a session or a DataFrame.
+    """
+
+    @wraps(job)
+    def run(*arguments, **settings):
+        first, *_ = inspect.signature(job).bind(*arguments, **settings).args
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        path = scratch_path(spark, "table")
+        with scratch_scope(spark):
+            result = job(*arguments, **settings)
+            return _stored(spark, result, path) if isinstance(result, DataFrame) else result
+
+    return run
+
+
 def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a working table and read that back, by default in the same session.
 
     This cuts the lineage, and it gives the planner the table's true size to choose joins by.
     """
-    path = scratch_path(read_with or rows.sparkSession, "table")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    spark = read_with or rows.sparkSession
+    return _stored(spark, rows, scratch_path(spark, "table"))
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -60,6 +79,11 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
 
 
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _current_folder(spark: SparkSession) -> str:
     return _scope.get() or _session_folder(spark, shared_folder(spark))
 

@@ -19,10 +19,17 @@ FRANCHISE_LEADERS = Table(
     "franchise_leaders",
     "postcode bigint, franchise string, votes bigint, total_votes bigint, margin bigint",
     keys=("postcode",),
+    upsert=True,
+)
+_COUNTS = Table(
+    "customer_counts", "postcode bigint, postcode_count bigint", keys=("postcode",), upsert=True
+)
+_HOMES = Table(
+    "homes", "owner_id bigint, row_id bigint, postcode bigint", keys=("owner_id",), upsert=True
+)
+_NAMES = Table(
+    "locality_names", "suburb string, n_features bigint, rank int", keys=("suburb",), upsert=True
 )
-_COUNTS = Table("customer_counts", "postcode bigint, postcode_count bigint", keys=("postcode",))
-_HOMES = Table("homes", "owner_id bigint, row_id bigint, postcode bigint", keys=("owner_id",))
-_NAMES = Table("locality_names", "suburb string, n_features bigint, rank int", keys=("suburb",))
 
 
 def keep_customer_counts(

@@ -12,18 +12,20 @@ from tillmap.plans.payments.ingest import find_exports, numbered_drops, refresh_
 from tillmap.plans.payments.ledger_reports import DAY_TOTALS, daily_totals
 from tillmap.plans.payments.providers import EXPORT_SUFFIX, ORDERS_SUFFIX
 from tillmap.sources.files import file_versions, list_names, with_names
-from tillmap.sources.ledger import AMOUNTS, FEED_DAY, Ledger, among_dates
+from tillmap.sources.ledger import AMOUNTS, DAY_FEED, FEED_DAY, Ledger
 from tillmap.sources.scratch import materialize
 from tillmap.streaming.tables import StreamTables, Table, maintain_tables, start_batches
 
 _FEED_DAY = "branch string, source string, payout_date date"
 _SUM = "decimal(38,4)"
 _PAYMENT = "row_id bigint, branch string, drop_no int, order_name string"
+_ORDER = ("order_name", "branch")
 
 DAILY_TOTALS = Table(
     "daily_totals",
     f"{_FEED_DAY}, n_entries bigint, gross_total {_SUM}, fee_total {_SUM}, net_total {_SUM}",
-    keys=tuple(FEED_DAY),
+    keys=tuple(DAY_FEED),
+    upsert=True,
 )
 QUARANTINE = Table(
     "quarantine",
@@ -33,11 +35,14 @@ _ENTRIES = Table(
     "entries",
     f"{_FEED_DAY}, entry_type string, description string, "
     f"gross_amount {MONEY}, fee_amount decimal(19,4), net_amount {MONEY}",
+    keys=tuple(DAY_FEED),
 )
 MATCHES = Table("matches", f"{_PAYMENT}, order_row_id bigint, billing_name string")
-_PAYMENTS = Table("payments", _PAYMENT)
+_PAYMENTS = Table("payments", _PAYMENT, keys=_ORDER)
 _ORDERS = Table(
-    "orders", "order_row_id bigint, branch string, order_name string, billing_name string"
+    "orders",
+    "order_row_id bigint, branch string, order_name string, billing_name string",
+    keys=_ORDER,
 )
 
 
@@ -82,11 +87,11 @@ def keep_daily_totals(
     A row that is sent again counts once, and a late one still counts. Unreadable cells go to
     `QUARANTINE` and hold up only their own row.
     """
-    entry = [*FEED_DAY, "entry_type", "description", *AMOUNTS]
+    entry = ["description", *AMOUNTS, "entry_type", *DAY_FEED]
 
     def changes(rows: DataFrame, tables: StreamTables) -> dict[Table, DataFrame]:
         sound = rows.where("is_payment AND payout_date IS NOT NULL AND NOT (bad_gross OR bad_net)")
-        seen = tables.read(_ENTRIES).where(among_dates(sound))
+        seen = tables.read(_ENTRIES, only=sound)
         new = materialize(null_safe_join(sound.select(entry).distinct(), seen, entry, "left_anti"))
         added = daily_totals(new)
         sums = [F.sum("n_entries"), *[F.sum(name).cast(_SUM) for name in DAY_TOTALS[1:]]]
@@ -104,16 +109,15 @@ def match_orders(
     transactions: DataFrame, orders: DataFrame, job_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append to `MATCHES` each Shopify payment and order once the later of the two arrives."""
-    order = ["order_name", "branch"]
     payments = transactions.select("row_id", "branch", "drop_no", "order_name")
-    headers = order_headers(orders).selectExpr("row_id AS order_row_id", *order, "billing_name")
+    headers = order_headers(orders).selectExpr("row_id AS order_row_id", *_ORDER, "billing_name")
 
     def changes(rows: DataFrame, tables: StreamTables) -> dict[Table, DataFrame]:
         new_payments = rows.where("row_id IS NOT NULL").select(payments.columns)
         new_orders = rows.where("row_id IS NULL").select(headers.columns)
-        all_orders = tables.read(_ORDERS).unionByName(new_orders)
-        matches = null_safe_join(new_payments, all_orders, order).unionByName(
-            null_safe_join(tables.read(_PAYMENTS), new_orders, order)
+        all_orders = tables.read(_ORDERS, only=new_payments).unionByName(new_orders)
+        matches = null_safe_join(new_payments, all_orders, _ORDER).unionByName(
+            null_safe_join(tables.read(_PAYMENTS, only=new_orders), new_orders, _ORDER)
         )
         return {_PAYMENTS: new_payments, _ORDERS: new_orders, MATCHES: matches}
 

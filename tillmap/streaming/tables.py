@@ -4,8 +4,9 @@ Each micro-batch publishes one version of the job's folder, numbered by the batc
 batch's changes to all of the job's tables. A batch that is replayed after a restart finds its
 version and changes nothing.
 
-No row is ever too late for these jobs, so no watermark could bound their state. State that grows
-with the data therefore lies in these Parquet tables and not in the executors' state stores.
+No row is ever too late for these jobs, so no watermark could bound their state, and a state store
+would send all rows of a hot key to one task. State that grows with the data therefore lies in these
+Parquet tables, where a batch is aggregated first and meets it in an ordinary, splittable join.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,21 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmap.operators.joins import null_safe_join
+from tillmap.operators.joins import look_up
 from tillmap.sources.scratch import materialize, scratch_scope
 from tillmap.sources.versions import VersionedFolder
 
-# After this many batches a keyed table is written out in full, so that reads stay short.
+# After this many batches an upserted table is written out in full, so that reads stay short.
 SNAPSHOT_EVERY = 32
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a streaming job. With `keys`, a new row replaces the row that has its keys."""
+    """A table of a streaming job, stored in the order of the `keys` by which it is looked up.
+
+    New rows are appended, or with `upsert` replace the row that has their keys.
+    """
 
     name: str
     schema: str
     keys: Sequence[str] = ()
+    upsert: bool = False
 
     @property
     def snapshot(self) -> str:
@@ -43,10 +48,11 @@ class StreamTables:
         self._folder = VersionedFolder(spark, f"{job_dir}/tables")
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or `only` those with the keys in the given rows."""
+        """The table's current rows, or `only` those whose keys occur in the given rows."""
         rows = self._history(table)
-        if only is not None:
-            rows = null_safe_join(rows, only.select(*table.keys), table.keys, "left_semi")
+        if only is not None and self._folder.numbers():
+            wanted = materialize(only.select(*table.keys).distinct())
+            rows = look_up(rows, wanted)
         return _latest(rows, table)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -56,11 +62,11 @@ class StreamTables:
         """Publish a batch's new rows for all of its tables at once."""
         writers = {}
         for table, rows in changes.items():
-            if table.keys and (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            name = table.name
+            if table.upsert and (batch_id + 1) % SNAPSHOT_EVERY == 0:
                 rows = self._history(table).unionByName(rows.withColumn("version", F.lit(batch_id)))
-                writers[table.snapshot] = _latest(rows, table).write
-            else:
-                writers[table.name] = rows.write
+                name, rows = table.snapshot, _latest(rows, table)
+            writers[name] = (rows.sortWithinPartitions(table.keys[0]) if table.keys else rows).write
         self._folder.write_tables(writers, batch_id)
 
     def _history(self, table: Table) -> DataFrame:
@@ -72,14 +78,6 @@ class StreamTables:
         return rows
 
 
-def _latest(rows: DataFrame, table: Table) -> DataFrame:
-    columns = rows.drop("version").columns
-    if table.keys:
-        values = [name for name in columns if name not in table.keys]
-        rows = rows.groupBy(*table.keys).agg(*[F.max_by(v, "version").alias(v) for v in values])
-    return rows.select(columns)
-
-
 def start_batches(
     stream: DataFrame,
     checkpoint_dir: str,
@@ -116,3 +114,11 @@ def maintain_tables(
             tables.apply(batch_id, changes(rows, tables))
 
     return start_batches(stream, f"{job_dir}/checkpoint", handle, interval, output_mode)
+
+
+def _latest(rows: DataFrame, table: Table) -> DataFrame:
+    columns = rows.drop("version").columns
+    if table.upsert:
+        values = [name for name in columns if name not in table.keys]
+        rows = rows.groupBy(*table.keys).agg(*[F.max_by(v, "version").alias(v) for v in values])
+    return rows.select(columns)
