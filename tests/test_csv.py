@@ -78,6 +78,14 @@ def test_random_text_reads_as_character_by_character(spark, tmp_path):
     check_files(spark, tmp_path, texts)
 
 
+def test_very_long_fields_and_records(spark, tmp_path):
+    text = 'a "b",\n' * 100_000
+    texts = {"long.csv": f"a\n{quoted(text)}", "wide.csv": "a\n" + ",".join(['"x"'] * 100_000)}
+    found = read_csv_files(spark, write_files(tmp_path, texts | {"one line.csv": '""' * 100_000}))
+    assert rows_of(found.malformed()) == [("wide.csv", "overlong_record")]
+    assert rows_of(found.cells(), "cell") == [(text,)]
+
+
 @pytest.mark.parametrize("split_bytes", [97, 700])
 def test_splits_may_fall_inside_quoted_fields(spark, tmp_path, configure, split_bytes):
     random = Random(split_bytes)

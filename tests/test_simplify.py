@@ -99,6 +99,13 @@ def test_rows_without_polygons_come_back_blank(spark, method):
     check_shapes(dict(enumerate(texts)), method(layer(spark, texts)).collect())
 
 
+@both_ways
+def test_a_long_straight_border_of_many_positions(spark, method):
+    steps = [n / 32768 for n in range(32768)]
+    square = ring(*[(0, step) for step in steps], *[(step, 1) for step in steps], (1, 1), (1, 0))
+    assert method(layer(spark, [polygon(square)])).first().positions_after == 5
+
+
 def test_rings_closer_together_than_the_tolerance_stay_valid(spark):
     random = Random(1)
     texts = [

@@ -4,7 +4,9 @@ Maps give graphs with very long paths, on which one shuffle per step along a pat
 Both jobs therefore let a task work through a bounded number of links in memory.
 """
 
+import heapq
 import itertools
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +18,8 @@ from tillmap.sources.scratch import materialize, materialize_all, self_contained
 
 LINKS_PER_TASK = 250_000
 
+_LABEL = ["hops", "priority", "origin"]
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("inline(array((a, b), (b AS a, a AS b)))")
@@ -68,25 +72,25 @@ def nearest_sources(
     placed = links.select("a", "b").join(places.selectExpr("node AS b", "place"), "b")
     blocks = placed.repartitionByRange(n_blocks, "place", "b", "a")
     blocks = blocks.select("a", "b", F.spark_partition_id().alias("block"))
-    label = ["hops", "priority", "origin", "pass_no", "found_in"]
     labels = sources.selectExpr(
-        "node", "0 AS hops", "int(priority)", "node AS origin", "0 AS pass_no", "-1 AS found_in"
+        "node", "0 AS hops", "priority", "node AS origin", "0 AS pass_no", "-1 AS found_in"
     )
     blocks, labels = materialize_all(blocks, labels)
     stirred = blocks
     for pass_no in itertools.count(1):
         offers = (
-            stirred.join(labels.selectExpr("node AS a", "hops", "priority", "origin"), "a", "left")
+            stirred.join(labels.selectExpr("node AS a", *_LABEL), "a", "left")
             .groupBy("block")
-            .applyInArrow(_search, "node long, hops int, priority int, origin long, found_in int")
+            .applyInArrow(_search, "node long, hops long, priority long, origin long, found_in int")
             .withColumn("pass_no", F.lit(pass_no))
         )
-        best = labels.unionByName(offers).groupBy("node").agg(F.min(F.struct(*label)).alias("best"))
-        labels = materialize(best.select("node", "best.*"))
+        best = F.min(F.struct(*_LABEL, "pass_no", "found_in")).alias("best")
+        labels = labels.unionByName(offers).groupBy("node").agg(best)
+        labels = materialize(labels.select("node", "best.*"))
         news = labels.where(F.col("pass_no") == pass_no)
         told = blocks.join(news, F.expr("a = node AND block != found_in"), "left_semi")
         if told.isEmpty():
-            return labels.drop("pass_no", "found_in")
+            return labels.selectExpr("node", "int(hops)", "int(priority)", "origin")
         stirred = blocks.join(materialize(told.select("block").distinct()), "block", "left_semi")
 
 
@@ -95,18 +99,12 @@ def _simple(links: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _numbered_ends(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct nodes in ascending order, and each link's ends as indexes into them."""
-    ends = np.r_[links["a"].to_numpy(), links["b"].to_numpy()]
-    nodes, indexes = np.unique(ends, return_inverse=True)
-    return nodes, *np.split(indexes, 2)
-
-
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
     if not batches:
         return
-    nodes, a, b = _numbered_ends(pa.Table.from_batches(batches))
+    links = pa.Table.from_batches(batches)
+    nodes, (a, b) = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -117,30 +115,20 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _search(block: pa.Table) -> pa.Table:
     """The best label that each node gets from the labelled nodes of one block, within the block."""
-    nodes, a, b = _numbered_ends(block)
-    labelled = block["hops"].is_valid()
-    hops, priority, origin = (
-        block[name].filter(labelled).to_numpy() for name in ("hops", "priority", "origin")
-    )
-    origins, rank = np.unique(np.c_[priority, origin], axis=0, return_inverse=True)
-    hop, unreached = max(len(origins), 1), np.iinfo(np.int64).max
-    cost = np.full(len(nodes), unreached)
-    cost[a[labelled.to_numpy()]] = hops.astype(np.int64) * hop + rank
-
-    given, improved = cost.copy(), cost < unreached
-    while improved.any():
-        onward, before = improved[a], cost.copy()
-        np.minimum.at(cost, b[onward], cost[a[onward]] + hop)
-        improved = cost < before
-
-    found = cost < given
-    hops, rank = np.divmod(cost[found], hop)
-    return pa.table(
-        {
-            "node": nodes[found],
-            "hops": hops.astype(np.int32),
-            "priority": origins[rank, 0].astype(np.int32),
-            "origin": origins[rank, 1],
-            "found_in": pa.repeat(block["block"][0], len(hops)),
-        }
-    )
+    onward, given = defaultdict(list), {}
+    for a, b, *label in zip(*[block[name].to_pylist() for name in ("a", "b", *_LABEL)]):
+        onward[a].append(b)
+        if label[0] is not None:
+            given[a] = tuple(label)
+
+    queue, settled, found = sorted((label, node) for node, label in given.items()), set(), []
+    while queue:
+        label, node = heapq.heappop(queue)
+        if node not in settled:
+            settled.add(node)
+            if label != given.get(node):
+                found.append({"node": node, **dict(zip(_LABEL, label))})
+            for neighbour in set(onward[node]) - settled:
+                heapq.heappush(queue, ((label[0] + 1, *label[1:]), neighbour))
+    offers = pa.Table.from_pylist(found, pa.schema(dict.fromkeys(["node", *_LABEL], pa.int64())))
+    return offers.append_column("found_in", pa.repeat(block["block"][0], len(found)))

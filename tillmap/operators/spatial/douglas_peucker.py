@@ -5,8 +5,6 @@ replace. Lines that did not cross before then cannot cross afterwards (Saalfeld,
 done to the other lines. Points are complex numbers.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +16,7 @@ def thin_shapes(shapes: pa.Array, tolerance: float) -> pa.Array:
     """Thin all rings of each shape's polygons; unclosed or too short rings stay as they are."""
     polygons = shapes.flatten()
     sizes = np.diff(_offsets(polygons.flatten())[_offsets(polygons)[_offsets(shapes)]])
-    return _in_portions(sizes, lambda rows: _thin_rings(shapes[rows], tolerance))
+    return pa.concat_arrays([_thin_rings(shapes[rows], tolerance) for rows in _portions(sizes)])
 
 
 def thin_lines(xs: pa.Array, ys: pa.Array, obstacles: pa.Array, tolerance: float) -> pa.Array:
@@ -33,15 +31,14 @@ def thin_lines(xs: pa.Array, ys: pa.Array, obstacles: pa.Array, tolerance: float
         keep = _thin(points, line, bounds[:-1], bounds[1:] - 1, tolerance)
         return pa.ListArray.from_arrays(bounds, keep[: len(own)])
 
-    return _in_portions(np.diff(_offsets(xs)), portion)
+    return pa.concat_arrays(map(portion, _portions(np.diff(_offsets(xs)))))
 
 
-def _in_portions(sizes: np.ndarray, work: Callable[[slice], pa.Array]) -> pa.Array:
-    """Work through a batch in runs of rows, to bound the memory that dense geometry takes."""
+def _portions(sizes: np.ndarray) -> list[slice]:
+    """Runs of rows with a bounded number of positions, to keep dense geometry within memory."""
     portion = np.cumsum(sizes) // _POSITIONS_AT_ONCE
     starts = np.flatnonzero(np.r_[True, portion[1:] != portion[:-1]])
-    stops = np.r_[starts[1:], len(sizes)]
-    return pa.concat_arrays([work(slice(start, stop)) for start, stop in zip(starts, stops)])
+    return list(map(slice, starts, np.r_[starts[1:], len(sizes)]))
 
 
 def _thin_rings(shapes: pa.Array, tolerance: float) -> pa.Array:
@@ -120,28 +117,41 @@ def _thin(
 
 
 class _PointsByGroup:
-    """The points sorted by group and x, to look up those around a segment."""
+    """Each group's points in columns as wide as its average step, sorted by y within a column."""
 
     def __init__(self, points: np.ndarray, group: np.ndarray):
         self.points, self.group = points, group
-        self.order = np.lexsort((points.real, group))
-        self.keys = (group + 1j * points.real)[self.order]
+        by_group = np.argsort(group, kind="stable")
+        x, self.sizes = points.real[by_group], np.bincount(group)
+        self.first_column = np.cumsum(self.sizes) - self.sizes
+        steps = np.abs(np.diff(x)) * (np.diff(group[by_group]) == 0)
+        self.travel = np.bincount(group[by_group][1:], steps, len(self.sizes)) + 1e-12
+        self.west = np.full(len(self.sizes), np.inf)
+        np.minimum.at(self.west, group, points.real)
+        keys = self._column(group, points.real) + 1j * points.imag
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
 
     def around(self, first: np.ndarray, last: np.ndarray, margin: np.ndarray | float):
         """The points outside first..last in the widened box of those two, and whose box it is."""
         a, b, group = self.points[first], self.points[last], self.group[first]
         west, east = np.minimum(a.real, b.real) - margin, np.maximum(a.real, b.real) + margin
         south, north = np.minimum(a.imag, b.imag) - margin, np.maximum(a.imag, b.imag) + margin
-        ranks, owner = _spans(
-            np.searchsorted(self.keys, group + 1j * west),
-            np.searchsorted(self.keys, group + 1j * east, "right"),
+        column, box = _spans(self._column(group, west), self._column(group, east) + 1)
+        ranks, visit = _spans(
+            np.searchsorted(self.keys, column + 1j * south[box]),
+            np.searchsorted(self.keys, column + 1j * north[box], "right"),
         )
-        found = self.order[ranks]
-        y = self.points.imag[found]
+        found, owner = self.order[ranks], box[visit]
+        x = self.points.real[found]
         foreign = (found < first[owner]) | (found > last[owner])
-        inside = foreign & (south[owner] <= y) & (y <= north[owner])
+        inside = foreign & (west[owner] <= x) & (x <= east[owner])
         return found[inside], owner[inside]
 
+    def _column(self, group: np.ndarray, x: np.ndarray) -> np.ndarray:
+        across = ((x - self.west[group]) / self.travel[group]).clip(0, 1)
+        return self.first_column[group] + (across * (self.sizes[group] - 1)).astype(int)
+
 
 def _side(a: np.ndarray, b: np.ndarray, point: np.ndarray) -> np.ndarray:
     along, towards = b - a, point - a
@@ -193,9 +203,17 @@ def _obstructed(
     close = (away <= deviation[owner] + rounding) & (point != a) & (point != b)
     point, owner, away = point[close], owner[close], away[close]
 
-    corner, pair = _spans(first[owner], last[owner] + 1)
-    following = np.where(corner == last[owner][pair], first[owner][pair], corner + 1)
+    parts = [
+        _enclosed(point[some], points, first[owner[some]], last[owner[some]])
+        for some in _portions((last - first)[owner])
+    ]
+    return np.bincount(owner[np.concatenate(parts) | (away <= rounding)], minlength=len(first)) > 0
+
+
+def _enclosed(point: np.ndarray, points: np.ndarray, first: np.ndarray, last: np.ndarray):
+    """Whether each point lies between its stretch first..last and the shortcut across it."""
+    corner, pair = _spans(first, last + 1)
+    following = np.where(corner == last[pair], first[pair], corner + 1)
     a, b, y = points[corner], points[following], point.imag[pair]
     crossed = ((a.imag <= y) != (b.imag <= y)) & (_side(a, b, point[pair]) * (b - a).imag > 0)
-    enclosed = np.bincount(pair[crossed], minlength=len(point)) % 2 == 1
-    return np.bincount(owner[enclosed | (away <= rounding)], minlength=len(first)) > 0
+    return np.bincount(pair[crossed], minlength=len(point)) % 2 == 1

@@ -67,6 +67,6 @@ def backtest_purchase_forecast(entries: DataFrame, days: int = 28) -> DataFrame:
         .join(recent, FEED_DAY, "left")
         .join(rhythms, [*FEED, "weekday"], "left")
         .join(providers.withColumn("usual_share", usual), ["source", "weekday"], "left")
-        .withColumn("forecast", F.expr(f"level * {share}"))
+        .withColumn("forecast", F.expr(f"round(level * {share}, 6)"))
         .selectExpr(*FEED_DAY, "nvl(count, 0) AS actual_purchases", "baseline", "forecast")
     )
