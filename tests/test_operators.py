@@ -13,7 +13,7 @@ from tests.support.plans import plan_of
 from tests.support.tables import frame
 from tillmap.operators.edit_distance import similar_texts
 from tillmap.operators.graph import LINKS_PER_TASK, both_ways, connected_components, nearest_sources
-from tillmap.operators.joins import MATCHES_PER_TASK, MOST_LOOKUPS, join_every_match, look_up
+from tillmap.operators.joins import MATCHES_PER_TASK, MOST_LOOKUPS, join_every_match, rows_with_keys
 from tillmap.operators.ordering import (
     ROWS_PER_WINDOW,
     Running,
@@ -66,7 +66,7 @@ def test_a_few_keys_are_looked_up_in_the_scan(spark, n_others):
     rows = skewed_rows(3, 300)
     keys = [(None, 1), ("hot", None), ("k7", 2), *[(f"other {n}", 1) for n in range(n_others)]]
     stored = materialize(frame(spark, SKEWED, rows))
-    found = look_up(stored, frame(spark, "key string, value int", keys))
+    found = rows_with_keys(stored, frame(spark, "key string, value int", keys))
     assert ("In(key," in plan_of(found)) == (n_others == 0)
     assert_same_rows(found.collect(), [row for row in rows if row[1:] in keys])
 

@@ -51,7 +51,7 @@ def join_every_match(
     return joined.where("_matched OR _portions IS NULL").drop("_portions", "_salt", "_matched")
 
 
-def look_up(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that agree with a row of `keys` in all of its columns.
 
     If the first key has only a few values, they are also given to the scan as a filter. A table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmap.operators.joins import look_up, null_safe_join
+from tillmap.operators.joins import null_safe_join, rows_with_keys
 from tillmap.sources.ledger import DAY_FEED, FEED, LEDGER_VALUES, Ledger
 from tillmap.sources.scratch import materialize, self_contained
 
@@ -20,7 +20,7 @@ def merge_exports(entries: DataFrame, ledger: Ledger) -> None:
     """
     incoming = materialize(entries.where("payout_date IS NOT NULL"))
     days = materialize(incoming.select(*DAY_FEED).distinct())
-    stored = look_up(ledger.read(), days)
+    stored = rows_with_keys(ledger.read(), days)
     # Imported history ranks below every drop, and a drop sent again replaces its stored rows.
     rivals = (
         stored.withColumn("recency", F.expr("drop_no * 2L"))

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmap.session import concurrently
 from tillmap.sources.files import application_folder, qualified, temporary_folder
 
-# Small row groups let the next step split a large file evenly.
-_ROW_GROUP_BYTES = 8 << 20
+_WRITE_OPTIONS = {
+    # Small row groups let the next step split a large file evenly.
+    "parquet.block.size": 8 << 20,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -80,7 +83,7 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

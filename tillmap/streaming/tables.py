@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmap.operators.joins import look_up
+from tillmap.operators.joins import rows_with_keys
 from tillmap.sources.scratch import materialize, scratch_scope
 from tillmap.sources.versions import VersionedFolder
 
@@ -52,7 +52,7 @@ class StreamTables:
         rows = self._history(table)
         if only is not None and self._folder.numbers():
             wanted = materialize(only.select(*table.keys).distinct())
-            rows = look_up(rows, wanted)
+            rows = rows_with_keys(rows, wanted)
         return _latest(rows, table)
 
     def has_batch(self, batch_id: int) -> bool:
