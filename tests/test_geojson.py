@@ -65,6 +65,18 @@ def test_a_layer_insists_on_readable_files_and_its_properties(spark, tmp_path):
         read_features(spark, write_files(tmp_path, {"b.json": "{"})).layer({"name": "N"})
 
 
+def test_a_collection_with_a_feature_per_line_is_read_in_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    lines = ",\r\n".join(json.dumps(feature(SQUARE, n=n)) for n in range(20))
+    text = f'{{\n"type": "FeatureCollection",\n"features": [\n{lines}\n]\n}}\n'
+    texts = {"good": text, "cut": text[:-4], "one line": collection(feature(SQUARE)), "empty": ""}
+    found = read_features(spark, write_files(tmp_path, texts), line_delimited=True)
+    assert rows_of(found.files.where("readable"), "path") == [("empty",), ("good",)]
+    rows = found.features.where("path = 'good'").orderBy("row_id").collect()
+    assert [int(row.properties["n"]) for row in rows] == list(range(20))
+    assert len({row.row_id.split for row in rows}) > 1
+
+
 def test_written_features_read_back_and_replace_the_last(spark, tmp_path):
     names = ['quote " and \\ and\nbreak}', None, "Zoë"]
     shapes = [json.dumps(json.loads(SQUARE), indent=1), SQUARE, None]
