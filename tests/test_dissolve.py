@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from tests.support import plain_geometry as plain
-from tests.support.shapes import box, from_text, lattice_shape, load_shapes, moved, to_text
+from tests.support.shapes import box, from_text, lattice_shape, load_shapes, moved, ring, to_text
 from tests.support.tables import frame
 from tillmap.functions.geometry import geometry_json
 from tillmap.operators.spatial.chains import border_chains, shape_id
@@ -62,6 +62,16 @@ def test_overlapping_scribbles_cover_the_same_land(spark):
         check_outline(text, members)
 
 
+def test_three_borders_may_cross_in_one_point(spark):
+    rings = [
+        ring((0, 5), (1, 0), (3, 2), (6, 1)),
+        ring((3, 6), (3, 0), (5, 3)),
+        *[box(*corners) for corners in ((2, 5, 3, 1), (5, 6, 4, 1), (1, 2, 9, 9))],
+    ]
+    members = [moved([[each]], 150, -36) for each in rings]
+    check_outline(*dissolved(spark, [members]), members)
+
+
 def test_the_outlines_of_the_territories(spark, small_dir, tmp_path):
     shapes, members = load_shapes(small_dir, "suburb_boundaries"), defaultdict(list)
     for row in territory_regions(spark, small_dir).collect():

@@ -31,10 +31,11 @@ def dissolve(chains: DataFrame, key: str) -> DataFrame:
 
     @F.arrow_udf(POLYGONS_TYPE)
     def polygons(outlines: pa.Array) -> pa.Array:
-        traced = [trace_polygons(outline.as_py()) for outline in outlines]
+        edges = (outline.values.flatten().to_numpy().reshape(-1, 4) for outline in outlines)
+        traced = list(map(trace_polygons, edges))
         return pa.array(traced, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
 
-    gathered = F.sort_array(F.collect_list(F.array(*SEGMENT))).alias("edges")
+    gathered = F.collect_list(F.array(*SEGMENT)).alias("edges")
     traced = outline.groupBy(key).agg(gathered).select(key, polygons("edges").alias("polygons"))
     kind = F.expr("if(size(polygons) = 1, 'Polygon', 'MultiPolygon')")
     return traced.withColumn("geometry_type", kind)

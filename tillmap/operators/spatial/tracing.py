@@ -8,10 +8,12 @@ import numpy as np
 
 Corner = tuple[float, float]
 
+_ROUNDING = 1e-12
 
-def trace_polygons(edges: list[list[float]]) -> list:
+
+def trace_polygons(edges: np.ndarray) -> list:
     """Anticlockwise rings are shells; any other ring is a hole of the smallest shell around it."""
-    rings = sorted(map(np.array, _rings(edges)), key=_signed_area)
+    rings = sorted(map(np.array, _rings(_welded(edges).tolist())), key=_signed_area)
     shells = [ring for ring in rings if _signed_area(ring) > 0]
     lows = np.array([shell.min(axis=0) for shell in shells])
     highs = np.array([shell.max(axis=0) for shell in shells])
@@ -24,6 +26,14 @@ def trace_polygons(edges: list[list[float]]) -> list:
     return polygons[::-1]
 
 
+def _welded(edges: np.ndarray) -> np.ndarray:
+    """Make one corner of those that differ only by rounding, as where three borders cross."""
+    values, places = np.unique(edges, return_inverse=True)
+    is_new = np.r_[True, np.diff(values) > _ROUNDING]
+    edges = values[is_new][np.cumsum(is_new) - 1][places]
+    return np.unique(edges[(edges[:, :2] != edges[:, 2:]).any(axis=1)], axis=0)
+
+
 def _rings(edges: list[list[float]]) -> Iterator[list[Corner]]:
     """Follow the edges into simple closed rings, bearing left where the outline touches itself."""
     onward = defaultdict(list)
@@ -42,6 +52,8 @@ def _rings(edges: list[list[float]]) -> Iterator[list[Corner]]:
                 yield [step, *reversed(ring)]
             trail[step] = None
             came_from, here = here, step
+        if here != start:
+            raise ValueError(f"an outline breaks off at {here}")
 
 
 def _bearing(origin: Corner, target: Corner) -> float:
