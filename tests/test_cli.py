@@ -1,6 +1,7 @@
 """The commands, from files to files. All payments, customers and places are made up."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -112,3 +113,11 @@ def test_a_query_takes_the_settings_that_it_has(spark, run, small_dir, tmp_path)
     run(f"query franchise_ranking --input {small_dir} --output {{0}} --brands ktm")
     ranking = spark.read.parquet(str(tmp_path / "result/version=0"))
     assert rows_of(ranking.select("franchise").distinct()) == [("KTM",), ("NONE",)]
+
+
+def test_every_query_is_listed_and_documented(capsys):
+    with pytest.raises(SystemExit):
+        main(["--list-queries"])
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    manual = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert listed == re.findall(r"^\*\*`(\w+)`", manual, re.MULTILINE)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Sequence
 
@@ -141,7 +142,8 @@ class _ListQueries(argparse.Action):
     """say what each ready-made query does, and exit"""
 
     def __call__(self, parser: argparse.ArgumentParser, *_) -> None:
-        print("\n".join(f"{name:28} {run.__doc__}" for name, run in all_queries().items()))
+        lines = [f"{name:28} {run.__doc__.splitlines()[0]}" for name, run in all_queries().items()]
+        print("\n".join(lines))
         parser.exit()
 
 
@@ -208,6 +210,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillmap").setLevel(logging.INFO)
     return args.run(get_session(args.master), args) or 0
 
 

@@ -1,5 +1,6 @@
 """Keeping tasks even: finding the keys that are too hot for one task, and using every core."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from tillmap.sources.files import count_input_files
 _MOST_HOT_KEYS = 10_000
 _SAMPLED_PER_HOT_KEY = 25
 
+_log = logging.getLogger(__name__)
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -36,4 +39,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame |
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(portions)
     hottest = counts.where("_portions > 0").orderBy(F.desc("_portions")).limit(_MOST_HOT_KEYS)
     found = hottest.collect()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema)) if found else None
+    if not found:
+        return None
+    _log.info("splitting %d hot values of %s", len(found), ", ".join(keys))
+    return F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))

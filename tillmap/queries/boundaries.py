@@ -11,23 +11,36 @@ _SIZES = ["geometry_type", "n_rings", "positions_before", "positions_after"]
 
 
 def spatial_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every suburb and LGA whose polygons share a point, be it only a corner."""
+    """Every suburb and LGA whose polygons share a point, be it only a corner.
+
+    Lying inside a hole does not count, and features without geometry match nothing.
+    """
     pairs = geography.suburbs_in_lgas(*read_tables(spark, data_dir, *LAYERS))
     return pairs.select("suburb_row_id", "lga_row_id", "suburb", "lga")
 
 
 def suburb_lga_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each suburb lies in each LGA it meets, which tells overlap from touching."""
+    """How much of each suburb lies in each LGA it meets, which tells overlap from touching.
+
+    `is_primary` marks the LGA with the largest share, for reports that need exactly one.
+    """
     return boundaries.overlap_shares(*read_tables(spark, data_dir, *LAYERS))
 
 
 def suburb_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All neighbouring suburbs and the length of their common border."""
+    """All neighbouring suburbs and the length of their common border.
+
+    Each pair is listed once. Suburbs that meet only at a corner share a length of 0.
+    """
     return boundaries.adjacency(read_suburbs(spark, data_dir))
 
 
 def boundary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on the shape of every suburb and LGA, to catch bad ones before they are used."""
+    """A verdict on the shape of every suburb and LGA, to catch bad ones before they are used.
+
+    The verdict is `valid` or the first fault among `missing`, `unreadable`, `bad_ring`,
+    `self_intersection`, `bad_hole` and `overlapping_polygons`.
+    """
     suburbs, lgas = read_tables(spark, data_dir, *LAYERS)
     return boundaries.validate_layers({"suburb": suburbs, "lga": lgas})
 
@@ -40,7 +53,11 @@ def boundary_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def simplify_boundaries(
     spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Each suburb with fewer positions, for lighter maps; a valid shape stays valid."""
+    """Each suburb with fewer positions, for lighter maps; a valid shape stays valid.
+
+    No dropped position lies farther than the tolerance from the new border. Each suburb is
+    simplified by itself, so slivers can open between neighbours.
+    """
     simpler = simplify(read_suburbs(spark, data_dir), tolerance)
     return simpler.select("row_id", *_SIZES, "geometry_json")
 
@@ -48,11 +65,19 @@ def simplify_boundaries(
 def simplify_shared_borders(
     spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """The suburb layer simplified as a whole, without slivers or gaps between neighbours."""
+    """The suburb layer simplified as a whole, without slivers or gaps between neighbours.
+
+    A common border keeps the same positions on both sides. That takes a few more positions, and
+    much more work, than `simplify_boundaries`.
+    """
     simpler = simplify_layer(read_suburbs(spark, data_dir), tolerance)
     return simpler.select("row_id", *_SIZES, "geometry_json")
 
 
 def map_tile_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The suburb layer written as web map tiles, so that a viewer loads only what it shows."""
+    """The suburb layer written as web map tiles, so that a viewer loads only what it shows.
+
+    A suburb goes whole into every tile that its bounding box reaches. The result is each tile's
+    size.
+    """
     return map_exports.export_tiles(read_suburbs(spark, data_dir), output_folder(spark, output_dir))

@@ -18,7 +18,11 @@ from tillmap.sources.versions import publish_table
 def suburb_geography(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = STATE
 ) -> DataFrame:
-    """The crosswalk of suburbs, postcodes and LGAs, written as a table with geometry."""
+    """The crosswalk of suburbs, postcodes and LGAs, written as a table with geometry.
+
+    Postcodes go by the suburb's exact name and LGAs by intersection. Nothing is deduplicated, and a
+    suburb outside all LGAs is left out.
+    """
     suburbs, lgas, postcodes = read_tables(spark, data_dir, *LAYERS, "postcodes")
     crosswalk = geography.suburb_geography(suburbs, lgas, postcodes, state)
     layer = geography.with_geometry(crosswalk, suburbs)
@@ -32,7 +36,11 @@ def customer_density(
     state: str = STATE,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Unique customers per postcode on every suburb, written as a simplified map layer."""
+    """Unique customers per postcode on every suburb, written as a simplified map layer.
+
+    An owner counts once, where their first row puts them. Every crosswalk row of a postcode carries
+    its whole count, so `postcode_count` must not be summed.
+    """
     suburbs, crosswalk, report = _read_map(spark, data_dir, state)
     counted = customer_maps.customer_density(crosswalk, report, state)
     layer = customer_maps.with_map_geometry(materialize(counted), suburbs, tolerance)
@@ -48,7 +56,11 @@ def dominant_franchise(
     brands: Sequence[str] = BRANDS,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """The leading franchise per postcode on every suburb, written as a simplified map layer."""
+    """The leading franchise per postcode on every suburb, written as a simplified map layer.
+
+    Every report row is a vote, and ties go by the alphabet. `NONE` stands for all unlisted
+    franchises, and for postcodes without votes.
+    """
     suburbs, crosswalk, report = _read_map(spark, data_dir, state)
     labelled = customer_maps.dominant_franchise(crosswalk, report, state, brands)
     layer = customer_maps.with_map_geometry(materialize(labelled), suburbs, tolerance)
@@ -58,31 +70,47 @@ def dominant_franchise(
 def lga_franchise_mix(
     spark: SparkSession, data_dir: str, state: str = STATE, brands: Sequence[str] = BRANDS
 ) -> DataFrame:
-    """Both customer maps rolled up to LGAs, with no postcode counted twice within one."""
+    """Both customer maps rolled up to LGAs, with no postcode counted twice within one.
+
+    A postcode that reaches into several LGAs counts in full in each.
+    """
     _, crosswalk, report = _read_map(spark, data_dir, state)
     return customer_maps.lga_franchise_mix(crosswalk, report, state, brands)
 
 
 def approx_lga_owners(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
-    """The estimated number of owners who have ever had an address in each LGA."""
+    """The estimated number of owners who have ever had an address in each LGA.
+
+    Unlike the map, this looks at all of an owner's rows, so it shows an area's reach over time.
+    """
     _, crosswalk, report = _read_map(spark, data_dir, state)
     return customer_maps.lga_owners(crosswalk, report, state)
 
 
 def suburb_customer_shares(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
-    """Customers per suburb, as a figure that can be summed."""
+    """Customers per suburb, as a figure that can be summed.
+
+    A postcode's customers are split equally among its suburb names on the map.
+    """
     _, crosswalk, report = _read_map(spark, data_dir, state)
     return customer_maps.suburb_shares(crosswalk, report, state)
 
 
 def postcode_area_density(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
-    """Customers per square kilometre of each postcode, in five equally filled map shades."""
+    """Customers per square kilometre of each postcode, in five equally filled map shades.
+
+    A suburb's land is split equally among its postcodes. Shade 1 is the emptiest.
+    """
     tables = read_tables(spark, data_dir, "suburb_boundaries", "postcodes", "customer_report")
     return customer_maps.area_density(*tables, state)
 
 
 def unmapped_postcodes(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
-    """The postcodes whose customers are missing from the map, and why."""
+    """The postcodes whose customers are missing from the map, and why.
+
+    `reason` is the first step at which a postcode gets lost: `unknown_postcode`,
+    `not_listed_in_state`, `no_boundary` or `outside_lgas`.
+    """
     tables = read_tables(spark, data_dir, *LAYERS, "postcodes", "customer_report")
     suburbs, lgas, postcodes, report = tables
     crosswalk = geography.suburb_geography(suburbs, lgas, postcodes, state)
@@ -90,59 +118,89 @@ def unmapped_postcodes(spark: SparkSession, data_dir: str, state: str = STATE) -
 
 
 def unmapped_suburbs(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
-    """The suburbs that are missing from the map or can never show a customer, and why."""
+    """The suburbs that are missing from the map or can never show a customer, and why.
+
+    `reason` is `no_geometry`, `outside_lgas` or `no_postcode`.
+    """
     suburbs, lgas, postcodes = read_tables(spark, data_dir, *LAYERS, "postcodes")
     crosswalk = geography.suburb_geography(suburbs, lgas, postcodes, state)
     return geography.unmapped_suburbs(crosswalk, suburbs)
 
 
 def suburb_name_suggestions(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
-    """The nearest postal spelling of each suburb name that has no postcode."""
+    """The nearest postal spelling of each suburb name that has no postcode.
+
+    Spellings up to two edits away are considered; case and outer spaces are free. More than one in
+    `n_candidates` means that the choice needs a look.
+    """
     suburbs, postcodes = read_tables(spark, data_dir, "suburb_boundaries", "postcodes")
     return geography.name_suggestions(suburbs, postcodes, state)
 
 
 def postcode_clusters(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
-    """Postcodes grouped by shared suburb names into areas whose customer counts add up."""
+    """Postcodes grouped by shared suburb names into areas whose customer counts add up.
+
+    A cluster is named by its lowest postcode, and each of its rows carries the cluster's totals.
+    """
     postcodes, report = read_tables(spark, data_dir, "postcodes", "customer_report")
     return regions.postcode_clusters(postcodes, report, state)
 
 
 def first_row_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each owner's first row in the report, which decides where the map counts the owner."""
+    """Each owner's first row in the report, which decides where the map counts the owner.
+
+    Rows without an owner id count as one owner. `n_rows` is the number of rows that the owner has.
+    """
     return owners.first_rows(read_report(spark, data_dir))
 
 
 def franchise_ranking(
     spark: SparkSession, data_dir: str, state: str = STATE, brands: Sequence[str] = BRANDS
 ) -> DataFrame:
-    """The franchises of every postcode ranked by votes, to show how clear the winner is."""
+    """The franchises of every postcode ranked by votes, to show how clear the winner is.
+
+    `place` counts within the postcode, and `sort_position` through the whole listing.
+    """
     return owners.franchise_ranking(read_report(spark, data_dir), state, brands)
 
 
 def owner_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Owners' changes of postcode down the report, which the map does not show."""
+    """Owners' changes of postcode down the report, which the map does not show.
+
+    A move is two successive rows of one owner that have different postcodes.
+    """
     return owners.owner_moves(read_report(spark, data_dir))
 
 
 def franchise_cross_ownership(
     spark: SparkSession, data_dir: str, state: str = STATE, brands: Sequence[str] = BRANDS
 ) -> DataFrame:
-    """How many owners of each franchise also hold each other franchise."""
+    """How many owners of each franchise also hold each other franchise.
+
+    `share` is the part of the first franchise's owners who also hold the other.
+    """
     return owners.cross_ownership(read_report(spark, data_dir), state, brands)
 
 
 def postcode_segments(
     spark: SparkSession, data_dir: str, state: str = STATE, brands: Sequence[str] = BRANDS
 ) -> DataFrame:
-    """Postcodes clustered by their whole franchise mix rather than by the winner alone."""
+    """Postcodes clustered by their whole franchise mix rather than by the winner alone.
+
+    Postcodes with under ten votes are too noisy and are left out. `distance` is how far a
+    postcode's shares lie from the mean of its segment.
+    """
     return models.segment_postcodes(read_report(spark, data_dir), state, brands)
 
 
 def franchise_prediction(
     spark: SparkSession, data_dir: str, brands: Sequence[str] = BRANDS
 ) -> DataFrame:
-    """Predicted franchises for rows without one, tested on a fifth of the labelled rows."""
+    """Predicted franchises for rows without one, tested on a fifth of the labelled rows.
+
+    The map counts rows without a franchise as `NONE`. `role` is `fill` for those rows, and `test`
+    for held-out rows, whose `actual` franchise shows how far the model can be trusted.
+    """
     held_out = F.col("row_id") % 5 == 0
     return models.predict_franchises(read_report(spark, data_dir), held_out, brands)
 

@@ -16,50 +16,80 @@ from tillmap.sources.versions import publish_table
 def clean_ebay_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """eBay exports as ledger entries, without pending rows; rejected files are written out."""
+    """eBay exports as ledger entries, without pending rows; rejected files are written out.
+
+    eBay writes `--` as the date or gross of a row that is not paid out yet. One unreadable date or
+    amount in any other row rejects the whole file.
+    """
     return money_as_double(_clean(spark, data_dir, output_folder(spark, output_dir), EBAY))
 
 
 def clean_paypal_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """PayPal exports as ledger entries, without withdrawals; rejected files are written out."""
+    """PayPal exports as ledger entries, without withdrawals; rejected files are written out.
+
+    Withdrawals only move money to the bank, so they are not takings. One unreadable date or amount
+    in any other row rejects the whole file.
+    """
     return money_as_double(_clean(spark, data_dir, output_folder(spark, output_dir), PAYPAL))
 
 
 def clean_shopify_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Shopify exports as ledger entries named from the orders; rejected files are written out."""
+    """Shopify exports as ledger entries named from the orders; rejected files are written out.
+
+    A payment appears once for each listing of its order in the branch's orders, or once without a
+    name. A branch that has no orders at all has its files rejected.
+    """
     return money_as_double(_clean(spark, data_dir, output_folder(spark, output_dir), SHOPIFY))
 
 
 def rejected_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export files of all providers that cleaning refuses, as a work list for repairs."""
+    """The export files of all providers that cleaning refuses, as a work list for repairs.
+
+    `reason` is `no_orders`, `bad_date` or `bad_amount`, whichever applies first.
+    """
     orders = read_table(spark, data_dir, "shopify_orders")
     return cleaning.rejected_files(read_exports(spark, data_dir, *PROVIDERS), orders)
 
 
 def feed_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The outcome of every refresh for every configured feed, written as a run log."""
+    """The outcome of every refresh for every configured feed, written as a run log.
+
+    `status` is `updated`, `no_new_rows`, `no_input`, or `failed` with a `reason`. Skipped rows are
+    those that the mark cut off.
+    """
     status = refresh_audits.feed_status(*_refresh_inputs(spark, data_dir))
     return publish_table(status, output_folder(spark, output_dir))
 
 
 def lost_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments that came too late for their feed's mark and so never reached the ledger."""
+    """Payments that came too late for their feed's mark and so never reached the ledger.
+
+    Rows that were merely sent again are not listed. `days_late` counts back from the mark of the
+    first drop that skipped the payment.
+    """
     return refresh_audits.lost_payouts(*_refresh_inputs(spark, data_dir))
 
 
 def overtaken_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected files that a later drop has moved the mark past, so that they need a backfill."""
+    """Rejected files that a later drop has moved the mark past, so that they need a backfill.
+
+    The count and dates cover the file's payments that a retry would now skip.
+    """
     return refresh_audits.overtaken_exports(*_refresh_inputs(spark, data_dir))
 
 
 def ledger_backfill_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored ledger after upserting all exports, late and corrected payments included."""
+    """The stored ledger after upserting all exports, late and corrected payments included.
+
+    Each payment has the rows of the newest drop that holds it. `outcome` says whether a row was
+    `kept` from the history, `replaced` a row of it, or was `inserted`.
+    """
     folder = output_folder(spark, output_dir)
     history = read_table(spark, data_dir, "ledger_history")
     ledger, entries = concurrently(
@@ -74,19 +104,29 @@ def ledger_backfill_merge(
 def export_value_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every unreadable date and amount in the exports, written to a quarantine table."""
+    """Every unreadable date and amount in the exports, written to a quarantine table.
+
+    Each row names one cell, by the ledger's name for its `field`, and gives its text.
+    """
     errors = export_audits.value_errors(read_exports(spark, data_dir, *PROVIDERS))
     return publish_table(errors, output_folder(spark, output_dir))
 
 
 def order_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per Shopify file, the payments that find no order or are multiplied by several."""
+    """Per Shopify file, the payments that find no order or are multiplied by several.
+
+    `ledger_rows` is what the file grows to in the order match. Payments without an order name match
+    orders without one, and `matched_on_null` counts those.
+    """
     tables = read_tables(spark, data_dir, "shopify_transactions", "shopify_orders")
     return export_audits.order_lookup_audit(*tables)
 
 
 def restated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases and refunds whose net changed between overlapping exports."""
+    """Purchases and refunds whose net changed between overlapping exports.
+
+    The ledger keeps the first figure that it saw, so these corrections reach it only by a backfill.
+    """
     parsed = read_exports(spark, data_dir, *PROVIDERS)
     rejected = cleaning.rejected_files(parsed, read_table(spark, data_dir, "shopify_orders"))
     entries = cleaning.accepted_payments(parsed, materialize(rejected))
@@ -94,12 +134,19 @@ def restated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """eBay orders that were skipped as pending, and whether a later export paid them."""
+    """eBay orders that were skipped as pending, and whether a later export paid them.
+
+    `status` is `paid` once a later drop has the order with a real date, and `pending` until then.
+    """
     return export_audits.pending_payouts(read_exports(spark, data_dir, EBAY))
 
 
 def fee_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw transaction types that end up as fees, and what they cost."""
+    """The raw transaction types that end up as fees, and what they cost.
+
+    Whatever is not a known purchase or refund is booked as a fee, so a provider's new word for a
+    sale would show up here.
+    """
     return money_as_double(export_audits.fee_breakdown(read_exports(spark, data_dir, *PROVIDERS)))
 
 

@@ -18,7 +18,10 @@ from tillmap.sources.versions import publish_table
 
 
 def ledger_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The existing ledgers, loaded into one typed, stored ledger and read back."""
+    """The existing ledgers, loaded into one typed, stored ledger and read back.
+
+    Rows without a readable date are stored as well, but readers do not see them.
+    """
     history = read_table(spark, data_dir, "ledger_history")
     ledger = ledger_files.import_history(spark, history, output_folder(spark, output_dir))
     return money_as_double(ledger.read().select("row_id", *FEED, *LEDGER_VALUES))
@@ -27,7 +30,10 @@ def ledger_import(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def ledger_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each feed's ledger, exported as one date-sorted CSV file and read back."""
+    """Each feed's ledger, exported as one date-sorted CSV file and read back.
+
+    Reading back shows that no value was lost on the way; only empty text returns as null.
+    """
     entries = read_entries(spark, data_dir)
     folder = ledger_files.export_ledger(entries, output_folder(spark, output_dir))
     records = ledger_files.typed_history(ledger_files.read_ledger_files(spark, folder))
@@ -35,70 +41,115 @@ def ledger_csv_export(
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's latest payout date, and how far it lags."""
+    """Each feed's latest payout date, and how far it lags.
+
+    The next export must begin at the mark. `days_behind` compares it with the freshest feed, and
+    `listed` is false for a ledger that no configured feed keeps up.
+    """
     history = ledger_files.typed_history(read_table(spark, data_dir, "ledger_history"))
     return ledger_audits.high_water_marks(history, read_table(spark, data_dir, "feeds"))
 
 
 def ledger_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger rows that break a rule that every refresh keeps."""
+    """The ledger rows that break a rule that every refresh keeps.
+
+    Such rows were edited by hand or came in incomplete. A row is listed once per `problem`.
+    """
     history = ledger_files.typed_history(read_table(spark, data_dir, "ledger_history"))
     return ledger_audits.integrity_breaches(history)
 
 
 def ledger_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries that stand more than once, and the money they overstate."""
+    """Entries that stand more than once, and the money they overstate.
+
+    Copies agree in feed and in every value. `excess_net` is the net of all but one of them.
+    """
     return money_as_double(ledger_audits.duplicates(read_entries(spark, data_dir)))
 
 
 def payout_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of three or more days without an entry in a feed."""
+    """Stretches of three or more days without an entry in a feed.
+
+    A gap inside a ledger usually means that an export was missed or rejected.
+    """
     return ledger_audits.payout_gaps(read_entries(spark, data_dir))
 
 
 def order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shopify orders reconciled with the ledger."""
+    """Shopify orders reconciled with the ledger.
+
+    `status` compares the order's total with what was charged: `settled`, `underpaid`, `overpaid` or
+    `unpaid`, else `bad_total` or `no_order`. Refunds do not change it.
+    """
     orders = read_table(spark, data_dir, "shopify_orders")
     return money_as_double(ledger_audits.order_settlement(read_entries(spark, data_dir), orders))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each refund with the purchase it reverses."""
+    """Each refund with the purchase it reverses.
+
+    That is the latest purchase of the same order and feed up to the refund's day. `refunded_so_far`
+    adds up the order's refunds, to show any that exceed the price.
+    """
     return money_as_double(ledger_audits.match_refunds(read_entries(spark, data_dir)))
 
 
 def fee_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases charged at more than twice the feed's usual rate."""
+    """Purchases charged at more than twice the feed's usual rate.
+
+    The usual rate is the exact median. Purchases under 50 are left out, as the flat part of a fee
+    would dominate their rate.
+    """
     return money_as_double(ledger_audits.fee_outliers(read_entries(spark, data_dir)))
 
 
 def daily_payout_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's daily totals, weekly sum and running balance."""
+    """Each feed's daily totals, weekly sum and running balance.
+
+    Days without entries are filled in with zeros, so the series can be charted as it is.
+    """
     return money_as_double(ledger_reports.daily_balance(read_entries(spark, data_dir)))
 
 
 def monthly_ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly takings per feed, branch, source and for the business."""
+    """Monthly takings per feed, branch, source and for the business.
+
+    `level` says which of the four a row is. Both rates are relative to the gross of purchases.
+    """
     return money_as_double(ledger_reports.monthly_summary(read_entries(spark, data_dir)))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's twenty best customers."""
+    """Each branch's twenty best customers.
+
+    Customers are ranked by their gross spend less refunds, over all of the branch's providers.
+    """
     return money_as_double(buyers.top_customers(read_entries(spark, data_dir)))
 
 
 def cross_channel_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers who buy through more than one feed."""
+    """Customers who buy through more than one feed.
+
+    The `first_` columns show through which branch and provider each was won.
+    """
     return money_as_double(buyers.cross_channel_customers(read_entries(spark, data_dir)))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers come back in each month after their first purchase."""
+    """How many customers come back in each month after their first purchase.
+
+    A cohort is everybody whose first purchase fell in one month. `retention` is the share of it
+    that bought `months_since` months later.
+    """
     return money_as_double(buyers.cohorts(read_entries(spark, data_dir)))
 
 
 def owner_spend_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each franchise's owners spend at each branch."""
+    """What each franchise's owners spend at each branch.
+
+    Buyers are linked to owners by name. The franchise is `AMBIGUOUS` for a name that several owners
+    have, and `UNMATCHED` for one that none has.
+    """
     report = read_report(spark, data_dir)
     return money_as_double(buyers.spend_by_franchise(read_entries(spark, data_dir), report))
 
@@ -106,26 +157,45 @@ def owner_spend_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimated distinct buyers per branch, by month and trailing year, from stored sketches."""
+    """Estimated distinct buyers per branch, by month and trailing year, from stored sketches.
+
+    Distinct counts cannot be added up over months, but the sketches can, so any period can be
+    estimated later without the ledger. Estimates are typically within 1%.
+    """
     summaries = sketches.buyer_sketches(read_entries(spark, data_dir))
     return sketches.monthly_buyers(publish_table(summaries, output_folder(spark, output_dir)))
 
 
 def approx_purchase_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of purchase sizes per feed."""
+    """The estimated spread of purchase sizes per feed.
+
+    `approx_gross` is a real purchase whose rank is within 0.1% of the percentile `pct`.
+    """
     return sketches.purchase_quantiles(read_entries(spark, data_dir))
 
 
 def approx_frequent_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buyers that make a noticeable share of a source's purchases."""
+    """The buyers that make a noticeable share of a source's purchases.
+
+    Everybody with 0.2% of the purchases is found, and nobody with under 0.1%. These are mostly
+    trade accounts, which distort per-customer figures.
+    """
     return sketches.frequent_buyers(read_entries(spark, data_dir))
 
 
 def fee_schedule_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's effective flat charge and rate."""
+    """Each feed's effective flat charge and rate.
+
+    The fit can be held against the agreed tariff. A low `r_squared` means that no single tariff
+    explains the feed's fees.
+    """
     return models.fit_fee_schedules(read_entries(spark, data_dir))
 
 
 def payout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of daily purchases, tested on the ledger's last four weeks."""
+    """A forecast of daily purchases, tested on the ledger's last four weeks.
+
+    Only earlier days inform `forecast`. `baseline` is the plain mean of the four weeks before,
+    which the forecast should beat.
+    """
     return models.backtest_purchase_forecast(read_entries(spark, data_dir))

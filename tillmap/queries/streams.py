@@ -17,7 +17,10 @@ from tillmap.streaming.tables import StreamTables
 def stream_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Daily totals per feed from streamed exports, with re-sent rows counted once."""
+    """Daily totals per feed from streamed exports, with re-sent rows counted once.
+
+    No row is too late, and an unreadable row is quarantined without holding up its file.
+    """
     job_dir = output_folder(spark, output_dir)
     streams = {each.name: stream_table(spark, data_dir, each.table) for each in PROVIDERS}
     payments.keep_daily_totals(parse_export_tables(streams), job_dir).awaitTermination()
@@ -27,7 +30,10 @@ def stream_daily_totals(
 def stream_order_matching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Streamed Shopify payments named from streamed orders."""
+    """Streamed Shopify payments named from streamed orders.
+
+    Either may arrive first. A payment that is still waiting for its order is listed without a name.
+    """
     job_dir = output_folder(spark, output_dir)
     transactions = stream_table(spark, data_dir, "shopify_transactions")
     orders = stream_table(spark, data_dir, "shopify_orders")
@@ -38,7 +44,10 @@ def stream_order_matching(
 def stream_customer_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unique customers per postcode from the streamed report."""
+    """Unique customers per postcode from the streamed report.
+
+    Rows may arrive in any order, so a late row can move its owner to another postcode.
+    """
     job_dir = output_folder(spark, output_dir)
     report = stream_table(spark, data_dir, "customer_report")
     customers.keep_customer_counts(report, job_dir).awaitTermination()
@@ -48,7 +57,10 @@ def stream_customer_counts(
 def stream_dominant_franchise(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each postcode's leading franchise and its lead from the streamed report."""
+    """Each postcode's leading franchise and its lead from the streamed report.
+
+    `margin` is the number of votes by which the leader is ahead of the runner-up.
+    """
     job_dir = output_folder(spark, output_dir)
     report = stream_table(spark, data_dir, "customer_report")
     customers.keep_franchise_leaders(report, job_dir).awaitTermination()
@@ -58,7 +70,10 @@ def stream_dominant_franchise(
 def stream_territory_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each locality name's territory from streamed boundaries."""
+    """Each locality name's territory from streamed boundaries.
+
+    A name changes territory when a namesake arrives that touches one of higher priority.
+    """
     job_dir = output_folder(spark, output_dir)
     localities = stream_table(spark, data_dir, "suburb_boundaries")
     lgas, lists = read_tables(spark, data_dir, "lga_boundaries", "territory_lists")

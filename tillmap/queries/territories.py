@@ -22,7 +22,11 @@ def sales_territories(
     rules: TerritoryRules = RULES,
     state: str = STATE,
 ) -> DataFrame:
-    """Each locality's territory and colour, written as a table with geometry."""
+    """Each locality's territory and colour, written as a table with geometry.
+
+    There is one row per locality and LGA that it touches. All localities of one name get the
+    territory of highest priority that lists any of their LGAs.
+    """
     suburbs, lgas, lists = read_tables(spark, data_dir, *_MAP)
     assigned = territories.sales_territories(suburbs, lgas, lists, rules, state)
     return publish_table(with_geometry(assigned, suburbs), output_folder(spark, output_dir)).select(
@@ -33,21 +37,30 @@ def sales_territories(
 def territory_members(
     spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
 ) -> DataFrame:
-    """The locality names that each territory claims, and those that several claim."""
+    """The locality names that each territory claims, and those that several claim.
+
+    This is the picture before priority and excluded localities have been applied.
+    """
     return territories.territory_members(*read_tables(spark, data_dir, *_MAP), rules)
 
 
 def territory_list_audit(
     spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
 ) -> DataFrame:
-    """The entries of the territory lists that have no effect, such as misspelt names."""
+    """The entries of the territory lists that have no effect, such as misspelt names.
+
+    `problem` is `unknown_list`, `repeated`, `misspelt`, `not_on_map`, `excluded` or `outranked`.
+    """
     return territories.audit_lists(*read_tables(spark, data_dir, *_MAP), rules)
 
 
 def namesake_conflicts(
     spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
 ) -> DataFrame:
-    """Localities that owe their territory to another of the same name."""
+    """Localities that owe their territory to another of the same name.
+
+    `own_territory` is what the locality would get by itself, and `cause_row_id` is the namesake.
+    """
     assigned = territories.sales_territories(*read_tables(spark, data_dir, *_MAP), rules)
     return territories.namesake_conflicts(assigned, rules)
 
@@ -55,7 +68,10 @@ def namesake_conflicts(
 def territory_customer_counts(
     spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES, state: str = STATE
 ) -> DataFrame:
-    """Customers per territory and franchise, each customer exactly once."""
+    """Customers per territory and franchise, each customer exactly once.
+
+    A postcode belongs to the best territory among its locality names, or else is `Unmapped`.
+    """
     postcodes, report, *tables = read_tables(spark, data_dir, "postcodes", "customer_report", *_MAP)
     assigned = territories.sales_territories(*tables, rules)
     return territories.territory_customers(assigned, postcodes, report, state)
@@ -64,7 +80,11 @@ def territory_customer_counts(
 def territory_revenue(
     spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES, state: str = STATE
 ) -> DataFrame:
-    """Each branch's monthly Shopify takings by the territory of the billing address."""
+    """Each branch's monthly Shopify takings by the territory of the billing address.
+
+    Only Shopify orders carry an address. Payments that cannot be placed count as `Unmapped`, so
+    that the totals agree with the ledger.
+    """
     postcodes, history, orders, *tables = read_tables(
         spark, data_dir, "postcodes", "ledger_history", "shopify_orders", *_MAP
     )
@@ -76,7 +96,10 @@ def territory_revenue(
 def territory_regions(
     spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
 ) -> DataFrame:
-    """The connected stretches of land in each territory, which shows up detached pockets."""
+    """The connected stretches of land in each territory, which shows up detached pockets.
+
+    A region is named by its lowest locality row. `is_main` marks each territory's largest.
+    """
     graph = regions.locality_graph(*read_tables(spark, data_dir, *_MAP), rules)
     return regions.territory_regions(graph)
 
@@ -84,7 +107,11 @@ def territory_regions(
 def nearest_territory(
     spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES
 ) -> DataFrame:
-    """For each unassigned locality, the territory fewest border crossings away."""
+    """For each unassigned locality, the territory fewest border crossings away.
+
+    Ties go to the territory of higher priority. Localities from which none can be reached get
+    nulls.
+    """
     graph = regions.locality_graph(*read_tables(spark, data_dir, *_MAP), rules)
     return regions.nearest_territory(graph, rules)
 
@@ -92,7 +119,11 @@ def nearest_territory(
 def territory_outlines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: TerritoryRules = RULES
 ) -> DataFrame:
-    """The outline of each connected stretch of a territory, written as GeoJSON."""
+    """The outline of each connected stretch of a territory, written as GeoJSON.
+
+    Borders between localities vanish, and enclosed land becomes holes. A region with an invalid
+    shape in it gets no outline.
+    """
     graph = regions.locality_graph(*read_tables(spark, data_dir, *_MAP), rules)
     outlines = regions.territory_outlines(graph)
     return map_exports.export_outlines(outlines, output_folder(spark, output_dir))
@@ -101,7 +132,11 @@ def territory_outlines(
 def territory_rebalancing(
     spark: SparkSession, data_dir: str, rules: TerritoryRules = RULES, state: str = STATE
 ) -> DataFrame:
-    """The border localities to move so that the two territories have as many customers."""
+    """The border localities to move so that the two territories have as many customers.
+
+    Every locality of the two is listed, before and after. No region is split and no pocket is made,
+    so land that does not reach the other territory never moves.
+    """
     postcodes, report, *tables = read_tables(spark, data_dir, "postcodes", "customer_report", *_MAP)
     graph = regions.locality_graph(*tables, rules)
     loads = rebalancing.locality_loads(graph, postcodes, report, state)

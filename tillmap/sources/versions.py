@@ -4,6 +4,7 @@ A job writes into a hidden draft and renames it to `version=N`. Readers never se
 that stops halfway changes nothing. Published versions are never altered or removed.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -17,6 +18,8 @@ from tillmap.sources import files
 
 _PREFIX = "version="
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published the same version first; running the job again is safe."""
@@ -57,6 +60,7 @@ class VersionedFolder:
         # A rename onto a folder that appeared just now leaves the draft hidden inside it.
         if files.exists(self.spark, target + draft.removeprefix(self.root)):
             raise taken
+        _log.info("published %s", target)
 
     def write_tables(self, writers: dict[str, DataFrameWriter], number: int | None = None) -> None:
         """Publish several Parquet tables, given by name, together as one version."""

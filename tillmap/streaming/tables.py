@@ -9,6 +9,7 @@ would send all rows of a hot key to one task. State that grows with the data the
 Parquet tables, where a batch is aggregated first and meets it in an ordinary, splittable join.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from tillmap.sources.versions import VersionedFolder
 # After this many batches an upserted table is written out in full, so that reads stay short.
 SNAPSHOT_EVERY = 32
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -110,7 +113,9 @@ def maintain_tables(
     tables = StreamTables(stream.sparkSession, job_dir)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        if not tables.has_batch(batch_id):
+        if tables.has_batch(batch_id):
+            _log.info("batch %d of %s was stored before the restart", batch_id, job_dir)
+        else:
             tables.apply(batch_id, changes(rows, tables))
 
     return start_batches(stream, f"{job_dir}/checkpoint", handle, interval, output_mode)
