@@ -14,14 +14,8 @@ from tests.support.tables import frame
 from tillmap.operators.edit_distance import similar_texts
 from tillmap.operators.graph import LINKS_PER_TASK, both_ways, connected_components, nearest_sources
 from tillmap.operators.joins import MATCHES_PER_TASK, MOST_LOOKUPS, join_every_match, rows_with_keys
-from tillmap.operators.ordering import (
-    ROWS_PER_WINDOW,
-    Running,
-    first_per_key,
-    lower_median,
-    number_rows,
-)
-from tillmap.operators.partitioning import hot_keys
+from tillmap.operators.ordering import Running, first_per_key, lower_median, number_rows
+from tillmap.operators.partitioning import ROWS_PER_TASK, hot_keys
 from tillmap.sources.scratch import materialize
 
 SKEWED = "id int, key string, value int"
@@ -48,7 +42,8 @@ def test_only_hot_keys_are_reported(spark):
 
 
 @pytest.mark.parametrize("matches_per_task", [MATCHES_PER_TASK, 2])
-def test_every_match_is_joined_once(spark, matches_per_task):
+@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 2])
+def test_every_match_is_joined_once(spark, rows_per_task, matches_per_task):
     left, right = skewed_rows(2, 90), skewed_rows(3, 90)
     expected = [
         (n, other)
@@ -56,7 +51,8 @@ def test_every_match_is_joined_once(spark, matches_per_task):
         for other in [m for m, other_key, _ in right if other_key == key] or [None]
     ]
     others = frame(spark, SKEWED, right).selectExpr("id AS other", "key")
-    joined = join_every_match(frame(spark, SKEWED, left), others, ["key"], matches_per_task)
+    limits = (rows_per_task, matches_per_task)
+    joined = join_every_match(frame(spark, SKEWED, left), others, ["key"], *limits)
     assert joined.columns == ["id", "key", "value", "other"]
     assert_same_rows(rows_of(joined, "id", "other"), expected)
 
@@ -71,8 +67,8 @@ def test_a_few_keys_are_looked_up_in_the_scan(spark, n_others):
     assert_same_rows(found.collect(), [row for row in rows if row[1:] in keys])
 
 
-@pytest.mark.parametrize("rows_per_window", [ROWS_PER_WINDOW, 20])
-def test_running_values_carry_over_from_slice_to_slice(spark, rows_per_window):
+@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 20])
+def test_running_values_carry_over_from_slice_to_slice(spark, rows_per_task):
     rows = [(n, key, None if 300 < n < 1500 else value) for n, key, value in skewed_rows(4, 600)]
     totals, lasts, expected = defaultdict(int), {}, []
     for n, key, value in sorted(rows):
@@ -80,10 +76,10 @@ def test_running_values_carry_over_from_slice_to_slice(spark, rows_per_window):
         expected.append((n, key, value, totals[key], lasts.get(key)))
         lasts[key] = lasts.get(key) if value is None else value
     running = Running(["id"], totals={"sum": F.col("value")}, previous={"last": F.col("value")})
-    result = running.within(frame(spark, SKEWED, rows), ["key"], rows_per_window)
+    result = running.within(frame(spark, SKEWED, rows), ["key"], rows_per_task)
     assert_same_rows(result.collect(), expected)
     tasks = result.where("key = 'hot'").select(F.spark_partition_id(), "sum").collect()
-    assert (len({task for task, _ in tasks}) > 1) == (rows_per_window == 20)
+    assert (len({task for task, _ in tasks}) > 1) == (rows_per_task == 20)
 
 
 def test_the_first_row_keeps_its_own_nulls(spark):

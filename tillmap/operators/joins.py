@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmap.operators.partitioning import hot_keys, shuffle_partitions
+from tillmap.operators.partitioning import ROWS_PER_TASK, hot_keys, shuffle_partitions
+from tillmap.session import concurrently
 
 MATCHES_PER_TASK = 2_500
 MOST_LOOKUPS = 1_000
@@ -28,27 +29,34 @@ def null_safe_join(
 
 
 def join_every_match(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], matches_per_task: int = MATCHES_PER_TASK
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    matches_per_task: int = MATCHES_PER_TASK,
 ) -> DataFrame:
-    """A null-safe left join for keys that repeat on the right as well.
+    """A null-safe left join for keys that may be hot on either side, or on both.
 
-    Adaptive execution splits only the left side of an outer join. Keys that are hot on the right
-    are therefore salted: their rows are dealt out to several keys, and left rows go to each.
+    Adaptive execution splits only the left side of an outer join, and does not see how the two
+    sides multiply. So hot keys are found by sampling, and salted.
     """
-    hot = hot_keys(right, keys, matches_per_task)
-    if hot is None:
-        return null_safe_join(left, right, keys, "left")
-    salts = F.expr(f"int(least(nvl(_portions, 1), {shuffle_partitions(right)}))")
-    copied = null_safe_join(left, hot, keys, "left").select(
-        "*", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    hot_left, hot_right = concurrently(
+        left.sparkSession,
+        lambda: hot_keys(left, keys, rows_per_task),
+        lambda: hot_keys(right, keys, matches_per_task),
     )
-    dealt = null_safe_join(right, hot, keys, "left").select(
-        *right.columns,
-        F.pmod(F.hash(*right.columns), salts).alias("_salt"),
-        F.lit(True).alias("_matched"),
-    )
-    joined = null_safe_join(copied, dealt, [*keys, "_salt"], "left")
-    return joined.where("_matched OR _portions IS NULL").drop("_portions", "_salt", "_matched")
+    columns, salts = list(dict.fromkeys(left.columns + right.columns)), []
+    if hot_left is not None:
+        left, right = _salted(left, right, hot_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right is None:
+        return null_safe_join(left, right, [*keys, *salts], "left").select(columns)
+
+    right, left = _salted(right.withColumn("_matched", F.lit(True)), left, hot_right, "_salt")
+    # A row of a hot key always has matches, so its copies that found none are not unmatched rows.
+    flagged = null_safe_join(left, hot_right, keys, "left")
+    joined = null_safe_join(flagged, right, [*keys, *salts, "_salt"], "left")
+    return joined.where("_matched OR _portions IS NULL").select(columns)
 
 
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -63,3 +71,16 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
         listed = first.isin([value for value in values if value is not None])
         stored = stored.where(listed | first.isNull() if None in values else listed)
     return null_safe_join(stored, keys, keys.columns, "left_semi")
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, hot: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal out one side's rows of the `hot_keys` to several salts, and copy the other's to each."""
+    keys = hot.drop("_portions").columns
+    salts = F.expr(f"int(least(nvl(_portions, 1), {4 * shuffle_partitions(dealt)}))")
+    one, each = F.pmod(F.hash(*dealt.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return (
+        null_safe_join(dealt, hot, keys, "left").select(*dealt.columns, one.alias(salt)),
+        null_safe_join(copied, hot, keys, "left").select(*copied.columns, each.alias(salt)),
+    )

@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmap.operators.joins import null_safe_join
-from tillmap.operators.partitioning import hot_keys
+from tillmap.operators.partitioning import ROWS_PER_TASK, hot_keys
 from tillmap.sources.scratch import materialize
 
-ROWS_PER_WINDOW = 50_000
-
 _SLICE = "_slice"
 _SHIFTS = pa.schema({_SLICE: pa.int32(), "_shift": pa.int64()})
 
@@ -35,10 +33,10 @@ class Running:
     previous: Mapping[str, Column] = field(default_factory=dict)
 
     def within(
-        self, rows: DataFrame, keys: Sequence[str], rows_per_window: int = ROWS_PER_WINDOW
+        self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
     ) -> DataFrame:
         """Add the columns for each group of `keys`. Only hot groups pay for being sliced."""
-        hot = hot_keys(rows, keys, rows_per_window)
+        hot = hot_keys(rows, keys, rows_per_task)
         if hot is None:
             return self._windowed(rows, keys)
         small, large = (null_safe_join(rows, hot, keys, how) for how in ("anti", "semi"))

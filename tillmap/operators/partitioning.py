@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tillmap.sources.files import count_input_files
 
+# More rows than this under one key are not left to a single task.
+ROWS_PER_TASK = 50_000
+
 # A key that is not among this many hottest has at most that fraction of the rows: a task's share.
 _MOST_HOT_KEYS = 10_000
 _SAMPLED_PER_HOT_KEY = 25

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmap.functions.dates import month_start
 from tillmap.functions.money import MONEY
 from tillmap.sources.versions import VersionedFolder
 
@@ -92,9 +93,10 @@ class Ledger:
         """Store all of the given rows or none. The log's `rows_added` must count the entries."""
         writers = {"log": _conform(log, _LOG).write}
         if entries is not None:
-            # Rebalancing splits a large feed among tasks. In date order, readers can skip by date.
-            by_feed = _conform(entries, _ENTRIES).hint("rebalance", *FEED)
-            writers["entries"] = by_feed.sortWithinPartitions(*FEED_DAY).write.partitionBy(*FEED)
+            # A large feed is split among tasks, and readers can skip its files by date.
+            months = _conform(entries, _ENTRIES).withColumn("month", month_start("payout_date"))
+            even = months.hint("rebalance", *FEED, "month").drop("month")
+            writers["entries"] = even.write.partitionBy(*FEED)
         if replaced_days is not None:
             writers["replaced_days"] = _conform(replaced_days, _REPLACED_DAYS).write
         number = max(self._versions, default=-1) + 1
