@@ -11,7 +11,6 @@ from tests.support.exports import NORTH, paypal, stored_days
 from tests.support.shapes import box, collection, feature, polygon, ring
 from tests.support.tables import write_files
 from tillmap.cli import FILES_SET_ASIDE, LEDGER_REPORTS, main
-from tillmap.sources.tables import MissingColumnError
 
 DENTED = ring((0, 0), (0.5, -0.0005), (1, 0), (1, 1), (0, 1))
 MAP_FILES = {
@@ -88,9 +87,19 @@ def test_customer_maps_match_before_they_simplify(spark, run, tmp_path):
     assert features_in(folder / "features")[:2] == [square | {"id": "0"}, square | {"id": "1"}]
 
 
-def test_customer_maps_need_all_their_columns(run, tmp_path):
-    with pytest.raises(MissingColumnError, match="P/Code"):
-        run(CUSTOMER_MAPS, MAP_FILES | {"report.csv": "Franchise,Owner Id,State\n"})
+@pytest.mark.parametrize(
+    ("given", "instead", "message"),
+    [
+        ("report.csv", "lists.csv", "lists.csv lacks Franchise"),
+        ("report.csv", "lgas.json", "found no .csv file"),
+        ("suburbs.json", "lgas.json", "lgas.json lacks lc_ply_pid"),
+        ("suburbs.json", "nowhere", "nowhere does not exist"),
+    ],
+)
+def test_a_wrong_input_stops_the_maps(run, tmp_path, capsys, given, instead, message):
+    with pytest.raises(SystemExit, match="1"):
+        run(CUSTOMER_MAPS.replace(given, instead), MAP_FILES)
+    assert message in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
 
 

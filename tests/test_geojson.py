@@ -10,7 +10,7 @@ from tests.support.shapes import box, collection, feature, polygon, to_text
 from tests.support.tables import frame, write_files
 from tillmap.plans.uploads import load_features
 from tillmap.sources.files import MalformedFileError
-from tillmap.sources.geojson import feature_json, publish_features, read_features
+from tillmap.sources.geojson import feature_json, publish_features, read_features, read_layer
 from tillmap.sources.tables import MissingColumnError
 
 SQUARE = polygon(box(151.1, -34.25, 151.30000000000001, -34))
@@ -56,13 +56,12 @@ def test_collections_become_one_row_per_feature(spark, tmp_path):
 
 def test_a_layer_insists_on_readable_files_and_its_properties(spark, tmp_path):
     folder = write_files(tmp_path, {"a.json": collection(feature(SQUARE), feature(None, N="x"))})
-    found = read_features(spark, folder)
-    layer = found.layer({"name": "N", "code": "C"}, optional=["C"]).orderBy("row_id")
+    layer = read_layer(spark, folder, {"name": "N", "code": "C"}, optional=["C"]).orderBy("row_id")
     assert [(row.name, row.code) for row in layer.collect()] == [(None, None), ("x", None)]
     with pytest.raises(MissingColumnError, match="lacks C"):
-        found.layer({"code": "C"})
+        read_layer(spark, folder, {"code": "C"})
     with pytest.raises(MalformedFileError, match=r"b\.json"):
-        read_features(spark, write_files(tmp_path, {"b.json": "{"})).layer({"name": "N"})
+        read_layer(spark, write_files(tmp_path, {"b.json": "{"}), {"name": "N"})
 
 
 def test_a_collection_with_a_feature_per_line_is_read_in_splits(spark, tmp_path, configure):

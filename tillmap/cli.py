@@ -25,7 +25,9 @@ from tillmap.plans.payments import (
 from tillmap.queries.catalog import all_queries
 from tillmap.session import get_session
 from tillmap.sources.csv_reader import read_csv_table
+from tillmap.sources.files import MalformedFileError
 from tillmap.sources.ledger import Ledger
+from tillmap.sources.tables import MissingColumnError
 from tillmap.sources.versions import latest_output, publish_table
 from tillmap.streaming.payments import ingest_drops
 
@@ -212,7 +214,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillmap").setLevel(logging.INFO)
-    return args.run(get_session(args.master), args) or 0
+    try:
+        return args.run(get_session(args.master), args) or 0
+    except (FileNotFoundError, MalformedFileError, MissingColumnError) as error:
+        parser.exit(1, f"tillmap: {error}\n")
 
 
 def _feeds(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmap.functions.columns import each_evaluated_once, evaluated_once
 from tillmap.sources.csv_records import SPLIT, fields_of, join_across_splits, join_lines
-from tillmap.sources.files import MalformedFileError, file_key, scan_folder
+from tillmap.sources.files import MalformedFileError, file_key, require_files, scan_folder
 from tillmap.sources.scratch import materialize
 from tillmap.sources.tables import require_columns
 
@@ -112,9 +112,11 @@ def read_csv_files(
 def read_csv_table(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
     """Read a file, or a folder of them, as one table of text whose `row_id` follows file order.
 
-    `headers` maps column names to headers. A malformed file or a missing header raises an error.
+    `headers` maps column names to headers. It is an error if a file or header is missing or
+    a file is malformed.
     """
     csv = read_csv_files(spark, path)
+    require_files(csv.files, f".csv file at {path}")
     csv.require(headers.values())
     row_id = f"shiftleft(file_no, {_RECORD_BITS}) + record_no AS row_id"
     return csv.rows(csv.files, headers).selectExpr(row_id, *headers)

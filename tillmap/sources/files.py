@@ -137,6 +137,8 @@ def scan_folder(
     Returns the scan and its listing, which has `file_no` counting the files in path order and,
     unlike the scan's rows, includes files of zero bytes.
     """
+    if not exists(spark, root):
+        raise FileNotFoundError(f"{root} does not exist")
     # By default Spark lists every folder in a task of its own, and counts every file as 4 MB when
     # it fills tasks. Neither suits many small uploads, so the scan gets a session of its own.
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
@@ -154,6 +156,12 @@ def scan_folder(
     return scan, with_names(listing, root)
 
 
+def require_files(listing: DataFrame, what: str) -> None:
+    """Raise an error if a listing is empty, which would otherwise pass for an empty table."""
+    if listing.isEmpty():
+        raise FileNotFoundError(f"found no {what}")
+
+
 def list_names(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The listing of `scan_folder` alone."""
     return scan_folder(spark, root, pattern, "binaryFile")[1]
