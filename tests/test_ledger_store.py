@@ -45,6 +45,12 @@ def test_undated_rows_are_stored_but_hidden(ledger):
     ]
 
 
+def test_feeds_whose_files_are_gone_are_not_readable(ledger, tmp_path):
+    for file in tmp_path.glob("ledger/*/table=entries/*/*/*.parquet"):
+        file.unlink()
+    assert rows_of(ledger.marks(), "readable") == [(False,), (False,)]
+
+
 def test_a_feed_is_imported_only_once(spark, ledger, tmp_path):
     more = frame(spark, "ledger_history", [*HISTORY, (5, "West", "eBay", "2024-01-01")])
     assert import_history(spark, more, str(tmp_path / "ledger")).all_entries().count() == 5

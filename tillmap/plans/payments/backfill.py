@@ -19,6 +19,8 @@ def merge_exports(entries: DataFrame, ledger: Ledger) -> None:
     rewritten. Merging drops again, or in another order, gives the same ledger.
     """
     incoming = materialize(entries.where("payout_date IS NOT NULL"))
+    if incoming.isEmpty():
+        return
     days = materialize(incoming.select(*DAY_FEED).distinct())
     stored = rows_with_keys(ledger.read(), days)
     # Imported history ranks below every drop, and a drop sent again replaces its stored rows.

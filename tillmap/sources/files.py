@@ -11,6 +11,9 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The fixed columns of Spark's binaryFile source.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _LISTING = pa.schema([("uri", pa.string()), ("file_no", pa.int64())])
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 

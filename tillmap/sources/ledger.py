@@ -3,6 +3,7 @@
 Every change is one new version of the ledger folder, holding only what it adds:
 
     version=N/table=entries/branch=.../source=.../   the new entries
+    version=N/table=sizes/                           the size of each of their files
     version=N/table=log/                             what became of each file or feed
     version=N/table=replaced_days/                   days whose older entries no longer count
 
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from tillmap.functions.dates import month_start
 from tillmap.functions.money import MONEY
-from tillmap.sources.versions import VersionedFolder
+from tillmap.sources.files import FILE_SCHEMA
+from tillmap.sources.versions import VersionedFolder, table_path, write_tables
 
 FEED = ["branch", "source"]
 FEED_DAY = [*FEED, "payout_date"]
@@ -36,6 +38,8 @@ _LOG = (
     "mark_before date, mark_after date"
 )
 _REPLACED_DAYS = "branch string, source string, payout_date date"
+_SIZES = "branch string, source string, file string, length bigint"
+_FILE_AND_LENGTH = ["substring_index(path, '/table=entries/', -1) AS file", "length"]
 
 
 class Ledger:
@@ -55,7 +59,7 @@ class Ledger:
 
     def all_entries(self) -> DataFrame:
         """The current entries, undated ones included."""
-        entries = self._entries()
+        entries = self._table("entries", _ENTRIES)
         if not self._holding("replaced_days"):
             return entries.drop("version")
         days = self._table("replaced_days", _REPLACED_DAYS)
@@ -76,21 +80,22 @@ class Ledger:
     def marks(self) -> DataFrame:
         """Each feed's latest payout date as `mark`, and whether its entries are all `readable`.
 
-        The marks come from the log. Of the entries only the Parquet footers are read, to compare
-        their row counts with what the log says was written.
+        No entry is read. The marks come from the log, and a feed is readable if its files are still
+        there with the sizes that they were written with.
         """
-        logged = self.log().select(*FEED, "mark_after", F.col("rows_added").alias("owed"))
-        found = self._entries(ignoreCorruptFiles=True).select(*FEED, F.lit(-1).alias("owed"))
-        return (
-            logged.unionByName(found, allowMissingColumns=True)
-            .groupBy(*FEED)
-            .agg(F.max("mark_after").alias("mark"), (F.sum("owed") == 0).alias("readable"))
-        )
+        marks = self.log().groupBy(*FEED).agg(F.max("mark_after").alias("mark"))
+        lost = self._table("sizes", _SIZES)
+        if self._versions:
+            reader = self._folder.spark.read.option("recursiveFileLookup", True)
+            found = reader.load(self._folder.root, "binaryFile")
+            lost = lost.join(found.selectExpr(*_FILE_AND_LENGTH), ["file", "length"], "left_anti")
+        damaged = lost.selectExpr(*FEED, "false AS readable").distinct()
+        return marks.join(damaged, FEED, "left").fillna({"readable": True})
 
     def commit(
         self, log: DataFrame, entries: DataFrame | None, replaced_days: DataFrame | None = None
     ) -> None:
-        """Store all of the given rows or none. The log's `rows_added` must count the entries."""
+        """Store all of the given rows or none. The log's `mark_after` moves a feed's mark."""
         writers = {"log": _conform(log, _LOG).write}
         if entries is not None:
             # A large feed is split among tasks, and readers can skip its files by date.
@@ -99,19 +104,27 @@ class Ledger:
             writers["entries"] = even.write.partitionBy(*FEED)
         if replaced_days is not None:
             writers["replaced_days"] = _conform(replaced_days, _REPLACED_DAYS).write
-        number = max(self._versions, default=-1) + 1
-        self._folder.write_tables(writers, number)
+        spark, number = log.sparkSession, max(self._versions, default=-1) + 1
+        with self._folder.publish(number) as draft:
+            write_tables(spark, draft, writers)
+            if entries is not None:
+                sizes = _file_sizes(spark, table_path(draft, "entries"))
+                sizes.write.parquet(table_path(draft, "sizes"))
         self._versions.append(number)
 
     def _holding(self, table: str) -> list[int]:
         return sorted(set(self._folder.holding(table)) & set(self._versions))
 
-    def _table(self, table: str, schema: str, **options) -> DataFrame:
-        return self._folder.read_table(table, schema, self._holding(table), **options)
-
-    def _entries(self, **options) -> DataFrame:
+    def _table(self, table: str, schema: str) -> DataFrame:
+        rows = self._folder.read_table(table, schema, self._holding(table))
         # A partition folder cannot tell an empty name from a null, and feeds are never null.
-        return self._table("entries", _ENTRIES, **options).fillna("", FEED)
+        return rows.fillna("", FEED)
+
+
+def _file_sizes(spark: SparkSession, entries_dir: str) -> DataFrame:
+    schema = f"{FILE_SCHEMA}, branch string, source string"
+    files = spark.read.load(entries_dir, "binaryFile", schema)
+    return files.selectExpr(*FEED, *_FILE_AND_LENGTH).hint("rebalance")
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:

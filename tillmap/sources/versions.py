@@ -62,12 +62,6 @@ class VersionedFolder:
             raise taken
         _log.info("published %s", target)
 
-    def write_tables(self, writers: dict[str, DataFrameWriter], number: int | None = None) -> None:
-        """Publish several Parquet tables, given by name, together as one version."""
-        with self.publish(number) as draft:
-            writes = [partial(writers[name].parquet, _table_path(draft, name)) for name in writers]
-            concurrently(self.spark, *writes)
-
     def holding(self, table: str) -> list[int]:
         """The versions that have a table of this name."""
         numbers = self.numbers()
@@ -75,15 +69,21 @@ class VersionedFolder:
             self._contents[number] = files.child_names(self.spark, self.path(number))
         return [number for number in numbers if f"table={table}" in self._contents[number]]
 
-    def read_table(self, table: str, schema: str, numbers: list[int], **options) -> DataFrame:
+    def read_table(self, table: str, schema: str, numbers: list[int]) -> DataFrame:
         """The table's rows in the given versions, each with its `version`."""
         declared = StructType.fromDDL(f"{schema}, version bigint")
         if not numbers:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in declared]
             return self.spark.range(1).select(blanks).where("false")
-        reader = self.spark.read.schema(declared).options(basePath=self.root, **options)
-        paths = [_table_path(self.path(number), table) for number in numbers]
-        return reader.parquet(*paths).select(declared.names)
+        paths = [table_path(self.path(number), table) for number in numbers]
+        rows = self.spark.read.schema(declared).option("basePath", self.root).parquet(*paths)
+        return rows.select(declared.names)
+
+
+def write_tables(spark: SparkSession, draft: str, writers: dict[str, DataFrameWriter]) -> None:
+    """Write several Parquet tables, given by name, into a draft at the same time."""
+    writes = [partial(writer.parquet, table_path(draft, name)) for name, writer in writers.items()]
+    concurrently(spark, *writes)
 
 
 def publish_table(rows: DataFrame, output_dir: str) -> DataFrame:
@@ -97,10 +97,11 @@ def publish_table(rows: DataFrame, output_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) -> list[DataFrame]:
     """`publish_table` for several tables that must appear together."""
     output = VersionedFolder(spark, output_dir)
-    output.write_tables({name: rows.write for name, rows in tables.items()})
+    with output.publish() as draft:
+        write_tables(spark, draft, {name: rows.write for name, rows in tables.items()})
     folder = output.latest()
     return [
-        spark.read.schema(rows.schema).parquet(_table_path(folder, name))
+        spark.read.schema(rows.schema).parquet(table_path(folder, name))
         for name, rows in tables.items()
     ]
 
@@ -110,5 +111,5 @@ def latest_output(spark: SparkSession, output_dir: str) -> str:
     return VersionedFolder(spark, output_dir).latest()
 
 
-def _table_path(version_folder: str, table: str) -> str:
+def table_path(version_folder: str, table: str) -> str:
     return f"{version_folder}/table={table}"

@@ -11,7 +11,7 @@ from tillmap.plans.payments.export_audits import value_errors
 from tillmap.plans.payments.ingest import find_exports, numbered_drops, refresh_from_files
 from tillmap.plans.payments.ledger_reports import DAY_TOTALS, daily_totals
 from tillmap.plans.payments.providers import EXPORT_SUFFIX, ORDERS_SUFFIX
-from tillmap.sources.files import file_versions, list_names, with_names
+from tillmap.sources.files import FILE_SCHEMA, file_versions, list_names, with_names
 from tillmap.sources.ledger import AMOUNTS, DAY_FEED, FEED_DAY, Ledger
 from tillmap.sources.scratch import materialize
 from tillmap.streaming.tables import StreamTables, Table, maintain_tables, start_batches
@@ -63,7 +63,7 @@ def ingest_drops(
     arrivals = spark.readStream.load(
         drop_dir,
         "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
+        FILE_SCHEMA,
         recursiveFileLookup=True,
         pathGlobFilter=f"*{EXPORT_SUFFIX}",
         # By default a file a week older than the newest is passed over, as a copied one may be.

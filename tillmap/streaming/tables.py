@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmap.operators.joins import rows_with_keys
 from tillmap.sources.scratch import materialize, scratch_scope
-from tillmap.sources.versions import VersionedFolder
+from tillmap.sources.versions import VersionedFolder, write_tables
 
 # After this many batches an upserted table is written out in full, so that reads stay short.
 SNAPSHOT_EVERY = 32
@@ -70,7 +70,8 @@ class StreamTables:
                 rows = self._history(table).unionByName(rows.withColumn("version", F.lit(batch_id)))
                 name, rows = table.snapshot, _latest(rows, table)
             writers[name] = (rows.sortWithinPartitions(table.keys[0]) if table.keys else rows).write
-        self._folder.write_tables(writers, batch_id)
+        with self._folder.publish(batch_id) as draft:
+            write_tables(self._folder.spark, draft, writers)
 
     def _history(self, table: Table) -> DataFrame:
         snapshot = self._folder.holding(table.snapshot)[-1:]
