@@ -25,8 +25,8 @@ class Box:
     def named(cls, prefix: str = "") -> "Box":
         return cls(*[F.col(prefix + name) for name in BOX])
 
-    def columns(self) -> dict[str, Column]:
-        return {name: getattr(self, name) for name in BOX}
+    def columns(self, prefix: str = "") -> dict[str, Column]:
+        return {prefix + name: getattr(self, name) for name in BOX}
 
     def widened(self, margin: float) -> "Box":
         return Box(self.xmin - margin, self.ymin - margin, self.xmax + margin, self.ymax + margin)
@@ -93,6 +93,16 @@ class Segment:
     def reversed(self) -> "Segment":
         return Segment(self.end, self.start)
 
+    def is_near(self, box: Box) -> Column:
+        """Whether the segment's own box meets the given one, decided by its end where possible."""
+        start, end = self.ends
+        return (
+            ((end.x <= box.xmax) | (start.x <= box.xmax))
+            & ((end.x >= box.xmin) | (start.x >= box.xmin))
+            & ((end.y <= box.ymax) | (start.y <= box.ymax))
+            & ((end.y >= box.ymin) | (start.y >= box.ymin))
+        )
+
     def side_of(self, point: Point) -> Column:
         """Positive if the point lies left of the segment's line, negative if right, 0 if on it."""
         return self.dx * (point.y - self.start.y) - self.dy * (point.x - self.start.x)

@@ -111,7 +111,7 @@ def with_segments(
     Adds the segment's ends and its number `n` in the ring, under the same prefix as the chain.
     """
     end = F.col("_end")
-    segment = Segment(_corner(prefix, end - 1), _corner(prefix, end))
+    segment = Segment(_corner(prefix, end - 1), Point(F.expr("nvl(_x, 0d)"), _corner(prefix, end).y))
     ends = chains.selectExpr("*", f"posexplode({prefix}xs) AS (_end, _x)")
     wanted = ends.where(end > 0 if where is None else (end > 0) & where(segment))
     values = segment.columns(prefix) | {f"{prefix}n": F.expr(f"{prefix}start + _end - 1")}
@@ -121,8 +121,9 @@ def with_segments(
 def touching_segments(chain_pairs: DataFrame) -> DataFrame:
     """For pairs of chains `a_` and `b_`, one row per pair of their segments that share a point."""
     a, b = Segment.named("a_"), Segment.named("b_")
-    near_chain = with_segments(chain_pairs, "a_", lambda each: each.box.meets(Box.named("b_")))
-    near_segment = with_segments(near_chain, "b_", lambda each: each.box.meets(a.box))
+    near_chain = with_segments(chain_pairs, "a_", lambda each: each.is_near(Box.named("b_")))
+    boxed = near_chain.select("*", each_evaluated_once(a.box.columns("segment_")))
+    near_segment = with_segments(boxed, "b_", lambda each: each.is_near(Box.named("segment_")))
     return near_segment.where(a.touches(b))
 
 

@@ -144,7 +144,7 @@ def _obstacles(arcs: DataFrame, tolerance: float) -> DataFrame:
     around = boxes_around(positions, chains).where("a_arc != b_arc")
     held = F.when(segment.holds(point), F.array("a_arc", "b_arc")).otherwise(F.array("b_arc"))
     near = (
-        with_segments(around, "b_", lambda each: each.box.meets(point.box.widened(reach)))
+        with_segments(around, "b_", lambda each: each.is_near(point.box.widened(reach)))
         .where(~segment.ends_at(point) & (segment.distance_to(point) <= reach))
         .select(F.explode(held).alias("arc"), point.struct.alias("point"))
     )
