@@ -63,12 +63,13 @@ def test_overlapping_scribbles_cover_the_same_land(spark):
 
 
 def test_three_borders_may_cross_in_one_point(spark):
-    rings = [
-        ring((0, 5), (1, 0), (3, 2), (6, 1)),
-        ring((3, 6), (3, 0), (5, 3)),
-        *[box(*corners) for corners in ((2, 5, 3, 1), (5, 6, 4, 1), (1, 2, 9, 9))],
+    polygons = [
+        [ring((0, 5), (1, 0), (3, 2), (6, 1))],
+        [ring((3, 6), (3, 0), (5, 3))],
+        [box(1, 2, 9, 9), box(5, 3, 4, 5)],
+        *[[box(*corners)] for corners in ((2, 5, 3, 1), (6, 8, 1, 4), (5, 6, 4, 1))],
     ]
-    members = [moved([[each]], 150, -36) for each in rings]
+    members = [moved([rings], 150, -36) for rings in polygons]
     check_outline(*dissolved(spark, [members]), members)
 
 

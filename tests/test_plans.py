@@ -2,10 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.plans import plan_of
-from tillmap.operators.joins import null_safe_join
+from tillmap.operators.joins import join_every_match, null_safe_join
 from tillmap.plans.maps import owners
 from tillmap.plans.payments.ledger_files import import_history
 from tillmap.queries import exports, ledger
@@ -48,6 +49,17 @@ def test_one_feed_of_the_stored_ledger_is_read_alone(spark, small_dir, tmp_path)
     assert re.search(r"PartitionFilters: .*North.*eBay", plan)
 
 
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_a_hot_key_is_salted_without_adaptive_execution(spark, configure, hot_side):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    sides = [spark.range(400_000 if side == hot_side else 1) for side in (0, 1)]
+    left, right = (rows.selectExpr(f"id AS id{n}", "id < 0 AS key") for n, rows in enumerate(sides))
+    joined = join_every_match(left, right, ["key"]).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in joined.groupBy("task").count().collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 200_000
+
+
 def test_a_hot_key_is_split_when_its_aggregate_is_attached(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)

@@ -110,8 +110,8 @@ def with_segments(
 
     Adds the segment's ends and its number `n` in the ring, under the same prefix as the chain.
     """
-    end = F.col("_end")
-    segment = Segment(_corner(prefix, end - 1), Point(F.expr("nvl(_x, 0d)"), _corner(prefix, end).y))
+    end, x = F.col("_end"), F.expr("nvl(_x, 0d)")
+    segment = Segment(_corner(prefix, end - 1), Point(x, _corner(prefix, end).y))
     ends = chains.selectExpr("*", f"posexplode({prefix}xs) AS (_end, _x)")
     wanted = ends.where(end > 0 if where is None else (end > 0) & where(segment))
     values = segment.columns(prefix) | {f"{prefix}n": F.expr(f"{prefix}start + _end - 1")}
