@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs, and jobs run side by side in it."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one; without `master`, the one given to spark-submit."""
@@ -26,6 +30,20 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for a block. If blocks overlap, the first to start restores it."""
+    with _settings_lock:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            with _settings_lock:
+                spark.conf.set(name, before)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time and return their results in order.
 

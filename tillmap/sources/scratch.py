@@ -10,7 +10,7 @@ from functools import cache, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmap.session import concurrently
+from tillmap.session import concurrently, temporary_setting
 from tillmap.sources.files import application_folder, qualified, temporary_folder
 
 _WRITE_OPTIONS = {
@@ -19,6 +19,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -83,7 +85,9 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    # The table takes the place of the shuffles behind it, so their files need not wait for a GC.
+    with temporary_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
