@@ -22,6 +22,7 @@ CASES = {
     "names mixed up": QUESTION.format("Mia", "Raj", 3, "km", 5, "km", "Raj", "Leo"),
     "names merged": QUESTION.format("Mia", "Mia", 3, "km", 5, "km", "Mia", "Mia"),
     "units mixed up": QUESTION.format("Mia", "Raj", 3, "km", 5, "hours", "Mia", "Raj"),
+    "last name slipped": ORIGINAL.replace("does Ann", "does Tom"),
     "long excerpt": " ".join(PASSAGE.split()[10:23]),
     "short excerpt": " ".join(PASSAGE.split()[10:22]),
     "interrupted": " ".join(word + " um" * (at % 8 == 7) for at, word in enumerate(PASSAGE.split())),
@@ -49,6 +50,7 @@ def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark):
         "shouted": ([1], False),
         "reflowed": ([1], False),
         "refilled": ([1], True),
+        "last name slipped": ([1], False),
         "long excerpt": ([2], False),
         "interrupted": ([2], False),
     }

@@ -2,7 +2,7 @@
 
 Both sides are turned into templates and cut into windows of a few tokens, which are joined by their
 hashes. The windows that line up form a passage. It counts if its slots are consistent: the item's
-names and units correspond one to one with the document's.
+names and units correspond one to one with the document's. Otherwise only its verbatim windows do.
 """
 
 from collections.abc import Iterator
@@ -70,15 +70,18 @@ def benchmark_matches(
     binding = F.when(F.col("slot.kinds").isin(int(Kind.NAME), int(Kind.UNIT)), F.col("slot"))
     passages = tokens.groupBy("document", "item", "n_tokens", F.expr("doc_at - item_at")).agg(
         F.expr("collect_set(item_at + step) AS covered"),
-        F.expr("bool_or(slot.asked != slot.found) AS altered"),
+        F.expr("collect_set(item_at + step) FILTER (WHERE asked = found) AS verbatim"),
+        F.expr("bool_or(asked != found) AS altered"),
         F.collect_set(binding).alias("bindings"),
     )
-    consistent = passages.where(
+    consistent = F.expr(
         "size(array_distinct(bindings.asked)) = size(bindings) "
         "AND size(array_distinct(bindings.found)) = size(bindings)"
     )
+    counted = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
     matches = (
-        consistent.selectExpr("*", "size(covered) AS length")
+        passages.withColumn("covered", counted)
+        .withColumns({"length": F.size("covered"), "altered": F.col("altered") & consistent})
         .selectExpr("document", "item", "n_tokens", "altered", "length", "explode(covered) AS at")
         .groupBy("document", "item", "n_tokens")
         .agg(
