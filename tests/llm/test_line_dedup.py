@@ -8,7 +8,9 @@ from tests.llm.support import ODD_ROWS, components, documents, edit_distance, mi
 from tests.support.comparing import in_order, rows_of
 from tillmap.llm import queries
 from tillmap.llm.banded_distance import EditTest
+from tillmap.llm.buckets import shared_buckets
 from tillmap.llm.line_dedup import dedup_lines, drop_repeated_lines, line_classes, segment_keys
+from tillmap.llm.rare_grams import rare_gram_entries
 from tillmap.llm.texts import Characters
 
 
@@ -53,6 +55,17 @@ def test_classes_in_crowded_buckets_are_those_of_brute_force(spark):
     assert [first[row.class_id] for row in found] == list(lowest.values())
 
 
+def test_lines_of_one_template_meet_only_their_near_copies(spark):
+    chance, template = random.Random(1), prose(1, 15)
+    lines = [f"{template} {chance.randbytes(12).hex()}" for _ in range(600)]
+    lines += [mistype(line, 3, chance) for line in lines[:300]]
+    docs = documents(spark, enumerate(lines))
+    entries = rare_gram_entries(docs.selectExpr("doc_id AS node", "text"), 3)
+    assert rows_of(shared_buckets(entries, 100).select("blocks").distinct()) == [(1,)]
+    classes = [row.class_id for row in sorted(line_classes(docs, items_per_block=20).collect())]
+    assert len(set(classes)) == 600 and classes[600:] == classes[:300]
+
+
 def test_only_the_first_of_each_line_stays(spark):
     long = prose(1, 20)
     rows = [

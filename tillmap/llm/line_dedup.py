@@ -3,6 +3,7 @@
 Cut a line into one segment more than the edits allowed, and any line that close to it contains one
 of the segments, near the same place (Li, Deng, Wang and Feng, VLDB 2012). So every distinct line is
 listed under its segments and probes with a few substrings, and only lines that meet are compared.
+Lines that share a segment with thousands of others are told apart by `rare_grams` first.
 """
 
 from functools import partial
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tillmap.llm.arrays import SpanHashes, to_lists
 from tillmap.llm.banded_distance import MOST_EDITS, EditTest
 from tillmap.llm.buckets import ITEMS_PER_BLOCK, linked_classes, shared_buckets
+from tillmap.llm.rare_grams import rare_gram_entries
 from tillmap.llm.texts import Characters, document_key, map_texts, whole_text
 from tillmap.sources.scratch import materialize, self_contained
 
@@ -23,6 +25,7 @@ MIN_CHARS = 48
 
 # Segment widths are multiples of this, so lines of similar length mostly share one index.
 _WIDTH_STEP = 4
+_CROWDED = "blocks > 8"
 
 
 def dedup_lines(
@@ -114,9 +117,21 @@ def _near_classes(
     wanted = spellings.join(shared, "node", "left_semi").select("node", "first.*")
     texts = _lines(docs).join(wanted.hint("shuffle_hash"), ["document", "line_no"])
     texts = materialize(texts.select("node", "text").distinct())
+
+    crowded = shared.where(_CROWDED)
+    if not crowded.isEmpty():
+        templated = materialize(texts.join(crowded, "node", "left_semi"))
+        finer = shared_buckets(rare_gram_entries(templated, max_edits), items_per_block)
+        if _tile_rows(finer) < _tile_rows(crowded):
+            shared = shared.where(f"NOT {_CROWDED}").union(finer)
     return linked_classes(shared, texts, lambda rows: EditTest(Characters(rows["text"]), max_edits))
 
 
+def _tile_rows(shared: DataFrame) -> int:
+    """What comparing the buckets would cost if nothing in them matched."""
+    return shared.agg(F.zeroifnull(F.sum("blocks"))).first()[0]
+
+
 def segment_keys(texts: pa.StringArray, max_edits: int, min_chars: int) -> list:
     """Each line's length, the keys of its segments, and the keys that it probes with.
 
