@@ -14,6 +14,8 @@ from tillmap.llm.arrays import offsets_of
 # Array code needs some fifty bytes per byte of text, and is fastest while those stay in cache.
 CHUNK_BYTES = 1 << 19
 
+# However short its text, a row counts as this much, for the results that are made per row.
+_ROW_BYTES = 256
 _LAST_ID = (1 << 63) - 1
 
 
@@ -33,7 +35,7 @@ def chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Non-empty slices with about `chunk_bytes` in a text column. No text is ever cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy() + 1
+        sizes = np.maximum(pc.binary_length(batch[column]).to_numpy(), _ROW_BYTES)
         firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // chunk_bytes, prepend=-1))
         for start, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(start, end - start)
