@@ -19,8 +19,12 @@ def troubled_feed(tmp_path_factory) -> str:
     sent = [(1, 5, "known", "9"), (1, 4, "late", "9"), (1, 6, "new", "9")]
     sent += [(2, 7, "garbled", "?"), (2, 8, "stranded", "9"), (2, 20, "still ahead", "9")]
     sent += [(3, 6, "new", "8"), (3, 10, "newer", "9")]
+    return feed_with(tmp_path_factory.mktemp("feed"), sent)
+
+
+def feed_with(folder, sent: list[tuple]) -> str:
     return write_tables(
-        tmp_path_factory.mktemp("feed"),
+        folder,
         feeds=[("North", "PayPal")],
         ledger_history=[(1, "North", "PayPal", "2024-10-05", "Purchase", "known")],
         paypal_transactions=[
@@ -53,6 +57,13 @@ def test_the_next_drop_overtakes_part_of_a_rejected_file(spark, troubled_feed):
     assert rows_of(overtaken, *columns) == [(2, 2, october(7), october(8))]
 
 
+def test_payments_that_were_sent_again_need_no_backfill(spark, tmp_path):
+    sent = [(1, 6, "a", "?"), (2, 6, "a", "9")]
+    sent += [(3, 7, "b", "?"), (3, 8, "c", "9"), (4, 8, "c", "9")]
+    overtaken = exports.overtaken_exports(spark, feed_with(tmp_path, sent))
+    assert rows_of(overtaken, "drop_no", "n_payments", "last_date") == [(3, 1, october(7))]
+
+
 def test_a_corrected_net_is_a_restatement(spark, troubled_feed):
     restated = exports.restated_payments(spark, troubled_feed)
     assert rows_of(restated, "description", "previous_drop_no", "net_change") == [("new", 1, -1)]

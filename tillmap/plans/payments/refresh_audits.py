@@ -13,6 +13,8 @@ from tillmap.plans.payments.refresh import STATUS_COLUMNS, Refresh, plan_refresh
 from tillmap.sources.ledger import FEED, FEED_DAY
 from tillmap.sources.scratch import materialize, materialize_all
 
+_PAYMENT = [*FEED_DAY, "entry_type", "description"]
+
 
 def feed_status(
     feeds: DataFrame, history: DataFrame, parsed: DataFrame, orders: DataFrame
@@ -40,10 +42,9 @@ def lost_payouts(
     feeds: DataFrame, history: DataFrame, parsed: DataFrame, orders: DataFrame
 ) -> DataFrame:
     """Payments that arrived on or before the mark and are nowhere in the refreshed ledger."""
-    payment = [*FEED_DAY, "entry_type", "description"]
     files = _files_in_tables(parsed, orders)
     sent = _refresh_tables(feeds, files, parsed.where("is_payment"), _marks_of(history)).payments
-    skipped = sent.where("NOT is_new AND payout_date IS NOT NULL").groupBy(*payment)
+    skipped = sent.where("NOT is_new AND payout_date IS NOT NULL").groupBy(*_PAYMENT)
     skipped = materialize(
         skipped.agg(
             F.min("drop_no").alias("first_drop_no"),
@@ -51,12 +52,8 @@ def lost_payouts(
             F.count_distinct("drop_no").alias("n_drops"),
         )
     )
-    # Of the ledger, only the few days on which anything was skipped need to be shuffled.
-    days = materialize(skipped.select(*FEED_DAY).distinct())
-    ledger = history.select(*payment).union(sent.where("is_new").select(*payment))
-    known = ledger.join(days, FEED_DAY, "left_semi").distinct()
-    return null_safe_join(skipped, known, payment, "left_anti").selectExpr(
-        *payment, "first_drop_no", "mark", "datediff(mark, payout_date) AS days_late", "n_drops"
+    return _not_in_ledger(skipped, history, sent).selectExpr(
+        *_PAYMENT, "first_drop_no", "mark", "datediff(mark, payout_date) AS days_late", "n_drops"
     )
 
 
@@ -66,15 +63,17 @@ def overtaken_exports(
     """Rejected files with payments that were new on arrival, but that the mark has since passed.
 
     Repairing and retrying such a file would skip those payments; only a backfill can add them.
+    Payments that a later drop sent again are in the ledger, and do not count.
     """
     files, payments = _files_in_tables(parsed, orders), parsed.where("is_payment")
-    log = _refresh_tables(feeds, files, payments, _marks_of(history)).log
-    marks = log.groupBy(*FEED).agg(F.max("mark_after").alias("mark"))
-    failed = materialize(log.where("status = 'failed'").join(marks, FEED))
+    refresh = _refresh_tables(feeds, files, payments, _marks_of(history))
+    marks = refresh.log.groupBy(*FEED).agg(F.max("mark_after").alias("mark"))
+    failed = materialize(refresh.log.where("status = 'failed'").join(marks, FEED))
     passed = "payout_date <= mark AND (mark_before IS NULL OR payout_date > mark_before)"
+    overtaken = payments.join(failed, FILE).where(passed)
+    overtaken = materialize(overtaken.select(*_PAYMENT, "drop_no", "reason", "mark"))
     return (
-        payments.join(failed, FILE)
-        .where(passed)
+        _not_in_ledger(overtaken, history, refresh.payments)
         .groupBy(*FILE, "reason", "mark")
         .agg(
             F.count("*").alias("n_payments"),
@@ -84,6 +83,15 @@ def overtaken_exports(
     )
 
 
+def _not_in_ledger(payments: DataFrame, history: DataFrame, sent: DataFrame) -> DataFrame:
+    """Those of a few `payments` that are neither in the history nor among the new rows `sent`."""
+    # Of the ledger, only the days of those payments need to be shuffled.
+    days = materialize(payments.select(*FEED_DAY).distinct())
+    ledger = history.select(*_PAYMENT).union(sent.where("is_new").select(*_PAYMENT))
+    known = ledger.join(days, FEED_DAY, "left_semi").distinct()
+    return null_safe_join(payments, known, _PAYMENT, "left_anti")
+
+
 def _files_in_tables(parsed: DataFrame, orders: DataFrame) -> DataFrame:
     files = parsed.groupBy(*FILE).agg(F.count("*").alias("rows_read"))
     return flag_missing_orders(files, orders)

@@ -1,7 +1,9 @@
+-- uses: boundary_boxes
 WITH names AS (
   SELECT unnest(['St Peters', 'Hornsby', 'excluded_lgas']) AS list, nsw_lga__3 AS name
-  FROM lga_boundaries
-  UNION SELECT 'excluded_localities', nsw_loca_2 FROM suburb_boundaries
+  FROM lga_boundaries JOIN boundary_boxes USING (row_id) WHERE layer = 'lga'
+  UNION SELECT 'excluded_localities', nsw_loca_2
+  FROM suburb_boundaries JOIN boundary_boxes USING (row_id) WHERE layer = 'suburb'
 ), entries AS (
   SELECT *, (SELECT min(name) FROM names
              WHERE list = list_name AND upper(trim(name, ' ')) = upper(trim(place, ' '))) AS alike,
