@@ -57,13 +57,15 @@ def test_every_match_is_joined_once(spark, rows_per_task, matches_per_task):
     assert_same_rows(rows_of(joined, "id", "other"), expected)
 
 
-@pytest.mark.parametrize("n_others", [0, MOST_LOOKUPS])
-def test_a_few_keys_are_looked_up_in_the_scan(spark, n_others):
+@pytest.mark.parametrize("n_others", [0, 10 * MOST_LOOKUPS])
+def test_a_few_keys_are_looked_up_in_the_scan(spark, configure, n_others):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = skewed_rows(3, 300)
     keys = [(None, 1), ("hot", None), ("k7", 2), *[(f"other {n}", 1) for n in range(n_others)]]
     stored = materialize(frame(spark, SKEWED, rows))
     found = rows_with_keys(stored, frame(spark, "key string, value int", keys))
     assert ("In(key," in plan_of(found)) == (n_others == 0)
+    assert "hashpartitioning" not in plan_of(found)
     assert_same_rows(found.collect(), [row for row in rows if row[1:] in keys])
 
 

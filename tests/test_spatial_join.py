@@ -1,6 +1,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plain_geometry as plain
 from tests.support.comparing import assert_same_rows, rows_of
@@ -97,6 +98,20 @@ def test_a_large_box_over_many_small_ones_is_salted(spark, monkeypatch):
     assert len(set(salts)) == 8
 
 
+def test_many_different_boxes_on_one_spot_are_spread_over_tasks(spark):
+    edges = ["id / 1e6 AS xmin", "0.1d AS ymin", "1 + id / 1e6 AS xmax", "1d AS ymax"]
+    pairs = grid.overlapping_pairs(spark.range(0, 4000, 1, 1).selectExpr("id", *edges), ["id"])
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 * 4001 // 2 and max(sizes) < sum(sizes) / 2
+
+
+def test_splitting_every_cell_changes_no_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(grid, "HOSTS_PER_TASK", 1)
+    shapes = scattered_shapes(6, 80)
+    borders = boundaries.adjacency(as_layer(spark, shapes))
+    assert_same_rows(borders.collect(), expected_borders(shapes))
+
+
 def expected_borders(shapes: dict) -> list[tuple]:
     pairs = [(i, j) for i, j in intersecting(shapes, shapes) if i < j]
     return [(i, j, plain.shared_length(shapes[i], shapes[j])) for i, j in pairs]

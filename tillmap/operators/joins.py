@@ -10,6 +10,7 @@ from tillmap.session import concurrently
 
 MATCHES_PER_TASK = 2_500
 MOST_LOOKUPS = 1_000
+BROADCAST_BYTES = 32 << 20
 
 
 def null_safe_join(
@@ -47,12 +48,12 @@ def join_every_match(
     )
     columns, salts = list(dict.fromkeys(left.columns + right.columns)), []
     if hot_left is not None:
-        left, right = _salted(left, right, hot_left, "_left_salt")
+        left, right = salted(left, right, hot_left, "_left_salt")
         salts.append("_left_salt")
     if hot_right is None:
         return null_safe_join(left, right, [*keys, *salts], "left").select(columns)
 
-    right, left = _salted(right.withColumn("_matched", F.lit(True)), left, hot_right, "_salt")
+    right, left = salted(right.withColumn("_matched", F.lit(True)), left, hot_right, "_salt")
     # A row of a hot key always has matches, so its copies that found none are not unmatched rows.
     flagged = null_safe_join(left, hot_right, keys, "left")
     joined = null_safe_join(flagged, right, [*keys, *salts, "_salt"], "left")
@@ -62,18 +63,23 @@ def join_every_match(
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that agree with a row of `keys` in all of its columns.
 
-    If the first key has only a few values, they are also given to the scan as a filter. A table
-    that is stored in the order of that key is then mostly skipped, however long it has grown.
+    The values of the first key, or their range if they are many, are given to the scan as a filter,
+    which skips much of a table stored in that order. Unless the keys are too large to broadcast,
+    the table is not shuffled.
     """
     first = F.col(keys.columns[0])
-    values = [value for (value,) in keys.select(first).distinct().take(MOST_LOOKUPS + 1)]
-    if len(values) <= MOST_LOOKUPS:
-        listed = first.isin([value for value in values if value is not None])
-        stored = stored.where(listed | first.isNull() if None in values else listed)
+    n_bytes = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*keys.columns)))))
+    size, lowest, highest, has_null = keys.agg(
+        n_bytes, F.min(first), F.max(first), F.bool_or(first.isNull())
+    ).first()
+    values = [value for (value,) in keys.select(first).dropna().distinct().take(MOST_LOOKUPS + 1)]
+    wanted = first.isin(values) if len(values) <= MOST_LOOKUPS else first.between(lowest, highest)
+    stored = stored.where(wanted | first.isNull() if has_null else wanted)
+    keys = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
     return null_safe_join(stored, keys, keys.columns, "left_semi")
 
 
-def _salted(
+def salted(
     dealt: DataFrame, copied: DataFrame, hot: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal out one side's rows of the `hot_keys` to several salts, and copy the other's to each."""

@@ -4,7 +4,8 @@ Boxes are sorted into levels by size, and each level has a grid whose cells fit
 town's small shapes and the outback's large ones each meet only a few others. A box is *hosted* in
 the cells of its own level and *visits* those of the larger boxes. A pair is kept only in the cell
 that holds the lower left corner of the two boxes' overlap, so it comes out once without a
-`distinct` (Dittrich and Seeger, ICDE 2000).
+`distinct` (Dittrich and Seeger, ICDE 2000). Where very many boxes are hosted in one cell, they are
+copied to several tasks and the visitors are dealt out among those.
 
 The results have the columns of one side prefixed with `a_` and those of the other with `b_`.
 """
@@ -18,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmap.functions.planar import Box, Point
-from tillmap.operators.partitioning import shuffle_partitions
+from tillmap.operators.joins import salted
+from tillmap.operators.partitioning import hot_keys, shuffle_partitions
 
 # A side is broadcast if it puts at most this many boxes on the grids, and shuffled beyond that.
 # The rows joined here take a few hundred bytes each.
 BROADCAST_BOXES = 100_000
 
+# A cell gets a task for every so many of its hosts. Its work grows with the square of their number.
+HOSTS_PER_TASK = 500
+
 _SIZE = "greatest(xmax - xmin, ymax - ymin, 1e-9)"
 # A level spans a factor of 16 in size, so doubles allow fewer than 300 and maps have about three.
 _LEVEL = f"int(ceil(log2({_SIZE}) / 4))"
@@ -31,16 +36,21 @@ _BOXES_ACROSS_A_CELL = 4
 _FLATTEST_CELL = 1024
 _MOST_CELLS_PER_BOX = 64
 _VISITORS_PER_HOST = 64
+_SAMPLED_PER_CROWD = 50
 
 
 class _Level(NamedTuple):
-    """How many boxes of one level a side has, and the cells that suit them."""
+    """How many boxes of one level a side has, and the cells that suit them.
+
+    It is `crowded` if its boxes are so dense somewhere that cells may have to be split.
+    """
 
     level: int
     boxes: int
     side: str
     cell_width: float
     cell_height: float
+    crowded: bool
 
     def cells_per_box(self, finer: "_Level") -> int:
         """About how many cells one of these boxes would cover on the grid of a finer level."""
@@ -82,7 +92,7 @@ def overlapping_pairs(
 
     The `identity` columns tell boxes apart. Every box is also paired with itself.
     """
-    hosts = _without_rare_giants(_levels({"b": boxes}, height=_SIZE))
+    hosts = _without_rare_giants(_levels({"b": boxes}, _SIZE, within))
     visitors = [level._replace(side="a") for level in hosts]
     grids = [_Grid(host, visitors[: place + 1]) for place, host in enumerate(hosts)]
     boxes = _with_level(boxes, hosts)
@@ -97,19 +107,32 @@ def boxes_around(points: DataFrame, boxes: DataFrame, within: Sequence[str] = ()
     """
     specks = points.withColumns(Point.named().box.columns())
     height = f"greatest(ymax - ymin, {_SIZE} / {_FLATTEST_CELL})"
-    levels = _without_rare_giants(_levels({"a": specks, "b": boxes}, height))
+    levels = _without_rare_giants(_levels({"a": specks, "b": boxes}, height, within))
     visitors = [level for level in levels if level.side == "a"]
     grids = [_Grid(host, visitors) for host in levels if host.side == "b"]
     return _join(_with_level(specks, levels), _with_level(boxes, levels), grids, within)
 
 
-def _levels(sides: dict[str, DataFrame], height: str) -> list[_Level]:
+def _levels(sides: dict[str, DataFrame], height: str, within: Sequence[str] = ()) -> list[_Level]:
     """The levels in use, smallest first. Within a level the side with more boxes comes last."""
-    sizes = [rows.selectExpr(_LEVEL, f"'{side}'", _SIZE, height) for side, rows in sides.items()]
-    levels = reduce(DataFrame.union, sizes).toDF("level", "side", "width", "height")
-    cell = [F.avg(extent) * _BOXES_ACROSS_A_CELL for extent in ("width", "height")]
-    found = levels.groupBy("level", "side").agg(F.count("*"), *cell).collect()
-    return sorted(_Level(level, boxes, side, *cell) for level, side, boxes, *cell in found)
+    # Crowds show in a sample of the boxes, counted in squares a few times their own size.
+    square = f"pow(4, ceil(log2({_SIZE}) / 2) + 1)"
+    one_in = max(2 * HOSTS_PER_TASK // _SAMPLED_PER_CROWD, 1)
+    place = ", ".join([square, f"floor(xmin / {square})", f"floor(ymin / {square})", *within])
+    spot = f"if(monotonically_increasing_id() % {one_in} = 0, xxhash64({place}), NULL)"
+    sizes = [
+        rows.selectExpr(_LEVEL, f"'{side}'", spot, _SIZE, height) for side, rows in sides.items()
+    ]
+    spots = (
+        reduce(DataFrame.union, sizes)
+        .toDF("level", "side", "spot", "width", "height")
+        .groupBy("level", "side", "spot")
+        .agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in ("width", "height")])
+    )
+    cell = [F.sum(extent) / F.sum("n") * _BOXES_ACROSS_A_CELL for extent in ("width", "height")]
+    crowded = F.expr(f"bool_or(spot IS NOT NULL AND n * {one_in} >= {2 * HOSTS_PER_TASK})")
+    found = spots.groupBy("level", "side").agg(F.sum("n"), *cell, crowded).collect()
+    return sorted(_Level(level, boxes, side, *rest) for level, side, boxes, *rest in found)
 
 
 def _without_rare_giants(levels: list[_Level]) -> list[_Level]:
@@ -121,6 +144,7 @@ def _without_rare_giants(levels: list[_Level]) -> list[_Level]:
         for each, cells in spans.items():
             rows[each.side] += each.boxes * cells
         if max(spans.values()) <= _MOST_CELLS_PER_BOX and rows.total() <= 3 * model.boxes:
+            model = model._replace(crowded=any(each.crowded for each in spans))
             merged = sorted(model._replace(side=side, boxes=n) for side, n in rows.items())
             return [each for each in levels if each.level < top] + merged
     return levels
@@ -138,9 +162,14 @@ def _join(a: DataFrame, b: DataFrame, grids: list[_Grid], within: Sequence[str]
     is_small = sizes[smaller] <= BROADCAST_BOXES
     most_salts = 1 if is_small else shuffle_partitions(a)
     sides = {side: _in_cells(rows, side, grids, most_salts) for side, rows in zip("ab", (a, b))}
+    cell = ["grid", "cell_x", "cell_y", *within] + (["salt"] if most_salts > 1 else [])
+    if any(grid.host.crowded for grid in grids) and (split := _split_crowds(sides, cell)):
+        sides, cell, is_small = split, [*cell, "share"], False
+    for side, rows in sides.items():
+        sides[side] = rows.toDF(*[f"{side}_{name}" for name in rows.columns])
     sides[smaller] = sides[smaller].hint("broadcast" if is_small else "merge")
 
-    same_cell = [f"a_{key} = b_{key}" for key in ("grid", "cell_x", "cell_y", "salt", *within)]
+    same_cell = [f"a_{key} = b_{key}" for key in cell]
     home_cell = [
         "floor(greatest(a_xmin, b_xmin) / b_cell_width) = b_cell_x",
         "floor(greatest(a_ymin, b_ymin) / b_cell_height) = b_cell_y",
@@ -149,6 +178,17 @@ def _join(a: DataFrame, b: DataFrame, grids: list[_Grid], within: Sequence[str]
     return sides["a"].join(sides["b"], meet & F.expr(" AND ".join(same_cell + home_cell)))
 
 
+def _split_crowds(sides: dict[str, DataFrame], cell: list[str]) -> dict[str, DataFrame] | None:
+    """Both sides with a `share` of their cell, partitioned by it; None if no cell is crowded."""
+    a_hosts, b_hosts = (rows.where("is_host").select(cell) for rows in sides.values())
+    crowds = hot_keys(a_hosts.union(b_hosts), cell, HOSTS_PER_TASK)
+    if crowds is None:
+        return None
+    # A crowd is few bytes but much work, so adaptive execution must not merge its tasks again.
+    tasks, shared = shuffle_partitions(crowds), salted(*sides.values(), crowds, "share")
+    return {side: rows.repartition(tasks, *cell, "share") for side, rows in zip(sides, shared)}
+
+
 def _in_cells(boxes: DataFrame, side: str, grids: list[_Grid], most_salts: int) -> DataFrame:
     """One row per box, grid that it is on, cell that it covers and, for a host, salt."""
     places = [
@@ -164,11 +204,10 @@ def _in_cells(boxes: DataFrame, side: str, grids: list[_Grid], most_salts: int)
     def cells(axis: str, step: str) -> str:
         return f"explode(sequence(floor({axis}min / {step}), floor({axis}max / {step})))"
 
-    placed = (
+    return (
         boxes.selectExpr("*", f"inline(array({', '.join(places) or nowhere})) AS ({names})")
         .where("level BETWEEN lowest AND highest")
         .selectExpr("*", f"{cells('x', 'cell_width')} AS cell_x")
         .selectExpr("*", f"{cells('y', 'cell_height')} AS cell_y")
         .selectExpr("*", f"{salt if most_salts > 1 else 0} AS salt")
     )
-    return placed.toDF(*[f"{side}_{name}" for name in placed.columns])
