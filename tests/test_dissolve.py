@@ -2,6 +2,7 @@ import json
 from collections import defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.support import plain_geometry as plain
@@ -10,6 +11,7 @@ from tests.support.tables import frame
 from tillmap.functions.geometry import geometry_json
 from tillmap.operators.spatial.chains import border_chains, shape_id
 from tillmap.operators.spatial.dissolve import dissolve
+from tillmap.operators.spatial.tracing import join_edges, trace_polygons
 from tillmap.queries.territories import territory_outlines, territory_regions
 
 
@@ -52,7 +54,8 @@ def test_borders_vanish_and_enclosed_land_becomes_a_hole(spark):
         assert plain.perimeter_of(from_text(text)) == pytest.approx(perimeter)
 
 
-def test_overlapping_scribbles_cover_the_same_land(spark):
+def test_overlapping_scribbles_cover_the_same_land(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     random = Random(1)
     shapes = [lattice_shape(random) for _ in range(1500)]
     shapes = [shape for shape in shapes if plain.verdict_on(to_text(shape)) == "valid"]
@@ -62,6 +65,17 @@ def test_overlapping_scribbles_cover_the_same_land(spark):
         check_outline(text, members)
 
 
+def test_a_long_border_is_gathered_as_a_few_paths():
+    angles = np.linspace(0, 2 * np.pi, 50_000, endpoint=False)
+    corners = np.column_stack([np.cos(angles), np.sin(angles)])
+    edges = np.random.default_rng(0).permutation(np.hstack([corners, np.roll(corners, -1, axis=0)]))
+    strips = [edges[np.digitize(edges[:, 0], [-0.5, 0.5]) == strip] for strip in range(3)]
+    _, sizes, paths = zip(*[join_edges(np.zeros(len(strip)), strip) for strip in strips])
+    assert list(map(len, sizes)) == [1, 2, 1]
+    [[shell]] = trace_polygons(np.concatenate(paths), np.concatenate(sizes))
+    assert len(shell) == 50_001 and plain.area_of([[shell.tolist()]]) == pytest.approx(np.pi)
+
+
 def test_three_borders_may_cross_in_one_point(spark):
     polygons = [
         [ring((0, 5), (1, 0), (3, 2), (6, 1))],

@@ -3,9 +3,13 @@
 Every segment is directed to have its land on the left. A border between two polygons then occurs
 once in each direction and cancels in an aggregation. What is left is the outline, plus borders
 that do not match position for position; those are cut where they meet and tested for land on their
-right. Only a group's finished outline is gathered in one place, as the row that is returned.
+right. The edges are then joined into paths, strip by strip across the map. Only those paths are
+gathered in one place for each group, as the row that is returned.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ from tillmap.functions.geometry import POLYGONS_TYPE
 from tillmap.functions.planar import SEGMENT, Point, Segment
 from tillmap.operators.spatial.chains import enclosing_polygons, with_segments
 from tillmap.operators.spatial.grid import overlapping_pairs
-from tillmap.operators.spatial.tracing import trace_polygons
+from tillmap.operators.spatial.tracing import join_edges, trace_polygons
 from tillmap.sources.scratch import materialize
 
 # In degrees, far below a millimetre: a corner this near an edge lies on it, and the ground beside
@@ -24,21 +28,59 @@ _BESIDE_EDGE = 1e-10
 
 
 def dissolve(chains: DataFrame, key: str) -> DataFrame:
-    """Per `key` of the chains of valid shapes, their union as `geometry_type` and `polygons`."""
+    """Per `key` of the chains of valid shapes, their union as `geometry_type` and `polygons`.
+
+    Its `area` and `perimeter` are added too.
+    """
     loose = materialize(_cancel(with_segments(chains), key))
     edges = materialize(_cancel(_cut_where_they_meet(loose, key), key))
     outline = edges.join(_with_land_on_the_right(edges, chains, key), [key, *SEGMENT], "left_anti")
+    outline = materialize(outline.select(key, *SEGMENT))
 
-    @F.arrow_udf(POLYGONS_TYPE)
-    def polygons(outlines: pa.Array) -> pa.Array:
-        edges = (outline.values.flatten().to_numpy().reshape(-1, 4) for outline in outlines)
-        traced = list(map(trace_polygons, edges))
-        return pa.array(traced, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
-
-    gathered = F.collect_list(F.array(*SEGMENT)).alias("edges")
-    traced = outline.groupBy(key).agg(gathered).select(key, polygons("edges").alias("polygons"))
+    schema = f"{outline.select(key).schema.toDDL()}, path array<double>"
+    paths = outline.repartitionByRange(key, "x1").mapInArrow(_paths, schema)
+    polygons = F.arrow_udf(_polygons, POLYGONS_TYPE)(F.collect_list("path"))
+    traced = paths.groupBy(key).agg(polygons.alias("polygons"))
     kind = F.expr("if(size(polygons) = 1, 'Polygon', 'MultiPolygon')")
-    return traced.withColumn("geometry_type", kind)
+    return traced.withColumn("geometry_type", kind).join(_measures(outline, key), key)
+
+
+def _measures(outline: DataFrame, key: str) -> DataFrame:
+    """The area is summed from each outline's west end, which keeps the digits of small ones."""
+    wests = materialize(outline.groupBy(key).agg(F.min("x1").alias("west")))
+    area = F.expr("sum((x1 - west + (x2 - west)) * (y2 - y1)) / 2 AS area")
+    perimeter = F.expr("sum(hypot(x2 - x1, y2 - y1)) AS perimeter")
+    return outline.join(wests, key).groupBy(key).agg(area, perimeter)
+
+
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := [batch for batch in batches if batch.num_rows]:
+        strip = pa.concat_batches(batches)
+        keys, edges = strip[0], np.column_stack([strip[name] for name in SEGMENT])
+        firsts, sizes, corners = join_edges(keys.dictionary_encode().indices.to_numpy(), edges)
+        paths = _nested(pa.array(corners.ravel()), 2 * sizes)
+        yield pa.record_batch([keys.take(firsts), paths], [strip.schema.names[0], "path"])
+
+
+def _polygons(outlines: pa.Array) -> pa.Array:
+    shapes = [
+        trace_polygons(
+            paths.values.flatten().to_numpy().reshape(-1, 2),
+            paths.values.value_lengths().to_numpy() // 2,
+        )
+        for paths in outlines
+    ]
+    polygons = [polygon for shape in shapes for polygon in shape]
+    rings = [ring for polygon in polygons for ring in polygon]
+    corners = np.concatenate([np.empty((0, 2)), *rings])
+    nested = _nested(pa.array(corners.ravel()), np.full(len(corners), 2))
+    for level in (rings, polygons, shapes):
+        nested = _nested(nested, list(map(len, level)))
+    return nested
+
+
+def _nested(values: pa.Array, sizes: np.ndarray | list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)
 
 
 def _cancel(segments: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""From the directed edges of one outline, with the land on their left, to its polygons."""
+"""From directed edges with the land on their left to polygons, in two steps.
+
+`join_edges` strings edges into paths wherever the way on is clear. It is array code and can work on
+any strip of the map by itself. `trace_polygons` then only has to choose where one outline's paths
+meet.
+"""
 
 import math
 from collections import defaultdict
@@ -6,57 +11,99 @@ from collections.abc import Iterator
 
 import numpy as np
 
-Corner = tuple[float, float]
-
 _ROUNDING = 1e-12
 
 
-def trace_polygons(edges: np.ndarray) -> list:
-    """Anticlockwise rings are shells; any other ring is a hole of the smallest shell around it."""
-    rings = sorted(map(np.array, _rings(_welded(edges).tolist())), key=_signed_area)
+def join_edges(outline: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Paths through the corners that have just one edge of their `outline` in and one out.
+
+    `edges` has rows of x1, y1, x2, y2, and must hold all edges that start at each of its starts.
+    Returns each path's first edge and number of corners, and all paths' corners end to end.
+    """
+    ends = np.column_stack([outline.repeat(2), _welded(edges).reshape(-1, 2)])
+    start, end = np.unique(ends, axis=0, return_inverse=True)[1].reshape(-1, 2).T
+    n_out, n_in = (np.bincount(corner, minlength=2 * len(edges)) for corner in (start, end))
+    edge, arriving = np.arange(len(edges)), np.zeros(2 * len(edges), np.int64)
+    arriving[end] = edge
+    before = np.where((n_out[start] == 1) & (n_in[start] == 1), arriving[start], edge)
+
+    # Pointers are doubled twice: to open each closed path at its lowest edge, then to rank edges.
+    passes = range(len(edges).bit_length())
+    lowest, far = edge, before
+    for _ in passes:
+        lowest, far = np.minimum(lowest, lowest[far]), far[far]
+    first = np.where((before[far] != far) & (lowest == edge), edge, before)
+    rank = (first != edge).astype(np.int64)
+    for _ in passes:
+        rank, first = rank + rank[first], first[first]
+
+    order = np.lexsort((rank, first))
+    firsts, places, n_edges = np.unique(first[order], return_index=True, return_counts=True)
+    return firsts, n_edges + 1, np.insert(edges[order, 2:], places, edges[firsts, :2], axis=0)
+
+
+def trace_polygons(corners: np.ndarray, sizes: np.ndarray) -> list[list[np.ndarray]]:
+    """The polygons of one outline, given its paths' corners end to end and the paths' sizes.
+
+    Anticlockwise rings are shells; any other ring is a hole of the smallest shell around it.
+    """
+    rings = sorted(_rings(_distinct_paths(_welded(corners), sizes)), key=_signed_area)
     shells = [ring for ring in rings if _signed_area(ring) > 0]
-    lows = np.array([shell.min(axis=0) for shell in shells])
-    highs = np.array([shell.max(axis=0) for shell in shells])
-    polygons = [[shell.tolist()] for shell in shells]
-    for hole in rings[: len(rings) - len(shells)]:
-        probe = hole[:2].mean(axis=0)
-        *smaller, largest = np.flatnonzero(((lows <= probe) & (probe <= highs)).all(axis=1))
-        owner = next((number for number in smaller if _encloses(shells[number], probe)), largest)
-        polygons[owner].append(hole.tolist())
+    holes = rings[: len(rings) - len(shells)]
+    probes = np.array([hole[:2].mean(axis=0) for hole in holes]).reshape(-1, 2)
+    by_x = np.argsort(probes[:, 0])
+    xs, owner = probes[by_x, 0], np.full(len(holes), -1)
+
+    # A hole is in the largest shell whose box holds it, unless a smaller shell is around it.
+    for number, shell in reversed(list(enumerate(shells))):
+        low, high = shell.min(axis=0), shell.max(axis=0)
+        near = by_x[np.searchsorted(xs, low[0]) : np.searchsorted(xs, high[0], "right")]
+        near = near[(low[1] <= probes[near, 1]) & (probes[near, 1] <= high[1])]
+        owner[[hole for hole in near if owner[hole] < 0 or _encloses(shell, probes[hole])]] = number
+    polygons = [[shell] for shell in shells]
+    for hole, number in zip(holes, owner):
+        polygons[number].append(hole)
     return polygons[::-1]
 
 
-def _welded(edges: np.ndarray) -> np.ndarray:
-    """Make one corner of those that differ only by rounding, as where three borders cross."""
-    values, places = np.unique(edges, return_inverse=True)
+def _welded(coordinates: np.ndarray) -> np.ndarray:
+    """Make one value of those that differ only by rounding, as where three borders cross."""
+    values, places = np.unique(coordinates, return_inverse=True)
     is_new = np.r_[True, np.diff(values) > _ROUNDING]
-    edges = values[is_new][np.cumsum(is_new) - 1][places]
-    return np.unique(edges[(edges[:, :2] != edges[:, 2:]).any(axis=1)], axis=0)
+    return values[is_new][np.cumsum(is_new) - 1][places]
+
+
+def _distinct_paths(corners: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The paths, less the edges that welding has shrunk to nothing or made equal."""
+    paths = np.split(corners, np.cumsum(sizes)[:-1])
+    paths = (path[np.r_[True, (path[1:] != path[:-1]).any(axis=1)]] for path in paths)
+    return list({path.tobytes(): path for path in paths if len(path) > 1}.values())
 
 
-def _rings(edges: list[list[float]]) -> Iterator[list[Corner]]:
-    """Follow the edges into simple closed rings, bearing left where the outline touches itself."""
+def _rings(paths: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Follow the paths into simple closed rings, bearing left where the outline touches itself."""
     onward = defaultdict(list)
-    for x1, y1, x2, y2 in edges:
-        onward[x1, y1].append((x2, y2))
-    for start in list(onward):
-        trail, came_from, here = {start: None}, start, start
-        while onward[here]:
-            back = _bearing(here, came_from)
-            step = min(onward[here], key=lambda there: (back - _bearing(here, there)) % math.tau)
-            onward[here].remove(step)
-            if step in trail:
-                ring = [step]
-                while (corner := trail.popitem()[0]) != step:
-                    ring.append(corner)
-                yield [step, *reversed(ring)]
-            trail[step] = None
-            came_from, here = here, step
+    for path in paths:
+        onward[tuple(path[0])].append(path)
+    for start in sorted(onward):
+        # The corners of the trail so far, each with the path that led to it.
+        trail, back, here = {start: None}, 0.0, start
+        while choices := onward[here]:
+            turns = [(back - _bearing(path[0], path[1])) % math.tau for path in choices]
+            path = choices.pop(turns.index(min(turns)))
+            back, here = _bearing(path[-1], path[-2]), tuple(path[-1])
+            if here in trail:
+                ring = [path]
+                while next(reversed(trail)) != here:
+                    ring.append(trail.popitem()[1][:-1])
+                yield np.concatenate(ring[::-1])
+            else:
+                trail[here] = path
         if here != start:
             raise ValueError(f"an outline breaks off at {here}")
 
 
-def _bearing(origin: Corner, target: Corner) -> float:
+def _bearing(origin: np.ndarray, target: np.ndarray) -> float:
     return math.atan2(target[1] - origin[1], target[0] - origin[0])
 
 

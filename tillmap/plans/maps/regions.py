@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmap.functions.geometry import geometry_json, with_measures
+from tillmap.functions.geometry import geometry_json
 from tillmap.functions.money import total
 from tillmap.operators.graph import both_ways, connected_components, nearest_sources
 from tillmap.operators.joins import null_safe_join
@@ -117,7 +117,7 @@ def territory_outlines(graph: LocalityGraph) -> DataFrame:
     )
     sound = null_safe_join(members, summaries.where("NOT valid"), ["region_id"], "left_anti")
     chains = materialize(graph.chains.join(sound.select("region_id", "shape"), "shape"))
-    outlines = with_measures(dissolve(chains, "region_id")).select(
+    outlines = dissolve(chains, "region_id").select(
         "region_id", "area", "perimeter", geometry_json().alias("outline_json")
     )
     return summaries.drop("valid").join(outlines, "region_id", "left")
