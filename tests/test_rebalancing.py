@@ -56,6 +56,7 @@ def test_one_heavy_locality_moves_rather_than_many_light_ones(spark, tmp_path):
 def test_the_border_moves_as_far_as_it_takes(spark, tmp_path):
     rows = rebalanced(spark, town(tmp_path, ["11111111001"] * 4, border=10))
     assert (gap(rows, "territory_before"), gap(rows, "territory_after")) == (28, 0)
+    assert all(row.even for row in rows)
 
 
 def test_what_would_be_cut_off_moves_along(spark, tmp_path):
@@ -63,6 +64,11 @@ def test_what_would_be_cut_off_moves_along(spark, tmp_path):
     assert sorted(row.suburb for row in rows if row.moved) == ["0,0", "0,1"]
 
 
+def test_an_uneven_end_is_flagged(spark, tmp_path):
+    rows = rebalanced(spark, town(tmp_path, ["91"], border=1))
+    assert [(row.moved, row.even) for row in rows] == [(False, False)] * 2
+
+
 def test_even_territories_stay_as_they_are(spark, tmp_path):
     assert not any(row.moved for row in rebalanced(spark, town(tmp_path, ["1221"], border=2)))
 

@@ -8,6 +8,7 @@ nothing hanging. So any number can go in one pass without making a pocket or spl
 """
 
 import itertools
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from tillmap.sources.scratch import materialize
 # Loads are counted in whole millionths of a customer, so that sums do not depend on their order.
 _UNIT = 1_000_000
 
+_log = logging.getLogger(__name__)
+
 
 def locality_loads(
     graph: LocalityGraph, postcodes: DataFrame, report: DataFrame, state: str = STATE
@@ -44,7 +47,7 @@ def rebalance(
     """The localities of the first two territories, with `territory_before` and `territory_after`.
 
     Moves stop when the loads differ by at most `tolerance` of their sum, or when nothing that is
-    free to move would narrow the gap.
+    free to move would narrow the gap. `even` is false on all rows in the second case.
     """
     loads = materialize(loads.where("rank IN (0, 1)"))
     weights = loads.groupBy("node", "rank").agg(F.expr(f"sum(bigint(customers * {_UNIT})) AS load"))
@@ -57,7 +60,9 @@ def rebalance(
     if gap > allowed:
         links = graph.links.where(f"a_rank = {heavy} AND b_rank = {heavy}")
         nodes = _rooted(graph, links, heavy).join(weights.select("node", "load"), "node")
-        moves = _give_way(nodes.join(graph.nodes, "node"), both_ways(links), gap, allowed)
+        moves, gap = _give_way(nodes.join(graph.nodes, "node"), both_ways(links), gap, allowed)
+    if abs(gap) > allowed:
+        _log.warning("the territories still differ by %.1f customers", abs(gap) / _UNIT)
     moved = loads.join(moves.withColumn("new_rank", F.lit(1 - heavy)), "node", "left")
     return moved.select(
         "suburb_row_id",
@@ -66,6 +71,7 @@ def rebalance(
         F.col("territory").alias("territory_before"),
         F.nvl(rules.name("new_rank"), F.col("territory")).alias("territory_after"),
         F.col("new_rank").isNotNull().alias("moved"),
+        F.lit(abs(gap) <= allowed).alias("even"),
     )
 
 
@@ -93,8 +99,10 @@ def _rooted(graph: LocalityGraph, links: DataFrame, heavy: int) -> DataFrame:
     )
 
 
-def _give_way(nodes: DataFrame, neighbours: DataFrame, gap: int, allowed: int) -> DataFrame:
-    """The nodes to move. A node's `moved_in` is the pass that moved it, null while it stays."""
+def _give_way(
+    nodes: DataFrame, neighbours: DataFrame, gap: int, allowed: int
+) -> tuple[DataFrame, int]:
+    """The nodes to move, and the gap that is left. `moved_in` is the pass that moved a node."""
     nodes = nodes.withColumn("moved_in", F.lit(None).cast("int"))
     last_useful_pass = 0
     for pass_no in itertools.count(1):
@@ -116,7 +124,7 @@ def _give_way(nodes: DataFrame, neighbours: DataFrame, gap: int, allowed: int) -
         last_useful_pass = pass_no if load else last_useful_pass
         if gap <= allowed:
             break
-    return nodes.where(F.col("moved_in") <= last_useful_pass).select("node")
+    return nodes.where(F.col("moved_in") <= last_useful_pass).select("node"), gap
 
 
 def _in_lots(nodes: DataFrame, neighbours: DataFrame) -> DataFrame:

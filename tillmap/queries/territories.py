@@ -135,7 +135,8 @@ def territory_rebalancing(
     """The border localities to move so that the two territories have as many customers.
 
     Every locality of the two is listed, before and after. No region is split and no pocket is made,
-    so land that does not reach the other territory never moves.
+    so land that does not reach the other territory never moves. `even` is false if that leaves the
+    two more than 0.5% apart.
     """
     postcodes, report, *tables = read_tables(spark, data_dir, "postcodes", "customer_report", *_MAP)
     graph = regions.locality_graph(*tables, rules)
