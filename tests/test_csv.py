@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.plain_csv import cells_of, read_plainly
+from tests.support.plans import plan_of
 from tests.support.tables import frame, write_files
 from tillmap.plans.uploads import load_csv_cells
+from tillmap.sources import folders
 from tillmap.sources.csv_reader import read_csv_files, read_csv_table
 from tillmap.sources.csv_writer import write_csv_files
 from tillmap.sources.files import MalformedFileError
@@ -102,6 +104,22 @@ def test_splits_may_fall_inside_quoted_fields(spark, tmp_path, configure, split_
     assert_same_rows(found.cells().collect(), expected)
 
 
+@pytest.mark.parametrize("most_named", [folders.MOST_NAMED_FILES, 1])
+def test_hidden_files_read_like_any_other(spark, tmp_path, monkeypatch, most_named):
+    monkeypatch.setattr(folders, "MOST_NAMED_FILES", most_named)
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 61)
+    names = ["_a.csv", ".b 5%+.csv", "_c/d.csv", "_e=1/[f].csv", "_metadata/g.csv", "_metadata.csv"]
+    texts = {name: random_csv(Random(name), 12) for name in names}
+    texts |= {"_plain.csv": "a,b\n" + "1,é\r\n\n" * 50, "_none.csv": ""}
+    check_files(spark, tmp_path, texts)
+
+
+def test_records_on_single_lines_never_pass_through_python(spark, tmp_path):
+    table = read_csv_table(spark, write_files(tmp_path, {"f.csv": 'A\n"x,""y"""\n'}), {"a": "A"})
+    assert "Scan text" in plan_of(table) and "Arrow" not in plan_of(table)
+    assert rows_of(table, "a") == [('x,"y"',)]
+
+
 def test_a_table_takes_columns_by_name_and_keeps_file_order(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": "A,B\n1,x\n2,y\n", "2.csv": "C,B,A\n,z,3\n"})
     table = read_csv_table(spark, folder, {"a": "A", "b": "B"})

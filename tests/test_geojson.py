@@ -76,13 +76,22 @@ def test_a_collection_with_a_feature_per_line_is_read_in_splits(spark, tmp_path,
     assert len({row.row_id.split for row in rows}) > 1
 
 
+def test_neither_a_large_frame_nor_a_hidden_name_spoils_a_collection(spark, tmp_path):
+    text = f'{{"note": "{"x" * 300_000}", "features": [\n{json.dumps(feature(SQUARE))}\n]}}'
+    folder = write_files(tmp_path, {"a.json": text, "_b.json": text})
+    for line_delimited in (False, True):
+        found = read_features(spark, folder, line_delimited)
+        assert rows_of(found.files, "readable") == [(True,), (True,)]
+        assert rows_of(found.features, "path") == [("_b.json",), ("a.json",)]
+
+
 def test_written_features_read_back_and_replace_the_last(spark, tmp_path):
     names = ['quote " and \\ and\nbreak}', None, "Zoë"]
     shapes = [json.dumps(json.loads(SQUARE), indent=1), SQUARE, None]
     rows = frame(spark, "n int, name string, geometry_json string", zip(range(3), names, shapes))
     for _ in range(2):
-        folder = publish_features(rows, feature_json(F.col("n"), {"name": "NAME"}), str(tmp_path))
-    back = read_features(spark, folder, line_delimited=True).features.orderBy("id").collect()
+        publish_features(rows, feature_json(F.col("n"), {"name": "NAME"}), str(tmp_path))
+    back = read_features(spark, str(tmp_path), line_delimited=True).features.orderBy("id").collect()
     assert [row.properties for row in back] == [{"NAME": name} for name in names]
     geometries = [row.geometry_json and json.loads(row.geometry_json) for row in back]
     assert geometries == [json.loads(SQUARE), json.loads(SQUARE), None]

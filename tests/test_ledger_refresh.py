@@ -1,50 +1,16 @@
 """Refreshes from CSV files. The payments are made up, and some are garbled on purpose."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.support.comparing import assert_same_rows, rows_of
-from tests.support.exports import (
-    FEEDS,
-    NORTH,
-    ORDERS,
-    SHOP,
-    SOUTH,
-    orders,
-    paypal,
-    shopify,
-    stored_days,
-)
+from tests.support.exports import FEEDS, NORTH, ORDERS, SHOP, SOUTH, Shop, orders, paypal, shopify
 from tests.support.tables import frame, write_files
-from tillmap.plans.payments.ingest import check_uploads, ingest_uploads, update_ledgers
-from tillmap.plans.payments.ledger_files import import_history
-from tillmap.sources import files
+from tillmap.plans.payments.drops import numbered_drops
+from tillmap.plans.payments.ingest import backfill_drops, check_uploads, ingest_uploads
+from tillmap.sources import files, versions
 from tillmap.sources.ledger import Ledger
 
 
-class Shop:
-    """A ledger, and a folder in which files for it arrive."""
-
-    def __init__(self, spark, folder: Path, feeds: list[tuple] = FEEDS):
-        self.spark, self.feeds = spark, frame(spark, "feeds", feeds)
-        self.inbox, self.ledger_dir = folder / "new", str(folder / "ledger")
-
-    def start_with(self, days: dict[tuple, list]) -> None:
-        rows = [(0, *feed, f"2024-10-{day:02}") for feed in days for day in days[feed]]
-        import_history(self.spark, frame(self.spark, "ledger_history", rows), self.ledger_dir)
-
-    def refresh(self, texts: dict[str, str], job=update_ledgers) -> dict[str, str]:
-        log = job(self.spark, self.feeds, write_files(self.inbox, texts), self.ledger_dir)
-        return {row.path: row.reason or row.status for row in log.collect()}
-
-    def days(self, feed: tuple = FEEDS[0]) -> list[int]:
-        return stored_days(self.spark, self.ledger_dir, feed)
-
-    def entry_files(self) -> list[Path]:
-        return sorted(Path(self.ledger_dir).glob("*/table=entries/*/*/*.parquet"))
-
-
 @pytest.fixture
 def shop(spark, tmp_path) -> Shop:
     return Shop(spark, tmp_path)
@@ -87,6 +53,56 @@ def test_each_drop_meets_the_mark_that_the_one_before_left(shop):
     assert shop.days() == [1, 3, 5, 6]
 
 
+def test_dated_drops_run_in_order_and_unclear_ones_are_refused(shop):
+    drops = {"drop_202410051200": (4, 5), "2024-10-28": (5, 6), "2024-11-04": (6, 7), "4-11": (9,)}
+    outcome = shop.refresh({f"{name}/{NORTH}": paypal(*days) for name, days in drops.items()})
+    assert [outcome[f"{name}/{NORTH}"] for name in drops] == ["updated"] * 3 + ["ambiguous_drop"]
+    assert shop.days() == [4, 5, 6, 7]
+    outcome = shop.refresh({NORTH: paypal(8)}, backfill_drops)
+    assert sorted(outcome.values()) == ["ambiguous_drop", *["merged"] * 3, "unnumbered"]
+
+
+def test_a_drop_has_its_whole_number_or_is_ambiguous(spark):
+    clear = {
+        "counted": {"drop_3000000000": 3_000_000_000, "in/7_fixed": 7, "": None},
+        "dated": {"2024/10/28": 20241028000000, "2024-10-28T09.30": 20241028093000, "x": None},
+    }
+    unclear = {
+        "twice": ["drop_1", "drop_01", "", "late"],
+        "mixed": ["drop_1", "20241028"],
+        "unreadable": ["28-10-2024", "2024-1-5", "9" * 19],
+    }
+    rows = [(name, "PayPal", folder) for name, each in (clear | unclear).items() for folder in each]
+    exports = frame(spark, "branch string, source string, folder string", rows)
+    for row in numbered_drops(exports).collect():
+        assert (row.drop_problem is None) == (row.branch in clear)
+        assert row.branch in unclear or row.drop_no == clear[row.branch][row.folder]
+
+
+def test_names_that_spark_hides_are_loaded_and_reported(spark, tmp_path):
+    shop = Shop(spark, tmp_path, [FEEDS[0], ("_HQ", "PayPal")])
+    own = "a/_HQ_PayPal_Transactions.csv"
+    uploads = {f"_late/{NORTH}": paypal(1), f".sync/{NORTH}": paypal(2), own: paypal(3)}
+    outcome = shop.refresh(uploads | {"a/_notes.csv": "x"}, ingest_uploads)
+    assert outcome == dict.fromkeys(uploads, "updated")
+    assert (shop.days(), shop.days(("_HQ", "PayPal"))) == ([1, 2], [3])
+    report = dict(rows_of(check_uploads(spark, shop.feeds, str(shop.inbox)), "path", "status"))
+    assert report == dict.fromkeys(uploads, "ready") | {"a/_notes.csv": "unrecognised"}
+
+
+def test_a_long_history_is_read_from_a_few_merged_versions(shop, monkeypatch):
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+    shop.refresh({f"1/{NORTH}": paypal(5)})
+    for number in range(4):
+        shop.start_with({(f"branch {number}", "PayPal"): [1]})
+    ledger = Ledger(shop.spark, shop.ledger_dir)
+    assert rows_of(ledger.log(), "version") == [(number,) for number in range(5)]
+    assert {file.split("/")[-3] for file in ledger.log().inputFiles()} == {"version=3", "version=4"}
+    assert rows_of(ledger.data_files(), "n_rows") == [(1,)] * 5
+    assert shop.refresh({f"2/{NORTH}": paypal(5, 6)}) == {f"2/{NORTH}": "updated"}
+    assert shop.days() == [5, 6]
+
+
 def test_files_are_consumed_once_and_left_in_place(shop):
     shop.refresh({NORTH: paypal("", ""), SOUTH: paypal(1)})
     written = shop.entry_files()
@@ -121,11 +137,12 @@ def test_an_interrupted_refresh_leaves_no_trace(shop, monkeypatch):
     assert shop.days() == [1, 2, 3]
 
 
-def test_a_damaged_ledger_fails_only_its_own_feed(shop):
+@pytest.mark.parametrize("same_size", [False, True])
+def test_a_damaged_ledger_fails_only_its_own_feed(shop, same_size):
     shop.start_with({FEEDS[0]: [1], FEEDS[1]: [1]})
     damaged = shop.entry_files()[0]
     intact = damaged.read_bytes()
-    damaged.write_bytes(b"not Parquet")
+    damaged.write_bytes(bytes(len(intact)) if same_size else b"not Parquet")
     outcome = shop.refresh({NORTH: paypal(2), SOUTH: paypal(2)})
     assert outcome == {NORTH: "unreadable_ledger", SOUTH: "updated"}
     assert shop.days(FEEDS[1]) == [1, 2]

@@ -77,7 +77,8 @@ def test_an_export_replaces_the_last_and_imports_without_loss(spark, ledger, tmp
         "2024-10-05,Refund,--,None,-1.2345,,\n"
         '2024-10-06,Purchase,INV-1," Zoë, ""Z""\r\nQ ",0.30,0.00,0.30\n'
     )
-    copy = import_history(spark, read_ledger_files(spark, folder), str(tmp_path / "copy"))
+    exported = read_ledger_files(spark, str(tmp_path / "csv"))
+    copy = import_history(spark, exported, str(tmp_path / "copy"))
     assert_same_rows(*[rows_of(each.read(), *FEED, *LEDGER_VALUES) for each in (copy, ledger)])
 
 

@@ -1,5 +1,7 @@
 """Streams that are stopped, restarted and replayed must end as the SQL over all their rows does."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from tests.support.exports import FEEDS, NORTH, ORDERS, SHOP, orders, paypal, sh
 from tests.support.tables import add_file, frame, load_table, write_files, write_tables
 from tillmap.plans.payments.providers import PROVIDERS
 from tillmap.queries import sql, streams
+from tillmap.sources import versions
 from tillmap.sources.ledger import Ledger
 from tillmap.streaming import tables
 from tillmap.streaming.payments import QUARANTINE, ingest_drops
@@ -35,7 +38,7 @@ def crash_after(patch: pytest.MonkeyPatch, owner: type, method: str) -> None:
 
 @pytest.mark.parametrize("query", STREAMED, ids=lambda query: query.__name__)
 def test_order_batching_and_crashes_do_not_matter(spark, small_dir, tmp_path, monkeypatch, query):
-    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
     data_dir, job_dir = str(tmp_path / "data"), str(tmp_path / "job")
     for name in STATIC:
         add_file(tmp_path / "data", name, load_table(small_dir, name))
@@ -45,6 +48,9 @@ def test_order_batching_and_crashes_do_not_matter(spark, small_dir, tmp_path, mo
             table = load_table(small_dir, name)
             shuffled = np.random.default_rng(1).permutation(table.num_rows)
             add_file(tmp_path / "data", name, table.take(np.array_split(shuffled, 3)[part]))
+            # Each file is a year older than the one before, as if copied with its timestamp.
+            modified = 1_700_000_000 - part * 365 * 86_400
+            os.utime(tmp_path / f"data/{name}.parquet/part-{part}.parquet", (modified, modified))
 
     deliver(0)
     query(spark, data_dir, job_dir)
@@ -95,9 +101,10 @@ def test_dropped_files_are_consumed_once_across_restarts(spark, tmp_path, monkey
     drop({})
     second = {f"2/{NORTH}": paypal(9, "junk"), f"2/{SHOP}": shopify(2), ORDERS: orders("Cy", 1, 2)}
     drop(second | {f"3/{NORTH}": paypal(2, 4), f"4/{NORTH}": paypal(3, 5)})
+    drop({f"_5/{NORTH}": paypal(5, 6)})
 
     ledger = Ledger(spark, ledger_dir)
-    assert stored_days(spark, ledger_dir) == [1, 2, 4, 5]
+    assert stored_days(spark, ledger_dir) == [1, 2, 4, 5, 6]
     assert rows_of(ledger.read().where("source = 'Shopify'"), "customer_name") == [("Bo",), ("Cy",)]
-    assert ledger.log().count() == 6
+    assert ledger.log().count() == 7
     assert rows_of(ledger.rejected_files(), "path", "reason") == [(f"2/{NORTH}", "bad_date")]

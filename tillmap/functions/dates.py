@@ -1,8 +1,13 @@
 """Strict date readers. Each gives null for text that is not a real date in its format."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO, MONTH_FIRST, DAY_FIRST, SHORT_YEAR = "yyyy-MM-dd", "M/d/yyyy", "d/M/yyyy", "d-MMM-yy"
+LEDGER_DATE_FORMATS = (ISO, MONTH_FIRST)
+
 _ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 _SLASHED = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _SHORT_YEAR = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z"
@@ -24,10 +29,31 @@ def day_first_date(text: Column) -> Column:
     return F.when(text.rlike(_SLASHED), F.try_to_date(text, "d/M/yyyy"))
 
 
+def month_first_date(text: Column) -> Column:
+    """Read `10/5/2024` as the fifth of October."""
+    return F.when(text.rlike(_SLASHED), F.try_to_date(text, "M/d/yyyy"))
+
+
+def iso_date(text: Column) -> Column:
+    """Read `2024-10-05`. A time or offset after it never shifts the day."""
+    return F.when(text.rlike(_ISO), F.substring(text, 1, 10).try_cast("date"))
+
+
 def iso_or_month_first_date(text: Column) -> Column:
-    """Read `2024-10-05` or `10/5/2024`. A time or offset after an ISO date never shifts the day."""
-    iso = F.when(text.rlike(_ISO), F.substring(text, 1, 10).try_cast("date"))
-    return iso.when(text.rlike(_SLASHED), F.try_to_date(text, "M/d/yyyy"))
+    return read_date(text, [ISO, MONTH_FIRST])
+
+
+def read_date(text: Column, formats: Sequence[str]) -> Column:
+    """Read the first of the formats that fits: the four named above, or any Spark date pattern."""
+    readers = {
+        ISO: iso_date,
+        MONTH_FIRST: month_first_date,
+        DAY_FIRST: day_first_date,
+        SHORT_YEAR: short_year_date,
+    }
+    return F.coalesce(
+        *[readers[name](text) if name in readers else F.try_to_date(text, name) for name in formats]
+    )
 
 
 def month_start(date: Column | str) -> Column:

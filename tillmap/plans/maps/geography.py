@@ -17,11 +17,11 @@ CROSSWALK = ["suburb_id", "suburb", "postcode", "lga_id", "lga"]
 def suburbs_in_lgas(
     suburbs: DataFrame, lgas: DataFrame, suburb_chains: DataFrame | None = None
 ) -> DataFrame:
-    """One row per suburb feature and LGA feature that intersect, without geometry."""
-    suburbs = suburbs.withColumnsRenamed(
+    """One row per suburb feature and LGA feature that intersect, without geometry or properties."""
+    suburbs = suburbs.drop("properties").withColumnsRenamed(
         {"row_id": "suburb_row_id", "lc_ply_pid": "suburb_id", "nsw_loca_2": "suburb"}
     )
-    lgas = lgas.withColumnsRenamed(
+    lgas = lgas.drop("properties").withColumnsRenamed(
         {"row_id": "lga_row_id", "lg_ply_pid": "lga_id", "nsw_lga__3": "lga"}
     )
     return spatial_join(suburbs, lgas, suburb_chains).drop("geometry_json")

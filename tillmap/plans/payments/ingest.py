@@ -14,9 +14,11 @@ from tillmap.plans.payments.cleaning import (
     FILE,
     count_faults,
     name_customers,
+    order_headers,
     parse_cells,
     rejection_reason,
 )
+from tillmap.plans.payments.drops import AMBIGUOUS, numbered_drops
 from tillmap.plans.payments.providers import (
     ORDER_HEADERS,
     PROVIDERS,
@@ -28,14 +30,15 @@ from tillmap.plans.payments.providers import (
 from tillmap.plans.payments.refresh import STATUS_COLUMNS, plan_refresh
 from tillmap.session import concurrently
 from tillmap.sources.csv_reader import CsvFiles, lacks, read_csv_files
-from tillmap.sources.files import list_files, list_names
+from tillmap.sources.folders import Folder
 from tillmap.sources.ledger import FEED, LEDGER_VALUES, Ledger
 from tillmap.sources.scratch import materialize, materialize_all, self_contained
 
 _FILE_VERSION = ["path", "size", "modified"]
+_TO_READ = ["file_key", "path", "size", "hidden"]
 
 # These rejections are not the export's own fault, so it is tried again even if it has not changed.
-_PASSING_TROUBLES = ("no_orders", "unreadable_ledger")
+_PASSING_TROUBLES = ("no_orders", "unreadable_ledger", AMBIGUOUS)
 
 
 def update_ledgers(
@@ -43,12 +46,12 @@ def update_ledgers(
 ) -> DataFrame:
     """Append the new rows of every feed's exports, and return what became of each file.
 
-    Exports in subfolders whose names end in a number (`drop_7`) are taken in that order, each drop
+    Exports in numbered or dated subfolders are taken in the order of `numbered_drops`, each drop
     against the mark that the one before left. Exports directly in `new_data_dir` come last. A
     branch's orders file may lie beside the export or directly in `new_data_dir`.
     """
-    listing = materialize(list_files(spark, new_data_dir, "*.csv"))
-    exports = numbered_drops(find_exports(feeds, listing, listing, shared_orders=True))
+    listing = list_csv_files(spark, new_data_dir)
+    exports = find_exports(feeds, listing, listing, shared_orders=True)
     return refresh_from_files(exports, new_data_dir, Ledger(spark, ledger_dir))
 
 
@@ -60,9 +63,9 @@ def ingest_uploads(
     Uploads have no order, so all of a feed's files are cut at the same mark. A Shopify export is
     named only from the orders file in its own folder.
     """
-    listing = materialize(list_files(spark, upload_dir, "*.csv"))
-    exports = find_exports(feeds, listing, listing).withColumn("drop_no", F.lit(None).cast("int"))
-    return refresh_from_files(exports, upload_dir, Ledger(spark, ledger_dir))
+    listing = list_csv_files(spark, upload_dir)
+    exports = find_exports(feeds, listing, listing)
+    return refresh_from_files(exports, upload_dir, Ledger(spark, ledger_dir), in_drops=False)
 
 
 @self_contained
@@ -71,17 +74,20 @@ def backfill_drops(
 ) -> DataFrame:
     """Upsert all numbered drops, consumed or not, and return what became of each file.
 
-    No mark applies, so an unreadable value anywhere in a file rejects it.
+    No mark applies, so an unreadable value anywhere in a file rejects it. A file that is in no
+    numbered drop has no rank among the others, and is reported as `unnumbered`.
     """
-    listing = list_names(spark, new_data_dir, "*.csv")
-    exports = numbered_drops(find_exports(feeds, listing, listing, shared_orders=True))
-    files, payments = _read_exports(materialize(exports.dropna(subset="drop_no")), new_data_dir)
+    listing = list_csv_files(spark, new_data_dir)
+    exports = materialize(numbered_drops(find_exports(feeds, listing, listing, shared_orders=True)))
+    is_unnumbered = F.expr("drop_no IS NULL AND drop_problem IS NULL")
+    unnumbered = exports.where(is_unnumbered).selectExpr("path", *FILE, "'unnumbered'", "NULL")
+    files, payments = _read_exports(exports.where(~is_unnumbered), new_data_dir)
     faults = payments.groupBy("file_key").agg(*count_faults())
     log = files.join(faults, "file_key", "left").withColumn("reason", rejection_reason())
     log = materialize(log.withColumn("status", F.expr("if(reason IS NULL, 'merged', 'failed')")))
     accepted = payments.join(log.where("reason IS NULL"), "file_key", "left_semi")
     merge_exports(accepted, Ledger(spark, ledger_dir))
-    return log.select("path", *FILE, "status", "reason")
+    return log.select("path", *FILE, "status", "reason").union(unnumbered)
 
 
 @self_contained
@@ -91,9 +97,8 @@ def check_uploads(spark: SparkSession, feeds: DataFrame, upload_dir: str) -> Dat
     A folder is expected to hold all feeds of every branch that one of its file names starts with.
     """
     feeds = feeds.select(*FEED).distinct()
-    csv, everything = concurrently(
-        spark, lambda: read_csv_files(spark, upload_dir), lambda: list_names(spark, upload_dir, "*")
-    )
+    everything = Folder(spark, upload_dir).list_files()
+    csv = read_csv_files(spark, upload_dir, only=everything.where("endswith(file_name, '.csv')"))
     status = "CASE problem WHEN 'no_orders' THEN 'bad_orders' ELSE nvl(problem, 'ready') END"
     present = _inspect(find_exports(feeds, csv.files, csv.files), csv).selectExpr(
         "folder",
@@ -119,44 +124,51 @@ def check_uploads(spark: SparkSession, feeds: DataFrame, upload_dir: str) -> Dat
     return report.select("folder", "file_name", *FEED, "path", "status", "n_records")
 
 
+def list_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    return Folder(spark, root, ["*.csv"]).list_files()
+
+
 def find_exports(
     feeds: DataFrame, files: DataFrame, orders_files: DataFrame, shared_orders: bool = False
 ) -> DataFrame:
-    """The `files` that are named for a feed, with their orders file's key as `order_book`."""
+    """The `files` that are named for a feed, with their orders file as `book`.
+
+    `order_book` is that file's key.
+    """
     named = feeds.select(*FEED).distinct().withColumn("file_name", export_file_name())
     named = named.withColumn("orders_name", F.when(needs_orders(), orders_file_name()))
-    books = orders_files.selectExpr("folder", "file_name AS orders_name", "file_key AS order_book")
+    book = F.struct(*_TO_READ).alias("book")
+    books = orders_files.select("folder", F.col("file_name").alias("orders_name"), book)
     exports = files.join(named, "file_name").join(books, ["folder", "orders_name"], "left")
     if shared_orders:
-        shared = books.where("folder = ''").selectExpr("orders_name", "order_book AS shared_book")
+        shared = books.where("folder = ''").selectExpr("orders_name", "book AS shared_book")
         exports = exports.join(shared, "orders_name", "left")
-        exports = exports.withColumn("order_book", F.coalesce("order_book", "shared_book"))
+        exports = exports.withColumn("book", F.coalesce("book", "shared_book"))
+    exports = exports.withColumn("order_book", F.col("book.file_key"))
     return exports.drop("orders_name", "shared_book")
 
 
-def numbered_drops(exports: DataFrame) -> DataFrame:
-    """Add `drop_no`: the number that ends the name of the file's folder, if there is one."""
-    number = F.regexp_extract("folder", r"([0-9]+)\z", 1).try_cast("int")
-    return exports.withColumn("drop_no", number)
-
-
 @self_contained
-def refresh_from_files(exports: DataFrame, root: str, ledger: Ledger) -> DataFrame:
+def refresh_from_files(
+    exports: DataFrame, root: str, ledger: Ledger, in_drops: bool = True
+) -> DataFrame:
     """Commit those of the found `exports` under `root` that the ledger has not dealt with yet.
 
-    Files without a `drop_no` make up one further drop after all others.
+    Files that are in no numbered drop, or all unless `in_drops`, make up one drop after all others.
     """
     spark, log = exports.sparkSession, ledger.log()
     settled = log.where(F.col("reason").isNull() | ~F.col("reason").isin(*_PASSING_TROUBLES))
     pending = null_safe_join(exports, settled.select(*_FILE_VERSION), _FILE_VERSION, "left_anti")
-    pending = materialize(pending.select(*FILE, *_FILE_VERSION, "file_key", "order_book"))
-    if pending.isEmpty():
+    as_one_drop = ["*", "bigint(NULL) AS drop_no", "string(NULL) AS drop_problem"]
+    pending = materialize(numbered_drops(pending) if in_drops else pending.selectExpr(*as_one_drop))
+    drops = pending.select("drop_no", "path").union(log.selectExpr("drop_no", "NULL"))
+    n_pending, last_drop = drops.agg(F.count("path"), F.max("drop_no")).first()
+    if not n_pending:
         return log.select("path", *STATUS_COLUMNS).limit(0)
 
-    drops = pending.select("drop_no").union(log.select("drop_no"))
-    pending = pending.fillna({"drop_no": 1 + (drops.agg(F.max("drop_no")).first()[0] or 0)})
+    pending = pending.withColumn("drop_no", F.coalesce("drop_no", F.lit(1 + (last_drop or 0))))
     (files, payments), marks = concurrently(
-        spark, lambda: _read_exports(pending, root), lambda: materialize(ledger.marks())
+        spark, lambda: _read_exports(pending, root), lambda: materialize(ledger.marks(pending))
     )
     rows_read = "if(problem = 'malformed', 0, n_records) AS rows_read"
     listed = files.selectExpr(*FILE, "file_key", *_FILE_VERSION, rows_read, "problem")
@@ -167,10 +179,11 @@ def refresh_from_files(exports: DataFrame, root: str, ledger: Ledger) -> DataFra
 
 def _read_exports(exports: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """The found exports with their `problem`, if any, and the payments of those that have none."""
-    needed = exports.selectExpr("explode(array(file_key, order_book)) AS file_key")
-    csv = read_csv_files(exports.sparkSession, root, only=needed)
+    needed = exports.select(F.inline(F.array_compact(F.array(F.struct(*_TO_READ), "book"))))
+    csv = read_csv_files(exports.sparkSession, root, only=materialize(needed.distinct()))
     contents = csv.files.select("file_key", "header", "splits", "n_records", "problem")
-    files = materialize(_inspect(exports.join(contents, "file_key"), csv))
+    files = _inspect(exports.join(contents, "file_key"), csv)
+    files = materialize(files.withColumn("problem", F.coalesce("drop_problem", "problem")))
     return files, _payments(files.where("problem IS NULL"), csv)
 
 
@@ -199,7 +212,7 @@ def _payments(exports: DataFrame, csv: CsvFiles) -> DataFrame:
     }
     books = csv.files.join(exports.selectExpr("order_book AS file_key"), "file_key", "left_semi")
     raw = csv.rows(exports, headers).withColumnRenamed("record_no", "row_id")
-    orders = csv.rows(books, ORDER_HEADERS)
+    orders = order_headers(csv.rows(books, ORDER_HEADERS))
     kept = [*FILE, "file_key", "path", "row_id", *LEDGER_VALUES, "bad_date", "bad_gross", "bad_net"]
     payments, orders = materialize_all(
         parse_cells(raw).where("is_payment").select(*kept, "order_book"),

@@ -1,12 +1,13 @@
 """Bring existing ledgers into the stored ledger, and hand them out again as CSV."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmap.functions.columns import evaluated_once
-from tillmap.functions.dates import iso_or_month_first_date
+from tillmap.functions.dates import LEDGER_DATE_FORMATS, read_date
 from tillmap.functions.money import to_money
 from tillmap.plans.payments.providers import EXPORT_SUFFIX, export_file_name
 from tillmap.sources.csv_reader import read_csv_files
@@ -14,7 +15,7 @@ from tillmap.sources.csv_writer import write_csv_files
 from tillmap.sources.files import exists
 from tillmap.sources.ledger import AMOUNTS, FEED, LEDGER_VALUES, Ledger
 from tillmap.sources.tables import SCHEMAS
-from tillmap.sources.versions import VersionedFolder
+from tillmap.sources.versions import VersionedFolder, current_folder
 
 # The columns of a ledger file, in order, and their headers.
 LEDGER_HEADERS = {
@@ -28,9 +29,11 @@ LEDGER_HEADERS = {
 }
 
 
-def typed_history(history: DataFrame) -> DataFrame:
+def typed_history(
+    history: DataFrame, date_formats: Sequence[str] = LEDGER_DATE_FORMATS
+) -> DataFrame:
     """Ledger rows with real dates and exact amounts. Text that is no date goes to `unread_date`."""
-    date = evaluated_once(iso_or_month_first_date(F.col("unread_date")))
+    date = evaluated_once(read_date(F.col("unread_date"), date_formats))
     return (
         history.withColumn("unread_date", F.col("payout_date"))
         .withColumn("payout_date", date)
@@ -44,12 +47,17 @@ def dated_entries(history: DataFrame) -> DataFrame:
     return typed_history(history).where("payout_date IS NOT NULL").drop("unread_date")
 
 
-def import_history(spark: SparkSession, history: DataFrame, ledger_dir: str) -> Ledger:
+def import_history(
+    spark: SparkSession,
+    history: DataFrame,
+    ledger_dir: str,
+    date_formats: Sequence[str] = LEDGER_DATE_FORMATS,
+) -> Ledger:
     """Store every row of `history`, undated ones too. A feed is only ever imported once."""
     ledger = Ledger(spark, ledger_dir)
     waiting = history.join(ledger.log().where("status = 'imported'"), FEED, "left_anti")
     if not waiting.isEmpty():
-        entries = typed_history(waiting)
+        entries = typed_history(waiting, date_formats)
         log = entries.groupBy(*FEED).agg(
             F.expr("'imported' AS status"),
             F.expr("count(*) AS rows_read"),
@@ -64,11 +72,12 @@ def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of `{branch}_{source}_Transactions.csv` ledgers as history, values as text.
 
     `row_id` counts each file's records from 1. Only empty fields are null, so a customer who is
-    really called `None` keeps that name. A missing folder is an empty history.
+    really called `None` keeps that name. A missing folder is an empty history. Of a folder that
+    `export_ledger` has written to, only the latest export is read.
     """
     if not exists(spark, folder):
         return spark.createDataFrame([], f"file_name string, {SCHEMAS['ledger_history']}")
-    csv = read_csv_files(spark, folder, f"*_*{EXPORT_SUFFIX}")
+    csv = read_csv_files(spark, current_folder(spark, folder), f"*_*{EXPORT_SUFFIX}")
     csv.require(LEDGER_HEADERS.values())
     feed = rf"(?s)\A(.*)_([^_]*){re.escape(EXPORT_SUFFIX)}\z"
     files = csv.files.withColumns(

@@ -9,7 +9,7 @@ from tillmap.functions.geometry import bounds, count_positions, count_rings, wit
 from tillmap.sources.csv_reader import read_csv_files
 from tillmap.sources.geojson import read_features
 from tillmap.sources.scratch import self_contained
-from tillmap.sources.versions import publish_tables
+from tillmap.sources.versions import current_folder, publish_tables
 
 
 class Loaded(NamedTuple):
@@ -22,7 +22,7 @@ class Loaded(NamedTuple):
 @self_contained
 def load_csv_cells(spark: SparkSession, folder: str, output_dir: str) -> Loaded:
     """One row per cell of every sound CSV file under `folder`."""
-    csv = read_csv_files(spark, folder)
+    csv = read_csv_files(spark, current_folder(spark, folder))
     return Loaded(*publish_tables(spark, output_dir, cells=csv.cells(), problems=csv.malformed()))
 
 

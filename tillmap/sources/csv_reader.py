@@ -3,6 +3,9 @@
 Spark's CSV source binds all files to one column order, says nothing about a file that is cut off
 inside a quote, and cannot split a file whose fields may hold line breaks. Uploads need all three,
 so they are scanned as text, and each record is joined to its own file's header.
+
+One scan judges the files and a second reads their records, both in the JVM and without storing or
+shuffling a line. Only files with a line break inside a field take the slower way of `csv_records`.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -12,10 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmap.functions.columns import each_evaluated_once, evaluated_once
-from tillmap.sources.csv_records import SPLIT, fields_of, join_across_splits, join_lines
-from tillmap.sources.files import MalformedFileError, file_key, require_files, scan_folder
+from tillmap.sources.csv_records import (
+    SPLIT,
+    count_fields,
+    ends_inside_a_quote,
+    join_across_splits,
+    join_lines,
+    raw_fields,
+    unquoted,
+)
+from tillmap.sources.files import MalformedFileError
+from tillmap.sources.folders import Folder, file_number, require_files
 from tillmap.sources.scratch import materialize
 from tillmap.sources.tables import require_columns
+from tillmap.sources.versions import current_folder
 
 # Cell texts that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan")
@@ -41,11 +54,11 @@ class CsvFiles:
     def require(self, headers: Collection[str]) -> None:
         """Raise an error if any file is malformed or lacks one of the headers."""
         faulty = self.files.where(F.col("problem").isNotNull() | lacks(F.lit(list(headers))))
-        file = faulty.orderBy("file_no").first()
+        file = faulty.orderBy("path").first()
         if file and file.problem:
-            raise MalformedFileError(f"{file.uri}: {file.problem}")
+            raise MalformedFileError(f"{file.path or file.file_name}: {file.problem}")
         if file:
-            require_columns(file.header, headers, file.uri)
+            require_columns(file.header, headers, file.path or file.file_name)
 
     def rows(
         self,
@@ -62,24 +75,24 @@ class CsvFiles:
             for name, header in headers.items()
         }
         records = self._data_records(files.withColumns({f"_{n}": numbers[n] for n in numbers}))
-        cells = {name: _cell(F.col(f"_{name}"), null_tokens) for name in headers}
+        texts = each_evaluated_once({name: _field(F.col(f"_{name}")) for name in headers})
         described = [name for name in files.columns if name != "splits"]
-        return records.select(*described, "record_no", each_evaluated_once(cells))
+        cells = {name: _cell(F.col(name), null_tokens) for name in headers}
+        return records.select(*described, "record_no", texts).withColumns(cells)
 
     def cells(self) -> DataFrame:
         """One row per data record and header column of each sound file, both counted from 1."""
         records = self._data_records(self.files.where("problem IS NULL"))
         columns = records.select("*", F.posexplode("header").alias("index", "column_name"))
         number = F.col("index") + 1
-        cell = _cell(number, NULL_TOKENS).alias("cell")
+        cell = _cell(_field(number), NULL_TOKENS).alias("cell")
         return columns.select("path", "record_no", number.alias("column_no"), "column_name", cell)
 
     def _data_records(self, files: DataFrame) -> DataFrame:
         splits = files.selectExpr("* EXCEPT (splits)", "inline(splits)")
-        numbered = self._records.join(splits, SPLIT).withColumn(
-            "record_no", F.expr("records_before + rank - 1")
-        )
-        fields = evaluated_once(fields_of(F.col("text")))
+        numbered = splits.join(self._records, [*SPLIT, "joined"])
+        numbered = numbered.withColumn("record_no", F.expr("rank + shift"))
+        fields = evaluated_once(raw_fields(F.col("text")))
         return numbered.where("record_no > 0").withColumn("fields", fields)
 
 
@@ -91,22 +104,21 @@ def lacks(headers: Column) -> Column:
 def read_csv_files(
     spark: SparkSession, root: str, pattern: str = "*.csv", only: DataFrame | None = None
 ) -> CsvFiles:
-    """Read the matching files at any depth under `root`, or those whose `file_key` is in `only`."""
-    scan, listing = scan_folder(spark, root, pattern, "text", lineSep="\n")
-    lines = scan.select(file_key(), "_metadata.file_block_start", "value").toDF(*SPLIT, "text")
-    if only is not None:
-        listing = listing.join(only, "file_key", "left_semi")
-        # Spark applies a filter of constants to its own list of files, so the others are never
-        # opened. That list holds far more per file than the one number collected here.
-        keys = ", ".join(f"{key}L" for (key,) in only.select("file_key").dropna().collect())
-        lines = lines.where(f"file_key IN ({keys or 'NULL'})")
-    pieces = materialize(join_lines(lines), read_with=spark)
-    files = _judge_files(listing, pieces)
-    if not files.where("split_in_a_quote").isEmpty():
-        pieces = join_across_splits(pieces, files.where("split_in_a_quote"))
-        files = _judge_files(listing, pieces)
-    records = pieces.where("rank > 0").select(*SPLIT, "rank", "text")
-    return CsvFiles(files.drop("split_in_a_quote"), records)
+    """Read the matching files at any depth under `root`, or `only` some of its listed files."""
+    folder = Folder(spark, root, [pattern])
+    listing = folder.list_files() if only is None else only
+    lines = _lines(folder, listing).where("text NOT IN ('', '\\r')")
+    records = lines.withColumns({"rank": F.monotonically_increasing_id(), "joined": F.lit(False)})
+    records = records.withColumn("closed", ~ends_inside_a_quote(F.col("text")))
+    files = _judge_files(folder, listing, records)
+
+    continued = files.where("problem = 'unclosed_quote'").select(listing.columns)
+    if not continued.isEmpty():
+        rejudged, joined = _read_continued_lines(folder, continued)
+        files = files.where("problem IS DISTINCT FROM 'unclosed_quote'").union(rejudged)
+        records = records.unionByName(joined.where("rank > 0"), allowMissingColumns=True)
+    files = files.drop("split_in_a_quote")
+    return CsvFiles(files, records.select(*SPLIT, "joined", "rank", "text"))
 
 
 def read_csv_table(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
@@ -115,46 +127,73 @@ def read_csv_table(spark: SparkSession, path: str, headers: Mapping[str, str]) -
     `headers` maps column names to headers. It is an error if a file or header is missing or
     a file is malformed.
     """
-    csv = read_csv_files(spark, path)
+    csv = read_csv_files(spark, current_folder(spark, path))
     require_files(csv.files, f".csv file at {path}")
     csv.require(headers.values())
     row_id = f"shiftleft(file_no, {_RECORD_BITS}) + record_no AS row_id"
-    return csv.rows(csv.files, headers).selectExpr(row_id, *headers)
+    files = csv.files.withColumn("file_no", file_number())
+    return csv.rows(files, headers).selectExpr(row_id, *headers)
+
 
+def _field(number: Column) -> Column:
+    return unquoted(F.try_element_at("fields", number))
 
-def _cell(number: Column, null_tokens: Sequence[str]) -> Column:
-    text = F.try_element_at("fields", number)
+
+def _cell(text: Column, null_tokens: Sequence[str]) -> Column:
     return F.when(~text.isin(*null_tokens), text)
 
 
-def _judge_files(listing: DataFrame, pieces: DataFrame) -> DataFrame:
-    width = F.when(F.expr("rank > 0 AND closed"), F.size(fields_of(F.col("text"))))
+def _lines(folder: Folder, listing: DataFrame) -> DataFrame:
+    lines = folder.read_text(listing)
+    return lines.selectExpr("uri", "xxhash64(uri) AS uri_key", "split", "value AS text")
+
+
+def _read_continued_lines(folder: Folder, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The verdicts on files whose records may span lines, and those records."""
+    lines = _lines(folder, listing)
+    pieces = materialize(join_lines(lines.drop("uri")), read_with=folder.spark)
+    uris = lines.select("uri", "uri_key", F.lit(True).alias("joined")).distinct()
+    files = _judge_files(folder, listing, pieces.join(uris, "uri_key"))
+    misread = files.where("split_in_a_quote").selectExpr("splits[0].uri_key AS uri_key")
+    if not misread.isEmpty():
+        pieces = join_across_splits(pieces, misread)
+        files = _judge_files(folder, listing, pieces.join(uris, "uri_key"))
+    return files, pieces.withColumn("joined", F.lit(True))
+
+
+def _judge_files(folder: Folder, listing: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Summarise each file. Adding a split's `shift` to a record's `rank` gives its number."""
+    is_record = "(rank > 0 OR NOT joined)"
     splits = (
-        pieces.withColumns({"width": width, "text": F.expr("if(rank = 1 AND closed, text, NULL)")})
-        .groupBy(*SPLIT)
+        pieces.withColumn("width", F.when(F.col("closed"), count_fields(F.col("text"))))
+        .groupBy("uri", "split", "joined")
         .agg(
-            F.expr("max(rank) AS records"),
-            F.expr("max(width) AS widest"),
-            F.expr("bool_and(closed) AS closed"),
-            F.expr("get(collect_list(text), 0) AS first_record"),
+            F.expr(f"count_if({is_record}) AS records"),
+            F.expr(f"min(rank) FILTER (WHERE {is_record}) AS first_rank"),
+            F.expr(f"max(width) FILTER (WHERE {is_record}) AS widest"),
+            F.expr(f"min_by(text, rank) FILTER (WHERE {is_record} AND closed) AS first_record"),
+            # With a set among the aggregates, Spark hashes the lines instead of sorting them.
+            F.expr("size(collect_set(closed) FILTER (WHERE NOT closed)) = 0 AS closed"),
         )
     )
-    records_before = F.sum("records").over(Window.partitionBy("file_key").orderBy("split"))
+    records_before = F.sum("records").over(Window.partitionBy("uri").orderBy("split"))
+    split = "xxhash64(uri) AS uri_key, split, joined, records_before - first_rank AS shift"
     summaries = (
         splits.withColumn("records_before", records_before - F.col("records"))
-        .groupBy("file_key")
+        .groupBy("uri")
         .agg(
             F.expr("max(first_record) FILTER (WHERE records_before = 0) AS header"),
             F.expr("sum(records) - 1 AS n_records"),
             F.expr("max(widest) AS widest"),
             F.expr("bool_and(closed) AS closed"),
             F.expr("min(split) FILTER (WHERE NOT closed) < max(split) AS split_in_a_quote"),
-            F.expr("collect_list(struct(split, records_before)) AS splits"),
+            F.expr(f"collect_list(struct({split})) AS splits"),
         )
-        .withColumn("header", fields_of(F.col("header")))
+        .withColumn("header", F.transform(raw_fields(F.col("header")), unquoted))
+        .withColumn("file_key", folder.file_key())
     )
     problem = """CASE WHEN NOT closed THEN 'unclosed_quote'
                       WHEN header IS NULL THEN 'no_header'
                       WHEN widest > size(header) THEN 'overlong_record' END"""
     judged = listing.join(summaries, "file_key", "left").withColumn("problem", F.expr(problem))
-    return materialize(judged.drop("widest", "closed"))
+    return materialize(judged.drop("uri", "widest", "closed"))

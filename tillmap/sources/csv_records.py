@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmap.sources.scratch import materialize
 
-SPLIT = ["file_key", "split"]
+SPLIT = ["uri_key", "split"]
 
 # A quote opens a field only as its first character; anywhere else it is text.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -24,20 +24,36 @@ _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _END_OF_RECORD = rf'\A{_QUOTED_TEXT}"[^,]*+(?:,{_FIELD})*+\z'
 
 _PIECES = (
-    "file_key long, split long, piece long, rank long, text string, begins boolean, closed boolean"
+    "uri_key long, split long, piece long, rank long, text string, begins boolean, closed boolean"
 )
 
 
-def fields_of(record: Column) -> Column:
-    """The unquoted, untrimmed fields of a record's text."""
+def raw_fields(record: Column) -> Column:
+    """The fields of a record's text, still in their quotes."""
     text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
-    plain = F.split(text, ",")
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(text, ","))
+
+
+def count_fields(record: Column) -> Column:
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(raw_fields(record))).otherwise(commas + 1)
+
+
+def unquoted(field: Column) -> Column:
+    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    text = F.concat(inner, F.regexp_extract(field, parts, 2))
+    return F.when(field.startswith('"'), text).otherwise(field)
+
+
+def ends_inside_a_quote(line: Column) -> Column:
+    """For a line that begins a record, whether the record goes on in the next."""
+    return line.contains('"') & ~line.rlike(_WHOLE_RECORD)
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """The *pieces* in a text scan's `file_key`, `split` and `text`.
+    """The *pieces* in a text scan's `uri_key`, `split` and `text`.
 
     A piece is a blank line, or as much of a record as lies in one split. It `begins` and is
     `closed` if it holds the record's start and end. `rank` counts the records that begin in the
@@ -58,7 +74,7 @@ def join_across_splits(pieces: DataFrame, files: DataFrame) -> DataFrame:
         return _join_lines(split.sort_by("line"), resumed=True)
 
     lines = (
-        pieces.join(files, "file_key", "left_semi")
+        pieces.join(files, "uri_key", "left_semi")
         .select(*SPLIT, "piece", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .selectExpr(*SPLIT, "shiftleft(piece, 32) + line AS line", "text")
         .transform(_with_quote_effect)
@@ -71,13 +87,6 @@ def join_across_splits(pieces: DataFrame, files: DataFrame) -> DataFrame:
     return pieces.where(whole).unionByName(materialize(_glue(pieces.where(~whole))))
 
 
-def _unquoted(field: Column) -> Column:
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inner, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
 def _with_quote_effect(lines: DataFrame) -> DataFrame:
     """Whether a line ends inside a quote if begun outside one (`opens`) or inside (`stays_open`).
 
@@ -85,11 +94,10 @@ def _with_quote_effect(lines: DataFrame) -> DataFrame:
     after many lines is the last settled one, changed by the flips since.
     """
     text = F.col("text")
-    has_quote = text.contains('"')
     return lines.select(
         "*",
-        (has_quote & ~text.rlike(_WHOLE_RECORD)).alias("opens"),
-        (~has_quote | ~text.rlike(_END_OF_RECORD)).alias("stays_open"),
+        ends_inside_a_quote(text).alias("opens"),
+        (~text.contains('"') | ~text.rlike(_END_OF_RECORD)).alias("stays_open"),
     )
 
 
@@ -112,7 +120,7 @@ def _join_lines(lines: pa.Table, resumed: bool) -> pa.Table:
     before_split = np.maximum.accumulate((counted - is_record) * is_first[starts])
     return pa.table(
         {
-            "file_key": key[starts],
+            "uri_key": key[starts],
             "split": split[starts],
             "piece": starts,
             "rank": (counted - before_split) * is_record,
@@ -132,7 +140,7 @@ def _splits_begun_inside_a_quote(lines: DataFrame) -> DataFrame:
         )
         .withColumn("flips", F.expr("size(filter(flips, line -> line > nvl(settled.line, -1)))"))
     )
-    in_file = Window.partitionBy("file_key").orderBy("split")
+    in_file = Window.partitionBy("uri_key").orderBy("split")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     counted = effects.withColumn("flips_before", F.zeroifnull(F.sum("flips").over(earlier)))
     settled = F.last(F.expr("int(settled.opens) - flips_before"), True).over(earlier)
@@ -146,19 +154,19 @@ def _glue(fragments: DataFrame) -> DataFrame:
     A quote that never closes may swallow the rest of a huge file, so such a record gets no text.
     """
     place = [*SPLIT, "piece"]
-    in_file = Window.partitionBy("file_key").orderBy("split", "piece")
+    in_file = Window.partitionBy("uri_key").orderBy("split", "piece")
     records = (
         fragments.drop("text")
         .withColumn("record", F.count_if("begins").over(in_file))
-        .withColumn("closed", F.bool_or("closed").over(Window.partitionBy("file_key", "record")))
+        .withColumn("closed", F.bool_or("closed").over(Window.partitionBy("uri_key", "record")))
     )
     parts = "sort_array(collect_list(struct(split, text)) FILTER (WHERE closed))"
     return (
         records.join(fragments.select(*place, "text"), place)
-        .groupBy("file_key", "record", "closed")
+        .groupBy("uri_key", "record", "closed")
         .agg(
             F.expr("min(struct(split, piece, rank, begins)) AS first"),
             F.array_join(F.expr(parts)["text"], "\n").alias("text"),
         )
-        .select("file_key", "first.*", "text", "closed")
+        .select("uri_key", "first.*", "text", "closed")
     )

@@ -2,74 +2,23 @@
 
 import csv
 import io
-import re
-import shutil
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tillmap.session import concurrently
-from tillmap.sources.files import arrow_location, new_file, qualified
-from tillmap.sources.scratch import materialize, scratch_path, scratch_scope
+from tillmap.sources.text_writer import write_text_files
 
 # Doubled quotes and untrimmed text, so that every value reads back as it was.
 LOSSLESS_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_COPY_BUFFER_BYTES = 8 << 20
-
 
 def write_csv_files(
     rows: DataFrame, columns: Mapping[str, Column | str], order: Sequence[str], folder: str
 ) -> None:
-    """Write each row to the file `path` under `folder`. `columns` maps headers to their values.
-
-    Sorting and writing are spread evenly over the cluster, however large one file is. All that is
-    left to a single task per file is to string its finished parts together, byte for byte.
-    """
-    spark = rows.sparkSession
-    named = rows.withColumn("_file", F.xxhash64("path"))
-    ordered = named.repartitionByRange("_file", *order).sortWithinPartitions("_file", *order)
-    parts = ordered.select("_file", *columns.values()).write.partitionBy("_file")
-    with scratch_scope(spark):
-        parts_dir = scratch_path(spark, "csv-parts")
-        _, files = concurrently(
-            spark,
-            lambda: parts.csv(parts_dir, compression="none", lineSep="\n", **LOSSLESS_CSV),
-            lambda: materialize(named.select("_file", "path").distinct()),
-        )
-        join = partial(_join_parts, _header_line(columns), parts_dir, qualified(spark, folder))
-        joined = files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(join, "n long")
-        joined.write.format("noop").mode("append").save()
-
-
-def _header_line(headers: Mapping) -> bytes:
-    line = io.StringIO()
-    csv.writer(line, lineterminator="\n").writerow(headers)
-    return line.getvalue().encode()
-
-
-def _join_parts(
-    header: bytes, parts_dir: str, folder: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    source, parts_root = arrow_location(parts_dir)
-    target, root = arrow_location(folder)
-    for batch in batches:
-        for key, path in zip(batch["_file"].to_pylist(), batch["path"].to_pylist()):
-            found = source.get_file_info(pyarrow.fs.FileSelector(f"{parts_root}/_file={key}"))
-            parts = [part for part in found if part.base_name.startswith("part-")]
-            with new_file(target, root, path) as output:
-                output.write(header)
-                for part in sorted(parts, key=_place):
-                    with source.open_input_stream(part.path) as content:
-                        shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
-        yield pa.record_batch({"n": [batch.num_rows]})
-
-
-def _place(part: pyarrow.fs.FileInfo) -> tuple[int, int]:
-    """Parts are named by their partition, then by a counter within it."""
-    partition, counter = re.fullmatch(r"part-(\d+)-.*c(\d+)\.csv", part.base_name).groups()
-    return int(partition), int(counter)
+    """Write each row to the file `path` under `folder`. `columns` maps headers to their values."""
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(columns)
+    save = partial(DataFrameWriter.csv, **LOSSLESS_CSV)
+    write_text_files(rows, list(columns.values()), order, folder, save, F.lit(header.getvalue()))

@@ -4,18 +4,18 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 # The fixed columns of Spark's binaryFile source.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_LISTING = pa.schema([("uri", pa.string()), ("file_no", pa.int64())])
-_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
+# By default a file stream passes over a file a week older than the newest, as a copied one may be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 
 
 class MalformedFileError(ValueError):
@@ -46,6 +46,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def matching(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The paths in `folder` that match a glob."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, pattern = _resolve(spark, f"{literal}/{glob}")
+    return [status.getPath().toString() for status in system.globStatus(pattern) or []]
+
+
 def _make_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
@@ -80,7 +87,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and plain path behind a `qualified` path, for use inside tasks."""
-    origin = re.match(_SCHEME_AND_HOST, path).group()
+    origin = re.match(SCHEME_AND_HOST, path).group()
     system, base = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", origin) + "/")
     return system, base.rstrip("/") + path[len(origin) :]
 
@@ -99,78 +106,6 @@ def new_file(system: pyarrow.fs.FileSystem, root: str, path: str) -> Iterator[pa
     system.move(draft, target)
 
 
-def file_key(uri: Column | str = "_metadata.file_path") -> Column:
-    """A compact stand-in for a file's URI, to carry on every row read from the file."""
-    return F.xxhash64(uri)
-
-
-def with_names(files: DataFrame, root: str) -> DataFrame:
-    """Add each `uri`'s `file_key` and `file_name`, and its `path` and `folder` below `root`."""
-    base = re.sub(_SCHEME_AND_HOST, "", qualified(files.sparkSession, root)).rstrip("/")
-    encoded = F.regexp_replace("uri", _SCHEME_AND_HOST, "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    path = F.substr(absolute, F.lit(len(base) + 2))
-    return files.withColumns(
-        {
-            "file_key": file_key("uri"),
-            "path": path,
-            "folder": F.regexp_extract(path, "(?s)^(.*)/", 1),
-            "file_name": F.substring_index(absolute, "/", -1),
-        }
-    )
-
-
 def count_input_files(rows: DataFrame) -> int:
     """`len(rows.inputFiles())`, without fetching the names from the JVM one by one."""
     return len(rows._jdf.inputFiles())
-
-
-def file_versions(scan: DataFrame) -> DataFrame:
-    """The `uri`, `size` and `modified` time of each file of a binaryFile scan, left unread."""
-    return scan.selectExpr(
-        "_metadata.file_path AS uri", "length AS size", "modificationTime AS modified"
-    )
-
-
-def scan_folder(
-    spark: SparkSession, root: str, pattern: str, source: str, **options
-) -> tuple[DataFrame, DataFrame]:
-    """Scan the files at any depth under `root` whose name matches the glob.
-
-    Returns the scan and its listing, which has `file_no` counting the files in path order and,
-    unlike the scan's rows, includes files of zero bytes.
-    """
-    if not exists(spark, root):
-        raise FileNotFoundError(f"{root} does not exist")
-    # By default Spark lists every folder in a task of its own, and counts every file as 4 MB when
-    # it fills tasks. Neither suits many small uploads, so the scan gets a session of its own.
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    listing_tasks = 4 * spark.sparkContext.defaultParallelism
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
-    session.conf.set("spark.sql.files.openCostInBytes", "256k")
-    scan = session.read.load(
-        root, source, recursiveFileLookup=True, pathGlobFilter=pattern, **options
-    )
-
-    # `inputFiles()` would fetch the names from the JVM one call at a time.
-    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
-    uris = sorted(names.mkString("\n").replace(":///", ":/").splitlines(), key=unquote)
-    listing = spark.createDataFrame(pa.table([uris, range(len(uris))], schema=_LISTING))
-    return scan, with_names(listing, root)
-
-
-def require_files(listing: DataFrame, what: str) -> None:
-    """Raise an error if a listing is empty, which would otherwise pass for an empty table."""
-    if listing.isEmpty():
-        raise FileNotFoundError(f"found no {what}")
-
-
-def list_names(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The listing of `scan_folder` alone."""
-    return scan_folder(spark, root, pattern, "binaryFile")[1]
-
-
-def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """`list_names`, with each file's `size` and, unless it is empty, its `modified` time."""
-    scan, listing = scan_folder(spark, root, pattern, "binaryFile")
-    return listing.join(file_versions(scan), "uri", "left").fillna({"size": 0})

@@ -6,18 +6,30 @@ Every change is one new version of the ledger folder, holding only what it adds:
     version=N/table=sizes/                           the size of each of their files
     version=N/table=log/                             what became of each file or feed
     version=N/table=replaced_days/                   days whose older entries no longer count
+    version=N/table=rewritten/                       feeds whose older files no longer count
 
 Entries and log appear together or not at all, so the log is a true record of the consumed files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmap.functions.dates import month_start
 from tillmap.functions.money import MONEY
-from tillmap.sources.files import FILE_SCHEMA
-from tillmap.sources.versions import VersionedFolder, table_path, write_tables
+from tillmap.operators.partitioning import spread
+from tillmap.sources.files import FILE_SCHEMA, arrow_location
+from tillmap.sources.versions import (
+    VersionedFolder,
+    as_stored,
+    merged_name,
+    table_path,
+    write_tables,
+)
 
 FEED = ["branch", "source"]
 FEED_DAY = [*FEED, "payout_date"]
@@ -30,10 +42,10 @@ LEDGER_VALUES = ["payout_date", "entry_type", "description", "customer_name", *A
 _ENTRIES = (
     "branch string, source string, payout_date date, entry_type string, description string, "
     f"customer_name string, gross_amount {MONEY}, fee_amount decimal(19,4), net_amount {MONEY}, "
-    "drop_no int, path string, row_id bigint, unread_date string, replaces_history boolean"
+    "drop_no bigint, path string, row_id bigint, unread_date string, replaces_history boolean"
 )
 _LOG = (
-    "branch string, source string, drop_no int, path string, size bigint, modified timestamp, "
+    "branch string, source string, drop_no bigint, path string, size bigint, modified timestamp, "
     "status string, reason string, rows_read bigint, rows_added bigint, rows_skipped bigint, "
     "mark_before date, mark_after date"
 )
@@ -51,7 +63,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = VersionedFolder(spark, folder)
-        self._versions = self._folder.numbers()
+        self._version = max(self._folder.numbers(), default=-1)
 
     def read(self) -> DataFrame:
         """The entries that have a date. A filter on the feed reads that feed's files alone."""
@@ -59,17 +71,17 @@ class Ledger:
 
     def all_entries(self) -> DataFrame:
         """The current entries, undated ones included."""
-        entries = self._table("entries", _ENTRIES)
-        if not self._holding("replaced_days"):
+        entries, corrections = self._stored_entries(), self._holding("replaced_days")
+        if not corrections:
             return entries.drop("version")
-        days = self._table("replaced_days", _REPLACED_DAYS)
+        days = _named(self._folder.read_table("replaced_days", _REPLACED_DAYS, corrections))
         superseded = [entries[name] == days[name] for name in FEED_DAY]
         superseded.append(entries["version"] < days["version"])
         return entries.join(days, superseded, "left_anti").drop("version")
 
     def log(self) -> DataFrame:
         """One row per file handled, or per feed imported or merged, with its ledger `version`."""
-        return self._table("log", _LOG)
+        return _named(self._folder.read_growing("log", _LOG, self._version))
 
     def rejected_files(self) -> DataFrame:
         """The files whose latest attempt failed, with the reason."""
@@ -77,26 +89,34 @@ class Ledger:
         latest = attempts.agg(F.max_by("reason", "version").alias("reason"))
         return latest.where("reason IS NOT NULL")
 
-    def marks(self) -> DataFrame:
-        """Each feed's latest payout date as `mark`, and whether its entries are all `readable`.
+    def data_files(self, feeds: DataFrame | None = None) -> DataFrame:
+        """The files of entries of all or the given feeds, each with its `n_rows`.
+
+        Tasks open the files' footers. `n_rows` is null if a file is gone, resized or not Parquet.
+        """
+        files = self._sizes() if feeds is None else self._sizes().join(feeds, FEED, "left_semi")
+        path = F.format_string(table_path("version=%d", "entries") + "/%s", "version", "file")
+        counted = _count_rows(self._folder.root)(path, "length")
+        return spread(files).select(*FEED, counted.alias("n_rows"))
+
+    def marks(self, feeds: DataFrame | None = None) -> DataFrame:
+        """Each feed's latest payout date as `mark`, and whether its `data_files` are `readable`.
 
-        No entry is read. The marks come from the log, and a feed is readable if its files are still
-        there with the sizes that they were written with.
+        The marks come from the log. Given `feeds`, only their files are opened.
         """
-        marks = self.log().groupBy(*FEED).agg(F.max("mark_after").alias("mark"))
-        lost = self._table("sizes", _SIZES)
-        if self._versions:
-            reader = self._folder.spark.read.option("recursiveFileLookup", True)
-            found = reader.load(self._folder.root, "binaryFile")
-            lost = lost.join(found.selectExpr(*_FILE_AND_LENGTH), ["file", "length"], "left_anti")
-        damaged = lost.selectExpr(*FEED, "false AS readable").distinct()
-        return marks.join(damaged, FEED, "left").fillna({"readable": True})
+        damage = self.data_files(feeds).selectExpr(*FEED, "n_rows IS NULL AS damaged")
+        facts = self.log().select(*FEED, "mark_after").unionByName(damage, allowMissingColumns=True)
+        return facts.groupBy(*FEED).agg(
+            F.max("mark_after").alias("mark"), F.expr("count_if(damaged) = 0 AS readable")
+        )
 
     def commit(
         self, log: DataFrame, entries: DataFrame | None, replaced_days: DataFrame | None = None
     ) -> None:
         """Store all of the given rows or none. The log's `mark_after` moves a feed's mark."""
-        writers = {"log": _conform(log, _LOG).write}
+        spark, number = log.sparkSession, self._version + 1
+        name, log = self._folder.grown("log", _LOG, _conform(log, _LOG), number)
+        writers = {name: (log if name == "log" else log.hint("rebalance")).write}
         if entries is not None:
             # A large feed is split among tasks, and readers can skip its files by date.
             months = _conform(entries, _ENTRIES).withColumn("month", month_start("payout_date"))
@@ -104,27 +124,81 @@ class Ledger:
             writers["entries"] = even.write.partitionBy(*FEED)
         if replaced_days is not None:
             writers["replaced_days"] = _conform(replaced_days, _REPLACED_DAYS).write
-        spark, number = log.sparkSession, max(self._versions, default=-1) + 1
         with self._folder.publish(number) as draft:
             write_tables(spark, draft, writers)
-            if entries is not None:
-                sizes = _file_sizes(spark, table_path(draft, "entries"))
-                sizes.write.parquet(table_path(draft, "sizes"))
-        self._versions.append(number)
+            sizes = _conform(log.limit(0), _SIZES) if entries is None else _file_sizes(spark, draft)
+            name, sizes = self._folder.grown("sizes", _SIZES, sizes, number)
+            sizes.hint("rebalance").write.parquet(table_path(draft, name))
+        self._version = number
+
+    def rewrite(
+        self, entries: DataFrame, rows_per_file: int, check: Callable[[DataFrame], None]
+    ) -> None:
+        """Store `entries`, partitioned as they are, in place of all that their feeds had.
+
+        `check` is shown the entries as written, and can raise an error to keep the old ones.
+        """
+        spark, number = entries.sparkSession, self._version + 1
+        writer = _conform(entries, _ENTRIES).write.option("maxRecordsPerFile", rows_per_file)
+        with self._folder.publish(number) as draft:
+            writer.partitionBy(*FEED).parquet(table_path(draft, "entries"))
+            check(_named(spark.read.schema(_ENTRIES).parquet(table_path(draft, "entries"))))
+            new = _named(_file_sizes(spark, draft)).withColumn("version", F.lit(number))
+            sizes = as_stored(self._sizes().join(new, FEED, "left_anti").unionByName(new))
+            tables = {merged_name("sizes", 0): sizes, "rewritten": new.select(*FEED).distinct()}
+            write_tables(spark, draft, {name: rows.write for name, rows in tables.items()})
+        self._version = number
+
+    def _stored_entries(self) -> DataFrame:
+        if not self._holding("rewritten"):
+            return _named(self._folder.read_table("entries", _ENTRIES, self._holding("entries")))
+        # One row per feed says which of its folders still count, so the others are never opened.
+        feeds = self._sizes().groupBy(*FEED).agg(F.collect_set("version")).collect()
+        numbers = sorted({number for _, _, versions in feeds for number in versions})
+        since = per_feed({(branch, source): min(versions) for branch, source, versions in feeds})
+        entries = _named(self._folder.read_table("entries", _ENTRIES, numbers))
+        return entries.where(F.col("version") >= since)
+
+    def _sizes(self) -> DataFrame:
+        return _named(self._folder.read_growing("sizes", _SIZES, self._version))
 
     def _holding(self, table: str) -> list[int]:
-        return sorted(set(self._folder.holding(table)) & set(self._versions))
+        return [number for number in self._folder.holding(table) if number <= self._version]
+
+
+def per_feed(values: Mapping[tuple[str, str], int]) -> Column:
+    """The value for the row's feed, or null. A filter on it skips the files of other feeds."""
+    feeds = [F.array(F.lit(branch), F.lit(source)) for branch, source in values]
+    place = F.array_position(F.array(*feeds).cast("array<array<string>>"), F.array(*FEED))
+    return F.get(F.lit(list(values.values())).cast("array<bigint>"), place.cast("int") - 1)
+
+
+def _named(rows: DataFrame) -> DataFrame:
+    """A partition folder cannot tell an empty name from a null, and feeds are never null."""
+    return rows.fillna("", FEED)
+
+
+def _count_rows(root: str) -> Callable[..., Column]:
+    @F.arrow_udf("bigint")
+    def count_rows(paths: pa.Array, lengths: pa.Array) -> pa.Array:
+        system, base = arrow_location(root)
+
+        def in_footer(path: str, length: int) -> int | None:
+            try:
+                with system.open_input_file(f"{base}/{path}") as file:
+                    return pq.read_metadata(file).num_rows if file.size() == length else None
+            except (OSError, pa.ArrowInvalid):
+                return None
+
+        return pa.array(map(in_footer, paths.to_pylist(), lengths.to_pylist()), pa.int64())
 
-    def _table(self, table: str, schema: str) -> DataFrame:
-        rows = self._folder.read_table(table, schema, self._holding(table))
-        # A partition folder cannot tell an empty name from a null, and feeds are never null.
-        return rows.fillna("", FEED)
+    return count_rows
 
 
-def _file_sizes(spark: SparkSession, entries_dir: str) -> DataFrame:
+def _file_sizes(spark: SparkSession, draft: str) -> DataFrame:
     schema = f"{FILE_SCHEMA}, branch string, source string"
-    files = spark.read.load(entries_dir, "binaryFile", schema)
-    return files.selectExpr(*FEED, *_FILE_AND_LENGTH).hint("rebalance")
+    files = spark.read.load(table_path(draft, "entries"), "binaryFile", schema)
+    return files.selectExpr(*FEED, *_FILE_AND_LENGTH)
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:

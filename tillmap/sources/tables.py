@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmap.session import concurrently
-from tillmap.sources.files import exists
+from tillmap.sources.files import ANY_FILE_AGE, exists
 
 _EXPORT_ROW = "row_id bigint, branch string, drop_no int"
 
@@ -82,4 +82,4 @@ def stream_table(
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # Only as a glob may the path of a stream name a single file as well as a folder.
     glob = f"{data_dir}/{{{name}}}.parquet"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+    return reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(glob)

@@ -2,9 +2,13 @@
 
 A job writes into a hidden draft and renames it to `version=N`. Readers never see a draft, so a job
 that stops halfway changes nothing. Published versions are never altered or removed.
+
+A table may also grow by a few rows with each version. So that its readers need not open them all,
+every eighth version holds the rows of the last eight, every 64th those of the last 64, and so on.
 """
 
 import logging
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -16,6 +20,8 @@ from pyspark.sql.types import StructType
 from tillmap.session import concurrently
 from tillmap.sources import files
 
+MERGE_EVERY = 8
+
 _PREFIX = "version="
 
 _log = logging.getLogger(__name__)
@@ -64,20 +70,61 @@ class VersionedFolder:
 
     def holding(self, table: str) -> list[int]:
         """The versions that have a table of this name."""
-        numbers = self.numbers()
-        for number in set(numbers) - set(self._contents):
-            self._contents[number] = files.child_names(self.spark, self.path(number))
-        return [number for number in numbers if f"table={table}" in self._contents[number]]
+        found = files.matching(self.spark, self.root, table_path(f"{_PREFIX}*", table))
+        return sorted(int(path.split("/")[-2].removeprefix(_PREFIX)) for path in found)
 
     def read_table(self, table: str, schema: str, numbers: list[int]) -> DataFrame:
         """The table's rows in the given versions, each with its `version`."""
-        declared = StructType.fromDDL(f"{schema}, version bigint")
-        if not numbers:
+        return self._read([table_path(self.path(number), table) for number in numbers], schema)
+
+    def read_growing(self, table: str, schema: str, last: int, first: int = 0) -> DataFrame:
+        """The rows that versions `first` to `last` added to a table, each with its `version`."""
+        return self._read(self.runs(table, last, first), schema)
+
+    def runs(self, table: str, last: int, first: int = 0) -> list[str]:
+        """The few folders that between them hold what `read_growing` returns."""
+        paths, names = [], re.compile(rf"table={table}(?:_since_([0-9]+))?")
+        while last >= first:
+            if last not in self._contents:
+                self._contents[last] = files.child_names(self.spark, self.path(last))
+            for run in filter(None, map(names.fullmatch, self._contents[last])):
+                paths.append(f"{self.path(last)}/{run[0]}")
+                last = int(run[1] or last)
+            last -= 1
+        return paths
+
+    def grown(self, table: str, schema: str, rows: DataFrame, number: int) -> tuple[str, DataFrame]:
+        """The name and the content of what version `number` must hold to add `rows` to a table."""
+        span = 1
+        while (number + 1) % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        rows, first = rows.withColumn("added_in", F.lit(number).cast("bigint")), number + 1 - span
+        if span == 1:
+            return table, rows
+        earlier = self.read_growing(table, schema, number - 1, first)
+        return merged_name(table, first), rows.unionByName(as_stored(earlier))
+
+    def _read(self, paths: list[str], schema: str) -> DataFrame:
+        declared = StructType.fromDDL(f"{schema}, added_in bigint, version bigint")
+        if paths:
+            rows = self.spark.read.schema(declared).option("basePath", self.root).parquet(*paths)
+        else:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in declared]
-            return self.spark.range(1).select(blanks).where("false")
-        paths = [table_path(self.path(number), table) for number in numbers]
-        rows = self.spark.read.schema(declared).option("basePath", self.root).parquet(*paths)
-        return rows.select(declared.names)
+            rows = self.spark.range(1).select(blanks).where("false")
+        # Only a merged run needs `added_in`, and without it a filter on versions skips folders.
+        merged = any("_since_" in path.rpartition("/")[2] for path in paths)
+        version = "nvl(added_in, version) AS version" if merged else "version"
+        return rows.selectExpr(*declared.names[:-2], version)
+
+
+def merged_name(table: str, first: int) -> str:
+    """The name under which a version holds all of a growing table's rows since version `first`."""
+    return f"{table}_since_{first}"
+
+
+def as_stored(rows: DataFrame) -> DataFrame:
+    """Rows of `read_growing`, ready to be written again without losing their version."""
+    return rows.withColumnRenamed("version", "added_in")
 
 
 def write_tables(spark: SparkSession, draft: str, writers: dict[str, DataFrameWriter]) -> None:
@@ -111,5 +158,11 @@ def latest_output(spark: SparkSession, output_dir: str) -> str:
     return VersionedFolder(spark, output_dir).latest()
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The newest version in `path` if it is a job's output folder, or else `path` itself."""
+    published = files.matching(spark, path, f"{_PREFIX}[0-9]*")
+    return latest_output(spark, path) if published else path
+
+
 def table_path(version_folder: str, table: str) -> str:
     return f"{version_folder}/table={table}"

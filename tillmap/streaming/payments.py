@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmap.functions.money import MONEY
-from tillmap.operators.joins import null_safe_join
+from tillmap.operators.joins import join_every_match, null_safe_join
 from tillmap.plans.payments.cleaning import order_headers
 from tillmap.plans.payments.export_audits import value_errors
-from tillmap.plans.payments.ingest import find_exports, numbered_drops, refresh_from_files
+from tillmap.plans.payments.ingest import find_exports, list_csv_files, refresh_from_files
 from tillmap.plans.payments.ledger_reports import DAY_TOTALS, daily_totals
-from tillmap.plans.payments.providers import EXPORT_SUFFIX, ORDERS_SUFFIX
-from tillmap.sources.files import FILE_SCHEMA, file_versions, list_names, with_names
+from tillmap.plans.payments.providers import EXPORT_SUFFIX
+from tillmap.sources.files import ANY_FILE_AGE, FILE_SCHEMA
+from tillmap.sources.folders import Folder
 from tillmap.sources.ledger import AMOUNTS, DAY_FEED, FEED_DAY, Ledger
 from tillmap.sources.scratch import materialize
 from tillmap.streaming.tables import StreamTables, Table, maintain_tables, start_batches
@@ -66,17 +67,23 @@ def ingest_drops(
         FILE_SCHEMA,
         recursiveFileLookup=True,
         pathGlobFilter=f"*{EXPORT_SUFFIX}",
-        # By default a file a week older than the newest is passed over, as a copied one may be.
-        maxFileAge="36500d",
+        **ANY_FILE_AGE,
     )
+    # A file stream never announces a hidden name. A tick gives every trigger a batch all the same,
+    # in which such files are taken from the folder's listing.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    file_key = Folder(spark, drop_dir).file_key("_metadata.file_path").alias("file_key")
+    announced = arrivals.select(file_key).union(ticks.selectExpr("bigint(NULL)"))
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        arrived = with_names(batch, drop_dir)
-        orders = list_names(spark, drop_dir, f"*{ORDERS_SUFFIX}")
-        exports = numbered_drops(find_exports(feeds, arrived, orders, shared_orders=True))
+        listing = list_csv_files(spark, drop_dir)
+        silent = F.expr("hidden OR size = 0")
+        arrived = listing.where(~silent).join(batch, "file_key", "left_semi")
+        arrived = arrived.unionByName(listing.where(silent))
+        exports = find_exports(feeds, arrived, listing, shared_orders=True)
         refresh_from_files(exports, drop_dir, Ledger(spark, ledger_dir))
 
-    return start_batches(file_versions(arrivals), checkpoint_dir, refresh, interval)
+    return start_batches(announced, checkpoint_dir, refresh, interval)
 
 
 def keep_daily_totals(
@@ -116,9 +123,11 @@ def match_orders(
         new_payments = rows.where("row_id IS NOT NULL").select(payments.columns)
         new_orders = rows.where("row_id IS NULL").select(headers.columns)
         all_orders = tables.read(_ORDERS, only=new_payments).unionByName(new_orders)
-        matches = null_safe_join(new_payments, all_orders, _ORDER).unionByName(
-            null_safe_join(tables.read(_PAYMENTS, only=new_orders), new_orders, _ORDER)
+        old_payments = tables.read(_PAYMENTS, only=new_orders)
+        matches = join_every_match(new_payments, all_orders, _ORDER).unionByName(
+            join_every_match(old_payments, new_orders, _ORDER)
         )
+        matches = matches.where("order_row_id IS NOT NULL")
         return {_PAYMENTS: new_payments, _ORDERS: new_orders, MATCHES: matches}
 
     both = payments.unionByName(headers, allowMissingColumns=True)

@@ -6,7 +6,8 @@ version and changes nothing.
 
 No row is ever too late for these jobs, so no watermark could bound their state, and a state store
 would send all rows of a hot key to one task. State that grows with the data therefore lies in these
-Parquet tables, where a batch is aggregated first and meets it in an ordinary, splittable join.
+Parquet tables, where a batch is aggregated first and meets it in an ordinary, splittable join. When
+versions are merged, their rows are sorted by key and only the latest of each upserted key is kept.
 """
 
 import logging
@@ -19,10 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmap.operators.joins import rows_with_keys
 from tillmap.sources.scratch import materialize, scratch_scope
-from tillmap.sources.versions import VersionedFolder, write_tables
-
-# After this many batches an upserted table is written out in full, so that reads stay short.
-SNAPSHOT_EVERY = 32
+from tillmap.sources.versions import VersionedFolder, as_stored, write_tables
 
 _log = logging.getLogger(__name__)
 
@@ -39,10 +37,6 @@ class Table:
     keys: Sequence[str] = ()
     upsert: bool = False
 
-    @property
-    def snapshot(self) -> str:
-        return f"{self.name}_snapshot"
-
 
 class StreamTables:
     """The tables of one streaming job, as of its last finished batch."""
@@ -52,11 +46,12 @@ class StreamTables:
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or `only` those whose keys occur in the given rows."""
-        rows = self._history(table)
-        if only is not None and self._folder.numbers():
+        last = max(self._folder.numbers(), default=-1)
+        rows = self._folder.read_growing(table.name, table.schema, last)
+        if only is not None and last >= 0:
             wanted = materialize(only.select(*table.keys).distinct())
-            rows = rows_with_keys(rows, wanted)
-        return _latest(rows, table)
+            rows = materialize(rows_with_keys(rows, wanted))
+        return _latest(as_stored(rows), table).drop("added_in")
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id in self._folder.numbers()
@@ -65,22 +60,14 @@ class StreamTables:
         """Publish a batch's new rows for all of its tables at once."""
         writers = {}
         for table, rows in changes.items():
-            name = table.name
-            if table.upsert and (batch_id + 1) % SNAPSHOT_EVERY == 0:
-                rows = self._history(table).unionByName(rows.withColumn("version", F.lit(batch_id)))
-                name, rows = table.snapshot, _latest(rows, table)
+            name, rows = self._folder.grown(table.name, table.schema, rows, batch_id)
+            if name != table.name:
+                order = dict.fromkeys([*table.keys, *rows.columns])
+                rows = _latest(rows, table).repartitionByRange(*order)
             writers[name] = (rows.sortWithinPartitions(table.keys[0]) if table.keys else rows).write
         with self._folder.publish(batch_id) as draft:
             write_tables(self._folder.spark, draft, writers)
 
-    def _history(self, table: Table) -> DataFrame:
-        snapshot = self._folder.holding(table.snapshot)[-1:]
-        since = [n for n in self._folder.holding(table.name) if n > max(snapshot, default=-1)]
-        rows = self._folder.read_table(table.name, table.schema, since)
-        if snapshot:
-            rows = rows.union(self._folder.read_table(table.snapshot, table.schema, snapshot))
-        return rows
-
 
 def start_batches(
     stream: DataFrame,
@@ -123,8 +110,7 @@ def maintain_tables(
 
 
 def _latest(rows: DataFrame, table: Table) -> DataFrame:
-    columns = rows.drop("version").columns
-    if table.upsert:
-        values = [name for name in columns if name not in table.keys]
-        rows = rows.groupBy(*table.keys).agg(*[F.max_by(v, "version").alias(v) for v in values])
-    return rows.select(columns)
+    if not table.upsert:
+        return rows
+    values = [F.max_by(name, "added_in").alias(name) for name in rows.drop(*table.keys).columns]
+    return rows.groupBy(*table.keys).agg(*values).select(rows.columns)
