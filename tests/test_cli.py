@@ -11,6 +11,7 @@ from tests.support.exports import NORTH, paypal, stored_days
 from tests.support.shapes import box, collection, feature, polygon, ring
 from tests.support.tables import write_files
 from tillmap.cli import FILES_SET_ASIDE, LEDGER_REPORTS, main
+from tillmap.plans.maps.map_exports import read_map_collections
 
 DENTED = ring((0, 0), (0.5, -0.0005), (1, 0), (1, 1), (0, 1))
 MAP_FILES = {
@@ -63,6 +64,7 @@ def test_a_ledger_from_import_to_export(spark, run, tmp_path):
     assert stored_days(spark, ledger_dir) == [5, 6, 7]
     assert run("ledger-status --ledger {0}/ledger") == FILES_SET_ASIDE
     assert run(f"backfill {refresh}") == 0
+    assert run("compact-ledger --ledger {0}/ledger") == 0
 
     run("export-ledger --ledger {0}/ledger --output {0}/csv")
     records = [f"2024-10-0{day},Purchase,INV-{day},Ann,10.00,-1.00,9.00\n" for day in (4, 5, 6, 7)]
@@ -112,6 +114,31 @@ def test_the_territory_map_keeps_geometry_and_null_properties(run, tmp_path):
     assert [other["properties"][name] for name in ("loc_pid", "color")] == [None, "rgba(0,0,0,0)"]
 
 
+def test_each_lga_gets_a_whole_collection_in_both_layers(spark, run, tmp_path):
+    opening = '"properties": {'
+    files = {name: text.replace(opening, f'{opening}"id": 7, ') for name, text in MAP_FILES.items()}
+    files["report.csv"] += "Vespa,2,NSW,2000\nvespa,3,NSW,2000\n"
+    settings = " --lists {0}/lists.csv --brands bmw vespa --colors vespa=mint --all-properties"
+    run(CUSTOMER_MAPS.replace("customer-maps", "map-collections") + settings, files)
+    found = rows_of(read_map_collections(spark, str(tmp_path / "out")).drop("file_name"))
+    assert [row[:-1] for row in found] == [
+        ("customers", "AT THE DENT", 2, 1, "#0166B1|mint", 0, -0.0005, 1, 1),
+        ("customers", "EAST", 1, 0, "lightgrey", 5, 0, 6, 1),
+        ("territories", "AT THE DENT", 1, 1, "rgba(0,0,0,0)", 0, -0.0005, 1, 1),
+        ("territories", "EAST", 1, 0, "rgba(0,0,0,0)", 5, 0, 6, 1),
+    ]
+    dent, east, territory, _ = (json.loads(row[-1])["features"] for row in found)
+    assert [each["id"] for each in dent] == ["0", "1"] and east[0]["properties"]["postcode"] is None
+    assert territory[0]["properties"].items() >= {"id_left": "7", "id_right": "7"}.items()
+
+
+def test_long_reports_are_given_in_full(spark, run, tmp_path, capsys):
+    files = {"feeds.csv": "branch,source\n"} | {f"new/{n}.csv": "" for n in range(150)}
+    run("check-uploads --feeds {0}/feeds.csv --input {0}/new --report-dir {0}/report", files)
+    assert capsys.readouterr().out.count(".csv,unrecognised") == 150
+    assert spark.read.parquet(str(tmp_path / "report/version=0")).count() == 150
+
+
 def test_loading_files_reports_the_unusable_ones(run):
     files = {"in/a.csv": "a\n1", "in/a.json": "{"}
     assert run("load-csv --input {0}/in --output {0}/cells", files) == 0

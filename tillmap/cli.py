@@ -1,20 +1,24 @@
 """Run the jobs from a shell or a scheduler: `python -m tillmap COMMAND --help`."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmap.functions.dates import LEDGER_DATE_FORMATS
 from tillmap.operators.spatial.simplify import TOLERANCE
 from tillmap.plans import uploads
-from tillmap.plans.maps import map_exports
+from tillmap.plans.maps import map_exports, reissues
 from tillmap.plans.maps.owners import BRANDS, STATE
 from tillmap.plans.maps.territories import RULES, Territory, TerritoryRules
 from tillmap.plans.payments import (
     buyers,
+    compaction,
     ingest,
     ledger_audits,
     ledger_files,
@@ -28,14 +32,12 @@ from tillmap.sources.csv_reader import read_csv_table
 from tillmap.sources.files import MalformedFileError
 from tillmap.sources.ledger import Ledger
 from tillmap.sources.tables import MissingColumnError
-from tillmap.sources.versions import latest_output, publish_table
+from tillmap.sources.versions import latest_output, publish_table, publish_tables
 from tillmap.streaming.payments import ingest_drops
 
 # The exit status of a run that did its work but had to leave some files aside.
 FILES_SET_ASIDE = 3
 
-_ROWS_SHOWN = 100
-
 LEDGER_REPORTS = {
     "daily-balance": ledger_reports.daily_balance,
     "monthly-summary": ledger_reports.monthly_summary,
@@ -56,31 +58,32 @@ LEDGER_REPORTS = {
 def import_ledger(spark: SparkSession, args: Namespace) -> None:
     """Load existing CSV ledgers, one per feed, into the stored ledger."""
     history = ledger_files.read_ledger_files(spark, args.input)
-    ledger_files.import_history(spark, history, args.ledger).marks().show(_ROWS_SHOWN)
+    formats = args.date_formats or LEDGER_DATE_FORMATS
+    _print_all(ledger_files.import_history(spark, history, args.ledger, formats).marks())
 
 
 def update_ledgers(spark: SparkSession, args: Namespace) -> int:
     """Append the new rows of each feed's exports, drop by drop."""
     log = ingest.update_ledgers(spark, _feeds(spark, args), args.input, args.ledger)
-    return _summarise(log, trouble="status = 'failed'")
+    return _summarise(log, args.report_dir, trouble="status = 'failed'")
 
 
 def ingest_uploads(spark: SparkSession, args: Namespace) -> int:
     """Append the new rows of folders of uploads that have no order."""
     log = ingest.ingest_uploads(spark, _feeds(spark, args), args.input, args.ledger)
-    return _summarise(log, trouble="status = 'failed'")
+    return _summarise(log, args.report_dir, trouble="status = 'failed'")
 
 
 def check_uploads(spark: SparkSession, args: Namespace) -> int:
     """List the missing, misnamed and unusable uploads without loading anything."""
     report = ingest.check_uploads(spark, _feeds(spark, args), args.input)
-    return _summarise(report, trouble="status != 'ready'")
+    return _summarise(report, args.report_dir, trouble="status != 'ready'")
 
 
 def backfill(spark: SparkSession, args: Namespace) -> int:
     """Upsert numbered drops, to recover the late and corrected payments that a refresh skips."""
     log = ingest.backfill_drops(spark, _feeds(spark, args), args.input, args.ledger)
-    return _summarise(log, trouble="status = 'failed'")
+    return _summarise(log, args.report_dir, trouble="status = 'failed'")
 
 
 def watch_drops(spark: SparkSession, args: Namespace) -> None:
@@ -93,8 +96,17 @@ def watch_drops(spark: SparkSession, args: Namespace) -> None:
 def ledger_status(spark: SparkSession, args: Namespace) -> int:
     """Show each feed's latest payout date, and the files that are still waiting for a repair."""
     ledger = Ledger(spark, args.ledger)
-    ledger.marks().show(_ROWS_SHOWN, truncate=False)
-    return _list_troubles(ledger.rejected_files())
+    marks, rejected = ledger.marks(), ledger.rejected_files()
+    if args.report_dir:
+        marks, rejected = publish_tables(spark, args.report_dir, marks=marks, rejected=rejected)
+    _print_all(marks)
+    return _list_troubles(rejected)
+
+
+def compact_ledger(spark: SparkSession, args: Namespace) -> int:
+    """Rewrite each feed's many small files as a few large ones."""
+    feeds = compaction.compact_ledger(spark, args.ledger, args.rows_per_file)
+    return _summarise(feeds, args.report_dir, trouble="status = 'unreadable_ledger'")
 
 
 def export_ledger(spark: SparkSession, args: Namespace) -> None:
@@ -110,18 +122,32 @@ def ledger_report(spark: SparkSession, args: Namespace) -> None:
 def customer_maps(spark: SparkSession, args: Namespace) -> None:
     """Write the features, customer counts and leading franchises of the customer maps."""
     paths = (args.suburbs, args.lgas, args.postcodes, args.customers, args.output)
-    settings = (args.state, args.brands, args.tolerance, args.feature_lines)
+    settings = (args.state, args.brands, args.tolerance, args.feature_lines, dict(args.colors))
     print(map_exports.export_customer_maps(spark, *paths, *settings))
 
 
 def territory_map(spark: SparkSession, args: Namespace) -> None:
     """Write each locality as a feature in the colour of its sales territory."""
-    lists = read_csv_table(spark, args.lists, {"list_name": "list_name", "place": "place"})
-    inputs = (args.suburbs, args.lgas, lists, args.output)
-    settings = (_rules(args), args.state, args.feature_lines)
+    inputs = (args.suburbs, args.lgas, _lists(spark, args), args.output)
+    settings = (_rules(args), args.state, args.feature_lines, args.all_properties)
     print(map_exports.export_territory_map(spark, *inputs, *settings))
 
 
+def map_collections(spark: SparkSession, args: Namespace) -> None:
+    """Write both maps as one GeoJSON file per LGA, which a map tool opens directly."""
+    inputs = (args.suburbs, args.lgas, args.postcodes, args.customers, _lists(spark, args))
+    looks = (_rules(args), args.state, args.brands, dict(args.colors), args.tolerance)
+    settings = (args.feature_lines, args.all_properties)
+    print(map_exports.export_map_collections(spark, *inputs, args.output, *looks, *settings))
+
+
+def merge_boundaries(spark: SparkSession, args: Namespace) -> int:
+    """Apply reissued suburb files to a stored suburb layer."""
+    merged = reissues.merge_reissues(spark.read.parquet(args.layer), args.input, args.output)
+    _print_all(merged.layer.groupBy("outcome").count())
+    return _list_troubles(merged.problems)
+
+
 def load_csv(spark: SparkSession, args: Namespace) -> int:
     """Load CSV files of any layout into a table of cells."""
     return _list_troubles(uploads.load_csv_cells(spark, args.input, args.output).problems)
@@ -136,7 +162,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     run = all_queries()[args.name]
     settings = vars(args) | {"output_dir": f"{args.output}/files", "rules": _rules(args)}
-    taken = {name: settings[name] for name in inspect.signature(run).parameters if name in settings}
+    wanted = inspect.signature(run).parameters
+    taken = {name: settings[name] for name in wanted if settings.get(name) is not None}
     _publish(run(spark, args.input, **taken), f"{args.output}/result")
 
 
@@ -154,6 +181,11 @@ def _territory(text: str) -> Territory:
     return Territory(name, color)
 
 
+def _brand_color(text: str) -> tuple[str, str]:
+    brand, color = text.split("=", 1)
+    return brand.upper(), color
+
+
 _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see --list-queries"},
     "report": {"choices": list(LEDGER_REPORTS)},
@@ -161,6 +193,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder that gets a new version on each run"},
     "--ledger": {"required": True, "help": "folder of the stored ledger"},
     "--feeds": {"required": True, "help": "CSV file with the headers branch and source"},
+    "--report-dir": {"help": "folder that gets the whole report as Parquet"},
     "--checkpoint": {"required": True, "help": "folder that keeps the stream's progress"},
     "--interval": {"help": "such as '5 minutes'; without it, stop when no file is left"},
     "--suburbs": {"required": True, "help": "GeoJSON file or folder of suburb boundaries"},
@@ -172,6 +205,11 @@ _OPTIONS = {
     "--state": {"default": STATE, "help": "the state on the map (%(default)s)"},
     "--brands": {"default": BRANDS, "nargs": "+", "type": str.upper, "help": "franchises to show"},
     "--tolerance": {"default": TOLERANCE, "type": float, "help": "in degrees (%(default)s)"},
+    "--colors": {"default": [], "nargs": "+", "type": _brand_color, "metavar": "BRAND=COLOR"},
+    "--all-properties": {"action": "store_true", "help": "keep both layers' other properties"},
+    "--date-formats": {"nargs": "+", "metavar": "FORMAT", "help": "such as d/M/yyyy, best first"},
+    "--rows-per-file": {"default": compaction.ROWS_PER_FILE, "type": int, "help": "(%(default)s)"},
+    "--layer": {"required": True, "help": "Parquet table of the suburb boundaries"},
     "--territories": {
         "default": RULES.territories,
         "nargs": "+",
@@ -182,21 +220,26 @@ _OPTIONS = {
 }
 _REFRESH = "--feeds --input --ledger"
 _MAP = "--suburbs --lgas --output --state --feature-lines"
+_CUSTOMERS = "--postcodes --customers --brands --colors --tolerance"
+_TERRITORIES = "--lists --territories --all-properties"
 _COMMANDS = {
-    import_ledger: "--input --ledger",
-    update_ledgers: _REFRESH,
-    ingest_uploads: _REFRESH,
-    check_uploads: "--feeds --input",
-    backfill: _REFRESH,
+    import_ledger: "--input --ledger --date-formats",
+    update_ledgers: f"{_REFRESH} --report-dir",
+    ingest_uploads: f"{_REFRESH} --report-dir",
+    check_uploads: "--feeds --input --report-dir",
+    backfill: f"{_REFRESH} --report-dir",
     watch_drops: f"{_REFRESH} --checkpoint --interval",
-    ledger_status: "--ledger",
+    ledger_status: "--ledger --report-dir",
+    compact_ledger: "--ledger --rows-per-file --report-dir",
     export_ledger: "--ledger --output",
     ledger_report: "report --ledger --output",
-    customer_maps: f"{_MAP} --postcodes --customers --brands --tolerance",
-    territory_map: f"{_MAP} --lists --territories",
+    customer_maps: f"{_MAP} {_CUSTOMERS}",
+    territory_map: f"{_MAP} {_TERRITORIES}",
+    map_collections: f"{_MAP} {_CUSTOMERS} {_TERRITORIES}",
+    merge_boundaries: "--layer --input --output",
     load_csv: "--input --output",
     load_geojson: "--input --output",
-    query: "name --input --output --state --brands --tolerance --territories",
+    query: "name --input --output --state --brands --tolerance --territories --date-formats",
 }
 
 
@@ -224,6 +267,10 @@ def _feeds(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_csv_table(spark, args.feeds, {"branch": "branch", "source": "source"})
 
 
+def _lists(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_csv_table(spark, args.lists, {"list_name": "list_name", "place": "place"})
+
+
 def _rules(args: Namespace) -> TerritoryRules:
     return TerritoryRules(tuple(args.territories))
 
@@ -233,13 +280,23 @@ def _publish(rows: DataFrame, output_dir: str) -> None:
     print(latest_output(rows.sparkSession, output_dir))
 
 
-def _summarise(files: DataFrame, trouble: str) -> int:
-    files.groupBy("status").count().show()
+def _summarise(files: DataFrame, report_dir: str | None, trouble: str) -> int:
+    if report_dir:
+        files = publish_table(files, report_dir)
+    _print_all(files.groupBy("status").count())
     return _list_troubles(files.where(trouble))
 
 
 def _list_troubles(files: DataFrame) -> int:
     if files.isEmpty():
         return 0
-    files.show(_ROWS_SHOWN, truncate=False)
+    _print_all(files)
     return FILES_SET_ASIDE
+
+
+def _print_all(rows: DataFrame) -> None:
+    """Print a table as CSV, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
+    print()

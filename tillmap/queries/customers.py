@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmap.operators.spatial.simplify import TOLERANCE
-from tillmap.plans.maps import customer_maps, geography, models, owners, regions
+from tillmap.plans.maps import customer_maps, geography, hotspots, models, owners, regions
 from tillmap.plans.maps.geography import CROSSWALK
 from tillmap.plans.maps.owners import BRANDS, STATE
 from tillmap.queries.inputs import LAYERS, output_folder, read_report
@@ -105,6 +105,15 @@ def postcode_area_density(spark: SparkSession, data_dir: str, state: str = STATE
     return customer_maps.area_density(*tables, state)
 
 
+def customer_hotspots(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
+    """The postcodes that, with their neighbours, have unusually many or few customers.
+
+    `z_score` is the Getis-Ord statistic of the neighbourhood. Beyond 1.96 it is `hot` or `cold`.
+    """
+    tables = read_tables(spark, data_dir, *LAYERS, "postcodes", "customer_report")
+    return hotspots.customer_hotspots(*tables, state)
+
+
 def unmapped_postcodes(spark: SparkSession, data_dir: str, state: str = STATE) -> DataFrame:
     """The postcodes whose customers are missing from the map, and why.
 

@@ -1,16 +1,24 @@
 """Queries on the raw payment exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmap.functions.money import money_as_double
 from tillmap.plans.payments import backfill, cleaning, export_audits, refresh_audits
+from tillmap.plans.payments.date_formats import (
+    DATE_FORMATS,
+    date_cells,
+    detect_formats,
+    read_detected_dates,
+)
 from tillmap.plans.payments.ledger_files import dated_entries, import_history
 from tillmap.plans.payments.providers import EBAY, PAYPAL, PROVIDERS, SHOPIFY, Provider
 from tillmap.queries.inputs import output_folder, read_exports
 from tillmap.session import concurrently
 from tillmap.sources.scratch import materialize
 from tillmap.sources.tables import read_table, read_tables
-from tillmap.sources.versions import publish_table
+from tillmap.sources.versions import publish_table, publish_tables
 
 
 def clean_ebay_transactions(
@@ -77,7 +85,8 @@ def lost_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def overtaken_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected files that a later drop has moved the mark past, so that they need a backfill.
 
-    The count and dates cover the file's payments that a retry would now skip.
+    The count and dates cover the file's payments that a retry would now skip, and that no later
+    drop has brought again.
     """
     return refresh_audits.overtaken_exports(*_refresh_inputs(spark, data_dir))
 
@@ -98,7 +107,8 @@ def ledger_backfill_merge(
         lambda: _clean(spark, data_dir, f"{folder}/rejected", *PROVIDERS),
     )
     backfill.merge_exports(entries, ledger)
-    return money_as_double(backfill.merge_outcomes(ledger.read()))
+    merged = backfill.merge_outcomes(ledger.read())
+    return money_as_double(merged.withColumn("drop_no", merged["drop_no"].cast("int")))
 
 
 def export_value_errors(
@@ -150,6 +160,24 @@ def fee_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(export_audits.fee_breakdown(read_exports(spark, data_dir, *PROVIDERS)))
 
 
+def date_format_detection(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
+    """The date format of every export and ledger; each row's date is written as read with it.
+
+    The format is the one that reads most of a file's dates. `ambiguous` warns that day and month
+    could be swapped, and `n_other` counts the dates that only another format reads.
+    """
+    history, *tables = read_tables(spark, data_dir, "ledger_history", *[p.table for p in PROVIDERS])
+    cells = date_cells(history, {each.name: table for each, table in zip(PROVIDERS, tables)})
+    files = materialize(detect_formats(cells, date_formats))
+    dates = read_detected_dates(cells, files, date_formats)
+    return publish_tables(spark, output_folder(spark, output_dir), files=files, dates=dates)[0]
+
+
 def _clean(spark: SparkSession, data_dir: str, rejects_dir: str, *providers: Provider) -> DataFrame:
     needs_orders = any(each.needs_orders for each in providers)
     orders = read_table(spark, data_dir, "shopify_orders") if needs_orders else None
