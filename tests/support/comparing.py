@@ -52,4 +52,6 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         expected = connection.sql(statement)
         types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+        assert rows, "two empty results prove nothing"
+        assert_same_rows(result.collect(), rows)
