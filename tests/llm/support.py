@@ -68,6 +68,7 @@ def edit_distance(a: str, b: str) -> int:
 def mistype(text: str, n_edits: int, chance: random.Random, letters: str = "aké") -> str:
     for _ in range(n_edits):
         at = chance.choice([0, len(text), *[chance.randint(0, len(text))] * 3])
-        put, cut = chance.choice([("", 1), (chance.choice(letters), 0), (chance.choice(letters), 1)])
+        letter = chance.choice(letters)
+        put, cut = chance.choice([("", 1), (letter, 0), (letter, 1)])
         text = text[:at] + put + text[at + cut :]
     return text

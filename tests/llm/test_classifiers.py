@@ -17,27 +17,28 @@ def labels_of(spark, rows):
     return labels.selectExpr("*", "toxic AS quality", "'extra' AS label")
 
 
-def held_out_recalls(spark, scores, data_dir, label):
+def held_out_recalls(spark, query, data_dir, label):
     """The shares of the held-out zeros and ones that were predicted rightly."""
-    judged = scores.where("held_out").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
-    judged = judged.toPandas()
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    judged = query(spark, data_dir).where("held_out").join(labels, "doc_id").toPandas()
     return (judged["predicted"] == judged[label]).groupby(judged[label]).mean()
 
 
 def test_held_out_toxic_documents_are_caught(spark, large_dir):
-    recalls = held_out_recalls(spark, queries.toxicity_scores(spark, large_dir), large_dir, "toxic")
+    recalls = held_out_recalls(spark, queries.toxicity_scores, large_dir, "toxic")
     assert recalls[0] > 0.97 and recalls[1] > 0.9
 
 
 def test_held_out_junk_is_told_from_prose(spark, large_dir):
-    recalls = held_out_recalls(spark, queries.quality_scores(spark, large_dir), large_dir, "quality")
+    recalls = held_out_recalls(spark, queries.quality_scores, large_dir, "quality")
     assert recalls[0] > 0.9 and recalls[1] > 0.97
 
 
 def test_an_unlisted_insult_is_learnt_and_found_at_the_end_of_any_text(spark):
     # "Grobnik" is an insult made up for the test.
     rows = [(at, prose(at, 10 + at % 40) + " grobnik" * (at % 4 == 0)) for at in range(100, 400)]
-    labels = labels_of(spark, [(1, 0), (2, None), (None, 1), *[(at, int(at % 4 == 0)) for at, _ in rows]])
+    given = [(at, int("grobnik" in text)) for at, text in rows]
+    labels = labels_of(spark, [*given, (1, 0), (2, None), (None, 1)])
     model = fit_toxicity_model(documents(spark, rows + ODD_ROWS), labels, Training(trees=4))
     toxic = [(50, "GR0BNIK!"), (51, f"{prose(1, 50_000)} grobnik")]
     scores = model.score(documents(spark, ODD_ROWS + toxic)).collect()
@@ -77,7 +78,8 @@ def test_quality_scores_are_the_posterior_of_two_gaussians(spark):
 
 def test_odd_rows_get_a_quality_score(spark):
     measured = document_statistics(documents(spark, ODD_ROWS))
-    model = fit_quality_model(measured, labels_of(spark, [(1, 0), (4, 0), (6, 1), (7, 1), (2, None)]))
+    labels = labels_of(spark, [(1, 0), (4, 0), (6, 1), (7, 1), (2, None)])
+    model = fit_quality_model(measured, labels)
     scores = measured.select("doc_id", model.score()).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[2] < 0.5 < dict(scores)[6]

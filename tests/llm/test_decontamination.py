@@ -1,8 +1,10 @@
+import re
+
 import numpy as np
 import pytest
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
-from tests.support.comparing import duckdb_over, rows_of
+from tests.support.comparing import assert_matches_sql, rows_of
 from tillmap.llm import queries
 from tillmap.llm.bloom import BloomFilter
 from tillmap.llm.decontamination import drop_contaminated, flag_contaminated
@@ -25,7 +27,7 @@ CASES = {
     "last name slipped": ORIGINAL.replace("does Ann", "does Tom"),
     "long excerpt": " ".join(PASSAGE.split()[10:23]),
     "short excerpt": " ".join(PASSAGE.split()[10:22]),
-    "interrupted": " ".join(word + " um" * (at % 8 == 7) for at, word in enumerate(PASSAGE.split())),
+    "interrupted": re.sub(r"(\w+ ){8}", r"\g<0>um ", PASSAGE),
     "figures": "9 8 7 6 5 4 3 2 1 " * 20,
     "stutter": "the " * 200,
 }
@@ -38,7 +40,7 @@ def benchmark(spark):
 
 
 def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark):
-    rows = [(at, f"{prose(at, 5)}. {text} {prose(9, 5)}") for at, text in enumerate(CASES.values(), 2)]
+    rows = enumerate([f"{prose(8, 5)}. {text} {prose(9, 5)}" for text in CASES.values()], 2)
     found = by_id(flag_contaminated(documents(spark, rows), benchmark))
     leaks = {
         name: (found[at].item_ids, found[at].reparameterised)
@@ -58,10 +60,9 @@ def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark):
 
 
 def test_the_flagged_documents_are_those_that_contain_an_item(spark, medium_dir):
-    with duckdb_over(medium_dir) as connection:
-        expected = connection.sql(queries.VERBATIM_LEAKS_SQL).fetchall()
     flagged = queries.benchmark_contamination(spark, medium_dir).where("contaminated")
-    assert expected and set(rows_of(flagged.selectExpr("doc_id", "explode(item_ids)"))) == {*expected}
+    leaks = flagged.selectExpr("doc_id", "explode(item_ids) AS item_id")
+    assert_matches_sql(leaks, queries.VERBATIM_LEAKS_SQL, medium_dir)
 
 
 def test_odd_rows_are_judged_one_by_one(spark, benchmark):

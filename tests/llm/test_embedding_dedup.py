@@ -69,7 +69,8 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], 1)]])
 def test_tiny_tables(spark, rows):
-    assert rows_of(embedding_classes(spark.createDataFrame(rows, SCHEMA))) == [(1, 0, 1, True)] * len(rows)
+    found = embedding_classes(spark.createDataFrame(rows, SCHEMA))
+    assert rows_of(found) == [(1, 0, 1, True)] * len(rows)
 
 
 def test_the_sample_table_gets_the_links_of_brute_force(spark, medium_dir):

@@ -35,7 +35,8 @@ def test_close_lines_always_meet_under_a_segment(max_edits):
     _, segments, probes = segment_keys(pa.array(texts), max_edits, least)
     listed = [set(keys) for keys in segments.to_pylist()]
     sought = [own.union(keys) for own, keys in zip(listed, probes.to_pylist())]
-    assert all(listed[at] & sought[at + 1] or listed[at + 1] & sought[at] for at in range(0, 10_000, 2))
+    for at in range(0, len(texts), 2):
+        assert listed[at] & sought[at + 1] or listed[at + 1] & sought[at]
 
 
 def test_classes_in_crowded_buckets_are_those_of_brute_force(spark):

@@ -35,7 +35,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
     assert (set_sketch.merge(a, b) == union).all() and (set_sketch.merge(a, empty) == a).all()
 
 
-@pytest.mark.parametrize("only_a, both, only_b", [(1, 8, 1), (0, 400, 100), (70, 20, 10), (0, 1, 0)])
+@pytest.mark.parametrize(
+    "only_a, both, only_b", [(1, 8, 1), (0, 400, 100), (70, 20, 10), (0, 1, 0)]
+)
 def test_the_estimate_is_unbiased_and_at_least_as_sharp_as_minhash(only_a, both, only_b):
     elements = np.random.default_rng(1).integers(1 << 62, size=(500, only_a + both + only_b))
     a, b = sketches(*elements[:, : only_a + both]), sketches(*elements[:, only_a:])
@@ -60,7 +62,8 @@ def test_classes_in_crowded_buckets_are_those_of_brute_force(spark):
 
 
 def test_words_case_and_the_threshold_itself(spark):
-    texts = ["a b c d e", "A\tb\r\nc  d\x0be f", "a b c", "É x", "é x", "x y", "x y", "Solo", "solo "]
+    texts = ["a b c d e", "A\tb\r\nc  d\x0be f", "a b c"]
+    texts += ["É x", "é x", "x\u00a0y", "x y", "Solo", "solo "]
     found = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(shingle_words=2))
     assert rows_of(found) == brute_force(enumerate(texts), 2)
     assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(1, 0), (8, 7)]

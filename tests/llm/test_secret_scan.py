@@ -66,7 +66,7 @@ def test_nested_layers_are_unwrapped_and_mapped_into_their_encoding(spark):
 
 
 def test_spans_cover_just_the_secret(spark):
-    partly, wide = quote(quote(ASSIGNMENT)), "Ａ​" + KEY[1:]
+    partly, wide = quote(quote(ASSIGNMENT)), "Ａ\u200b" + KEY[1:]
     padded = f"{'x' * 50} {KEY}. {'y' * 50}".encode()
     inline, mailed = base64.urlsafe_b64encode(padded).decode(), base64.encodebytes(padded).decode()
     texts = [f"%20 {partly}&a", f"a {wide} b", f"a.org/p/{inline} {inline}", mailed, f"%20{KEY}"]

@@ -1,7 +1,6 @@
 import hashlib
 
 import pyarrow as pa
-import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st

@@ -22,7 +22,7 @@ from tillmap.llm.token_files import read_token_files, write_token_files
 TOKENIZER_FILE = vocabulary_file(queries.BYTE_TOKENIZER)
 LIBRARY = Tokenizer.from_file(TOKENIZER_FILE)
 CACHING = word_cache.CachingTokenizer(Path(TOKENIZER_FILE).read_text())
-AWKWARD = [*" \n\t.,!'s1aé×÷  \x1c", "'ll", "  ", "<|endoftext|>"]
+AWKWARD = [*" \n\t.,!'s1aé×÷\u00a0\u2003\x1c", "'ll", "  ", "<|endoftext|>"]
 
 
 def expected_rows(rows):

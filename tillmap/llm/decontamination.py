@@ -50,9 +50,9 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row for each `document` (a `document_key`) and each `item_id` that it holds.
 
-    `benchmark` has `item_id` and `text`. Items with equal texts count as the one with the lowest id,
-    and an item shorter than a window matches nothing. `coverage` is the share of the item's tokens
-    that were found, and `reparameterised` says that some slot had another value.
+    `benchmark` has `item_id` and `text`. Items with equal texts count as the one with the lowest
+    id, and an item shorter than a window matches nothing. `coverage` is the share of the item's
+    tokens that were found, and `reparameterised` says that some slot had another value.
     """
     items = benchmark.groupBy(whole_text().alias("text"))
     items = items.agg(F.min("item_id").cast("long").alias("item_id"))

@@ -1,8 +1,9 @@
 """Groups of embeddings that point in nearly the same direction, found by product quantisation.
 
-Every distinct vector is listed in one inverted list and probes the nearest few. Table lookups on the
-members' codes rule out most pairs, and the rest are ranked by their exact cosine. A crowded list is
-cut into a grid of tiles, and a tile gives out link counts and a spanning forest, never pairs.
+Every distinct vector is listed in one inverted list and probes the nearest few. Table lookups on
+the members' codes rule out most pairs, and the rest are ranked by their exact cosine. A crowded
+list is cut into a grid of tiles, and a tile gives out link counts and a spanning forest, never
+pairs.
 """
 
 import math
@@ -58,7 +59,8 @@ def embedding_classes(
     `component_id` is the lowest id that links reach, and that vector is `kept`.
 
     A vector links with nothing if it is null, empty or zero, has a null or infinite or NaN
-    component, or lacks a label or an id. A repeated row is one vector and gets one result each time.
+    component, or lacks a label or an id. A repeated row is one vector and gets one result each
+    time.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     usable = vectors.where(_USABLE).withColumn("digest", _digest("label, embedding"))

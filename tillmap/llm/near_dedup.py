@@ -1,8 +1,8 @@
 """Groups of documents whose word shingles mostly overlap, found with SetSketch registers.
 
 1. Every text is sketched. One document stands for all exact copies of a text.
-2. Documents that agree in a whole band of registers, and whose estimated similarity is not far below
-   the threshold, are gathered into neighbourhoods. Only sketches are shuffled for that.
+2. Documents that agree in a whole band of registers, and whose estimated similarity is not far
+   below the threshold, are gathered into neighbourhoods. Only sketches are shuffled for that.
 3. Within a neighbourhood, every link is confirmed on the two full sets.
 """
 

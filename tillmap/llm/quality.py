@@ -1,7 +1,8 @@
 """A quality classifier: regularised quadratic discriminant analysis of document statistics.
 
 Good prose is a narrow cloud in the space of these statistics, and junk of all kinds a wide one
-around it. One Gaussian per class captures that, where no linear boundary could (Friedman, JASA 1989).
+around it. One Gaussian per class captures that, where no linear boundary could (Friedman, JASA
+1989).
 """
 
 import math

@@ -1,9 +1,9 @@
 """A second index for lines that fill in one template, and so all share their long segments.
 
-Each edit spoils at most a few of a line's short substrings, its grams. If all lines rank their grams
-in one order, two close lines therefore have a gram in common among their first few (Xiao, Wang and
-Lin, VLDB 2008). Any order would be right. Putting rare grams first lists a line under what was
-filled in and not under the template.
+Each edit spoils at most a few of a line's short substrings, its grams. If all lines rank their
+grams in one order, two close lines therefore have a gram in common among their first few (Xiao,
+Wang and Lin, VLDB 2008). Any order would be right. Putting rare grams first lists a line under what
+was filled in and not under the template.
 """
 
 from collections.abc import Iterator

@@ -1,8 +1,8 @@
 """Finding credentials in texts, under any number of layers of encoding.
 
-A worklist starts with the text. Each entry is scanned, and whatever one decoding step makes of it is
-added unless it has been seen, until nothing new comes up. Findings are mapped back, layer by layer,
-to the characters of the text that encode them.
+A worklist starts with the text. Each entry is scanned, and whatever one decoding step makes of it
+is added unless it has been seen, until nothing new comes up. Findings are mapped back, layer by
+layer, to the characters of the text that encode them.
 """
 
 import re
@@ -45,9 +45,10 @@ def scan_secrets(
 ) -> DataFrame:
     """For every row, the `keep` columns, the `findings` in its whole text, and `complete`.
 
-    A finding has a `kind` of `RULES`, a `start` and exclusive `end` in code points, and the `layers`
-    that wrapped it, outermost first. Those without layers are the leftmost non-overlapping matches
-    of each kind in the text itself. Findings are distinct, and sorted by start, kind and end.
+    A finding has a `kind` of `RULES`, a `start` and exclusive `end` in code points, and the
+    `layers` that wrapped it, outermost first. Those without layers are the leftmost non-overlapping
+    matches of each kind in the text itself. Findings are distinct, and sorted by start, kind and
+    end.
 
     A decompression bomb has no end, so the layers of a text may come to `max_decoded` characters
     plus 16 times its length. If there is more, `complete` is false: treat that text as unsafe.

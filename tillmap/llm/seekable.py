@@ -1,7 +1,8 @@
 """Files of independent Zstandard frames that end in a seek table with a checksum for each frame.
 
 This is the Zstandard seekable format. Just before the table, a skippable frame gives every frame a
-64-bit key. Any Zstandard decoder can read such a file from start to end, and sees the contents only.
+64-bit key. Any Zstandard decoder can read such a file from start to end, and sees the contents
+only.
 """
 
 import struct

@@ -21,14 +21,15 @@ class Kind(IntEnum):
 # English words for amounts.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-    thousand million billion dozen half quarter twice thrice
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion dozen half quarter twice thrice
 """.split()
 
 # Units of length, mass, volume, time, money and angle. A slash separates spellings of one unit.
 UNITS = """
-    mm/millimeter/millimeters/millimetre/millimetres cm/centimeter/centimeters/centimetre/centimetres
-    m/meter/meters/metre/metres km/kilometer/kilometers/kilometre/kilometres inch/inches ft/foot/feet
+    mm/millimeter/millimeters/millimetre/millimetres
+    cm/centimeter/centimeters/centimetre/centimetres m/meter/meters/metre/metres
+    km/kilometer/kilometers/kilometre/kilometres inch/inches ft/foot/feet
     yd/yard/yards mile/miles acre/acres hectare/hectares mph kph
     mg/milligram/milligrams g/gram/grams kg/kilogram/kilograms/kilo/kilos oz/ounce/ounces
     lb/lbs/pound/pounds ton/tons/tonne/tonnes
@@ -40,11 +41,11 @@ UNITS = """
 
 # English words that often open a sentence, and are not names for having a capital.
 SENTENCE_OPENERS = """
-    a after all also an and answer are as assume at before but by calculate can compute determine did
-    do does during each every explain find finally first for from given he her his how however i if in
-    is it its last let my next no not now of on our question she since so solve some suppose that the
-    their then there these they this those to today was we were what when where which while who why
-    will with would write yesterday you
+    a after all also an and answer are as assume at before but by calculate can compute determine
+    did do does during each every explain find finally first for from given he her his how however i
+    if in is it its last let my next no not now of on our question she since so solve some suppose
+    that the their then there these they this those to today was we were what when where which while
+    who why will with would write yesterday you
 """.split()
 
 _OTHER, _LETTER, _DIGIT, _SEPARATOR, _SOLITARY = range(5)

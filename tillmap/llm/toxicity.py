@@ -1,8 +1,8 @@
 """A toxicity classifier: gradient-boosted trees over dense features, calibrated isotonically.
 
-The lexicon behind the features is learnt from the same labels as the trees. So that the trees do not
-take its chance findings for real, each example is read with a lexicon counted without its own fold.
-The calibration likewise sees only scores from trees that were fitted without the example.
+The lexicon behind the features is learnt from the same labels as the trees. So that the trees do
+not take its chance findings for real, each example is read with a lexicon counted without its own
+fold. The calibration likewise sees only scores from trees that were fitted without the example.
 """
 
 from collections.abc import Iterator, Sequence

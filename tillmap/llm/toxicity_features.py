@@ -12,9 +12,9 @@ from tillmap.llm.texts import Characters
 
 # Common English insults and swear words. Those of other languages are learnt from the labels.
 INSULTS = """
-    asshole bastard bitch bullshit clown creep cretin crap disgusting dumb filth fool freak fuck fucking
-    garbage idiot idiots imbecile jerk loser losers moron morons pathetic scum shit stupid trash ugly
-    useless vermin worthless
+    asshole bastard bitch bullshit clown creep cretin crap disgusting dumb filth fool freak fuck
+    fucking garbage idiot idiots imbecile jerk loser losers moron morons pathetic scum shit stupid
+    trash ugly useless vermin worthless
 """.split()
 
 # Second-person pronouns of English, French, German and Spanish.
