@@ -59,6 +59,17 @@ def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark):
     assert found[2].coverage == 1
 
 
+def test_a_stock_phrase_is_no_leak_and_a_family_counts_once(spark):
+    instruction = prose(2, 30)
+    items = [(n, f"{instruction} {prose(100 + n, 3)}") for n in range(60)]
+    names = [prose(n, 1).title() for n in range(60)]
+    items += [(60 + n, ORIGINAL.replace("Tom", name)) for n, name in enumerate(names)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, enumerate([instruction, items[7][1], CASES["refilled"]]))
+    found = rows_of(flag_contaminated(docs, benchmark), "doc_id", "item_ids", "coverage")
+    assert found == [(0, [], 0), (1, [7], 1), (2, [60], 1)]
+
+
 def test_the_flagged_documents_are_those_that_contain_an_item(spark, medium_dir):
     flagged = queries.benchmark_contamination(spark, medium_dir).where("contaminated")
     leaks = flagged.selectExpr("doc_id", "explode(item_ids) AS item_id")

@@ -18,11 +18,11 @@ from tillmap.llm.arrays import SpanHashes, matrix_to_lists
 from tillmap.llm.bloom import BloomFilter
 from tillmap.llm.templates import Kind, Template
 from tillmap.llm.texts import chunks, document_key, whole_text
-from tillmap.sources.scratch import materialize, self_contained
+from tillmap.sources.scratch import materialize, materialize_all, self_contained
 
 _ITEM_WINDOWS = (
     "item struct<item_id: long, version: long>, n_tokens long, item_at long, window long, "
-    "asked array<long>, kinds array<long>"
+    "reading long, asked array<long>, kinds array<long>"
 )
 _DOCUMENT_WINDOWS = (
     "document struct<id: long, version: long>, doc_at long, window long, found array<long>"
@@ -35,13 +35,15 @@ class Overlap:
 
     A document holds an item if one passage has `min_tokens` of it, or all passages together cover
     `min_coverage` of it. A window needs `min_words` different literal words to be evidence at all,
-    or every table of figures would match every other.
+    or every table of figures would match every other. One that stands in over `max_items` items is
+    a stock phrase, such as an instruction: it counts within a passage, but cannot make one alone.
     """
 
     window: int = 6
     min_words: int = 2
     min_tokens: int = 13
     min_coverage: float = 0.7
+    max_items: int = 50
 
 
 @self_contained
@@ -57,16 +59,13 @@ def benchmark_matches(
     items = benchmark.groupBy(whole_text().alias("text"))
     items = items.agg(F.min("item_id").cast("long").alias("item_id"))
     items = items.selectExpr("(item_id, xxhash64(text) AS version) AS item", "text")
-    index = items.mapInArrow(partial(_item_windows, overlap=overlap), _ITEM_WINDOWS)
-    index = materialize(index.distinct())
+    index = materialize(items.mapInArrow(partial(_item_windows, overlap=overlap), _ITEM_WINDOWS))
 
     probe = partial(_document_windows, width=overlap.window, index=BloomFilter.of(index, "window"))
     texts = docs.select(document_key(docs).alias("document"), whole_text().alias("text"))
-    tokens = (
-        texts.mapInArrow(probe, _DOCUMENT_WINDOWS)
-        .join(index, "window")
-        .select("*", F.posexplode(F.arrays_zip("kinds", "asked", "found")).alias("step", "slot"))
-    )
+    windows = _join_windows(texts.mapInArrow(probe, _DOCUMENT_WINDOWS), index, overlap.max_items)
+    slots = F.posexplode(F.arrays_zip("kinds", "asked", "found")).alias("step", "slot")
+    tokens = windows.select("*", slots)
     binding = F.when(F.col("slot.kinds").isin(int(Kind.NAME), int(Kind.UNIT)), F.col("slot"))
     passages = tokens.groupBy("document", "item", "n_tokens", F.expr("doc_at - item_at")).agg(
         F.expr("collect_set(item_at + step) AS covered"),
@@ -133,21 +132,46 @@ def drop_contaminated(
     return docs.join(leaks.hint("shuffle_hash"), same, "left_anti")
 
 
+def _join_windows(hits: DataFrame, index: DataFrame, max_items: int) -> DataFrame:
+    """The documents' windows with the items' equal ones, without multiplying the stock phrases.
+
+    Those are only looked for where a passage has begun. Items that have nothing else come in large
+    families with one template, and the first of each family stands for it.
+    """
+    uses = index.groupBy("window").agg((F.count_distinct("item") > max_items).alias("stock"))
+    if uses.where("stock").isEmpty():
+        return hits.join(index, "window")
+    hits, index = materialize_all(hits, index.join(uses, "window"))
+    template = F.sort_array(F.collect_set("window")).alias("template")
+    items = index.where("reading = 0").groupBy("item")
+    items = items.agg(F.bool_and("stock").alias("stock"), template)
+    firsts = items.where("stock").groupBy("template").agg(F.min("item").alias("item"))
+    index = index.join(firsts, "item", "left")
+    stock = F.expr("stock AND template IS NULL")
+    telling = materialize(hits.join(index.where(~stock), "window"))
+    passages = telling.selectExpr("document", "item", "doc_at - item_at AS shift").distinct()
+    expected = passages.join(index.where(stock), "item")
+    expected = expected.withColumn("doc_at", F.expr("item_at + shift")).drop("shift")
+    return telling.unionByName(expected.join(hits, ["document", "doc_at", "window"]))
+
+
 def _item_windows(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         template = Template(chunk["text"])
         text, position, first = template.windows(overlap.window)
         tokens = first[:, None] + np.arange(overlap.window)
-        for reading in template.readings():
+        for number, reading in enumerate(template.readings()):
             symbols = np.sort(reading[tokens], axis=1)
             is_new_word = (np.diff(symbols, prepend=0) != 0) & ~np.isin(symbols, list(Kind))
-            at = np.flatnonzero(is_new_word.sum(axis=1) >= overlap.min_words)
+            differs = (number == 0) | (template.kind[tokens] == Kind.NAME).any(axis=1)
+            at = np.flatnonzero(differs & (is_new_word.sum(axis=1) >= overlap.min_words))
             yield pa.record_batch(
                 {
                     "item": chunk["item"].take(text[at]),
                     "n_tokens": template.per_text[text[at]],
                     "item_at": position[at],
                     "window": SpanHashes(reading)(first[at], first[at] + overlap.window),
+                    "reading": np.full(len(at), number),
                     "asked": matrix_to_lists(template.value[tokens[at]]),
                     "kinds": matrix_to_lists(template.kind[tokens[at]]),
                 }
