@@ -24,6 +24,7 @@ ITEMS_PER_BLOCK = 512
 # An item fills one place in a block for each time that it has this many bytes, and at least one.
 _BYTES_PER_PLACE = 4096
 _BYTES_AT_ONCE = 2 << 20
+_PAIRS_AT_ONCE = 1 << 16
 
 # Given some items, a matcher returns a test for pairs of their row numbers.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -126,7 +127,7 @@ def _spanning_links(
         # Rows meet a few partners at first and then ever more, as most links are found early.
         root, met = np.arange(len(components)), 0
         while len(seekers := np.flatnonzero(n_partners > met)):
-            step = min(3 * met + 1, 256)
+            step = min(3 * met, _PAIRS_AT_ONCE // len(seekers)) + 1
             n_pairs = np.minimum(n_partners[seekers] - met, step)
             a, b = np.repeat(seekers, n_pairs), ranges(first[seekers] + met, n_pairs)
             apart = root[component[a]] != root[component[b]]
