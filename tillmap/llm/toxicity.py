@@ -27,7 +27,7 @@ from tillmap.sources.scratch import materialize, self_contained
 
 _ENSEMBLES = 3
 _FOLDS = 4 * _ENSEMBLES
-_EXAMPLES_PER_TASK = 10_000
+_EXAMPLES_PER_TASK = 25_000
 
 # Calibration gives many texts one score. This much of the raw score is mixed in to rank them.
 _RAW_SHARE = 0.01
@@ -103,7 +103,9 @@ def fit_toxicity_model(
     schema = "doc_id long, label int, part long, features array<double>"
     described = examples.mapInArrow(partial(_describe_examples, lexicon=lexicon), schema)
     n_tasks = int(sizes.sum()) // _EXAMPLES_PER_TASK + 1
-    described = _as_vectors(materialize(described).coalesce(n_tasks))
+    # In a fixed order the sums round alike, so equally good splits are always chosen alike.
+    described = materialize(described).coalesce(n_tasks).sortWithinPartitions("doc_id")
+    described = _as_vectors(described)
     booster = GBTClassifier(
         maxIter=training.trees,
         maxDepth=training.depth,
