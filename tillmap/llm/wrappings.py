@@ -12,7 +12,7 @@ import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import zstandard
@@ -78,14 +78,19 @@ def unwrap(text: str, limit: int) -> Iterator[Unwrapped]:
 def _substitute(
     text: str, encoding: str, pattern: re.Pattern, replace: Callable[[str], str]
 ) -> Iterator[Unwrapped]:
-    def source(spans: np.ndarray) -> np.ndarray:
+    @cache
+    def origins() -> tuple[np.ndarray, np.ndarray]:
         # Each escape gives at most one character, which takes the place of its first.
         widths = np.ones(len(text), np.int64)
         for escape in pattern.finditer(text):
             widths[escape.start() : escape.end()] = 0
             widths[escape.start()] = len(escape[0]) * len(replace(escape[0]))
-        first, last = np.flatnonzero(widths)[[spans[0], spans[1] - 1]]
-        return np.array([first, last + widths[last]])
+        starts = np.flatnonzero(widths)
+        return starts, starts + widths[starts]
+
+    def source(spans: np.ndarray) -> np.ndarray:
+        starts, ends = origins()
+        return np.array([starts[spans[0]], ends[spans[1] - 1]])
 
     decoded, n_escapes = pattern.subn(lambda escape: replace(escape[0]), text)
     if n_escapes:
