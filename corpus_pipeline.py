@@ -28,12 +28,15 @@ from tillmap.sources.scratch import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that `docs` is labelled with.
 
-    A null `lang` is no obstacle, as only the text is judged. Texts that are null, empty, without
-    letters or in an unknown script go, and so does everything if no row has a `lang` to learn from.
-    Repeated rows stay or go together.
+    A null `lang` is no obstacle, as only the text is judged; if all are null, the languages are
+    learnt from the stored documents. Texts that are null, empty, without letters or in an unknown
+    script go. Repeated rows stay or go together.
     """
     docs = spread(docs)
-    return keep_identified(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        model = fit_language_model(read_table(spark, sf_dir, "documents"))
+    return keep_identified(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
