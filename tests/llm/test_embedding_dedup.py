@@ -20,9 +20,11 @@ def all_links(vectors, labels):
     return (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
 
 
-def test_a_crowd_in_many_tiles_gets_the_links_of_brute_force(spark):
+@pytest.mark.parametrize("n_tight", [0, 150])
+def test_a_crowd_in_many_tiles_gets_the_links_of_brute_force(spark, n_tight):
     chance = np.random.default_rng(0)
-    crowd = chance.normal(size=20) + 0.14 * chance.normal(size=(200, 20))
+    noise = np.where(np.arange(200) < n_tight, 0.001, 0.14)[:, None]
+    crowd = chance.normal(size=20) + noise * chance.normal(size=(200, 20))
     vectors = np.vstack([crowd, chance.normal(size=(150, 20)), crowd[:50], 3 * crowd[:9]])
     vectors, labels = vectors.astype(np.float32), chance.integers(2, size=len(vectors))
     links = all_links(vectors, labels)
@@ -33,21 +35,30 @@ def test_a_crowd_in_many_tiles_gets_the_links_of_brute_force(spark):
     assert links.sum() > 1000 and rows_of(found) == in_order(expected)
 
 
-def test_few_probes_among_many_lists_recall_pairs_at_the_threshold(spark):
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark):
+    embedding = "array(1d, 2d, 3 + id / 1e7) AS embedding"
+    found = embedding_classes(spark.range(100_000).selectExpr("id AS vec_id", embedding, "0 label"))
+    assert rows_of(found.groupBy("n_links", "component_id").count()) == [(99_999, 0, 100_000)]
+
+
+def test_few_probes_among_many_lists_recall_marginal_pairs_and_a_dense_group(spark):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(1500, 64))
-    vectors = np.vstack([vectors, vectors + 0.195 * chance.normal(size=vectors.shape)])
+    group = chance.normal(size=64) + 0.1 * chance.normal(size=vectors.shape)
+    vectors = np.vstack([vectors, vectors + 0.195 * chance.normal(size=vectors.shape), group])
     vectors, labels = vectors.astype(np.float32), np.zeros(len(vectors), int)
     found = embedding_classes(table(spark, vectors, labels), settings=IndexSettings(list_size=5))
     n_links = np.array([row.n_links for row in sorted(found.collect())])
     expected = all_links(vectors, labels).sum(axis=1)
-    assert (n_links <= expected).all() and n_links.sum() >= 0.99 * expected.sum() > 1000
+    assert (n_links <= expected).all()
+    for part in (slice(3000), slice(3000, None)):
+        assert n_links[part].sum() >= 0.99 * expected[part].sum() > 1000
 
 
 def test_codes_rule_out_most_pairs_but_never_a_near_one():
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(1000, 32)) / np.sqrt(32)
-    quantizer = ProductQuantizer.fit(vectors, 1)
+    quantizer = ProductQuantizer.fit(vectors, 1, 0.2)
     near = vectors + 0.03 * chance.normal(size=vectors.shape)
     passed = quantizer.may_be_within(0.2, near, 0, *quantizer.encode(vectors, np.zeros(1000, int)))
     assert passed.diagonal()[np.linalg.norm(near - vectors, axis=1) <= 0.2].all()

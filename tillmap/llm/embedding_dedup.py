@@ -4,6 +4,9 @@ Every distinct vector is listed in one inverted list and probes the nearest few.
 the members' codes rule out most pairs, and the rest are ranked by their exact cosine. A crowded
 list is cut into a grid of tiles, and a tile gives out link counts and a spanning forest, never
 pairs.
+
+Vectors within half the threshold's angle of one pivot are all linked with each other. Such a *core*
+of a crowded list, typically one text embedded over and over, is counted without being compared.
 """
 
 import math
@@ -28,7 +31,9 @@ _USABLE = """
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
 """
 _INDEX = "lists array<long>, codes array<short>, error float"
+_GRID = ["scope", "list_no", "for_core"]
 _ROWS_AT_ONCE = 1024
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -108,30 +113,73 @@ def _search(originals: DataFrame, threshold: float, settings: IndexSettings) ->
     dimensions = ProductQuantizer.padded(dimensions)
     sample = bounded_sample(originals, "node", math.ceil(settings.sample_values / dimensions))
     sample = _unit(_matrix(sample.select("embedding").toArrow()["embedding"], dimensions))
-    quantizer = ProductQuantizer.fit(sample, largest / settings.list_size)
+    quantizer = ProductQuantizer.fit(sample, largest / settings.list_size, _radius(threshold))
 
     encode = partial(_encode, quantizer=quantizer, probes=settings.probes)
     index = materialize(originals.mapInArrow(encode, f"{originals.schema.toDDL()}, {_INDEX}"))
-    entries = index.select("*", F.posexplode("lists").alias("rank", "list_no"))
-    grids = entries.groupBy("scope", "list_no").agg(
-        F.expr(f"ceil(count_if(rank = 0) / {settings.tile_members}) AS member_blocks"),
-        F.expr(f"ceil((count(*) - 1) / {settings.tile_queries}) AS query_blocks"),
-    )
-    grids = materialize(grids.where("member_blocks > 0 AND query_blocks > 0"))
-    as_member, as_query = grid_lines("member_blocks", "query_blocks")
-    as_member = F.when(F.col("rank") == 0, as_member).otherwise(F.array())
+    index, within_cores = _find_cores(index, threshold, settings.tile_members)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, quantizer, threshold)
 
-    return (
-        entries.join(grids, ["scope", "list_no"])
-        .withColumn("tile", F.explode(F.array_union(as_member, as_query)))
-        .withColumn("is_member", F.array_contains(as_member, F.col("tile")))
-        .withColumn("is_query", F.array_contains(as_query, F.col("tile")))
-        .drop("rank", "member_blocks", "query_blocks")
-        .groupBy("scope", "list_no", "tile")
-        .applyInArrow(compare, schema)
+    tiles = _tiles(index, settings).groupBy(*_GRID, "tile")
+    return tiles.applyInArrow(compare, schema).union(within_cores)
+
+
+def _find_cores(index: DataFrame, threshold: float, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The index with `in_core`, and the links within cores in the form that a tile gives."""
+    index = index.withColumn("home", F.col("lists")[0])
+    lists = index.groupBy("scope", "home").agg(
+        F.count("*").alias("n"), F.expr("min_by(node, xxhash64(node)) AS node")
+    )
+    pivots = index.join(lists.where(F.col("n") > crowd), ["scope", "home", "node"], "left_semi")
+    pivots = pivots.dropDuplicates(["scope", "home"])
+    pivots = materialize(pivots.selectExpr("scope", "home", "node AS root", "embedding AS pivot"))
+    if pivots.isEmpty():
+        return index.withColumn("in_core", F.lit(False)), pivots.selectExpr("root", "0L", "root")
+
+    def dot(a: str, b: str) -> Column:
+        products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    norms = F.sqrt(dot("embedding", "embedding")) * F.sqrt(dot("pivot", "pivot"))
+    half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    close = F.nanvl(F.try_divide(dot("embedding", "pivot"), norms), F.lit(0)) >= half_angle
+    index = index.join(pivots, ["scope", "home"], "left")
+    index = materialize(index.withColumn("in_core", close.eqNullSafe(True)).drop("pivot"))
+    cores = index.where("in_core")
+    sizes = materialize(cores.groupBy("root").agg(F.sum("copies").alias("size")))
+    return index.drop("root"), cores.join(sizes, "root").selectExpr("node", "size - copies", "root")
+
+
+def _tiles(index: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Each vector in every `tile` where it `is_member` of the list, `is_query` to it, or both.
+
+    A list has one grid for the members of its core, which do not query it, and one for the others.
+    """
+    cores = index.where("in_core").selectExpr("scope", "home AS list_no", "true AS has_core")
+    entries = (
+        index.select("*", F.explode("lists").alias("list_no"))
+        .join(materialize(cores.distinct()), ["scope", "list_no"], "left")
+        .withColumn("for_core", F.expr("explode(array_compact(array(false, has_core)))"))
+        .withColumn("is_member", F.expr("list_no = home AND in_core = for_core"))
+        .withColumn("is_query", F.expr("NOT (is_member AND for_core)"))
+    )
+    grids = entries.groupBy(*_GRID).agg(
+        F.expr(f"ceil(count_if(is_member) / {settings.tile_members}) AS member_blocks"),
+        F.expr(f"ceil(count_if(is_query) / {settings.tile_queries}) AS query_blocks"),
+        F.expr("count(*) > 1 AS shared"),
+    )
+    grids = materialize(grids.where("shared AND member_blocks > 0 AND query_blocks > 0"))
+    across, down = grid_lines("member_blocks", "query_blocks")
+    as_member = F.when(F.col("is_member"), across).otherwise(F.array())
+    as_query = F.when(F.col("is_query"), down).otherwise(F.array())
+    tiles = entries.join(grids, _GRID)
+    return tiles.withColumn("tile", F.explode(F.array_union(as_member, as_query))).select(
+        *_GRID,
+        *("tile", "node", "copies", "embedding", "lists", "codes", "error"),
+        F.array_contains(as_member, F.col("tile")).alias("is_member"),
+        F.array_contains(as_query, F.col("tile")).alias("is_query"),
     )
 
 
@@ -156,7 +204,7 @@ def _compare(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -> p
     vectors = _matrix(tile["embedding"], quantizer.dimensions)
     norms = np.linalg.norm(vectors, axis=1)
 
-    radius, list_no = math.sqrt(2 - 2 * threshold), tile["list_no"][0].as_py()
+    radius, list_no = _radius(threshold), tile["list_no"][0].as_py()
     near = quantizer.may_be_within(
         radius, _unit(vectors[queries]), list_no, codes[members], error[members]
     )
@@ -177,6 +225,11 @@ def _compare(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -> p
     return pa.table({"node": node, "n_links": n_links, "root": root}).filter(n_links > 0)
 
 
+def _radius(cosine: float) -> float:
+    """The distance between two vectors of length one that have this cosine."""
+    return math.sqrt(2 - 2 * cosine)
+
+
 def _matrix(embeddings: pa.ListArray | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Doubles, padded with zeros, and scaled by powers of two so that no square overflows."""
     if isinstance(embeddings, pa.ChunkedArray):

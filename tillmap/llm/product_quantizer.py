@@ -15,6 +15,7 @@ _CODES = 256
 _MOST_CENTROIDS = 2048
 _ITERATIONS = 8
 _ROWS_AT_ONCE = 2048
+_OUT_OF_REACH = 4.0
 # Covers the rounding of single-precision distances.
 _ROUNDING = 2e-3
 
@@ -32,10 +33,14 @@ class ProductQuantizer:
         return math.ceil(dimensions / _SUBSPACES) * _SUBSPACES
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: float) -> "ProductQuantizer":
+    def fit(cls, sample: np.ndarray, n_lists: float, radius: float) -> "ProductQuantizer":
+        """About `n_lists` lists, less those that would be narrower than the `radius` of a search.
+
+        Otherwise a dense group would be cut into more lists than its members probe.
+        """
         per_half = min(math.ceil(math.sqrt(n_lists)), _MOST_CENTROIDS)
         halves = _parts(sample, 2)
-        centroids = np.stack([_k_means(half, per_half) for half in halves])
+        centroids = np.stack([_spaced(_k_means(half, per_half), radius) for half in halves])
         centres = np.hstack([own[_nearest(half, own)] for half, own in zip(halves, centroids)])
         residuals = _parts(sample - centres, _SUBSPACES)
         return cls(centroids, np.stack([_k_means(part, _CODES) for part in residuals]))
@@ -95,6 +100,14 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([_squared_distances(block, centroids).argmin(axis=1) for block in blocks])
 
 
+def _spaced(centroids: np.ndarray, distance: float) -> np.ndarray:
+    """Move each centroid within `distance` of an earlier one out of every vector's reach."""
+    close, kept = _squared_distances(centroids, centroids) < distance**2, []
+    for number in range(len(centroids)):
+        kept.append(not (close[number, :number] & np.array(kept, bool)).any())
+    return np.where(np.array(kept)[:, None], centroids, _OUT_OF_REACH)
+
+
 def _k_means(points: np.ndarray, k: int) -> np.ndarray:
     """Up to `k` centroids of points that come in random order; 32 points each are plenty."""
     points, centroids = points[: 32 * max(k, _CODES)], points[:k].copy()
