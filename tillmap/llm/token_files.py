@@ -51,9 +51,10 @@ def write_token_files(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_bytes = 2 if highest < 1 << 16 else 4
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encode(batches, definition, end_id, np.dtype(f"<u{id_bytes}"))
+        encoded = _encode(batches, _tokenizer(shared.value), end_id, np.dtype(f"<u{id_bytes}"))
         return _write_shards(encoded, folder, shard_tokens)
 
     shards = materialize(
@@ -76,8 +77,8 @@ def read_token_files(
 ) -> DataFrame:
     """All stored documents, or those with `doc_ids`; only their frames are decompressed.
 
-    `tokens` holds a document's `n_tokens` ids as little-endian unsigned 32-bit integers, and `start`
-    counts the ids of all documents before it. A damaged frame raises `CorruptFileError`.
+    `tokens` holds a document's `n_tokens` ids as little-endian unsigned 32-bit integers, and
+    `start` counts the ids of all documents before it. A damaged frame raises `CorruptFileError`.
     """
     folder = qualified(spark, folder)
     shards, wanted = spark.read.parquet(f"{folder}/manifest"), None
@@ -89,12 +90,17 @@ def read_token_files(
     return shards.repartition(shuffle_partitions(shards)).mapInArrow(read, _DOCUMENTS)
 
 
+def _tokenizer(shared: dict) -> CachingTokenizer:
+    """A Python worker keeps its copy of a broadcast between tasks, and so the words it has seen."""
+    if "tokenizer" not in shared:
+        shared["tokenizer"] = CachingTokenizer(shared["definition"])
+    return shared["tokenizer"]
+
+
 def _encode(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, id_type: np.dtype
+    batches: Iterator[pa.RecordBatch], tokenizer: CachingTokenizer, end_id: int, id_type: np.dtype
 ) -> Iterator[tuple[int, np.ndarray]]:
-    tokenizer = None
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        tokenizer = tokenizer or CachingTokenizer(definition)
         encoded = tokenizer.encode(chunk["text"])
         ends = np.cumsum(encoded.value_lengths().to_numpy())
         ids = np.insert(encoded.flatten().to_numpy().astype(id_type), ends, end_id)

@@ -1,5 +1,6 @@
 """Encoding with the `tokenizers` library, which is asked about each distinct word only once."""
 
+import itertools
 import json
 
 import numpy as np
@@ -27,7 +28,7 @@ class CachingTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._by_words = _ends_tokens_at_words(json.loads(definition))
-        self._forget()
+        self._rows, self._ids = {}, pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         if not self._by_words:
@@ -39,13 +40,16 @@ class CachingTokenizer:
         encoded = self._ids.take(rows[words.indices.to_numpy()])
         return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
 
-    def _forget(self) -> None:
-        self._rows, self._ids = {}, pa.array([], pa.list_(pa.int32()))
+    def _make_room(self) -> None:
+        """Keep the older half, since the commonest words are among the first to turn up."""
+        n_kept = int(np.searchsorted(self._ids.offsets, len(self._ids.values) // 2, "right")) - 1
+        self._rows = dict(itertools.islice(self._rows.items(), n_kept))
+        self._ids = self._ids[:n_kept]
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         """The row of `_ids` for each of some distinct words, which are added if they are new."""
         if len(self._rows) + len(words) > MOST_WORDS or len(self._ids.values) > 16 * MOST_WORDS:
-            self._forget()
+            self._make_room()
         known = self._rows
         rows = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
         new = [words[at] for at in np.flatnonzero(rows >= len(self._ids)).tolist()]
