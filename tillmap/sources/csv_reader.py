@@ -25,7 +25,7 @@ from tillmap.sources.csv_records import (
     unquoted,
 )
 from tillmap.sources.files import MalformedFileError
-from tillmap.sources.folders import Folder, file_number, require_files
+from tillmap.sources.folders import Folder, file_number
 from tillmap.sources.scratch import materialize
 from tillmap.sources.tables import require_columns
 from tillmap.sources.versions import current_folder
@@ -51,10 +51,15 @@ class CsvFiles:
     def malformed(self) -> DataFrame:
         return self.files.where("problem IS NOT NULL").select("path", "problem")
 
-    def require(self, headers: Collection[str]) -> None:
-        """Raise an error if any file is malformed or lacks one of the headers."""
-        faulty = self.files.where(F.col("problem").isNotNull() | lacks(F.lit(list(headers))))
-        file = faulty.orderBy("path").first()
+    def require(self, headers: Collection[str], at_least_one: str | None = None) -> None:
+        """Raise an error if any file is malformed or lacks one of the headers.
+
+        If `at_least_one` says what was looked for, it is also an error to have found nothing.
+        """
+        faulty = F.col("problem").isNotNull() | lacks(F.lit(list(headers)))
+        file = self.files.orderBy(faulty.desc(), "path").first()
+        if not file and at_least_one:
+            raise FileNotFoundError(f"found no {at_least_one}")
         if file and file.problem:
             raise MalformedFileError(f"{file.path or file.file_name}: {file.problem}")
         if file:
@@ -128,8 +133,7 @@ def read_csv_table(spark: SparkSession, path: str, headers: Mapping[str, str]) -
     a file is malformed.
     """
     csv = read_csv_files(spark, current_folder(spark, path))
-    require_files(csv.files, f".csv file at {path}")
-    csv.require(headers.values())
+    csv.require(headers.values(), at_least_one=f".csv file at {path}")
     row_id = f"shiftleft(file_no, {_RECORD_BITS}) + record_no AS row_id"
     files = csv.files.withColumn("file_no", file_number())
     return csv.rows(files, headers).selectExpr(row_id, *headers)
