@@ -25,6 +25,7 @@ MIN_CHARS = 48
 
 # Segment widths are multiples of this, so lines of similar length mostly share one index.
 _WIDTH_STEP = 4
+_BLANKS = " \t\r\f\v"
 _CROWDED = "blocks > 8"
 
 
@@ -101,7 +102,8 @@ def line_classes(
 def _lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(document_key(docs).alias("document"), whole_text().alias("text"))
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    filled = lines.where(F.btrim("text", F.lit(" \t\r\f\v")) != "")
+    # Trimming by a list of characters is slow, and the first character settles it for most lines.
+    filled = lines.where((F.ascii("text") > ord(" ")) | (F.btrim("text", F.lit(_BLANKS)) != ""))
     return filled.withColumn("digest", F.unhex(F.md5("text")))
 
 
