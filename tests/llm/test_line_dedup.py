@@ -89,7 +89,8 @@ def test_only_the_first_of_each_line_stays(spark):
 
 def test_odd_rows_without_repeated_lines_are_unchanged(spark):
     assert rows_of(dedup_lines(documents(spark, ODD_ROWS)), "doc_id", "text") == in_order(ODD_ROWS)
-    assert dedup_lines(documents(spark, [])).isEmpty()
+    for rows in ([], [(1, "\n")]):
+        assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text") == rows
 
 
 def test_no_line_of_the_sample_table_is_left_twice(spark, medium_dir):

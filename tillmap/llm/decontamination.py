@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 from tillmap.llm.arrays import SpanHashes, matrix_to_lists
 from tillmap.llm.bloom import BloomFilter
 from tillmap.llm.templates import Kind, Template
-from tillmap.llm.texts import chunks, document_key, whole_text
+from tillmap.llm.texts import DOCUMENT_KEY, chunks, document_key, whole_text
 from tillmap.sources.scratch import materialize, materialize_all, self_contained
 
 _ITEM_WINDOWS = (
     "item struct<item_id: long, version: long>, n_tokens long, item_at long, window long, "
     "reading long, asked array<long>, kinds array<long>"
 )
-_DOCUMENT_WINDOWS = (
-    "document struct<id: long, version: long>, doc_at long, window long, found array<long>"
-)
+_DOCUMENT_WINDOWS = f"document {DOCUMENT_KEY}, doc_at long, window long, found array<long>"
 
 
 @dataclass(frozen=True)

@@ -6,18 +6,21 @@ listed under its segments and probes with a few substrings, and only lines that
 Lines that share a segment with thousands of others are told apart by `rare_grams` first.
 """
 
+import hashlib
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmap.llm.arrays import SpanHashes, to_lists
+from tillmap.llm.arrays import SpanHashes, owners, ranges, to_lists
 from tillmap.llm.banded_distance import MOST_EDITS, EditTest
 from tillmap.llm.buckets import ITEMS_PER_BLOCK, linked_classes, shared_buckets
 from tillmap.llm.rare_grams import rare_gram_entries
-from tillmap.llm.texts import Characters, document_key, map_texts, whole_text
+from tillmap.llm.texts import DOCUMENT_KEY, Characters, chunks, document_key, whole_text
 from tillmap.sources.scratch import materialize, self_contained
 
 MAX_EDITS = 3
@@ -25,8 +28,11 @@ MIN_CHARS = 48
 
 # Segment widths are multiples of this, so lines of similar length mostly share one index.
 _WIDTH_STEP = 4
-_BLANKS = " \t\r\f\v"
 _CROWDED = "blocks > 8"
+_LINES = (
+    f"document {DOCUMENT_KEY}, line_no int, digest binary, bytes long, segments array<long>, "
+    "probes array<long>"
+)
 
 
 def dedup_lines(
@@ -72,9 +78,9 @@ def line_classes(
     """
     if not 0 <= max_edits <= MOST_EDITS or min_chars < _WIDTH_STEP * (max_edits + 1):
         raise ValueError(f"lines of {min_chars} characters cannot take {max_edits} edits")
-    keys = partial(segment_keys, max_edits=max_edits, min_chars=min_chars)
-    schema = "bytes long, segments array<long>, probes array<long>"
-    lines = materialize(map_texts(_lines(docs), keys, schema, ["document", "line_no", "digest"]))
+    docs = docs.select(document_key(docs).alias("document"), whole_text().alias("text"))
+    describe = partial(_describe_lines, max_edits=max_edits, min_chars=min_chars)
+    lines = materialize(docs.mapInArrow(describe, _LINES))
 
     place = F.struct("document", "line_no")
     spellings = lines.groupBy("digest").agg(
@@ -99,12 +105,24 @@ def line_classes(
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    texts = docs.select(document_key(docs).alias("document"), whole_text().alias("text"))
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    # Trimming by a list of characters is slow, and the first character settles it for most lines.
-    filled = lines.where((F.ascii("text") > ord(" ")) | (F.btrim("text", F.lit(_BLANKS)) != ""))
-    return filled.withColumn("digest", F.unhex(F.md5("text")))
+def _describe_lines(
+    batches: Iterator[pa.RecordBatch], max_edits: int, min_chars: int
+) -> Iterator[pa.RecordBatch]:
+    """The place, digest and `segment_keys` of each line that is not blank."""
+    for chunk in chunks(batches, "text"):
+        lines = pc.split_pattern(chunk["text"], "\n")
+        n_lines, lines = lines.value_lengths().to_numpy(), lines.flatten()
+        filled = np.flatnonzero(pc.binary_length(pc.ascii_trim_whitespace(lines)))
+        lines = lines.take(filled)
+        encoded = lines.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        digests = [hashlib.blake2b(line, digest_size=16).digest() for line in encoded]
+        places = {
+            "document": chunk["document"].take(owners(n_lines)[filled]),
+            "line_no": ranges(0, n_lines)[filled].astype(np.int32),
+            "digest": pa.array(digests, pa.binary()),
+        }
+        keys = zip(("bytes", "segments", "probes"), segment_keys(lines, max_edits, min_chars))
+        yield pa.record_batch(places | dict(keys))
 
 
 def _near_classes(
@@ -117,8 +135,13 @@ def _near_classes(
 
     # Only now is any text moved, and only the lines that have company are stored.
     wanted = spellings.join(shared, "node", "left_semi").select("node", "first.*")
-    texts = _lines(docs).join(wanted.hint("shuffle_hash"), ["document", "line_no"])
-    texts = materialize(texts.select("node", "text").distinct())
+    wanted = wanted.groupBy("document").agg(F.expr("collect_list((node, line_no)) AS wanted"))
+    texts = materialize(
+        docs.join(wanted.hint("shuffle_hash"), "document")
+        .select("wanted", F.split("text", "\n").alias("lines"))
+        .selectExpr("inline(transform(wanted, it -> (it.node AS node, lines[it.line_no] AS text)))")
+        .distinct()
+    )
 
     crowded = shared.where(_CROWDED)
     if not crowded.isEmpty():

@@ -16,6 +16,8 @@ CHUNK_BYTES = 1 << 19
 
 # However short its text, a row counts as this much, for the results that are made per row.
 _ROW_BYTES = 256
+
+DOCUMENT_KEY = "struct<id: long, version: long>"
 _LAST_ID = (1 << 63) - 1
 
 
