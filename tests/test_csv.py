@@ -120,6 +120,13 @@ def test_records_on_single_lines_never_pass_through_python(spark, tmp_path):
     assert rows_of(table, "a") == [('x,"y"',)]
 
 
+def test_plain_records_are_numbered_through_many_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 300)
+    configure("spark.sql.files.maxPartitionNum", 5)
+    text = "\n" * 400 + "a,b\n" + "".join(f'{n},"x"\r\n' + "\r\n" * (n % 3) for n in range(200))
+    check_files(spark, tmp_path, dict.fromkeys(["1.csv", "2.csv", "3.csv"], text))
+
+
 def test_a_table_takes_columns_by_name_and_keeps_file_order(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": "A,B\n1,x\n2,y\n", "2.csv": "C,B,A\n,z,3\n"})
     table = read_csv_table(spark, folder, {"a": "A", "b": "B"})
