@@ -117,7 +117,7 @@ def token_file_round_trip(
     """Write all documents as token shards, and read back each one's place, size and checksum."""
     folder = output or scratch_path(spark, "tokens")
     tokenizer_file = vocabulary_file(BYTE_TOKENIZER, tokenizer_dir)
-    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file, end_id)
+    write_token_files(read_documents(spark, data_dir), folder, tokenizer_file, end_id)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 

@@ -1,4 +1,4 @@
-"""Where the ready-made queries find their tables and vocabularies."""
+"""The tables, vocabularies and session setting of the ready-made queries and the pipeline."""
 
 import os
 
@@ -6,12 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmap.operators.partitioning import spread
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has a size of its own.
+
+    A running task holds several copies of a batch outside the heap, and the default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return spread(read_table(spark, data_dir, "documents"))
 
 
