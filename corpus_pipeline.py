@@ -18,7 +18,7 @@ from tillmap.llm.line_dedup import drop_repeated_lines
 from tillmap.llm.near_dedup import drop_near_duplicates
 from tillmap.llm.queries import PIECE_MODEL
 from tillmap.llm.sentence_pieces import PieceModel, encode_documents
-from tillmap.llm.tables import read_table, vocabulary_file
+from tillmap.llm.tables import read_table, use_small_batches, vocabulary_file
 from tillmap.llm.texts import whole_text
 from tillmap.operators.partitioning import spread
 from tillmap.session import get_session
@@ -32,6 +32,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     learnt from the stored documents. Texts that are null, empty, without letters or in an unknown
     script go. Repeated rows stay or go together.
     """
+    use_small_batches(spark)
     docs = spread(docs)
     model = fit_language_model(docs)
     if not model.languages:
