@@ -5,7 +5,7 @@ from tests.llm.support import components
 from tests.support.comparing import in_order, rows_of
 from tillmap.llm import queries
 from tillmap.llm.embedding_dedup import IndexSettings, embedding_classes
-from tillmap.llm.product_quantizer import ProductQuantizer
+from tillmap.llm.product_quantizer import ProductQuantizer, from_bytes, to_bytes
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -65,6 +65,24 @@ def test_codes_rule_out_most_pairs_but_never_a_near_one():
     assert passed.mean() < 0.01
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 1024])
+def test_a_rounded_direction_stays_within_its_slack(dimensions):
+    chance = np.random.default_rng(3)
+    shape = (500, dimensions)
+    worst = np.r_[127, np.full(dimensions - 1, 0.499)]
+    vectors = np.vstack([chance.normal(size=shape), chance.standard_cauchy(size=shape), worst])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    directions, slack = from_bytes(to_bytes(vectors))
+    assert (np.linalg.norm(directions - vectors, axis=1) <= slack).all()
+    assert slack[:500].max() < 0.05
+
+
+def test_different_vectors_under_one_id_are_each_searched_once(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [1.0, 0.1], 1), (3, [0.1, 1.0], 1)]
+    found = embedding_classes(spark.createDataFrame(rows, SCHEMA))
+    assert rows_of(found) == in_order([(1, 2, 1, True)] * 2 + [(2, 1, 1, False), (3, 1, 1, False)])
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf], [1.0, -inf]]

@@ -1,9 +1,9 @@
 """Groups of embeddings that point in nearly the same direction, found by product quantisation.
 
-Every distinct vector is listed in one inverted list and probes the nearest few. Table lookups on
-the members' codes rule out most pairs, and the rest are ranked by their exact cosine. A crowded
-list is cut into a grid of tiles, and a tile gives out link counts and a spanning forest, never
-pairs.
+Every distinct vector is listed in one inverted list and probes the nearest few, rounded to a byte
+per coordinate. Table lookups on the members' codes rule out most pairs. Whole vectors then travel
+only to the lists where they have a candidate, to be ranked by their exact cosine. A crowded list is
+cut into a grid of tiles, and a tile gives out link counts and a spanning forest, never pairs.
 
 Vectors within half the threshold's angle of one pivot are all linked with each other. Such a *core*
 of a crowded list, typically one text embedded over and over, is counted without being compared.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillmap.llm.arrays import lists_to_matrix, matrix_to_lists, owners, ranges, unite
 from tillmap.llm.buckets import grid_lines
-from tillmap.llm.product_quantizer import ProductQuantizer
+from tillmap.llm.product_quantizer import ProductQuantizer, from_bytes, to_bytes
 from tillmap.llm.sampling import bounded_sample
 from tillmap.operators.graph import connected_components
 from tillmap.sources.scratch import materialize, self_contained
@@ -30,8 +30,10 @@ _USABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
 """
-_INDEX = "lists array<long>, codes array<short>, error float"
+_INDEX = "lists array<long>, codes array<short>, error float, rough binary"
 _GRID = ["scope", "list_no", "for_core"]
+_TILE = [*_GRID, "tile"]
+_ROLES = ["is_member", "is_query"]
 _ROWS_AT_ONCE = 1024
 _ROUNDING = 1e-9
 
@@ -116,14 +118,21 @@ def _search(originals: DataFrame, threshold: float, settings: IndexSettings) ->
     quantizer = ProductQuantizer.fit(sample, largest / settings.list_size, _radius(threshold))
 
     encode = partial(_encode, quantizer=quantizer, probes=settings.probes)
-    index = materialize(originals.mapInArrow(encode, f"{originals.schema.toDDL()}, {_INDEX}"))
+    index = originals.mapInArrow(encode, f"{originals.schema.toDDL()}, {_INDEX}")
+    index = materialize(index.withColumn("slot", F.monotonically_increasing_id()))
     index, within_cores = _find_cores(index, threshold, settings.tile_members)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, quantizer, threshold)
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen(tile, quantizer, threshold)
 
-    tiles = _tiles(index, settings).groupBy(*_GRID, "tile")
-    return tiles.applyInArrow(compare, schema).union(within_cores)
+    def rerank(tile: pa.Table) -> pa.Table:
+        return _rerank(tile, quantizer, threshold)
+
+    tiles = _tiles(index, settings)
+    places = tiles.select(*_TILE, "slot", *_ROLES).schema.toNullable()
+    candidates = materialize(tiles.groupBy(*_TILE).applyInArrow(screen, places))
+    whole = candidates.join(index.drop("scope", "home", "in_core", "rough"), "slot")
+    return whole.groupBy(*_TILE).applyInArrow(rerank, schema).union(within_cores)
 
 
 def _find_cores(index: DataFrame, threshold: float, crowd: int) -> tuple[DataFrame, DataFrame]:
@@ -174,12 +183,15 @@ def _tiles(index: DataFrame, settings: IndexSettings) -> DataFrame:
     across, down = grid_lines("member_blocks", "query_blocks")
     as_member = F.when(F.col("is_member"), across).otherwise(F.array())
     as_query = F.when(F.col("is_query"), down).otherwise(F.array())
+    is_member, is_query = (F.array_contains(own, F.col("tile")) for own in (as_member, as_query))
     tiles = entries.join(grids, _GRID)
     return tiles.withColumn("tile", F.explode(F.array_union(as_member, as_query))).select(
-        *_GRID,
-        *("tile", "node", "copies", "embedding", "lists", "codes", "error"),
-        F.array_contains(as_member, F.col("tile")).alias("is_member"),
-        F.array_contains(as_query, F.col("tile")).alias("is_query"),
+        *_TILE,
+        "slot",
+        is_member.alias("is_member"),
+        is_query.alias("is_query"),
+        *[F.when(is_member, F.col(name)).alias(name) for name in ("codes", "error")],
+        F.when(is_query, F.col("rough")).alias("rough"),
     )
 
 
@@ -193,14 +205,34 @@ def _encode(
             lists = quantizer.nearest_lists(vectors, probes)
             codes, error = quantizer.encode(vectors, lists[:, 0])
             index = [matrix_to_lists(lists), matrix_to_lists(codes.astype(np.int16)), error]
-            names = [*rows.schema.names, "lists", "codes", "error"]
-            yield pa.record_batch([*rows.columns, *index], names)
+            names = [*rows.schema.names, "lists", "codes", "error", "rough"]
+            yield pa.record_batch([*rows.columns, *index, to_bytes(vectors)], names)
+
+
+def _screen(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -> pa.Table:
+    """The rows of a tile that may have a link there, with only the roles in which they may."""
+    roles = np.array([tile[role].to_numpy() for role in _ROLES])
+    members, queries = map(np.flatnonzero, roles)
+    near = members[:, None] != queries
+    if near.size:
+        directions, slack = from_bytes(tile["rough"].take(queries))
+        codes, error = (tile[name].take(members) for name in ("codes", "error"))
+        near &= quantizer.may_be_within(
+            _radius(threshold) + slack,
+            directions,
+            tile["list_no"][0].as_py(),
+            lists_to_matrix(codes),
+            error.to_numpy(),
+        )
+    roles[0, members], roles[1, queries] = near.any(axis=1), near.any(axis=0)
+    places = {name: tile[name] for name in (*_TILE, "slot")}
+    return pa.table(places | dict(zip(_ROLES, roles))).filter(roles.any(axis=0))
 
 
-def _compare(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -> pa.Table:
+def _rerank(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -> pa.Table:
     node, copies, error = (tile[name].to_numpy() for name in ("node", "copies", "error"))
     lists, codes = lists_to_matrix(tile["lists"]), lists_to_matrix(tile["codes"])
-    members, queries = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_member", "is_query"))
+    members, queries = (np.flatnonzero(tile[role].to_numpy()) for role in _ROLES)
     vectors = _matrix(tile["embedding"], quantizer.dimensions)
     norms = np.linalg.norm(vectors, axis=1)
 

@@ -9,6 +9,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 _SUBSPACES = 8
 _CODES = 256
@@ -16,6 +17,7 @@ _MOST_CENTROIDS = 2048
 _ITERATIONS = 8
 _ROWS_AT_ONCE = 2048
 _OUT_OF_REACH = 4.0
+_LARGEST_BYTE = 127
 # Covers the rounding of single-precision distances.
 _ROUNDING = 2e-3
 
@@ -67,12 +69,18 @@ class ProductQuantizer:
         return codes.T.astype(np.uint8), np.sqrt((lost**2).sum(axis=(0, 2)))
 
     def may_be_within(
-        self, radius: float, queries: np.ndarray, list_no: int, codes: np.ndarray, error: np.ndarray
+        self,
+        radius: float | np.ndarray,
+        queries: np.ndarray,
+        list_no: int,
+        codes: np.ndarray,
+        error: np.ndarray,
     ) -> np.ndarray:
         """For each coded member of a list and each query, whether they may be within `radius`.
 
         The distance from a query to a code is a sum of table lookups. By the triangle inequality
-        it is off by at most the member's `error`, so no near pair is ruled out.
+        it is off by at most the member's `error`, so no near pair is ruled out. Each query may have
+        a radius of its own.
         """
         tables = map(_squared_distances, self.codebooks, self._residuals(queries, list_no))
         distances = sum(table[code] for table, code in zip(tables, codes.T))
@@ -84,6 +92,23 @@ class ProductQuantizer:
         return _parts(vectors - centres, _SUBSPACES)
 
 
+def to_bytes(vectors: np.ndarray) -> pa.BinaryArray:
+    """The direction of each vector, rounded to one byte per coordinate."""
+    scaled = vectors * (_LARGEST_BYTE / np.abs(vectors).max(axis=1, keepdims=True))
+    return pa.array([row.tobytes() for row in np.rint(scaled).astype(np.int8)], pa.binary())
+
+
+def from_bytes(rough: pa.BinaryArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of length one, and how far at most each is from the one that `to_bytes` was given.
+
+    Rounding moves a coordinate by at most a half, and the directions of two vectors differ by at
+    most their distance over their mean length (Dunkl and Williams, 1964).
+    """
+    rounded = np.frombuffer(b"".join(rough.to_pylist()), np.int8).reshape(len(rough), -1)
+    lengths = np.linalg.norm(rounded, axis=1)
+    return rounded / lengths[:, None], math.sqrt(rounded.shape[1]) / (lengths + _LARGEST_BYTE)
+
+
 def _parts(vectors: np.ndarray, n_parts: int) -> np.ndarray:
     return np.stack(np.split(vectors.astype(np.float32), n_parts, axis=1))
 
