@@ -2,6 +2,8 @@ from tests.support import plain_geometry as plain
 from tests.support.graphs import components
 from tests.support.shapes import box, load_shapes, polygon
 from tests.support.tables import write_tables
+from tillmap.plans.maps.rebalancing import rebalance
+from tillmap.plans.maps.regions import LocalityGraph
 from tillmap.queries.territories import territory_rebalancing
 
 TERRITORIES = ("St Peters", "Hornsby")
@@ -64,6 +66,26 @@ def test_what_would_be_cut_off_moves_along(spark, tmp_path):
     assert sorted(row.suburb for row in rows if row.moved) == ["0,0", "0,1"]
 
 
+def test_land_that_a_first_move_exposes_can_follow_with_what_hangs_from_it(spark):
+    # Locality 0 is the lighter territory. The path to root 9 runs through 1 and 2, past 3 and 5.
+    customers = {0: 0.0, 1: 1.0, 2: 1.0, 3: 2.0, 5: 1.0, 9: 5.0}
+    links = [(0, 1), (1, 2), (1, 3), (2, 9), (3, 9), (3, 5)]
+    loads = spark.createDataFrame(list(customers.items()), "node long, customers double")
+    loads = loads.selectExpr(
+        "*", "int(node = 0) AS rank", "node AS suburb_row_id", "'' AS suburb", "'' AS territory"
+    )
+    links = spark.createDataFrame(links, "a long, b long")
+    graph = LocalityGraph(
+        localities=loads,
+        nodes=loads.selectExpr("node", "node AS place"),
+        links=links.selectExpr("*", "int(a = 0) AS a_rank", "0 AS b_rank"),
+        chains=None,
+    )
+    rows = rebalance(graph, loads).collect()
+    assert sorted(row.suburb_row_id for row in rows if row.moved) == [1, 2, 3, 5]
+    assert all(row.even for row in rows)
+
+
 def test_an_uneven_end_is_flagged(spark, tmp_path):
     rows = rebalanced(spark, town(tmp_path, ["91"], border=1))
     assert [(row.moved, row.even) for row in rows] == [(False, False)] * 2

@@ -5,6 +5,8 @@ spanning forest that is rooted deep inside each of its regions. Every locality o
 border up to a root heads a *lot*, together with whatever hangs from it off those paths. Moved from
 the bottom of the forest up, each lot touches the lighter territory when its turn comes and leaves
 nothing hanging. So any number can go in one pass without making a pocket or splitting a region.
+
+The forest is built once. If another pass is needed, only the lots along the new border are cut up.
 """
 
 import itertools
@@ -103,47 +105,64 @@ def _give_way(
     nodes: DataFrame, neighbours: DataFrame, gap: int, allowed: int
 ) -> tuple[DataFrame, int]:
     """The nodes to move, and the gap that is left. `moved_in` is the pass that moved a node."""
-    nodes = nodes.withColumn("moved_in", F.lit(None).cast("int"))
-    last_useful_pass = 0
+    nodes = _with_parents(materialize(nodes), neighbours)
+    nodes = nodes.selectExpr("*", "on_border AS heads_lot", "int(NULL) AS moved_in")
+    nodes, last_useful_pass = _in_lots(materialize(nodes.drop("on_border"))), 0
     for pass_no in itertools.count(1):
         nodes = materialize(nodes)
-        members = _in_lots(nodes.where("moved_in IS NULL"), neighbours)
-        lots, load = _choose_lots(members, gap, allowed)
+        lots, load = _choose_lots(nodes.where("moved_in IS NULL"), gap, allowed)
         if load is None:
             break
-        leaving = members.join(lots, "lot", "left_semi").selectExpr("node", f"{pass_no} AS now")
-        exposed = neighbours.join(leaving, F.expr("a = node"), "left_semi")
-        nodes = (
-            nodes.join(leaving, "node", "left")
-            .join(exposed.selectExpr("b AS node", "true AS exposed").distinct(), "node", "left")
-            .withColumn("on_border", F.expr("on_border OR exposed IS TRUE"))
-            .withColumn("moved_in", F.nvl("moved_in", "now"))
-            .select(nodes.columns)
-        )
+        nodes = nodes.join(lots.selectExpr("lot", f"{pass_no} AS now"), "lot", "left")
+        nodes = materialize(nodes.withColumn("moved_in", F.nvl("moved_in", "now")).drop("now"))
         gap -= 2 * load
         last_useful_pass = pass_no if load else last_useful_pass
         if gap <= allowed:
             break
+        left = nodes.where(F.col("moved_in") == pass_no).selectExpr("node AS a")
+        exposed = neighbours.join(left, "a", "left_semi").selectExpr("b AS node").distinct()
+        nodes = _cut_at(nodes, exposed)
     return nodes.where(F.col("moved_in") <= last_useful_pass).select("node"), gap
 
 
-def _in_lots(nodes: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Add each node's `lot`, and whether the node `carries` another lot.
+def _with_parents(nodes: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Add each node's `parent` in the forest, which is null for a root.
 
     Nodes hang from inland and light neighbours where they can, which leaves the others free to go.
     """
-    forest = materialize(
+    parents = (
         neighbours.join(nodes.selectExpr("node AS a", "height AS a_height"), "a")
         .join(nodes.withColumnRenamed("node", "b"), "b")
         .where("height > a_height")
-        .groupBy("a")
-        .agg(F.expr("min_by(b, (on_border, load, b)) AS b"))
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.expr("min_by(b, (on_border, load, b)) AS parent"))
+    )
+    return nodes.join(parents, "node", "left")
+
+
+def _in_lots(nodes: DataFrame) -> DataFrame:
+    """Add each node's `lot`. Every node above one that `heads_lot` comes to head its own."""
+    forest = nodes.selectExpr("node AS a", "parent AS b").dropna()
+    known = nodes.where("heads_lot").selectExpr("node", "0 AS priority")
+    heads = nearest_sources(forest, known, nodes).selectExpr("node", "true AS reached")
+    lots = connected_components(forest.join(heads, F.expr("a = node"), "left_anti"))
+    return (
+        nodes.join(heads, "node", "left")
+        .join(lots, "node", "left")
+        .withColumns({"heads_lot": F.isnotnull("reached"), "lot": F.nvl("component", "node")})
+        .drop("reached", "component")
     )
-    border = nodes.where("on_border").selectExpr("node", "0 AS priority")
-    heads = nearest_sources(forest, border, nodes).selectExpr("node AS a")
-    carriers = forest.join(heads, "a").selectExpr("b AS node", "true AS carries").distinct()
-    placed = nodes.join(connected_components(forest.join(heads, "a", "left_anti")), "node", "left")
-    return placed.join(carriers, "node", "left").withColumn("lot", F.nvl("component", "node"))
+
+
+def _cut_at(nodes: DataFrame, exposed: DataFrame) -> DataFrame:
+    """Cut up the lots that the border has newly reached below their head; the rest stay as is."""
+    reached = nodes.where("moved_in IS NULL AND NOT heads_lot").join(exposed, "node")
+    reached = materialize(reached.selectExpr("node", "lot", "true AS exposed"))
+    if reached.isEmpty():
+        return nodes
+    touched = nodes.join(reached, "lot", "left_semi").join(reached, ["node", "lot"], "left")
+    touched = touched.withColumn("heads_lot", F.nvl("exposed", "heads_lot")).drop("exposed", "lot")
+    return nodes.join(reached, "lot", "left_anti").unionByName(_in_lots(materialize(touched)))
 
 
 def _choose_lots(members: DataFrame, gap: int, allowed: int) -> tuple[DataFrame, int | None]:
@@ -153,6 +172,8 @@ def _choose_lots(members: DataFrame, gap: int, allowed: int) -> tuple[DataFrame,
     rest follow from the bottom of the forest up, for as long as they fit into the gap. If none
     does, the free lot that overshoots least goes, or else the empty ones, to open a way to others.
     """
+    carriers = members.where("heads_lot").selectExpr("parent AS node", "true AS carries")
+    members = members.join(carriers.distinct(), "node", "left")
     lots = members.groupBy("lot").agg(
         F.expr("sum(load) AS load"),
         F.expr("sum(load) / count(*) AS density"),
