@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -7,7 +8,12 @@ from tests.llm.support import ODD_ROWS, by_id, documents, prose
 from tests.support.comparing import assert_matches_sql, rows_of
 from tillmap.llm import queries
 from tillmap.llm.bloom import BloomFilter
-from tillmap.llm.decontamination import drop_contaminated, flag_contaminated
+from tillmap.llm.decontamination import (
+    Overlap,
+    benchmark_matches,
+    drop_contaminated,
+    flag_contaminated,
+)
 
 # The questions are made up for the test.
 QUESTION = (
@@ -59,15 +65,40 @@ def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark):
     assert found[2].coverage == 1
 
 
-def test_a_stock_phrase_is_no_leak_and_a_family_counts_once(spark):
-    instruction = prose(2, 30)
-    items = [(n, f"{instruction} {prose(100 + n, 3)}") for n in range(60)]
-    names = [prose(n, 1).title() for n in range(60)]
-    items += [(60 + n, ORIGINAL.replace("Tom", name)) for n, name in enumerate(names)]
+@pytest.mark.parametrize("n_items", [50, 51])
+def test_a_copied_passage_leaks_every_item_that_shares_it(spark, n_items):
+    context, ids = prose(2, 30), list(range(n_items))
+    items = [(n, f"{context} {prose(100 + n, 3)}") for n in ids]
+    items += [(100 + n, ORIGINAL.replace("3", str(1000 + n))) for n in ids]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    docs = documents(spark, enumerate([instruction, items[7][1], CASES["refilled"]]))
-    found = rows_of(flag_contaminated(docs, benchmark), "doc_id", "item_ids", "coverage")
-    assert found == [(0, [], 0), (1, [7], 1), (2, [60], 1)]
+    texts = [context, items[7][1], CASES["refilled"], " ".join(context.split()[:12])]
+    flags = flag_contaminated(documents(spark, enumerate(texts)), benchmark)
+    assert rows_of(flags, "doc_id", "item_ids", "coverage") == [
+        (0, ids, pytest.approx(30 / 33)),
+        (1, ids, 1),
+        (2, [100 + n for n in ids], 1),
+        (3, [], 0),
+    ]
+
+
+def test_collapsing_shared_passages_changes_no_match(spark):
+    chance = random.Random(0)
+    phrases = [prose(seed, chance.randint(6, 14)) for seed in range(8)]
+
+    def piece():
+        names, units = chance.choices(["Tom", "Ann", "Mia"], k=4), chance.choices(["km", "m"], k=2)
+        question = QUESTION.format(*names[:2], 3, units[0], 5, units[1], *names[2:])
+        return chance.choice([*phrases, question, question, prose(chance.randint(10, 30), 7)])
+
+    def texts(count):
+        return enumerate(" ".join(piece() for _ in range(1 + n % 3)) for n in range(count))
+
+    benchmark = spark.createDataFrame(list(texts(60)), "item_id long, text string")
+    docs = documents(spark, texts(60))
+    plain = rows_of(benchmark_matches(docs, benchmark, Overlap(max_items=60)))
+    assert 100 < len(plain) < 1800
+    for max_items in (0, 3):
+        assert rows_of(benchmark_matches(docs, benchmark, Overlap(max_items=max_items))) == plain
 
 
 def test_the_flagged_documents_are_those_that_contain_an_item(spark, medium_dir):

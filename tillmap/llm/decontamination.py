@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmap.llm.arrays import SpanHashes, matrix_to_lists
@@ -33,8 +33,10 @@ class Overlap:
 
     A document holds an item if one passage has `min_tokens` of it, or all passages together cover
     `min_coverage` of it. A window needs `min_words` different literal words to be evidence at all,
-    or every table of figures would match every other. One that stands in over `max_items` items is
-    a stock phrase, such as an instruction: it counts within a passage, but cannot make one alone.
+    or every table of figures would match every other.
+
+    `max_items` changes only the cost, never the result: windows that stand in more items than that
+    are matched once for all the items that share them.
     """
 
     window: int = 6
@@ -61,34 +63,10 @@ def benchmark_matches(
 
     probe = partial(_document_windows, width=overlap.window, index=BloomFilter.of(index, "window"))
     texts = docs.select(document_key(docs).alias("document"), whole_text().alias("text"))
-    windows = _join_windows(texts.mapInArrow(probe, _DOCUMENT_WINDOWS), index, overlap.max_items)
-    slots = F.posexplode(F.arrays_zip("kinds", "asked", "found")).alias("step", "slot")
-    tokens = windows.select("*", slots)
-    binding = F.when(F.col("slot.kinds").isin(int(Kind.NAME), int(Kind.UNIT)), F.col("slot"))
-    passages = tokens.groupBy("document", "item", "n_tokens", F.expr("doc_at - item_at")).agg(
-        F.expr("collect_set(item_at + step) AS covered"),
-        F.expr("collect_set(item_at + step) FILTER (WHERE asked = found) AS verbatim"),
-        F.expr("bool_or(asked != found) AS altered"),
-        F.collect_set(binding).alias("bindings"),
-    )
-    consistent = F.expr(
-        "size(array_distinct(bindings.asked)) = size(bindings) "
-        "AND size(array_distinct(bindings.found)) = size(bindings)"
-    )
-    counted = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
-    matches = (
-        passages.withColumn("covered", counted)
-        .withColumns({"length": F.size("covered"), "altered": F.col("altered") & consistent})
-        .selectExpr("document", "item", "n_tokens", "altered", "length", "explode(covered) AS at")
-        .groupBy("document", "item", "n_tokens")
-        .agg(
-            F.expr("size(collect_set(at)) / n_tokens AS coverage"),
-            F.max("length").alias("longest"),
-            F.bool_or("altered").alias("reparameterised"),
-        )
+    leaks = _leaks(texts.mapInArrow(probe, _DOCUMENT_WINDOWS), index, overlap)
+    return leaks.selectExpr(
+        "document", "item.item_id", "n_covered / n_tokens AS coverage", "reparameterised"
     )
-    leaked = (F.col("longest") >= overlap.min_tokens) | (F.col("coverage") >= overlap.min_coverage)
-    return matches.where(leaked).select("document", "item.item_id", "coverage", "reparameterised")
 
 
 def flag_contaminated(
@@ -130,27 +108,96 @@ def drop_contaminated(
     return docs.join(leaks.hint("shuffle_hash"), same, "left_anti")
 
 
-def _join_windows(hits: DataFrame, index: DataFrame, max_items: int) -> DataFrame:
-    """The documents' windows with the items' equal ones, without multiplying the stock phrases.
+def _leaks(hits: DataFrame, index: DataFrame, overlap: Overlap) -> DataFrame:
+    """The `_measures` of each document and item that make a leak.
 
-    Those are only looked for where a passage has begun. Items that have nothing else come in large
-    families with one template, and the first of each family stands for it.
+    A pair that meets in a rare window is measured on all of the item's windows. Any other pair can
+    meet only in common windows, and is measured together with the items that have the same ones.
     """
-    uses = index.groupBy("window").agg((F.count_distinct("item") > max_items).alias("stock"))
-    if uses.where("stock").isEmpty():
-        return hits.join(index, "window")
+    uses = index.groupBy("window").agg(F.count_distinct("item").alias("n_items"))
+    is_common = F.col("n_items") > overlap.max_items
+    if uses.where(is_common).isEmpty():
+        return _measures(hits.join(index, "window")).where(_is_leak(overlap))
     hits, index = materialize_all(hits, index.join(uses, "window"))
-    template = F.sort_array(F.collect_set("window")).alias("template")
-    items = index.where("reading = 0").groupBy("item")
-    items = items.agg(F.bool_and("stock").alias("stock"), template)
-    firsts = items.where("stock").groupBy("template").agg(F.min("item").alias("item"))
-    index = index.join(firsts, "item", "left")
-    stock = F.expr("stock AND template IS NULL")
-    telling = materialize(hits.join(index.where(~stock), "window"))
-    passages = telling.selectExpr("document", "item", "doc_at - item_at AS shift").distinct()
-    expected = passages.join(index.where(stock), "item")
-    expected = expected.withColumn("doc_at", F.expr("item_at + shift")).drop("shift")
-    return telling.unionByName(expected.join(hits, ["document", "doc_at", "window"]))
+    common = index.where(is_common)
+    rare = materialize(hits.join(index.where(~is_common), "window"))
+    pairs = rare.select("document", "item").distinct()
+    rest = pairs.join(common, "item").join(hits, ["document", "window"])
+    single = _measures(rare.unionByName(rest)).where(_is_leak(overlap))
+    shared = _shared_leaks(hits, common, overlap).join(pairs, ["document", "item"], "left_anti")
+    return single.unionByName(shared)
+
+
+def _shared_leaks(hits: DataFrame, common: DataFrame, overlap: Overlap) -> DataFrame:
+    """The leaks that the `common` windows make alone.
+
+    Items with the same `passage` of such windows get the same measures, so only the shortest, which
+    leaks most easily, is measured. Passages that differ only in their slots have one `shape`, and a
+    document meets them only if it has enough of that shape for a leak.
+    """
+    windows = F.expr("sort_array(collect_list((item_at, window, asked, kinds))) AS windows")
+    members = (
+        common.groupBy("item", "n_tokens")
+        .agg(windows)
+        .withColumn("steps", F.expr("transform(windows.item_at, at -> at - windows[0].item_at)"))
+        .withColumn("shape", F.xxhash64("steps", "windows.window"))
+        .withColumn("passage", F.xxhash64("shape", "windows.asked", "windows.kinds"))
+    )
+    members = materialize(members.select("item", "n_tokens", "shape", "passage"))
+
+    def shortest(*keys: str) -> DataFrame:
+        return members.groupBy(*keys).agg(F.expr("min_by(item, (n_tokens, item)) AS item"))
+
+    shapes, passages = materialize_all(shortest("shape"), shortest("shape", "passage"))
+    likely = (
+        hits.select("document", "window")
+        .distinct()
+        .join(common.join(shapes, "item"), "window")
+        .withColumn("at", F.expr("explode(sequence(item_at, item_at + size(asked) - 1))"))
+        .groupBy("document", "shape", "n_tokens")
+        .agg(F.expr("size(collect_set(at)) AS n_covered"))
+        .withColumn("longest", F.col("n_covered"))
+        .where(_is_leak(overlap))
+        .select("document", "shape")
+    )
+    met = likely.join(common.join(passages, "item"), "shape").join(hits, ["document", "window"])
+    leaked = _measures(met).where(_is_leak(overlap)).join(passages, "item")
+    leaked = leaked.drop("item", "n_tokens").join(members, ["shape", "passage"])
+    return leaked.where(_is_leak(overlap)).drop("shape", "passage")
+
+
+def _is_leak(overlap: Overlap) -> Column:
+    coverage = F.col("n_covered") / F.col("n_tokens")
+    return (F.col("longest") >= overlap.min_tokens) | (coverage >= overlap.min_coverage)
+
+
+def _measures(windows: DataFrame) -> DataFrame:
+    """Per document and item, the tokens found in all (`n_covered`) and in the `longest` passage."""
+    slots = F.posexplode(F.arrays_zip("kinds", "asked", "found")).alias("step", "slot")
+    tokens = windows.select("*", slots)
+    binding = F.when(F.col("slot.kinds").isin(int(Kind.NAME), int(Kind.UNIT)), F.col("slot"))
+    passages = tokens.groupBy("document", "item", "n_tokens", F.expr("doc_at - item_at")).agg(
+        F.expr("collect_set(item_at + step) AS covered"),
+        F.expr("collect_set(item_at + step) FILTER (WHERE asked = found) AS verbatim"),
+        F.expr("bool_or(asked != found) AS altered"),
+        F.collect_set(binding).alias("bindings"),
+    )
+    consistent = F.expr(
+        "size(array_distinct(bindings.asked)) = size(bindings) "
+        "AND size(array_distinct(bindings.found)) = size(bindings)"
+    )
+    counted = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
+    return (
+        passages.withColumn("covered", counted)
+        .withColumns({"length": F.size("covered"), "altered": F.col("altered") & consistent})
+        .selectExpr("document", "item", "n_tokens", "altered", "length", "explode(covered) AS at")
+        .groupBy("document", "item", "n_tokens")
+        .agg(
+            F.expr("size(collect_set(at)) AS n_covered"),
+            F.max("length").alias("longest"),
+            F.bool_or("altered").alias("reparameterised"),
+        )
+    )
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
