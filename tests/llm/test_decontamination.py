@@ -61,6 +61,7 @@ def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark):
         "last name slipped": ([1], False),
         "long excerpt": ([2], False),
         "interrupted": ([2], False),
+        "stutter": ([5], False),
     }
     assert found[2].coverage == 1
 
@@ -101,6 +102,19 @@ def test_collapsing_shared_passages_changes_no_match(spark):
         assert rows_of(benchmark_matches(docs, benchmark, Overlap(max_items=max_items))) == plain
 
 
+def test_short_and_number_heavy_items_are_found_verbatim(spark):
+    # The items are made up for the test.
+    items = ["Compute 12 + 34 * 56 - 78 / 9 + 10", "Who wrote Hamlet?", "7 * 8", "Photosynthesis"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    copies = [*items, *[f"{prose(1, 9)} {item.upper()} {prose(2, 9)}" for item in items]]
+    others = ["Compute 21 + 43 * 65 - 87 / 9 + 11", "Who wrote Emma?", "7 * 9"]
+    others += ["who", "wrote Hamlet"]
+    found = benchmark_matches(documents(spark, enumerate(copies + others)), benchmark)
+    assert rows_of(found, "document.id", "item_id", "coverage", "reparameterised") == [
+        (at, at % len(items), 1, False) for at in range(len(copies))
+    ]
+
+
 def test_the_flagged_documents_are_those_that_contain_an_item(spark, medium_dir):
     flagged = queries.benchmark_contamination(spark, medium_dir).where("contaminated")
     leaks = flagged.selectExpr("doc_id", "explode(item_ids) AS item_id")

@@ -5,7 +5,7 @@ hashes. The windows that line up form a passage. It counts if its slots are cons
 names and units correspond one to one with the document's. Otherwise only its verbatim windows do.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ from tillmap.sources.scratch import materialize, materialize_all, self_contained
 
 _ITEM_WINDOWS = (
     "item struct<item_id: long, version: long>, n_tokens long, item_at long, window long, "
-    "reading long, asked array<long>, kinds array<long>"
+    "exact boolean, asked array<long>, kinds array<long>"
 )
 _DOCUMENT_WINDOWS = f"document {DOCUMENT_KEY}, doc_at long, window long, found array<long>"
 
@@ -32,8 +32,9 @@ class Overlap:
     """What counts as a leak.
 
     A document holds an item if one passage has `min_tokens` of it, or all passages together cover
-    `min_coverage` of it. A window needs `min_words` different literal words to be evidence at all,
-    or every table of figures would match every other.
+    `min_coverage` of it. A window with under `min_words` different literal words must match
+    verbatim, or every table of figures would match every other. So must a whole item that is
+    shorter than a window.
 
     `max_items` changes only the cost, never the result: windows that stand in more items than that
     are matched once for all the items that share them.
@@ -53,15 +54,20 @@ def benchmark_matches(
     """One row for each `document` (a `document_key`) and each `item_id` that it holds.
 
     `benchmark` has `item_id` and `text`. Items with equal texts count as the one with the lowest
-    id, and an item shorter than a window matches nothing. `coverage` is the share of the item's
-    tokens that were found, and `reparameterised` says that some slot had another value.
+    id, and an item without tokens matches nothing. `coverage` is the share of the item's tokens
+    that were found, and `reparameterised` says that some slot had another value.
     """
     items = benchmark.groupBy(whole_text().alias("text"))
     items = items.agg(F.min("item_id").cast("long").alias("item_id"))
     items = items.selectExpr("(item_id, xxhash64(text) AS version) AS item", "text")
     index = materialize(items.mapInArrow(partial(_item_windows, overlap=overlap), _ITEM_WINDOWS))
 
-    probe = partial(_document_windows, width=overlap.window, index=BloomFilter.of(index, "window"))
+    probe = partial(
+        _document_windows,
+        width=overlap.window,
+        exact_widths=index.where("exact").agg(F.collect_set(F.size("asked"))).first()[0],
+        index=BloomFilter.of(index, "window"),
+    )
     texts = docs.select(document_key(docs).alias("document"), whole_text().alias("text"))
     leaks = _leaks(texts.mapInArrow(probe, _DOCUMENT_WINDOWS), index, overlap)
     return leaks.selectExpr(
@@ -203,41 +209,62 @@ def _measures(windows: DataFrame) -> DataFrame:
 def _item_windows(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         template = Template(chunk["text"])
-        text, position, first = template.windows(overlap.window)
-        tokens = first[:, None] + np.arange(overlap.window)
-        for number, reading in enumerate(template.readings()):
-            symbols = np.sort(reading[tokens], axis=1)
-            is_new_word = (np.diff(symbols, prepend=0) != 0) & ~np.isin(symbols, list(Kind))
-            differs = (number == 0) | (template.kind[tokens] == Kind.NAME).any(axis=1)
-            at = np.flatnonzero(differs & (is_new_word.sum(axis=1) >= overlap.min_words))
+        for width, reading, wanted in _indexed_windows(template, overlap):
+            text, position, first = (each[wanted] for each in template.windows(width))
+            tokens = first[:, None] + np.arange(width)
             yield pa.record_batch(
                 {
-                    "item": chunk["item"].take(text[at]),
-                    "n_tokens": template.per_text[text[at]],
-                    "item_at": position[at],
-                    "window": SpanHashes(reading)(first[at], first[at] + overlap.window),
-                    "reading": np.full(len(at), number),
-                    "asked": matrix_to_lists(template.value[tokens[at]]),
-                    "kinds": matrix_to_lists(template.kind[tokens[at]]),
+                    "item": chunk["item"].take(text),
+                    "n_tokens": template.per_text[text],
+                    "item_at": position,
+                    "window": SpanHashes(reading)(first, first + width),
+                    "exact": np.full(len(text), reading is template.value),
+                    "asked": matrix_to_lists(template.value[tokens]),
+                    "kinds": matrix_to_lists(template.kind[tokens]),
                 }
             )
 
 
+def _indexed_windows(
+    template: Template, overlap: Overlap
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A width, a reading of the tokens, and which windows of that width are listed under it."""
+    tokens = template.windows(overlap.window)[2][:, None] + np.arange(overlap.window)
+
+    def has_words(reading: np.ndarray) -> np.ndarray:
+        symbols = np.sort(reading[tokens], axis=1)
+        is_new_word = (np.diff(symbols, prepend=0) != 0) & ~np.isin(symbols, list(Kind))
+        return is_new_word.sum(axis=1) >= overlap.min_words
+
+    general, spelt = template.readings()
+    yield overlap.window, general, has_words(general)
+    yield overlap.window, spelt, has_words(spelt) & (template.kind[tokens] == Kind.NAME).any(axis=1)
+    yield overlap.window, template.value, ~has_words(spelt)
+    for width in range(1, overlap.window):
+        yield width, template.value, template.per_text[template.windows(width)[0]] == width
+
+
 def _document_windows(
-    batches: Iterator[pa.RecordBatch], width: int, index: BloomFilter
+    batches: Iterator[pa.RecordBatch], width: int, exact_widths: Sequence[int], index: BloomFilter
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         template = Template(chunk["text"])
-        text, position, first = template.windows(width)
-        general, spelt = (SpanHashes(each)(first, first + width) for each in template.readings())
-        named = np.flatnonzero(general != spelt)
-        hits = index.may_contain(general), named[index.may_contain(spelt[named])]
-        at = np.concatenate(hits)
-        yield pa.record_batch(
-            {
-                "document": chunk["document"].take(text[at]),
-                "doc_at": position[at],
-                "window": np.concatenate([general[hits[0]], spelt[hits[1]]]),
-                "found": matrix_to_lists(template.value[first[at, None] + np.arange(width)]),
-            }
-        )
+        readings = {width: [SpanHashes(each) for each in template.readings()]}
+        exact = SpanHashes(template.value) if exact_widths else None
+        for size in exact_widths:
+            readings.setdefault(size, []).append(exact)
+        for size, hashers in readings.items():
+            text, position, first = template.windows(size)
+            keys = [hashes(first, first + size) for hashes in hashers]
+            for number, window in enumerate(keys):
+                at = index.may_contain(window)
+                if number:
+                    at = at[window[at] != keys[number - 1][at]]
+                yield pa.record_batch(
+                    {
+                        "document": chunk["document"].take(text[at]),
+                        "doc_at": position[at],
+                        "window": window[at],
+                        "found": matrix_to_lists(template.value[first[at, None] + np.arange(size)]),
+                    }
+                )
