@@ -39,6 +39,29 @@ def test_close_lines_always_meet_under_a_segment(max_edits):
         assert listed[at] & sought[at + 1] or listed[at + 1] & sought[at]
 
 
+def test_short_lines_meet_within_the_edits_of_their_length():
+    chance, texts = random.Random(0), []
+    while len(texts) < 40_000:
+        line = "".join(chance.choices("bcdefghijlmnop", k=chance.randint(16, 52)))
+        other = mistype(line, n_edits := chance.randint(1, 3), chance)
+        if min(len(line), len(other)) >= 16 * n_edits:
+            texts += [line, other]
+    _, segments, probes = segment_keys(pa.array(texts), 3, 48)
+    listed = [set(keys) for keys in segments.to_pylist()]
+    sought = [own.union(keys) for own, keys in zip(listed, probes.to_pylist())]
+    for at in range(0, len(texts), 2):
+        assert listed[at] & sought[at + 1] or listed[at + 1] & sought[at]
+
+
+def test_the_allowed_edits_grow_with_the_shorter_line(spark):
+    cases = [(length, n) for length in (15, 16, 31, 32, 47, 48, 64) for n in (1, 2, 3, 4)]
+    lines = [prose(seed, 20)[:length] for seed, (length, _) in enumerate(cases)]
+    texts = [f"{line}\n{line[:7]}{'#' * n}{line[7:]}" for line, (_, n) in zip(lines, cases)]
+    found = rows_of(dedup_lines(documents(spark, enumerate(texts))), "doc_id", "n_near")
+    near = [cases[at] for at, n_near in found if n_near]
+    assert sorted(near) == [(length, n) for length, n in cases if n <= min(length // 16, 3)]
+
+
 def test_classes_in_crowded_buckets_are_those_of_brute_force(spark):
     chance, lines = random.Random(0), [prose(seed, 9)[:33] for seed in range(3)]
     while len(lines) < 150:
@@ -47,7 +70,7 @@ def test_classes_in_crowded_buckets_are_those_of_brute_force(spark):
 
     def linked(a, b):
         a, b = lines[a], lines[b]
-        return a == b or min(len(a), len(b)) >= 31 and edit_distance(a, b) <= 3
+        return edit_distance(a, b) <= sum(min(len(a), len(b)) >= least for least in (11, 21, 31))
 
     lowest = components(list(range(150)), linked)
     found = sorted(line_classes(docs, 3, 31, items_per_block=4).collect())

@@ -14,18 +14,21 @@ _MARGIN = 2 * (_STRIDE + MOST_EDITS)
 class EditTest:
     """Tests pairs of texts for a Levenshtein distance, in code points, of at most `max_edits`.
 
+    That may also be a limit for each text, and then the lower one of a pair holds.
     Only a band of 2 * `max_edits` + 1 diagonals of the distance matrix matters. One machine word
     holds a column of that band, and slides down the diagonal (Hyyro, Nordic J. Computing 2003).
     """
 
-    def __init__(self, texts: Characters, max_edits: int):
+    def __init__(self, texts: Characters, max_edits: int | np.ndarray):
         self._points = np.pad(texts.points.astype(np.int32), _MARGIN)
         self._starts, self._lengths = texts.starts + _MARGIN, texts.lengths
-        self._max_edits = max_edits
+        self._limits = np.broadcast_to(max_edits, texts.lengths.shape)
+        self._max_edits = int(np.max(max_edits, initial=0))
 
     def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        within = np.abs(self._lengths[a] - self._lengths[b]) <= self._max_edits
-        a, b = a[within], b[within]
+        limit = np.minimum(self._limits[a], self._limits[b])
+        within = np.abs(self._lengths[a] - self._lengths[b]) <= limit
+        a, b, limit = a[within], b[within], limit[within]
         long, short = np.where(self._lengths[a] >= self._lengths[b], [a, b], [b, a])
         starts, lengths = self._starts[[long, short]], self._lengths[[long, short]]
 
@@ -34,7 +37,7 @@ class EditTest:
         from_end = len(self._points) - starts - lengths
         tail = _common_run(self._points[::-1], from_end, lengths[1] - head)
         distance = self._distance(starts + head, lengths[1] - head - tail, lengths[0] - lengths[1])
-        within[within] = distance <= self._max_edits
+        within[within] = distance <= limit
         return within
 
     def _distance(self, starts: np.ndarray, columns: np.ndarray, excess: np.ndarray) -> np.ndarray:

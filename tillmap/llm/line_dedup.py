@@ -7,7 +7,7 @@ Lines that share a segment with thousands of others are told apart by `rare_gram
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillmap.llm.arrays import SpanHashes, owners, ranges, to_lists
 from tillmap.llm.banded_distance import MOST_EDITS, EditTest
-from tillmap.llm.buckets import ITEMS_PER_BLOCK, linked_classes, shared_buckets
+from tillmap.llm.buckets import ITEMS_PER_BLOCK, PairTest, linked_classes, shared_buckets
 from tillmap.llm.rare_grams import rare_gram_entries
 from tillmap.llm.texts import DOCUMENT_KEY, Characters, chunks, document_key, whole_text
 from tillmap.sources.scratch import materialize, self_contained
@@ -72,9 +72,9 @@ def line_classes(
 ) -> DataFrame:
     """Every non-blank line as `document` (a `document_key`) and `line_no`, with its `class_id`.
 
-    Lines end at line feeds. Two are linked if they are equal, or if both have `min_chars` or more
-    and they are within `max_edits` of each other. A class is all that links connect. `kept` marks
-    its first line, by id (nulls last) and line number, and `is_new` the first of each spelling.
+    Lines end at line feeds. Two are linked if they are within the `allowed_edits` of the shorter
+    one. A class is all that links connect. `kept` marks its first line, by id (nulls last) and line
+    number, and `is_new` the first of each spelling.
     """
     if not 0 <= max_edits <= MOST_EDITS or min_chars < _WIDTH_STEP * (max_edits + 1):
         raise ValueError(f"lines of {min_chars} characters cannot take {max_edits} edits")
@@ -88,7 +88,8 @@ def line_classes(
         *[F.first(name).alias(name) for name in ("bytes", "segments", "probes")],
     )
     spellings = materialize(spellings.withColumn("node", F.monotonically_increasing_id()))
-    near = _near_classes(docs, spellings, max_edits, items_per_block)
+    allowed = partial(allowed_edits, max_edits=max_edits, min_chars=min_chars)
+    near = _near_classes(docs, spellings, max_edits, allowed, items_per_block)
 
     classed = spellings.select("digest", "node", "first").join(near, "node", "left")
     firsts = classed.dropna(subset="component").groupBy("component")
@@ -105,6 +106,16 @@ def line_classes(
     )
 
 
+def allowed_edits(lengths: np.ndarray, max_edits: int, min_chars: int) -> np.ndarray:
+    """The edits that lines may differ by: `max_edits` from `min_chars`, and in proportion below.
+
+    By default that is one from 16 characters, two from 32 and three from 48. Whatever the settings,
+    a line has four characters for each of its segments.
+    """
+    in_proportion = np.minimum(lengths * max_edits // min_chars, lengths // _WIDTH_STEP - 1)
+    return np.clip(in_proportion, 0, max_edits)
+
+
 def _describe_lines(
     batches: Iterator[pa.RecordBatch], max_edits: int, min_chars: int
 ) -> Iterator[pa.RecordBatch]:
@@ -126,11 +137,15 @@ def _describe_lines(
 
 
 def _near_classes(
-    docs: DataFrame, spellings: DataFrame, max_edits: int, items_per_block: int
+    docs: DataFrame,
+    spellings: DataFrame,
+    max_edits: int,
+    allowed: Callable[[np.ndarray], np.ndarray],
+    items_per_block: int,
 ) -> DataFrame:
     keys = F.posexplode(F.array_union("segments", "probes")).alias("key_no", "bucket")
-    entries = spellings.select("node", "bytes", keys)
-    entries = entries.withColumn("listed", F.col("key_no") <= max_edits)
+    entries = spellings.select("node", "bytes", F.size("segments").alias("n_segments"), keys)
+    entries = entries.withColumn("listed", F.col("key_no") < F.col("n_segments"))
     shared = shared_buckets(entries, items_per_block)
 
     # Only now is any text moved, and only the lines that have company are stored.
@@ -146,10 +161,15 @@ def _near_classes(
     crowded = shared.where(_CROWDED)
     if not crowded.isEmpty():
         templated = materialize(texts.join(crowded, "node", "left_semi"))
-        finer = shared_buckets(rare_gram_entries(templated, max_edits), items_per_block)
+        finer = shared_buckets(rare_gram_entries(templated, max_edits, allowed), items_per_block)
         if _tile_rows(finer) < _tile_rows(crowded):
             shared = shared.where(f"NOT {_CROWDED}").union(finer)
-    return linked_classes(shared, texts, lambda rows: EditTest(Characters(rows["text"]), max_edits))
+
+    def matcher(rows: pa.RecordBatch) -> PairTest:
+        lines = Characters(rows["text"])
+        return EditTest(lines, allowed(lines.lengths))
+
+    return linked_classes(shared, texts, matcher)
 
 
 def _tile_rows(shared: DataFrame) -> int:
@@ -160,14 +180,39 @@ def _tile_rows(shared: DataFrame) -> int:
 def segment_keys(texts: pa.StringArray, max_edits: int, min_chars: int) -> list:
     """Each line's length, the keys of its segments, and the keys that it probes with.
 
-    A line probes the index of its own length and that of the shortest line it may match. Some
+    Each number of edits has its index, and a line probes it for every length it may match. Some
     shared segment has no more edits before it than segments before it, and likewise after it. So a
     segment is placed from the nearer end of the line, and shifts by at most its rank from there.
     """
     lines = Characters(texts)
     hashes = SpanHashes(lines.points)
-    starts, lengths = lines.starts[:, None], lines.lengths[:, None]
-    ranks = [min(segment, max_edits - segment) for segment in range(max_edits + 1)]
+    allowed = partial(allowed_edits, max_edits=max_edits, min_chars=min_chars)
+    own_edits, entries = allowed(lines.lengths), []
+    for edits in range(min(1, max_edits), max_edits + 1):
+        least = np.searchsorted(allowed(np.arange(min_chars + 1)), edits) if edits else min_chars
+        in_reach = (lines.lengths >= least) & (allowed(lines.lengths - edits) <= edits)
+        at = np.flatnonzero(in_reach)
+        keys, wanted, is_own = _keys(hashes, lines.starts[at], lines.lengths[at], edits, least)
+        listed = is_own & (own_edits[at, None] == edits)
+        entries.append((np.repeat(at, wanted.sum(axis=1)), keys[wanted], listed[wanted]))
+    line, keys, listed = map(np.concatenate, zip(*entries))
+    order = np.argsort(line, kind="stable")
+
+    def lists(wanted: np.ndarray) -> pa.ListArray:
+        return to_lists(keys[order[wanted[order]]], np.bincount(line[wanted], minlength=len(texts)))
+
+    return [lines.lengths, lists(listed), lists(~listed)]
+
+
+def _keys(
+    hashes: SpanHashes, starts: np.ndarray, lengths: np.ndarray, edits: int, least: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys into the index of the lines that take `edits`, which have `least` characters or more.
+
+    That is a row of keys for each line, which of them it needs, and which are its own segments.
+    """
+    starts, lengths = starts[:, None], lengths[:, None]
+    ranks = [min(segment, edits - segment) for segment in range(edits + 1)]
     segment, shift = np.array(
         [(number, shift) for number, rank in enumerate(ranks) for shift in range(-rank, rank + 1)]
     ).T
@@ -175,19 +220,15 @@ def segment_keys(texts: pa.StringArray, max_edits: int, min_chars: int) -> list:
     def keys_for(listed_length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         width = listed_length // (len(ranks) * _WIDTH_STEP) * _WIDTH_STEP
         from_end = lengths - (len(ranks) - segment) * width
-        at = np.where(2 * segment <= max_edits, segment * width, from_end) + shift
-        fits = (lengths >= min_chars) & (at + width <= lengths)
+        at = np.where(2 * segment <= edits, segment * width, from_end) + shift
+        fits = at + width <= lengths
         at = starts + at * fits
-        return hashes(at, at + width * fits) ^ segment, fits, width
-
-    def lists(keys: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
-        return to_lists(keys[wanted], wanted.sum(axis=1))
+        return hashes(at, at + width * fits) ^ (edits << 8 | segment), fits, width
 
     own, fits, width = keys_for(lengths)
-    shorter, also_fits, narrower = keys_for(np.maximum(lengths - max_edits, min_chars))
-    probing = np.hstack([fits & (shift != 0), also_fits & (narrower != width)])
-    probes = lists(np.hstack([own, shorter]), probing)
-    return [lines.lengths, lists(own, fits & (shift == 0)), probes]
+    shorter, also_fits, narrower = keys_for(np.maximum(lengths - edits, least))
+    wanted = np.hstack([fits, also_fits & (narrower != width)])
+    return np.hstack([own, shorter]), wanted, np.pad(shift == 0, (0, len(shift)))
 
 
 def _cleaned(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:

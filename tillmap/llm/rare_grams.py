@@ -6,7 +6,7 @@ Wang and Lin, VLDB 2008). Any order would be right. Putting rare grams first lis
 was filled in and not under the template.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,16 +23,19 @@ _GRAM = 4
 _SLOTS = 1 << 18
 
 
-def rare_gram_entries(lines: DataFrame, max_edits: int) -> DataFrame:
+def rare_gram_entries(
+    lines: DataFrame, max_edits: int, allowed: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
     """Entries for `shared_buckets`, in which any two lines within `max_edits` meet.
 
-    `lines` has each `node` with its `text`, of four characters or more per segment.
+    `lines` has each `node` with its `text`, of four characters or more per segment. Where short
+    lines take fewer edits, `allowed` gives the number for each length.
     """
     totals = lines.select("text").mapInArrow(_count_grams, "slot long, n long")
     totals = totals.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(_SLOTS, np.int64)
     counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    rarest = partial(_rarest_grams, counts=counts, wanted=_GRAM * max_edits + 1)
+    rarest = partial(_rarest_grams, counts=counts, allowed=allowed or (lambda _: max_edits))
     keyed = map_texts(lines, rarest, "bytes long, grams array<long>", ["node"])
     return keyed.selectExpr("node", "bytes", "true AS listed", "explode(grams) AS bucket")
 
@@ -52,12 +55,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"slot": slots, "n": counts[slots]})
 
 
-def _rarest_grams(texts: pa.StringArray, counts: np.ndarray, wanted: int) -> list:
+def _rarest_grams(texts: pa.StringArray, counts: np.ndarray, allowed: Callable) -> list:
     lines = Characters(texts)
     line, hashes = _grams(lines)
     codes, grams = pd.factorize(hashes)
     order = np.lexsort((grams, counts[grams % _SLOTS]))
     line, rank = distinct_pairs(line, np.argsort(order)[codes])
     n_grams = np.bincount(line)
-    first = ranges(0, n_grams) < wanted
-    return [lines.lengths, to_lists(grams[order[rank[first]]], np.minimum(n_grams, wanted))]
+    wanted = np.minimum(n_grams, _GRAM * allowed(lines.lengths) + 1)
+    first = ranges(0, n_grams) < wanted[line]
+    return [lines.lengths, to_lists(grams[order[rank[first]]], wanted)]
