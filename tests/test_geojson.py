@@ -11,6 +11,7 @@ from tests.support.tables import frame, write_files
 from tillmap.plans.uploads import load_features
 from tillmap.sources.files import MalformedFileError
 from tillmap.sources.geojson import feature_json, publish_features, read_features, read_layer
+from tillmap.sources.json_outline import is_empty_collection, outline
 from tillmap.sources.tables import MissingColumnError
 
 SQUARE = polygon(box(151.1, -34.25, 151.30000000000001, -34))
@@ -85,6 +86,32 @@ def test_neither_a_large_frame_nor_a_hidden_name_spoils_a_collection(spark, tmp_
         assert rows_of(found.features, "path") == [("_b.json",), ("a.json",)]
 
 
+def test_a_long_frame_is_judged_from_short_outlines(spark, tmp_path):
+    features = [feature(SQUARE, n=n) for n in range(500)]
+    full = json.dumps({"features": features}, indent=1)
+    empty = json.dumps({"others": features, "features": []}, indent=1)
+    lines = full.split("\n")
+    pieces = ["\n".join(lines[at : at + 4096]) for at in range(0, len(lines), 4096)]
+    assert len(pieces) > 2 and all(len(outline(piece)) < 100 for piece in pieces)
+    folder = write_files(tmp_path, {"full": full, "empty": empty, "cut": empty[:-1]})
+    files = read_features(spark, folder, line_delimited=True).files
+    assert rows_of(files.where("readable"), "path") == [("empty",)]
+
+
+def test_outlines_agree_with_a_json_parser():
+    body = {"a": [1.5, None, "]", {"features": [1]}], "features": [], "b": {}, "c": 0, "d": True}
+    good = json.dumps(body, indent=0)
+    for at in range(len(good)):
+        for put in ["", *'[]{}:,"1x\\', good[at] + "1", good[at] + ","]:
+            text = good[:at] + put + good[at + 1 :]
+            try:
+                expected = json.loads(text).get("features") == []
+            except ValueError:
+                expected = False
+            assert is_empty_collection(outline(text)) == expected
+            assert is_empty_collection("".join(map(outline, text.split("\n")))) == expected
+
+
 def test_written_features_read_back_and_replace_the_last(spark, tmp_path):
     names = ['quote " and \\ and\nbreak}', None, "Zoë"]
     shapes = [json.dumps(json.loads(SQUARE), indent=1), SQUARE, None]
