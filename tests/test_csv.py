@@ -151,6 +151,12 @@ def test_a_file_written_by_many_tasks_is_whole_and_sorted(spark, tmp_path, confi
             assert list(csv.reader(file)) == [["No", "A, b"], *[[str(n), t] for n, t in expected]]
 
 
+def test_a_record_of_one_null_leaves_no_line(spark, tmp_path):
+    rows = frame(spark, "path string, n int, a string", [("f", 1, None), ("f", 2, "")])
+    write_csv_files(rows, {"A": "a"}, ["n"], str(tmp_path))
+    assert (tmp_path / "f").read_text() == 'A\n""\n'
+
+
 def test_no_file_is_written_outside_the_folder(spark, tmp_path):
     rows = frame(spark, "path string, n int", [("../escaped.csv", 1)])
     with pytest.raises(Exception, match="not a plain path"):

@@ -3,9 +3,8 @@
 import csv
 import io
 from collections.abc import Mapping, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmap.sources.text_writer import write_text_files
@@ -20,5 +19,12 @@ def write_csv_files(
     """Write each row to the file `path` under `folder`. `columns` maps headers to their values."""
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(columns)
-    save = partial(DataFrameWriter.csv, **LOSSLESS_CSV)
-    write_text_files(rows, list(columns.values()), order, folder, save, F.lit(header.getvalue()))
+    line = F.nullif(csv_line(*columns.values()), F.lit(""))
+    write_text_files(rows, line, order, folder, F.lit(header.getvalue()))
+
+
+def csv_line(*values: Column | str) -> Column:
+    """The values as one record, without its line break."""
+    options = {name: str(value) for name, value in LOSSLESS_CSV.items()}
+    # For a lone null, `to_csv` returns a null that it does not declare; `concat_ws` absorbs it.
+    return F.concat_ws("", F.to_csv(F.struct(*values), options | {"lineSep": "\n"}))

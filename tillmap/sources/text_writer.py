@@ -1,72 +1,86 @@
-"""Sorted text files of any size, under names of the caller's choosing."""
+"""Sorted text files of any size and number, under names of the caller's choosing."""
 
-import re
-import shutil
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmap.session import concurrently
 from tillmap.sources.files import arrow_location, new_file, qualified
-from tillmap.sources.scratch import materialize, scratch_path, scratch_scope
+from tillmap.sources.scratch import materialize_all, scratch_path, scratch_scope
 
-_COPY_BUFFER_BYTES = 8 << 20
+# Where some consecutive lines of the file `path` lie in a part, in bytes.
+_STRETCHES = "path string, start bigint, size bigint, part string"
 
 
 def write_text_files(
     rows: DataFrame,
-    values: Sequence[Column | str],
+    line: Column,
     order: Sequence[str],
     folder: str,
-    save: Callable[[DataFrameWriter, str], None],
     head: Column,
     tail: str = "",
+    separator: str = "",
 ) -> None:
-    """Write each row's `values`, as `save` formats them, to the file `path` under `folder`.
+    """Write each row's `line`, unless it is null, to the file `path` under `folder`.
 
-    A file begins with `head`, which may aggregate its rows, and ends with `tail`. Sorting and
-    formatting are spread evenly over the cluster, however large one file is. All that is left to a
-    single task per file is to string its finished parts together, byte for byte.
+    A file begins with `head`, which may aggregate its rows, and ends with `tail`. Every line but
+    its first begins with `separator`. Sorting and formatting are spread evenly over the cluster,
+    however large one file is, and a task writes one part, however many files its lines are for.
+    All that is left to a single task per file is to copy its stretches of the parts, byte for byte.
     """
     spark = rows.sparkSession
+    keys = ["_file", "path", *order]
     named = rows.withColumn("_file", F.xxhash64("path"))
-    ordered = named.repartitionByRange("_file", *order).sortWithinPartitions("_file", *order)
-    parts = ordered.select("_file", *values).write.partitionBy("_file")
+    ordered = named.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    text = F.nvl(F.concat(F.lit(separator), line, F.lit("\n")), F.lit(""))
+    lines = ordered.select("path", text.cast("binary").alias("line"))
     with scratch_scope(spark):
         parts_dir = scratch_path(spark, "parts")
-        _, files = concurrently(
-            spark,
-            lambda: save(parts.options(compression="none", lineSep="\n"), parts_dir),
-            lambda: materialize(named.groupBy("_file", "path").agg(head.alias("head"))),
+        written = lines.mapInArrow(partial(_write_part, parts_dir), _STRETCHES)
+        stretches, heads = materialize_all(
+            written.withColumn("task", F.spark_partition_id()),
+            rows.groupBy("path").agg(head.alias("head")),
         )
-        join = partial(_join_parts, tail, parts_dir, qualified(spark, folder))
+        filled = F.expr("collect_list((task, start, size, part)) FILTER (WHERE size > 0)")
+        in_order = F.sort_array(filled).alias("stretches")
+        files = stretches.groupBy("path").agg(in_order).join(heads, "path", "left")
+        join = partial(_join_stretches, separator, tail, parts_dir, qualified(spark, folder))
         joined = files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(join, "n long")
         joined.write.format("noop").mode("append").save()
 
 
-def _join_parts(
-    tail: str, parts_dir: str, folder: str, batches: Iterator[pa.RecordBatch]
+def _write_part(parts_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a task's lines to a new part, and return its stretches; none is longer than a batch."""
+    system, root = arrow_location(parts_dir)
+    part = uuid.uuid4().hex
+    with new_file(system, root, part) as output:
+        for batch in filter(len, batches):
+            runs, lines = pc.run_end_encode(batch["path"]), batch["line"]
+            by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines)
+            texts, stretches = pc.binary_join(by_file, pa.scalar(b"", lines.type)), []
+            for path, text in zip(runs.values.to_pylist(), texts):
+                start = output.tell()
+                size = output.write(text.as_buffer())
+                stretches.append({"path": path, "start": start, "size": size, "part": part})
+            yield pa.RecordBatch.from_pylist(stretches)
+
+
+def _join_stretches(
+    separator: str, tail: str, parts_dir: str, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     source, parts_root = arrow_location(parts_dir)
     target, root = arrow_location(folder)
     for batch in batches:
         for file in batch.to_pylist():
-            within = pyarrow.fs.FileSelector(f"{parts_root}/_file={file['_file']}")
-            parts = [part for part in source.get_file_info(within) if part.base_name[:5] == "part-"]
             with new_file(target, root, file["path"]) as output:
                 output.write(file["head"].encode())
-                for part in sorted(parts, key=_place):
-                    with source.open_input_stream(part.path) as content:
-                        shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
+                for number, stretch in enumerate(file["stretches"]):
+                    with source.open_input_file(f"{parts_root}/{stretch['part']}") as part:
+                        text = part.read_at(stretch["size"], stretch["start"])
+                    output.write(text if number else text.removeprefix(separator.encode()))
                 output.write(tail.encode())
         yield pa.record_batch({"n": [batch.num_rows]})
-
-
-def _place(part: pyarrow.fs.FileInfo) -> tuple[int, int]:
-    """Parts are named by their partition, then by a counter within it."""
-    partition, counter = re.fullmatch(r"part-(\d+)-.*c(\d+)\.\w+", part.base_name).groups()
-    return int(partition), int(counter)
