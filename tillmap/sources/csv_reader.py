@@ -4,8 +4,8 @@ Spark's CSV source binds all files to one column order, says nothing about a fil
 inside a quote, and cannot split a file whose fields may hold line breaks. Uploads need all three,
 so they are scanned as text, and each record is joined to its own file's header.
 
-One scan judges the files and a second reads their records, both in the JVM and without storing or
-shuffling a line. Only files with a line break inside a field take the slower way of `csv_records`.
+One scan judges the files and a second reads their records, both in the JVM and without shuffling a
+line. Only files with a line break inside a field take the slower way of `csv_records`.
 """
 
 from collections.abc import Collection, Mapping, Sequence
